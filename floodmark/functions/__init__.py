@@ -9,3 +9,14 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def present(*columns: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
+def sql_text(*values: str) -> str:
+    """The values as SQL string literals, separated by commas."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)

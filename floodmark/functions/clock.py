@@ -11,14 +11,14 @@ def epoch_minute(ts: ColumnOrName) -> Column:
     return F.floor(F.unix_seconds(ts) / 60)
 
 
-def time_of_day_buckets(ts: ColumnOrName) -> dict[str, Column]:
+def time_of_day_buckets(ts: str) -> dict[str, Column]:
     """The query table's `min`, `sec` and `msec`, which restart every midnight.
 
     `msec` is by convention 60 * `sec` + milliseconds. It does not sort in time order; use `ts`.
     """
-    second = F.pmod(F.unix_seconds(ts), 86_400).cast("double")
+    second = f"pmod(unix_seconds({ts}), 86400)"
     return {
-        "msec": second * 60 + F.pmod(F.unix_millis(ts), 1000),
-        "sec": second,
-        "min": F.floor(second / 60).cast("double"),
+        "msec": F.expr(f"double({second} * 60 + pmod(unix_millis({ts}), 1000))"),
+        "sec": F.expr(f"double({second})"),
+        "min": F.expr(f"double({second} DIV 60)"),
     }

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floodmark.functions import ColumnOrName, as_column
+from floodmark.functions import ColumnOrName, as_column, sql_text
 
 LEVELS = ("tld", "sld", "thirdld", "fourthld", "fifthld")
 
@@ -20,28 +20,21 @@ REVERSE_LOOKUP_ZONE = "in-addr"
 
 
 def name_levels(
-    lower_name: ColumnOrName, registry_labels: Sequence[str] = REGISTRY_LABELS
+    lower_name: str, registry_labels: Sequence[str] = REGISTRY_LABELS
 ) -> dict[str, Column]:
-    """The five `LEVELS` of a lower-cased name, read from the right; absent ones are empty.
+    """The five `LEVELS` of a column of lower-cased names, from the right; absent ones are empty.
 
     Trailing dots are ignored. A registry label joins the suffix in reading order, so
     `www.foo.com.cn` has tld `cn.com`, sld (the zone) `foo` and thirdld `www`.
     """
-    dot = F.lit(".")
-    # Leading dots stand for the absent levels, so no label needs a bounds check.
-    padded = F.concat(F.lit("." * (len(LEVELS) + 1)), F.rtrim(lower_name, dot))
-
-    def label(negative_position: Column) -> Column:
-        tail = F.call_function("substring_index", padded, dot, negative_position)
-        return F.substring_index(tail, ".", 1)
-
-    last, second = label(F.lit(-1)), label(F.lit(-2))
-    has_registry = second.isin(*registry_labels)
-    suffix_start = F.when(has_registry, -2).otherwise(-1)
-    return {
-        "tld": F.when(has_registry, F.concat(last, dot, second)).otherwise(last),
-        **{level: label(suffix_start - depth) for depth, level in enumerate(LEVELS[1:], start=1)},
+    labels = rf"reverse(split(trim(TRAILING '.' FROM {lower_name}), r'\.'))"
+    registry = sql_text(*registry_labels) or "NULL"
+    suffix_size = f"if(get({labels}, 1) IN ({registry}), 2, 1)"
+    below_suffix = {
+        level: F.expr(f"nvl(get({labels}, {suffix_size} + {depth}), '')")
+        for depth, level in enumerate(LEVELS[1:])
     }
+    return {"tld": F.expr(f"concat_ws('.', slice({labels}, 1, {suffix_size}))"), **below_suffix}
 
 
 def name_depth(name: ColumnOrName) -> Column:
@@ -49,10 +42,10 @@ def name_depth(name: ColumnOrName) -> Column:
     return F.octet_length(name) - F.octet_length(F.replace(name, F.lit("."))) + 1
 
 
-def nameserver_flag(thirdld: ColumnOrName, max_number: int = 20, invert: bool = False) -> Column:
+def nameserver_flag(thirdld: str, max_number: int = 20, invert: bool = False) -> Column:
     """1.0 for a host called `ns1` to `ns<max_number>`, else 0.0; `invert` swaps the two."""
-    hosts = [f"ns{number}" for number in range(1, max_number + 1)]
-    return F.when(as_column(thirdld).isin(hosts), float(not invert)).otherwise(float(invert))
+    hosts = sql_text(*(f"ns{number}" for number in range(1, max_number + 1)))
+    return F.when(F.expr(f"{thirdld} IN ({hosts})"), float(not invert)).otherwise(float(invert))
 
 
 def forward_lookup_flag(sld: ColumnOrName) -> Column:

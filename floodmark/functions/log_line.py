@@ -12,16 +12,24 @@ three fields pays for three.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floodmark.functions import ColumnOrName, as_column
-
-_TOKEN = "[^ ]++"
-_DATE = "[0-9]{2}-(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-(?!0000)[0-9]{4}"
+MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+
+# The calendar is part of the pattern, so that one match decides on a line and no date is parsed
+# just to be checked.
+_DAY_AND_MONTH = (
+    "(?:0[1-9]|[12][0-9]|3[01])-(?:Jan|Mar|May|Jul|Aug|Oct|Dec)"
+    "|(?:0[1-9]|[12][0-9]|30)-(?:Apr|Jun|Sep|Nov)"
+    "|(?:0[1-9]|1[0-9]|2[0-8])-Feb"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = f"(?:(?:{_DAY_AND_MONTH})-(?!0000)[0-9]{{4}}|29-Feb-(?:{_LEAP_YEAR}))"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
-_ENDPOINT = "[^ #]++#[0-9]{1,9}"
+_ENDPOINT = "[^ #]+#[0-9]{1,9}"
 
 
 def _line_pattern(constraints: dict[int, str]) -> str:
-    return r"\A" + " ".join(constraints.get(index, _TOKEN) for index in range(13)) + r" *+\z"
+    return r"\A" + " ".join(constraints.get(index, "[^ ]+") for index in range(13)) + r" *\z"
 
 
 _HAS_TOKENS = _line_pattern({})
@@ -29,55 +37,61 @@ _HAS_TIME = _line_pattern({0: _DATE, 1: _TIME})
 _HAS_ENDPOINT = _line_pattern({0: _DATE, 1: _TIME, 5: _ENDPOINT})
 
 
-def logged_at(line: ColumnOrName) -> Column:
-    """The line's date and time as a UTC instant; null if the calendar has no such day."""
-    stamp = F.concat(F.substring(line, 1, 24), F.lit("Z"))
-    return F.try_to_timestamp(stamp, F.lit("dd-MMM-yyyy HH:mm:ss.SSSX"))
-
-
-def is_wellformed(line: ColumnOrName) -> Column:
-    """Whether the line can be parsed. Never null."""
-    return as_column(line).rlike(_HAS_ENDPOINT) & F.isnotnull(logged_at(line))
+def is_wellformed(line: str) -> Column:
+    """Whether the line in this column can be parsed. Never null."""
+    return F.isnotnull(line) & F.rlike(line, F.lit(_HAS_ENDPOINT))
 
 
-def reject_reason(line: ColumnOrName) -> Column:
+def reject_reason(line: str) -> Column:
     """The first check the line fails (`tokens`, `time` or `endpoint`), or null for a good line."""
-    line = as_column(line)
     return (
         F.when(is_wellformed(line), None)
-        .when(line.isNull() | ~line.rlike(_HAS_TOKENS), "tokens")
-        .when(~line.rlike(_HAS_TIME) | F.isnull(logged_at(line)), "time")
-        .otherwise("endpoint")
+        .when(F.rlike(line, F.lit(_HAS_TIME)), "endpoint")
+        .when(F.rlike(line, F.lit(_HAS_TOKENS)), "time")
+        .otherwise("tokens")
     )
 
 
-def line_fields(line: ColumnOrName) -> dict[str, Column]:
+def logged_at(line: str) -> Column:
+    """The date and time of a well-formed line as a UTC instant.
+
+    They stand at fixed positions, and arithmetic on those is twice as fast as a date parser.
+    """
+
+    def number(position: int, digits: int) -> str:
+        return f"try_cast(substr({line}, {position}, {digits}) AS bigint)"
+
+    month = f"(instr('{MONTHS}', substr({line}, 4, 3)) + 3) DIV 4"
+    date = f"try_cast(concat(substr({line}, 8, 4), '-', {month}, '-', left({line}, 2)) AS date)"
+    hours = f"unix_date({date}) * 24L + {number(13, 2)}"
+    seconds = f"(({hours}) * 60 + {number(16, 2)}) * 60 + {number(19, 2)}"
+    return F.expr(f"timestamp_millis(({seconds}) * 1000 + {number(22, 3)})")
+
+
+def line_fields(line: str) -> dict[str, Column]:
     """The fields of a well-formed line.
 
     `id` is the time followed by the name as it was typed. Different queries can share one, so it
     serves for splitting data but never as a join key.
     """
-    line = as_column(line)
 
-    def token(index: int) -> Column:
-        return F.substring_index(F.substring_index(line, " ", index + 1), " ", -1)
+    def token(index: int) -> str:
+        return f"substring_index(substring_index({line}, ' ', {index + 1}), ' ', -1)"
 
-    def unbracketed(index: int, punctuation: int) -> Column:
-        text = token(index)
-        return F.lower(F.substring(text, 2, F.length(text) - punctuation))
+    def unbracketed(index: int, punctuation: str) -> str:
+        return f"lower(substr({token(index)}, 2, length({token(index)}) - {len(punctuation)}))"
 
-    time, endpoint, name = token(1), token(5), token(8)
-    return {
-        "id": F.concat(time, name),
+    fields = {
+        "id": f"concat({token(1)}, {token(8)})",
         "date": token(0),
-        "time": time,
-        "src_ip": F.substring_index(endpoint, "#", 1),
-        "src_port": F.substring_index(endpoint, "#", -1).try_cast("int"),
-        "infer_name": unbracketed(6, punctuation=len("():")),
-        "name": F.lower(name),
+        "time": token(1),
+        "src_ip": f"substring_index({token(5)}, '#', 1)",
+        "src_port": f"try_cast(substring_index({token(5)}, '#', -1) AS int)",
+        "infer_name": unbracketed(6, "():"),
+        "name": f"lower({token(8)})",
         "ntype": token(9),
         "qtype": token(10),
         "param": token(11),
-        "ns_ip": unbracketed(12, punctuation=len("()")),
-        "ts": logged_at(line),
+        "ns_ip": unbracketed(12, "()"),
     }
+    return {name: F.expr(value) for name, value in fields.items()} | {"ts": logged_at(line)}

@@ -8,7 +8,9 @@ from floodmark.storage.warehouse import Warehouse
 TRAINING_MIX = "training_mix"
 
 
-def store_training_mix(warehouse: Warehouse, mix: DataFrame, csv_path: str | None = None) -> DataFrame:
+def store_training_mix(
+    warehouse: Warehouse, mix: DataFrame, csv_path: str | None = None
+) -> DataFrame:
     """Replace `training_mix` and write its labelled columns to the new folder `csv_path`.
 
     By default the files go beside the table. Either way its note `csv_path` says where they are.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from floodmark.jobs import features, ingest, names, training
 from floodmark.ml.classifiers import forest
+from floodmark.sources.literals import small_table
 from floodmark.sources.text import Paths, files_fingerprint, with_time_and_id
 from floodmark.storage.warehouse import Warehouse
 
@@ -52,7 +53,7 @@ def run_experiment(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
         sizes.append((stage.name, finished["n_rows"]))
 
     accuracy = warehouse.table(f"{training.FOREST}_metrics").read().select("accuracy").scalar()
-    report = spark.createDataFrame(sizes, "stage string, n_rows bigint")
+    report = small_table(spark, sizes, "stage string, n_rows bigint")
     return report.withColumn("accuracy", F.when(F.col("stage") == "predictions", accuracy))
 
 

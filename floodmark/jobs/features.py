@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from floodmark.jobs.names import NAME_SCORES
-from floodmark.operators.features import feature_table
+from floodmark.jobs.names import LOG_NAME_SCORES, NAME_SCORES
+from floodmark.operators.features import in_feature_layout, with_features
+from floodmark.operators.logs import label_by_zone
 from floodmark.storage.warehouse import Warehouse
 
 FEATURE_TABLE = "features"
@@ -13,5 +14,15 @@ LOG_FEATURE_TABLE = "log_features"
 def build_features(
     warehouse: Warehouse, labelled: DataFrame, scores: str = NAME_SCORES, table: str = FEATURE_TABLE
 ) -> DataFrame:
-    """Replace a feature table, taking each name's score from the stored table `scores`."""
-    return warehouse.table(table).replace(feature_table(labelled, warehouse.table(scores).read()))
+    """Replace the feature table of a labelled set, with name scores from the table `scores`."""
+    rows = with_features(labelled, warehouse.table(scores).read())
+    return warehouse.table(table).replace(in_feature_layout(rows))
+
+
+def build_log_features(
+    warehouse: Warehouse, queries: DataFrame, attacked_zones: DataFrame
+) -> DataFrame:
+    """Replace the feature table of logged queries, labelling them by the attacked zones."""
+    rows = with_features(queries, warehouse.table(LOG_NAME_SCORES).read())
+    labelled = label_by_zone(rows, attacked_zones)
+    return warehouse.table(LOG_FEATURE_TABLE).replace(in_feature_layout(labelled))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from floodmark.operators.logs import parse_log, rejected_lines
 from floodmark.parallel import run_each
 from floodmark.sources import schemas
+from floodmark.sources.literals import small_table
 from floodmark.sources.text import Paths, read_labelled_csv, read_log_lines, read_names
 from floodmark.storage.catalog import create_database, register_table, table_name_for
 from floodmark.storage.table import BY_DAY
@@ -70,7 +71,7 @@ def describe_site_logs(lines: DataFrame, database: str, sites: Sequence[str]) ->
             F.max("ts").alias("last_ts"),
         )
 
-    no_table = describe("", "", spark.createDataFrame([], schemas.QUERY_LOG)).limit(0)
+    no_table = describe("", "", small_table(spark, [], schemas.QUERY_LOG)).limit(0)
     qualified = ((site, f"{database}.{name}") for site, name in names.items())
     tables = (describe(site, name, spark.table(name)) for site, name in qualified)
     delivered = lines.groupBy("site").agg(

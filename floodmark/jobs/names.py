@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from floodmark.operators import bigrams
+from floodmark.operators.names import shuffled_names
 from floodmark.storage.scratch import cached
 from floodmark.storage.table import Change
 from floodmark.storage.warehouse import Warehouse
@@ -12,8 +13,12 @@ NAME_SCORES = "name_scores"
 LOG_NAME_SCORES = "log_name_scores"
 
 
-def train_pair_model(warehouse: Warehouse, names: DataFrame) -> DataFrame:
-    """Learn the pair model from `names`, replacing the stored one entirely."""
+def train_pair_model(
+    warehouse: Warehouse, names: DataFrame, max_names: int | None = None
+) -> DataFrame:
+    """Replace the stored pair model by that of all `names`, or of a sample of `max_names`."""
+    if max_names is not None:
+        names = shuffled_names(names, max_names)
     return warehouse.table(PAIR_MODEL).replace(bigrams.fit_pair_model(names))
 
 

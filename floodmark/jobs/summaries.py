@@ -22,7 +22,8 @@ def zone_spaces(warehouse: Warehouse) -> DataFrame:
 def summarise_known_names(warehouse: Warehouse, names: DataFrame) -> None:
     """Replace the Bloom filter of the known names."""
     n_words = sketches.name_filter_size(names)
-    warehouse.table(NAME_FILTER).replace(sketches.build_name_filter(names, n_words), n_words=n_words)
+    words = sketches.build_name_filter(names, n_words)
+    warehouse.table(NAME_FILTER).replace(words, n_words=n_words)
 
 
 def screen_names(warehouse: Warehouse, queries: DataFrame) -> DataFrame:

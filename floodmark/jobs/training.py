@@ -13,7 +13,7 @@ from floodmark.ml import classifiers, studies
 from floodmark.ml.training_set import usable_rows
 from floodmark.operators import evaluation
 from floodmark.operators.features import FEATURES
-from floodmark.operators.split import split_train_test
+from floodmark.operators.split import sample_rows, split_train_test
 from floodmark.storage.warehouse import Warehouse
 
 FOREST = "forest"
@@ -25,7 +25,9 @@ SCORED = "scored"
 logger = logging.getLogger(__name__)
 
 
-def train(warehouse: Warehouse, features: DataFrame, pipeline: Pipeline, name: str) -> PipelineModel:
+def train(
+    warehouse: Warehouse, features: DataFrame, pipeline: Pipeline, name: str
+) -> PipelineModel:
     """Fit a classifier to the training side of a feature table and save it over any older one."""
     training_rows, _ = split_train_test(usable_rows(features))
     model = classifiers.fit(pipeline, training_rows)
@@ -53,8 +55,12 @@ def evaluate(warehouse: Warehouse, features: DataFrame, name: str = FOREST) -> D
     return predictions
 
 
-def score(warehouse: Warehouse, features: DataFrame, name: str = FOREST) -> DataFrame:
-    """Classify every row of a feature table with a saved model, replacing the table `scored`."""
+def score(
+    warehouse: Warehouse, features: DataFrame, name: str = FOREST, limit: int | None = None
+) -> DataFrame:
+    """Replace `scored` by a saved model's verdicts on all rows, or on a sample of `limit`."""
+    if limit is not None:
+        features = sample_rows(features, limit)
     predictions = classifiers.predict(warehouse.model(name).load(), features)
     columns = ["id", "name", *FEATURES, "label", "prediction"]
     return warehouse.table(SCORED).replace(predictions.select(columns))

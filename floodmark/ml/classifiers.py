@@ -17,13 +17,15 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.ml.training_set import training_set
 from floodmark.operators.features import FEATURES
 
-# The standard settings of the three classifiers.
+# The standard settings of the three classifiers. Each perceptron iteration is a pass over all rows,
+# so it stops early once 20 of them together gain less than `tol` of the starting loss.
 TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "impurity": "gini", "seed": 207336481}
 FOREST_SETTINGS = {**TREE_SETTINGS, "numTrees": 20}
-PERCEPTRON_SETTINGS = {"blockSize": 128, "seed": 1234, "maxIter": 3000, "tol": 1e-4}
+PERCEPTRON_SETTINGS = {"blockSize": 128, "seed": 1234, "maxIter": 3000, "tol": 1e-3}
 
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -65,13 +67,11 @@ def feature_order(pipeline: Pipeline | PipelineModel) -> list[str]:
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit a classifier to all `rows`, which must have a label and every feature."""
     with training_set(rows, feature_order(pipeline)) as prepared:
-        if prepared.isEmpty():
-            raise ValueError("there are no rows to train on")
         return pipeline.fit(prepared)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `prediction` to every row: 1.0, 0.0, or null if one of the model's features is null."""
-    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in feature_order(model)))
+    complete = present(*feature_order(model))
     scored = model.transform(rows).withColumn("prediction", F.when(complete, F.col("prediction")))
     return scored.drop("features", "rawPrediction", "probability")

@@ -28,7 +28,9 @@ def cluster_clients(spaces: DataFrame, clusters: int = 5, restarts: int = 4) ->
         with cached(in_fixed_order(distinct, n_points).select(point, "count")) as points:
 
             def attempt(seed: int) -> KMeansModel:
-                return KMeans(k=clusters, weightCol="count", seed=seed).fit(points)
+                # Spark fails if its seeding finds fewer than k centres; each step finds another.
+                k = min(clusters, n_points)
+                return KMeans(k=k, initSteps=k - 1, weightCol="count", seed=seed).fit(points)
 
             models = run_each(spaces.sparkSession, attempt, range(restarts))
 

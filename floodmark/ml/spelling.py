@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.functions.domain import name_depth
 from floodmark.ml.classifiers import forest, predict
 from floodmark.ml.training_set import training_set
@@ -36,7 +37,7 @@ SPELLING_DEPTH = 8
 
 def label_names(labelled: DataFrame) -> DataFrame:
     """Each distinct lower-cased name, labelled 1.0 if most of its labelled queries are attacks."""
-    known = labelled.dropna(subset=["name", "label"])
+    known = labelled.where(present("name", "label"))
     majority = F.expr("double(2 * count_if(label = 1) > count(*)) AS label")
     return known.groupBy(F.lower("name").alias("name")).agg(majority)
 
@@ -58,8 +59,6 @@ def fit_spelling_classifier(names: DataFrame) -> PipelineModel:
     """Fit a forest to names with spelling features, giving both classes the same total weight."""
     with training_set(names, SPELLING_FEATURES) as prepared:
         attack_share = prepared.agg(F.avg("label")).first()[0]
-        if attack_share is None:
-            raise ValueError("there are no names to train on")
         own_share = F.when(F.col("label") == 1.0, attack_share).otherwise(1 - attack_share)
         pipeline = forest(SPELLING_FEATURES, maxDepth=SPELLING_DEPTH, weightCol="weight")
         return pipeline.fit(prepared.withColumn("weight", 1 / own_share))

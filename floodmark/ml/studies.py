@@ -5,6 +5,7 @@ All take the usable rows of a feature table.
 
 import itertools
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from floodmark.operators.features import FEATURES, ZONE_FEATURES
 from floodmark.operators.ordering import numbered
 from floodmark.operators.split import TRAIN_PERCENT, split_train_test
 from floodmark.parallel import run_each
+from floodmark.sources.literals import small_table
 from floodmark.storage.scratch import materialize
 
 FEATURE_SETS = {
@@ -53,8 +55,8 @@ def cross_validate_depth(
     Folds consist of whole minutes. A fold with nothing to train on gets all its rows wrong.
     """
     in_folds = rows.withColumn("fold", F.pmod("min", folds).cast("int"))
-    with training_set(in_folds, [*FEATURES, "fold"]) as prepared:
-        sizes = dict(prepared.groupBy("fold").count().collect())
+    sizes = dict(in_folds.groupBy("fold").count().collect())
+    with training_set(in_folds, [*FEATURES, "fold"]) if sizes else nullcontext() as prepared:
 
         def trial(setting: tuple[int, int]) -> tuple[int, ...]:
             depth, fold = setting
@@ -71,7 +73,7 @@ def cross_validate_depth(
     errors = {depth: sum(trial[-1] for trial in trials if trial[0] == depth) for depth in depths}
     best = min(sorted(depths), key=errors.get)
     schema = "max_depth int, fold int, n_train bigint, n_test bigint, n_wrong bigint"
-    report = rows.sparkSession.createDataFrame(trials, schema)
+    report = small_table(rows.sparkSession, trials, schema)
     return report.withColumn("chosen", F.col("max_depth") == best), best
 
 

@@ -6,11 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from floodmark.functions import present
 from floodmark.operators.features import FEATURES
 from floodmark.storage.scratch import cached
 
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
+# Partitions start small, so that modest sets use several cores, and grow once there are this many.
+SMALL_PARTITIONS = 64
+MIN_PARTITION_ROWS = 32_000
+MAX_PARTITION_ROWS = 1_000_000
 _COPIES_PER_CHUNK = 10_000
 
 # Tells Spark ML that there are two classes, even if the rows at hand show only one.
@@ -19,7 +22,7 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 def usable_rows(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The rows that can train or test a classifier: labelled, and with every feature."""
-    return table.where("label IN (0, 1)").dropna(subset=list(features))
+    return table.where("label IN (0, 1)").where(present(*features))
 
 
 def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -28,7 +31,8 @@ def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
     Spark ML draws its random numbers per partition, so a seed repeats a model only if the rows
     are also laid out the same way.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+    size = min(max(n_rows / SMALL_PARTITIONS, MIN_PARTITION_ROWS), MAX_PARTITION_ROWS)
+    partitions = math.ceil(n_rows / size)
     return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
@@ -39,12 +43,13 @@ def training_set(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]
     The model then depends on neither the files' layout, the cluster's size nor a retried task.
     Equal rows, of which a flood has many, cross the network as counted chunks and spread evenly.
     """
+    n_rows = rows.count()
+    if n_rows == 0:
+        raise ValueError("there are no rows to train on")
     values = [*columns, "label"]
-    with cached(rows.groupBy(values).count()) as counted:
-        n_rows = counted.groupBy().sum("count").first()[0] or 0
-        starts = f"explode(sequence(0, count - 1, {_COPIES_PER_CHUNK})) AS start"
-        copies = f"explode(array_repeat(0, int(least(count - start, {_COPIES_PER_CHUNK}))))"
-        chunks = in_fixed_order(counted.selectExpr("*", starts), n_rows)
-        expanded = chunks.selectExpr("*", copies).select(values)
-        with cached(expanded.withMetadata("label", _BINARY_LABEL)) as prepared:
-            yield prepared
+    starts = f"explode(sequence(0, count - 1, {_COPIES_PER_CHUNK})) AS start"
+    copies = f"explode(array_repeat(0, int(least(count - start, {_COPIES_PER_CHUNK}))))"
+    chunks = in_fixed_order(rows.groupBy(values).count().selectExpr("*", starts), n_rows)
+    expanded = chunks.selectExpr("*", copies).select(values)
+    with cached(expanded.withMetadata("label", _BINARY_LABEL)) as prepared:
+        yield prepared

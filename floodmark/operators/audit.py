@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.functions.domain import name_levels
 
 
@@ -12,13 +13,13 @@ def audit_labelled(labelled: DataFrame) -> DataFrame:
     `repeated_row` counts copies beyond the first, and `shared_id` all rows whose id also belongs
     to a different row. The `_mismatch` checks compare a column with what `sec` or `name` implies.
     """
-    levels = name_levels(F.lower("name"))
+    levels = name_levels("lower(name)")
     row_checks = {
         "all": F.lit(True),
-        "null_field": F.expr(" OR ".join(f"`{column}` IS NULL" for column in labelled.columns)),
+        "null_field": ~present(*labelled.columns),
         "minute_mismatch": F.expr("min != sec DIV 60"),
-        "sld_mismatch": F.lower("sld") != levels["sld"],
-        "thirdld_mismatch": F.lower("thirdld") != levels["thirdld"],
+        "sld_mismatch": present("name") & (F.lower("sld") != levels["sld"]),
+        "thirdld_mismatch": present("name") & (F.lower("thirdld") != levels["thirdld"]),
     }
     hits = (
         F.sum(F.when(fails, F.col("count"))).alias(check) for check, fails in row_checks.items()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.operators.joins import lookup_join
 
 # The weight of a pair that the model has never seen, and the size below which a raw score is 0.
@@ -25,7 +26,7 @@ def with_pairs(names: DataFrame, column: str = "name") -> DataFrame:
 
 def count_pairs(names: DataFrame) -> DataFrame:
     """`n_occurrences` of each `pair` in the lower-cased names; a name without any counts as ''."""
-    lowered = names.dropna(subset="name").select(F.lower("name").alias("name"))
+    lowered = names.where(present("name")).select(F.lower("name").alias("name"))
     pairs = with_pairs(lowered).fillna({"pair": ""})
     return pairs.groupBy("pair").agg(F.count("*").alias("n_occurrences"))
 
@@ -65,7 +66,7 @@ def with_log_weights(names: DataFrame, model: DataFrame, column: str = "name") -
 
 def count_names(queries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """`n_rows` for each distinct lower-cased `name`, overall or `within` each group."""
-    per_name = queries.dropna(subset="name").groupBy(*within, F.lower("name").alias("name"))
+    per_name = queries.where(present("name")).groupBy(*within, F.lower("name").alias("name"))
     return per_name.agg(F.count("*").alias("n_rows"))
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.operators.features import FEATURES
 from floodmark.operators.ordering import totals_before
+from floodmark.sources.literals import small_table
 
 NUMERIC_FEATURES = ("gpm", "ipc", "name_len", "name_lvl", "score")
 
@@ -19,7 +21,7 @@ def _two_histograms(rows: DataFrame, is_first: Column, features: Sequence[str])
     values = rows.select(is_first.alias("is_a"), *(F.col(f).cast("double") for f in features))
     histograms = (
         values.unpivot("is_a", list(features), "feature", "value")
-        .dropna(subset="value")
+        .where(present("value"))
         .groupBy("feature", F.rint(F.col("value") * _STEPS_PER_UNIT).alias("step"))
         .agg(
             F.expr("count_if(is_a) AS n_a"),
@@ -39,14 +41,14 @@ def _side_summary(side: str, name: str) -> list[Column]:
 
 def _for_every_feature(summary: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give features without any value a row too, with counts of 0."""
-    names = summary.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+    names = small_table(summary.sparkSession, [(name,) for name in features], "feature string")
     counts = [column for column in summary.columns if column.startswith("n_")]
     return names.join(summary, "feature", "left").fillna(0, counts)
 
 
 def feature_separation(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Class means and the exact area under the ROC curve of each feature on its own."""
-    steps = _two_histograms(table.dropna(subset="label"), F.col("label") == 1.0, features)
+    steps = _two_histograms(table.where(present("label")), F.col("label") == 1.0, features)
     auc = "try_divide(sum(n_a * (below_b + n_b / 2)), double(sum(n_a)) * sum(n_b)) AS auc"
     summary = steps.groupBy("feature").agg(
         *_side_summary("a", "attack"), *_side_summary("b", "benign"), F.expr(auc)

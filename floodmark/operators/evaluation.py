@@ -34,7 +34,8 @@ def confusion_counts(
 
 def with_error_rates(counts: DataFrame) -> DataFrame:
     """Add the false-negative and false-positive rates; each is null if its class is empty."""
-    return counts.selectExpr("*", "try_divide(fn, fn + tp) AS fnr", "try_divide(fp, fp + tn) AS fpr")
+    rates = ("try_divide(fn, fn + tp) AS fnr", "try_divide(fp, fp + tn) AS fpr")
+    return counts.selectExpr("*", *rates)
 
 
 def with_quality(counts: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def with_quality(counts: DataFrame) -> DataFrame:
     )
 
 
-def metrics(predictions: DataFrame, weight: str = "1") -> DataFrame:
-    """One row of confusion counts, error rates and quality measures."""
-    return with_quality(with_error_rates(confusion_counts(predictions, weight=weight)))
+def metrics(predictions: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """Confusion counts, error rates and quality measures, overall or per group."""
+    return with_quality(with_error_rates(confusion_counts(predictions, by, weight)))
 
 
 def errors_by_zone(wrong: DataFrame, judged: DataFrame) -> DataFrame:

@@ -118,11 +118,10 @@ def training_mix(
     """
     if not (0 <= amplification_rate <= 1 and 0 <= subdomain_rate <= 1):
         raise ValueError("attack rates must lie between 0 and 1")
-    # Ids may use all 64 bits, so only their ranks leave room for three new ids each.
-    ranked = materialize(numbered(base, ["id"], "rank"))
+    base = _with_serial(materialize(base))
 
     def chosen(kind: str, rate: float) -> DataFrame:
-        rows = ranked.where(Draw(seed, "mix", kind, F.col("id")).happens(rate))
+        rows = base.where(Draw(seed, "mix", kind, F.col("id")).happens(rate))
         return rows.withColumn("kind", F.lit(kind))
 
     benign_rate = 1 - amplification_rate + subdomain_rate
@@ -132,11 +131,18 @@ def training_mix(
         subdomain_examples(chosen("subdomain", subdomain_rate), seed=seed),
     )
     renumbered = (
-        rows.withColumns({"base_id": F.col("id"), "id": F.col("rank") * len(kinds) + offset})
+        rows.withColumns({"base_id": F.col("id"), "id": F.col("serial") * len(kinds) + offset})
         for offset, rows in enumerate(kinds)
     )
     return reduce(DataFrame.unionByName, renumbered).select("base_id", "kind", *_COLUMNS)
 
 
+def _with_serial(base: DataFrame) -> DataFrame:
+    """Add a unique `serial` that leaves room for three ids: the id, or its rank if ids are huge."""
+    if base.where(~F.col("id").between(-(2**61), 2**61)).isEmpty():
+        return base.withColumn("serial", F.col("id"))
+    return materialize(numbered(base, ["id"], "serial"))
+
+
 def _in_labelled_order(examples: DataFrame, base: DataFrame) -> DataFrame:
     return examples.select(*_COLUMNS, *(name for name in base.columns if name not in _COLUMNS))

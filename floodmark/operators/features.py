@@ -1,8 +1,11 @@
 """The classifier's features. Training, batch scoring and streams all get them from here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.functions.domain import forward_lookup_flag, name_depth, nameserver_flag
 from floodmark.operators.joins import salted_join
 from floodmark.operators.rates import client_rates, zone_rates
@@ -27,27 +30,36 @@ def with_name_shape(queries: DataFrame) -> DataFrame:
     )
 
 
-def with_features(queries: DataFrame, scores: DataFrame, period: str = "min") -> DataFrame:
-    """Add `ALL_FEATURES` to every query, keeping exactly one row for each.
+def with_rates(rows: DataFrame, queries: DataFrame, period: str) -> DataFrame:
+    """Add to `rows` the rates of their zone and their client, counted over `queries` per period.
 
-    Rates are counted over `queries` per `period`, which must hold whole minutes. They are
-    aggregated and joined back because a window would put a flooded zone's whole minute into one
-    task. `score` is looked up in `scores` by lower-cased name, and by period if it has that column;
-    a name that is not there gets 0.0.
+    The rates are aggregated and joined back, because a window would put a flooded zone's whole
+    minute into one task.
     """
-    rows = with_name_shape(queries).withColumn("_lower_name", F.lower("name"))
-    score_keys = [period, "_lower_name"] if period in scores.columns else ["_lower_name"]
-    name_counts = rows.groupBy(score_keys).count()
     for key, count_rates in (("sld", zone_rates), ("src_ip", client_rates)):
-        rates = count_rates(queries.where(F.isnotnull(period)), period)
+        rates = count_rates(queries.where(present(period)), period)
         key_counts = rates.withColumnRenamed("n_queries", "count")
         rows = salted_join(rows, rates.drop("n_queries"), [period, key], key_counts=key_counts)
-    non_zero = scores.where("score != 0").withColumnRenamed("name", "_lower_name")
-    rows = salted_join(rows, non_zero.select(*score_keys, "score"), score_keys, "left", name_counts)
-    return rows.fillna({"score": 0.0}).drop("_lower_name")
+    return rows
+
+
+def with_name_score(queries: DataFrame, scores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add the `score` of the lower-cased name, or 0.0 if `scores` does not have it."""
+    keys = [*within, "_lower_name"]
+    non_zero = scores.where("score != 0").selectExpr(*within, "name AS _lower_name", "score")
+    scored = salted_join(queries.withColumn("_lower_name", F.lower("name")), non_zero, keys)
+    return scored.fillna({"score": 0.0}).drop("_lower_name")
+
+
+def with_features(queries: DataFrame, scores: DataFrame, period: str = "min") -> DataFrame:
+    """Add `ALL_FEATURES` to the queries of whole minutes, keeping exactly one row for each.
+
+    `period` is the column with the minute. If `scores` has it too, they apply minute by minute.
+    """
+    scored = with_name_score(queries, scores, [period] if period in scores.columns else [])
+    return with_name_shape(with_rates(scored, queries, period))
 
 
-def feature_table(labelled: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row of features and label per labelled query."""
-    rows = with_features(labelled, scores)
+def in_feature_layout(rows: DataFrame) -> DataFrame:
+    """The columns of a stored feature table."""
     return rows.select("min", "id", "sld", "name", *ALL_FEATURES, "label")

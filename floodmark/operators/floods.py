@@ -29,20 +29,22 @@ def flooded_zones(queries: DataFrame) -> DataFrame:
     return flood_report(zone_counters(queries))
 
 
-def report_changes(earlier_report: DataFrame, counters: DataFrame) -> DataFrame:
-    """Compare a flood report with that of later `counters`, giving each row's `change`."""
-    earlier = earlier_report.withColumnsRenamed({"queries": "had", "flagged": "had_flagged"})
+def report_changes(earlier: DataFrame, later: DataFrame, counters: DataFrame) -> DataFrame:
+    """The rows of either flood report with their `change`, and their values by the later one.
+
+    `counters` are those behind the later report; they give the size of a row that has left it.
+    """
     change = """
-        CASE WHEN had IS NULL THEN 'inserted'
-             WHEN flagged = 0 THEN 'deleted'
-             WHEN n_queries != had OR flagged != had_flagged THEN 'updated'
-             ELSE 'unchanged' END
+        CASE WHEN earlier IS NULL THEN 'inserted'
+             WHEN flagged IS NULL THEN 'deleted'
+             WHEN earlier = struct(queries, flagged) THEN 'unchanged'
+             ELSE 'updated' END AS change
     """
+    before = earlier.selectExpr(*ZONE_MINUTE, "struct(queries, flagged) AS earlier")
     return (
-        counters.withColumn("flagged", flagged_count("n_queries"))
-        .join(earlier, ZONE_MINUTE, "left")
-        .where("flagged > 0 OR had IS NOT NULL")
-        .selectExpr(*ZONE_MINUTE, "n_queries AS queries", "flagged", f"{change} AS change")
+        later.join(before, ZONE_MINUTE, "full")
+        .join(counters, ZONE_MINUTE)
+        .selectExpr(*ZONE_MINUTE, "n_queries AS queries", "nvl(flagged, 0) AS flagged", change)
     )
 
 
@@ -103,15 +105,40 @@ def cross_site_floods(queries: DataFrame) -> DataFrame:
 
 def allow_list(queries: DataFrame, min_addresses: int = 2) -> DataFrame:
     """The real names of flooded zones: those that several addresses ask for in calm minutes."""
-    minutes_of_flooded_zones = (
+    return _allowed_names(queries, _minutes_of_flooded_zones(queries), min_addresses)
+
+
+def suppression_effect(queries: DataFrame, min_addresses: int = 2) -> DataFrame:
+    """Per flooded zone, what answering only its `allow_list` during flooded minutes would drop."""
+    minutes = _minutes_of_flooded_zones(queries)
+    floods = (
+        minutes.where("flooded")
+        .groupBy("sld")
+        .agg(F.count("*").alias("n_minutes"), F.sum("queries").alias("n_queries"))
+    )
+    answered = (
+        _allowed_names(queries, minutes, min_addresses)
+        .groupBy("sld")
+        .agg(F.count("*").alias("n_allowed_names"), F.sum("n_flood_queries").alias("n_answered"))
+    )
+    effect = floods.join(answered, "sld", "left").fillna(0)
+    return effect.selectExpr("*", "n_queries - n_answered AS n_dropped")
+
+
+def _minutes_of_flooded_zones(queries: DataFrame) -> DataFrame:
+    """All minutes, `flooded` or calm, of the zones that are flooded at some time."""
+    return materialize(
         queries.groupBy(ZONE_MINUTE)
         .agg(F.count("*").alias("queries"))
         .withColumn("flooded", is_flooded("queries"))
         .withColumn("ever_flooded", F.max("flooded").over(Window.partitionBy("sld")))
         .where("ever_flooded")
     )
+
+
+def _allowed_names(queries: DataFrame, minutes: DataFrame, min_addresses: int) -> DataFrame:
     return (
-        queries_in(queries, materialize(minutes_of_flooded_zones))
+        queries_in(queries, minutes)
         .groupBy("sld", "name")
         .agg(
             F.expr("count(DISTINCT if(flooded, NULL, src_ip)) AS n_calm_ips"),

@@ -7,6 +7,7 @@ costs one step at most. Nothing gathers a node's neighbours, as one node can hav
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.operators import joins
 from floodmark.operators.joins import salted_join
 from floodmark.storage.scratch import materialize, scratch_path
@@ -20,7 +21,7 @@ _STEPS_PER_PLAN = 5
 
 def attack_links(labelled: DataFrame) -> DataFrame:
     """Each address and zone that share attack queries, with the number `n_queries` of those."""
-    attacks = labelled.where("label = 1").dropna(subset=["src_ip", "sld"])
+    attacks = labelled.where("label = 1").where(present("src_ip", "sld"))
     return attacks.groupBy("src_ip", "sld").agg(F.count("*").alias("n_queries"))
 
 
@@ -33,7 +34,7 @@ def degrees(links: DataFrame) -> DataFrame:
 def with_degrees(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links with both ends among `nodes`, with their `client_links` and `zone_links`."""
     for kind, column in KINDS.items():
-        side = nodes.where(F.col("kind") == kind).selectExpr(f"node AS {column}", "n_links AS count")
+        side = nodes.where(f"kind = '{kind}'").selectExpr(f"node AS {column}", "n_links AS count")
         lookup = side.withColumnRenamed("count", f"{kind}_links")
         links = salted_join(links, lookup, [column], "inner", key_counts=side)
     return links

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Input of this size is a single task's work in any case, so no key in it can be too hot.
+SMALL_INPUT_BYTES = 8 * 2**20
+
 ROWS_PER_SLICE = 200_000
 MAX_SLICES = 65_536
 MAX_HOT_KEYS = 100_000
@@ -34,6 +37,9 @@ def salted_join(
     never the result.
     """
     keys = list(keys)
+    if _input_bytes(rows) < SMALL_INPUT_BYTES:
+        return rows.join(lookup, keys, how)
+
     digest = F.xxhash64(*keys)
     hot_keys = F.broadcast(
         (rows.groupBy(keys).count() if key_counts is None else key_counts)
@@ -69,6 +75,12 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join a table that is usually small: by broadcast if it measures so, else by `salted_join`."""
-    if fits_broadcast(lookup):
+    if _input_bytes(rows) >= SMALL_INPUT_BYTES and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` reads, known without a job. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

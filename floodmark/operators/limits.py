@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.functions.flood_rule import BUSY_RATE, FLOOD_RATE, QUIET_RATE
 from floodmark.operators.evaluation import with_error_rates
 from floodmark.operators.ordering import first_per_group
@@ -30,7 +31,7 @@ def rate_limit_effect(
     arrival_order = ["sec", "id", F.asc_nulls_last("label")]
 
     def tallies(key: str) -> DataFrame:
-        keyed = labelled.dropna(subset=key)
+        keyed = labelled.where(present(key))
         leading = first_per_group(keyed, ["min", key], arrival_order, max(limits))
         ranked = leading.groupBy("label", "position").agg(F.count("*").alias("n_passing"))
         totals = labelled.groupBy("label", F.lit(0).alias("position")).agg(
@@ -58,7 +59,7 @@ def rate_threshold_sweep(labelled: DataFrame) -> DataFrame:
 
     def labels_per_rate(key: str) -> DataFrame:
         return (
-            labelled.dropna(subset=key)
+            labelled.where(present(key))
             .groupBy("min", key)
             .agg(
                 F.count("*").alias("threshold"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.operators.ordering import totals_before
 
 MAX_TRAINING_NAMES = 100_000
@@ -27,7 +28,7 @@ def shuffled_names(names: DataFrame, limit: int | None = None) -> DataFrame:
 def _leading_digests(names: DataFrame, limit: int) -> DataFrame:
     """Drop names that cannot be among the first `limit`, using a histogram of 4,096 prefixes."""
     prefix = F.substring(F.md5("name"), 1, _PREFIX_DIGITS)
-    histogram = names.dropna(subset="name").groupBy(prefix).count().collect()
+    histogram = names.where(present("name")).groupBy(prefix).count().collect()
     covered = 0
     for digits, count in sorted(histogram):
         covered += count

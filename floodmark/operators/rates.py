@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.functions.domain import LEVELS
 
 
@@ -32,12 +33,12 @@ def client_rate_measures() -> list[Column]:
 
 def zone_rates(queries: DataFrame, period: str = "minute", *extra: Column) -> DataFrame:
     """`zone_rate_measures` and any `extra` aggregates per period and non-null zone."""
-    return queries.dropna(subset="sld").groupBy(period, "sld").agg(*zone_rate_measures(), *extra)
+    return queries.where(present("sld")).groupBy(period, "sld").agg(*zone_rate_measures(), *extra)
 
 
 def client_rates(queries: DataFrame, period: str = "minute", *extra: Column) -> DataFrame:
     """`client_rate_measures` and any `extra` aggregates per period and non-null address."""
-    per_client = queries.dropna(subset="src_ip").groupBy(period, "src_ip")
+    per_client = queries.where(present("src_ip")).groupBy(period, "src_ip")
     return per_client.agg(*client_rate_measures(), *extra)
 
 

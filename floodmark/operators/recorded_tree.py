@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.functions.flood_rule import QUIET_RATE, count_queries, flagged_count, tree_prediction
 from floodmark.operators.joins import salted_join
 from floodmark.operators.ordering import with_run_start
@@ -13,8 +14,8 @@ def predict(queries: DataFrame) -> DataFrame:
 
     Queries without a name get no verdict but do count in their zone's rate.
     """
-    rates = queries.dropna(subset=["minute", "sld"]).groupBy("minute", "sld").count()
-    named = queries.dropna(subset=["name", "sld"])
+    rates = queries.where(present("minute", "sld")).groupBy("minute", "sld").count()
+    named = queries.where(present("name", "sld"))
     lookup = rates.withColumnRenamed("count", "n_zone")
     rated = salted_join(named, lookup, ["minute", "sld"], key_counts=rates)
     return rated.withColumn("prediction", tree_prediction("n_zone"))
@@ -30,7 +31,7 @@ def verdict_counts(counters: DataFrame, zone_rate: str) -> DataFrame:
 def verdicts_by_label(labelled: DataFrame) -> DataFrame:
     """The outcome of `predict` as counts `n` of `label` and `prediction`, with no join."""
     counters = (
-        labelled.dropna(subset="sld")
+        labelled.where(present("sld"))
         .groupBy("minute", "sld", "label")
         .agg(F.count("*").alias("n_rows"), *count_queries())
         .withColumn("n_zone", F.sum("n_rows").over(Window.partitionBy("minute", "sld")))
@@ -45,7 +46,7 @@ def detection_delay(labelled: DataFrame, min_attack_queries: int = 3) -> DataFra
     """
     attack_name = F.when(F.col("label") == 1.0, F.col("name"))
     attacked_minutes = (
-        labelled.dropna(subset="sld")
+        labelled.where(present("sld"))
         .groupBy("minute", "sld")
         .agg(F.count("*").alias("n_zone"), *count_queries(attack_name))
         .where(F.col("n_queries") >= min_attack_queries)

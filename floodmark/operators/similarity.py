@@ -1,6 +1,6 @@
 """Zones that are attacked from largely the same addresses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodmark.operators.graphs import degrees, with_degrees
@@ -18,23 +18,48 @@ def similar_zones(
 ) -> DataFrame:
     """All pairs of zones whose sets of `src_ip` have at least this Jaccard similarity, exactly.
 
-    `links` has one row per address and zone. Zones are not compared with all others that share an
-    address. By prefix filtering (Xiao et al., 2008), two similar zones must share one of their
-    rarest addresses, so an address that attacks everything pairs up nothing.
+    `links` has one row per address and zone. Zones with the very same sources are compared as one
+    set. Sets are not compared with all others that share an address: by prefix filtering (Xiao et
+    al., 2008) two similar sets must share one of their rarest addresses, so an address that
+    attacks everything pairs up nothing.
     """
     links = materialize(links.select("src_ip", "sld"))
-    # An address with a single zone adds to that zone's size but can never be shared.
-    needed_links = F.when(F.col("kind") == "zone", min_sources).otherwise(2)
-    nodes = materialize(degrees(links).where(F.col("n_links") >= needed_links))
-    shareable = materialize(with_degrees(links, nodes))
-    candidates = materialize(_candidate_pairs(shareable, min_similarity * _SLACK))
+    zones = links.groupBy("sld").agg(F.count("*").alias("count"), _set_fingerprint())
+    zones = materialize(zones.where(F.col("count") >= min_sources))
+    sets = zones.groupBy("set", "count").agg(F.min("sld").alias("sld"), F.expr("count(*) n_zones"))
+    set_links = salted_join(links, sets, ["sld"], "inner", key_counts=zones)
+    set_links = materialize(set_links.selectExpr("src_ip", "set AS sld"))
 
-    overlaps = _overlaps(candidates, shareable).selectExpr(
-        "least(small, large) AS sld_a",
-        "greatest(small, large) AS sld_b",
+    twins = sets.where("n_zones > 1").selectExpr(
+        "set AS small", "set AS large", "count AS n_shared", "1.0D AS similarity"
+    )
+    pairs = materialize(_similar_sets(set_links, min_similarity).unionByName(twins))
+    for side in ("small", "large"):
+        members = zones.selectExpr(f"set AS {side}", f"sld AS {side}_zone")
+        work = sets.selectExpr(f"set AS {side}", "n_zones * n_zones AS count")
+        pairs = salted_join(members, pairs, [side], "inner", key_counts=work)
+    return pairs.where("small != large OR small_zone < large_zone").selectExpr(
+        "least(small_zone, large_zone) AS sld_a",
+        "greatest(small_zone, large_zone) AS sld_b",
         "n_shared",
-        "n_shared / (small_size + large_size - n_shared) AS similarity",
+        "similarity",
     )
+
+
+def _set_fingerprint() -> Column:
+    """Aggregate: 128 bits that identify a `set` of distinct addresses, whatever their order."""
+    sums = (F.sum(F.xxhash64(F.lit(seed), "src_ip").cast("decimal(38, 0)")) for seed in (1, 2))
+    return F.md5(F.concat_ws(",", *sums)).alias("set")
+
+
+def _similar_sets(links: DataFrame, min_similarity: float) -> DataFrame:
+    """The similar pairs of a `small` and a `large` set, where `sld` names each link's set."""
+    # An address in a single set adds to that set's size but can never be shared.
+    nodes = materialize(degrees(links).where("kind = 'zone' OR n_links > 1"))
+    shareable = materialize(with_degrees(links, nodes))
+    candidates = materialize(_candidate_pairs(shareable, min_similarity * _SLACK))
+    similarity = "n_shared / (small_size + large_size - n_shared) AS similarity"
+    overlaps = _overlaps(candidates, shareable).selectExpr("small", "large", "n_shared", similarity)
     return overlaps.where(F.col("similarity") >= min_similarity)
 
 
@@ -48,7 +73,7 @@ def _rarest_sources(shareable: DataFrame, threshold: float) -> DataFrame:
     ranked = shareable.withColumn("rarity", rarity)
     from_here_on = Window.partitionBy("sld").orderBy(F.desc("rarity"))
     histogram = ranked.groupBy("sld", "rarity").count()
-    classes = histogram.select("sld", "rarity", F.sum("count").over(from_here_on).alias("remaining"))
+    classes = histogram.withColumn("remaining", F.sum("count").over(from_here_on)).drop("count")
     placed = salted_join(ranked, classes, ["sld", "rarity"], "inner", key_counts=histogram)
     prefixes = placed.where(F.col("remaining") >= F.col("zone_links") * threshold)
     return prefixes.select("src_ip", "sld", "zone_links", "remaining")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.operators.joins import lookup_join
 from floodmark.operators.rates import under_each_level
 
@@ -74,7 +75,7 @@ def heavy_hitters(queries: DataFrame, min_share: float = 0.005) -> DataFrame:
     items = (
         queries.select(F.lower("name").alias("name"), "sld", "src_ip")
         .unpivot([], ["name", "sld", "src_ip"], "dimension", "item")
-        .dropna(subset="item")
+        .where(present("item"))
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
     )
     merged = (
@@ -103,7 +104,7 @@ def build_name_filter(names: DataFrame, n_words: int) -> DataFrame:
     All bits of a name lie in one word. The filter is therefore built by an aggregation and probed
     by a join, and never has to fit on one machine.
     """
-    marks = names.dropna(subset="name").withColumns(_filter_marks(F.lower("name"), n_words))
+    marks = names.where(present("name")).withColumns(_filter_marks(F.lower("name"), n_words))
     return marks.groupBy("word").agg(F.bit_or("mask").alias("bits"))
 
 

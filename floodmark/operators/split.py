@@ -1,4 +1,4 @@
-"""A repeatable division into training and test rows."""
+"""Repeatable selections of rows: a division for training and test, and a sample."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def split_train_test(
     """The training rows and the test rows of `with_side`."""
     is_training = split_bucket(key) < train_percent
     return rows.where(is_training), rows.where(~is_training)
+
+
+def sample_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """`limit` rows chosen by a hash of their values, the same ones in any order of the input."""
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)

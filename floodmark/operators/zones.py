@@ -7,6 +7,7 @@ line, however busy the zone is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.operators.ordering import largest_shares
 from floodmark.operators.rates import zone_rates
 
@@ -44,7 +45,7 @@ def name_novelty(queries: DataFrame) -> DataFrame:
     """Per minute and zone: its names, those new to the zone, and those only ever asked once."""
     same_name = Window.partitionBy("sld", "name")
     sightings = (
-        queries.dropna(subset=["name", "sld"])
+        queries.where(present("name", "sld"))
         .groupBy("minute", "sld", F.lower("name").alias("name"))
         .count()
         .withColumn("is_new", F.col("minute") == F.min("minute").over(same_name))

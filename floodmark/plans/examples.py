@@ -39,5 +39,7 @@ def training_mix(
     """Mix the three kinds of example at the given attack rates and write them out as files."""
     data = Dataset(spark, data_dir)
     base, pool = time_line(data.labelled_queries()), NamePool.of(data.common_names())
-    mix = examples.training_mix(base, pool, data.attacked_zones(), amplification_rate, subdomain_rate)
+    mix = examples.training_mix(
+        base, pool, data.attacked_zones(), amplification_rate, subdomain_rate
+    )
     return store_training_mix(Warehouse(spark, warehouse_dir), mix, csv_path)

@@ -20,7 +20,9 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_side(Dataset(spark, data_dir).labelled_queries().select("id", "name", "label"))
 
 
-def feature_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def feature_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build and store the rates, name shape and name score of every labelled query."""
     return Stages(spark, data_dir, warehouse_dir).build_features()
 
@@ -40,10 +42,14 @@ def feature_separation(
     return distributions.feature_separation(table)
 
 
-def feature_drift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def feature_drift(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """How far each feature's distribution in the logs lies from that in the training set."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    logged = with_features(stages.logged_queries, stages.log_name_scores().read())
+    queries = stages.logged_queries()
+    stages.prepare(stages.features, stages.log_name_scores)
+    logged = with_features(queries, stages.log_name_scores().read())
     return distributions.feature_drift(stages.features().read(), logged)
 
 

@@ -37,6 +37,11 @@ def flood_allow_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return floods.allow_list(_parsed_once(spark, data_dir))
 
 
+def flood_suppression_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each zone's flood would be dropped by answering only its allow list."""
+    return floods.suppression_effect(_parsed_once(spark, data_dir))
+
+
 def incremental_flooded_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report of the first half of the log files, add the rest, and show what changed.
 
@@ -48,9 +53,9 @@ def incremental_flooded_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("log_file") <= F.lit(first_half.agg(F.max("log_file")).first()[0])
 
     stored = FloodReport(Warehouse(spark))
-    earlier_report = stored.add(lines.where(is_early), "first half")
-    stored.add(lines.where(~is_early), "second half")
-    return floods.report_changes(earlier_report, stored.counters.read())
+    earlier = stored.add(lines.where(is_early), "first half")
+    later = stored.add(lines.where(~is_early), "second half")
+    return floods.report_changes(earlier, later, stored.counters.read())
 
 
 def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from floodmark.sources.dataset import Dataset
 
 
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attacked zones grouped into campaigns by shared source addresses, over chains of any length."""
+    """Attacked zones grouped into campaigns by shared addresses, over chains of any length."""
     return graphs.attack_campaigns(Dataset(spark, data_dir).labelled_queries())
 
 
@@ -19,7 +19,8 @@ def attack_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_attacked_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of zones that have at least half of their attack sources in common."""
-    return similarity.similar_zones(graphs.attack_links(Dataset(spark, data_dir).labelled_queries()))
+    links = graphs.attack_links(Dataset(spark, data_dir).labelled_queries())
+    return similarity.similar_zones(links)
 
 
 def zone_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

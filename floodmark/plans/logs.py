@@ -35,9 +35,10 @@ def site_log_tables(
     database: str = "site_logs",
     sites: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Import the log of each site, or of the given ones, into its own table, and list the tables."""
+    """Import the log of each site, or each given one, into its own table and list the tables."""
     lines, warehouse = Dataset(spark, data_dir).log_lines(), Warehouse(spark, warehouse_dir)
     if sites is None:
         sites = [site for (site,) in lines.select("site").distinct().collect()]
     ingest.import_site_logs(warehouse, lines, database, sites)
-    return warehouse.table("site_imports").replace(ingest.describe_site_logs(lines, database, sites))
+    listing = ingest.describe_site_logs(lines, database, sites)
+    return warehouse.table("site_imports").replace(listing)

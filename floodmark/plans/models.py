@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodmark.jobs import features, names, training
 from floodmark.ml import classifiers, explain, spelling, studies
 from floodmark.ml.training_set import usable_rows
+from floodmark.operators import evaluation
 from floodmark.operators.split import with_side
 from floodmark.plans.stages import Stages
 from floodmark.sources.text import parse_labelled_lines, with_time_and_id
@@ -18,10 +19,19 @@ def train_forest(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return training.train_and_test(stages.warehouse, table, pipeline, training.FOREST)
 
 
+def forest_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The saved forest's error rates on either side of the split; a gap means overfitting."""
+    stages = Stages(spark, data_dir, warehouse_dir)
+    rows = with_side(usable_rows(stages.features().read()))
+    return evaluation.metrics(classifiers.predict(stages.forest().load(), rows), by=["side"])
+
+
 def train_forest_on_log(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the forest on the logs, labelled by attacked zone, and predict its test rows."""
+    """Train and save the forest on logs labelled by attacked zone, and predict its test rows."""
     stages = Stages(spark, data_dir, warehouse_dir)
     table, pipeline = stages.log_features().read(), classifiers.forest()
     return training.train_and_test(stages.warehouse, table, pipeline, training.LOG_FOREST)
@@ -41,7 +51,9 @@ def train_tree(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return explain.describe_leaves(model, rows)
 
 
-def predict_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def predict_batch(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Classify the whole stored feature table with the saved forest."""
     stages = Stages(spark, data_dir, warehouse_dir)
     stages.forest()
@@ -51,7 +63,7 @@ def predict_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def evaluate_saved_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Test the saved forest on all of the second labelled set, with features from that set alone."""
+    """Test the saved forest on the whole second labelled set, with that set's own features."""
     stages = Stages(spark, data_dir, warehouse_dir)
     stages.pair_model()
     stages.forest()

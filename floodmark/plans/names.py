@@ -18,9 +18,14 @@ def sample_training_names(
     return shuffled_names(Dataset(spark, data_dir).known_names(), limit)
 
 
-def bigram_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def bigram_model(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_names: int | None = None,
+) -> DataFrame:
     """Learn and store the weights of adjacent character pairs in the known names."""
-    return Stages(spark, data_dir, warehouse_dir).build_pair_model()
+    return Stages(spark, data_dir, warehouse_dir).build_pair_model(max_names)
 
 
 def score_names(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

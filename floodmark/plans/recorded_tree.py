@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodmark.functions import present
 from floodmark.operators import evaluation, recorded_tree
 from floodmark.operators.logs import accepted_queries, check_records
 from floodmark.operators.rates import with_minute
@@ -28,7 +29,7 @@ def errors_by_zone(
     """Store the queries that the recorded tree gets wrong, and summarise them per zone."""
     store = Warehouse(spark, warehouse_dir).table("recorded_tree_misclassified")
     wrong = store.replace(evaluation.misclassified(predict_recorded_tree(spark, data_dir)))
-    judged = Dataset(spark, data_dir).labelled_queries().dropna(subset=["name", "sld", "label"])
+    judged = Dataset(spark, data_dir).labelled_queries().where(present("name", "sld", "label"))
     return evaluation.errors_by_zone(wrong, judged)
 
 
@@ -38,7 +39,7 @@ def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_verdict_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queries that the live stream and a later batch run judge differently, through lateness."""
+    """The queries that late lines make the stream and a later batch run judge differently."""
     columns = ["shard", "record_offset", "batch", "minute", "sld", "name"]
     queries = accepted_queries(check_records(Dataset(spark, data_dir).topic_records()))
     differences = recorded_tree.arrival_verdict_differences(materialize(queries.select(columns)))

@@ -6,7 +6,8 @@ WITH RECURSIVE links AS (
 ), reachable AS (
     SELECT sld, other FROM neighbours WHERE other <= sld
     UNION
-    SELECT n.sld, r.other FROM neighbours n JOIN reachable r ON r.sld = n.other WHERE r.other < n.sld
+    SELECT n.sld, r.other FROM neighbours n JOIN reachable r ON r.sld = n.other
+    WHERE r.other < n.sld
 ), members AS (
     SELECT sld, min(other) AS campaign FROM reachable GROUP BY sld
 ), campaigns AS (

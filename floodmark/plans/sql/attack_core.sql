@@ -3,8 +3,8 @@ WITH RECURSIVE steps AS (
     SELECT src_ip, sld, false AS is_stable FROM attack_links
     UNION ALL
     SELECT src_ip, sld, bool_and(stays) OVER ()
-    FROM (SELECT *, least(count(*) OVER (PARTITION BY sld), count(*) OVER (PARTITION BY src_ip)) >= 3
-                    AS stays
+    FROM (SELECT *, count(*) OVER (PARTITION BY sld) >= 3
+                    AND count(*) OVER (PARTITION BY src_ip) >= 3 AS stays
           FROM steps WHERE NOT is_stable)
     QUALIFY stays
 ), marked AS (

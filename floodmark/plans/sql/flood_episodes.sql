@@ -1,6 +1,7 @@
 -- uses: flooded_zones, judged_logged_queries
 WITH runs AS (
-    SELECT *, minute - row_number() OVER (PARTITION BY sld ORDER BY minute) AS run FROM flooded_zones
+    SELECT *, minute - row_number() OVER (PARTITION BY sld ORDER BY minute) AS run
+    FROM flooded_zones
 ), episodes AS (
     SELECT sld, min(minute) AS first_minute, max(minute) AS last_minute,
            sum(queries)::BIGINT AS n_queries, sum(flagged)::BIGINT AS n_flagged,

@@ -6,6 +6,7 @@ WITH networks AS (
            count(*) AS n_flagged, count(DISTINCT src_ip) AS n_ips
     FROM judged_logged_queries WHERE is_flagged GROUP BY ALL
 )
-SELECT sld, (row_number() OVER (PARTITION BY sld ORDER BY n_flagged DESC, network))::INT AS position,
+SELECT sld,
+       (row_number() OVER (PARTITION BY sld ORDER BY n_flagged DESC, network))::INT AS position,
        network, n_flagged, n_ips, n_flagged / sum(n_flagged) OVER (PARTITION BY sld) AS share
 FROM networks QUALIFY position <= 10

@@ -17,7 +17,8 @@ WITH first_half AS (
 SELECT minute, sld, later.queries, later.flagged,
        CASE WHEN earlier.queries IS NULL THEN 'inserted'
             WHEN later.flagged = 0 THEN 'deleted'
-            WHEN (later.queries, later.flagged) = (earlier.queries, earlier.flagged) THEN 'unchanged'
+            WHEN (later.queries, later.flagged) = (earlier.queries, earlier.flagged)
+                THEN 'unchanged'
             ELSE 'updated' END AS change
 FROM later LEFT JOIN earlier USING (minute, sld)
 WHERE later.flagged > 0 OR earlier.flagged > 0

@@ -9,8 +9,8 @@ WITH names AS (
 ), merged AS (
     SELECT name,
            CASE WHEN list_contains(string_split(
-                    'ac ah bj com cq edu fj gd gov gs gx gz ha hb he hi hk hl hn jl js jx ln mil mo '
-                    || 'net nm nx org qh sc sd sh sn sx tj tw xj xz yn zj', ' '), r[2])
+                    'ac ah bj com cq edu fj gd gov gs gx gz ha hb he hi hk hl hn jl js jx ln '
+                    || 'mil mo net nm nx org qh sc sd sh sn sx tj tw xj xz yn zj', ' '), r[2])
                 THEN list_prepend(r[1] || '.' || r[2], r[3:]) ELSE r END AS l
     FROM labels
 )

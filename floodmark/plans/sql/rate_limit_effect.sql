@@ -1,6 +1,7 @@
 -- uses: scoped_queries
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY scope, min, key ORDER BY sec, id, label NULLS LAST) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY scope, min, key ORDER BY sec, id, label NULLS LAST) AS n
     FROM scoped_queries
 ), limited AS (
     SELECT *, key IS NULL OR n <= max_per_minute AS passes

@@ -6,7 +6,8 @@ WITH RECURSIVE passes AS (
     SELECT sld, n_minutes, rest, n_rounds + 1
     FROM (
         SELECT *, [x FOR x IN kept IF n * x <= total
-                   OR (n * x - total) * (n * x - total) <= 9 * (n * squares - total * total)] AS rest
+                   OR (n * x - total) * (n * x - total) <= 9 * (n * squares - total * total)]
+                  AS rest
         FROM (SELECT *, len(kept) AS n, list_sum(kept) AS total,
                      list_sum([x * x FOR x IN kept]) AS squares FROM passes)
     )

@@ -1,8 +1,9 @@
--- Name scores within each of three sets: the labelled set, the logs, and both labelled sets.
--- uses: bigram_model, logged_queries, second_labelled_set
+-- Name scores within the labelled set, the logs, both labelled sets, and each arrival minute.
+-- uses: bigram_model, logged_queries, second_labelled_set, topic_queries
 WITH named AS (
     SELECT 'labelled' AS name_set, lower(name) AS name, false AS added FROM labelled_queries
     UNION ALL SELECT 'log', name, false FROM logged_queries
+    UNION ALL SELECT 'minute ' || batch, name, false FROM topic_queries
     UNION ALL SELECT 'both', lower(name), false FROM labelled_queries
     UNION ALL SELECT 'both', lower(name), true FROM second_labelled_set
               WHERE id IS NOT NULL AND min IS NOT NULL

@@ -8,7 +8,8 @@ WITH RECURSIVE links AS (
 ), nodes AS (
     SELECT *, CASE WHEN is_listed THEN 1 / count_if(is_listed) OVER () ELSE 0 END AS start
     FROM (SELECT kind, node, count(*) AS n_links,
-                 kind = 'zone' AND EXISTS (SELECT 1 FROM attacked_zones WHERE sld = node) AS is_listed
+                 kind = 'zone'
+                     AND EXISTS (SELECT 1 FROM attacked_zones WHERE sld = node) AS is_listed
           FROM arcs GROUP BY kind, node)
 ), steps AS (
     SELECT 0 AS step, kind, node, n_links, is_listed, start AS risk FROM nodes

@@ -1,13 +1,14 @@
 """The stored stages that queries build on."""
 
+import operator
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.jobs import features, names, training
 from floodmark.ml.classifiers import forest
-from floodmark.operators.logs import in_training_layout, label_by_zone, parse_log
+from floodmark.operators.logs import in_training_layout, parse_log
+from floodmark.parallel import run_each
 from floodmark.sources.dataset import Dataset
 from floodmark.storage.models import SavedModel
 from floodmark.storage.scratch import materialize
@@ -21,11 +22,18 @@ class Stages:
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.data = Dataset(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self._parsed_log: DataFrame | None = None
+
+    def prepare(self, *stages: Callable[[], object]) -> None:
+        """Build stages side by side. The pair model must be the only earlier one they share."""
+        self.pair_model()
+        run_each(self.warehouse.spark, operator.call, stages)
 
-    @cached_property
     def logged_queries(self) -> DataFrame:
         """The logs in the layout of a labelled set, parsed once for all later passes."""
-        return materialize(in_training_layout(parse_log(self.data.log_lines())))
+        if self._parsed_log is None:
+            self._parsed_log = materialize(in_training_layout(parse_log(self.data.log_lines())))
+        return self._parsed_log
 
     def pair_model(self) -> Table:
         """The character-pair model of the known names."""
@@ -55,9 +63,9 @@ class Stages:
         """The forest trained on the logs."""
         return self._forest(training.LOG_FOREST, self.log_features)
 
-    def build_pair_model(self) -> DataFrame:
+    def build_pair_model(self, max_names: int | None = None) -> DataFrame:
         """Replace `pair_model`."""
-        return names.train_pair_model(self.warehouse, self.data.known_names())
+        return names.train_pair_model(self.warehouse, self.data.known_names(), max_names)
 
     def build_name_scores(self) -> DataFrame:
         """Replace `name_scores`."""
@@ -67,7 +75,7 @@ class Stages:
     def build_log_name_scores(self) -> DataFrame:
         """Replace `log_name_scores`."""
         self.pair_model()
-        queries = parse_log(self.data.log_lines())
+        queries = self._parsed_log or parse_log(self.data.log_lines())
         return names.score_names(self.warehouse, queries, names.LOG_NAME_SCORES)
 
     def build_features(self) -> DataFrame:
@@ -77,11 +85,9 @@ class Stages:
 
     def build_log_features(self) -> DataFrame:
         """Replace `log_features`."""
+        queries = self.logged_queries()
         self.log_name_scores()
-        labelled = label_by_zone(self.logged_queries, self.data.attacked_zones())
-        return features.build_features(
-            self.warehouse, labelled, names.LOG_NAME_SCORES, features.LOG_FEATURE_TABLE
-        )
+        return features.build_log_features(self.warehouse, queries, self.data.attacked_zones())
 
     def _table(self, name: str, build: Callable[[], DataFrame]) -> Table:
         table = self.warehouse.table(name)

@@ -16,6 +16,7 @@ from floodmark.sources.dataset import Dataset
 from floodmark.sources.topic import LIVE_INTERVAL, Topic
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming import alerts, arrival, log_time, records, verdicts
+from floodmark.streaming.stream import Stream
 
 _RECORD = ("shard", "record_offset", "batch")
 
@@ -96,7 +97,7 @@ def stream_sliding_client_rates(
 def stream_name_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """When each name was first and last asked for: started from the logs, updated from the topic."""
+    """When each name was first and last asked for, in the logs and then in the topic."""
     topic, warehouse = _open(spark, data_dir, warehouse_dir)
     history = log_time.NameHistory(warehouse)
     history.start_from(parse_log(Dataset(spark, data_dir).log_lines()))
@@ -111,13 +112,21 @@ def stream_features(
     return verdicts.feature_stream(stages.data.topic(), stages.warehouse, _lookups(stages)).run()
 
 
+def stream_fresh_name_features(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The same features with each minute's names scored as they come, so new ones get a score."""
+    stages = Stages(spark, data_dir, warehouse_dir)
+    lookups = verdicts.Lookups(stages.data.attacked_zones(), pair_model=stages.pair_model())
+    return verdicts.feature_stream(stages.data.topic(), stages.warehouse, lookups, "fresh").run()
+
+
 def stream_predict(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Classify live queries minute by minute with the saved forest and store the verdicts."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    topic, warehouse = stages.data.topic(), stages.warehouse
-    stored = verdicts.verdict_stream(topic, warehouse, _lookups(stages), stages.forest()).run()
+    stored = _forest_stream(stages, stages.data.topic(), "live").run()
     return stored.select(*_RECORD, "name", "src_ip", *FEATURES, "label", "prediction")
 
 
@@ -147,10 +156,10 @@ def stream_live_topic(
     `python -m floodmark watch` runs the same stream on a Kafka topic and does not stop.
     """
     stages = Stages(spark, data_dir, warehouse_dir)
-    topic, warehouse = replace(stages.data.topic(), interval=LIVE_INTERVAL), stages.warehouse
-    stream = verdicts.verdict_stream(topic, warehouse, _lookups(stages), stages.forest(), "rehearsal")
+    topic = replace(stages.data.topic(), interval=LIVE_INTERVAL)
+    stream = _forest_stream(stages, topic, "rehearsal")
     n_recorded = stages.data.topic_records().count()
-    counts = records.BatchCounts(warehouse, "rehearsal")
+    counts = records.BatchCounts(stages.warehouse, "rehearsal")
 
     def has_caught_up() -> bool:
         return (counts.read().agg(F.sum("n_records")).first()[0] or 0) >= n_recorded
@@ -164,3 +173,8 @@ def _open(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tupl
 
 def _lookups(stages: Stages) -> verdicts.Lookups:
     return verdicts.Lookups(stages.data.attacked_zones(), stages.log_name_scores())
+
+
+def _forest_stream(stages: Stages, topic: Topic, name: str) -> Stream:
+    stages.prepare(stages.log_name_scores, stages.forest)
+    return verdicts.verdict_stream(topic, stages.warehouse, _lookups(stages), stages.forest(), name)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodmark.functions import present
 from floodmark.sources import schemas
 
 Paths = str | list[str]
@@ -54,7 +55,7 @@ def parse_labelled_lines(lines: DataFrame) -> DataFrame:
 
 def with_time_and_id(labelled: DataFrame) -> DataFrame:
     """The parsed rows that are queries at all, unlike a header line or a line cut short."""
-    return labelled.dropna(subset=["id", "min"])
+    return labelled.where(present("id", "min"))
 
 
 def write_labelled_csv(queries: DataFrame, path: str) -> None:

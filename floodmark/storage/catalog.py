@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import SparkSession
 
+from floodmark.functions import sql_text
 from floodmark.storage.table import Table
 
 
@@ -16,7 +17,8 @@ def table_name_for(prefix: str, text: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(location)}")
+    name = _identifier(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
 
 
 def register_table(table: Table, database: str, name: str) -> None:
@@ -24,27 +26,24 @@ def register_table(table: Table, database: str, name: str) -> None:
 
     The entry is external, so dropping or renewing it leaves the files alone.
     """
-    (folder,) = {child.split("/")[0] for child in table.version().folders} or {"no-rows"}
-    rows, layout = table.read(), ""
+    spark, qualified = table.spark, f"{_identifier(database)}.{_identifier(name)}"
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and is not an external table")
+        spark.sql(f"DROP TABLE {qualified}")
+
+    (folder,) = table.version().written_folders() or {"no-rows"}
+    rows, layout = table.read(), f"LOCATION {sql_text(table.folder / folder)}"
     if table.partitioning:
         column, expression = table.partitioning
-        rows, layout = rows.selectExpr("*", f"{expression} AS {column}"), f"PARTITIONED BY ({column})"
-    qualified = f"{_identifier(database)}.{_identifier(name)}"
-    table.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    table.spark.sql(
-        f"CREATE TABLE {qualified} ({rows.schema.toDDL()}) USING parquet {layout} "
-        f"LOCATION {_text(table.folder / folder)}"
-    )
+        rows = rows.selectExpr("*", f"{expression} AS {column}")
+        layout += f" PARTITIONED BY ({column})"
+    spark.sql(f"CREATE TABLE {qualified} ({rows.schema.toDDL()}) USING parquet {layout}")
     if table.partitioning and table.partitions():
-        table.spark.catalog.recoverPartitions(qualified)
+        spark.catalog.recoverPartitions(qualified)
 
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_]+", name):
         raise ValueError(f"not a valid database or table name: {name!r}")
     return f"`{name}`"
-
-
-def _text(value: str) -> str:
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -57,3 +57,8 @@ class Folder:
         if name in self._own:
             self._own.remove(name)
             self._files.delete(self._hadoop_path(self / name), True)
+
+    def discard_all_own(self) -> None:
+        """Remove every entry that this very object made."""
+        for name in list(self._own):
+            self.discard_own(name)

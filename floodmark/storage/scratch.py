@@ -1,14 +1,17 @@
 """Intermediate results that outlive a lost executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodmark.storage.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, Folder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -23,9 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy housekeeping."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/floodmark-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    folder = _application_folder(spark)
+    return folder / folder.new_name(purpose)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove what this process wrote to scratch paths. Call it once all results are consumed."""
+    _application_folder(spark).discard_all_own()
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    path = f"{shared_folder(spark)}/floodmark-{spark.sparkContext.applicationId}"
+    return _scratch_folders.get(path) or _scratch_folders.setdefault(path, Folder(spark, path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

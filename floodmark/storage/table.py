@@ -125,7 +125,9 @@ class Table:
         applied = old.applied | ({change.source: change.sequence} if change else {})
         self._publish(Version(old.number + 1, folders, schema, applied, old.notes | notes))
 
-    def accumulate(self, rows: DataFrame, keys: Sequence[str], change: Change | None = None) -> None:
+    def accumulate(
+        self, rows: DataFrame, keys: Sequence[str], change: Change | None = None
+    ) -> None:
         """Add the counts in `rows` to the stored ones with the same `keys`, or insert them."""
         partitions = self.partitions_of(rows)
         sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)

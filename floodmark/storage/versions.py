@@ -24,6 +24,10 @@ class Version:
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def written_folders(self) -> set[str]:
+        """The folder of each write that still has a part in this version."""
+        return {folder.split("/")[0] for folder in self.folders}
+
 
 class Versions:
     """The manifests of one output."""
@@ -52,13 +56,9 @@ class Versions:
     def retire(self, version: Version, successor: Version) -> None:
         """Free what `successor` no longer uses, as far as this run wrote it."""
         self._folder.discard_own(_manifest(version.number))
-        for name in _top_folders(version) - _top_folders(successor):
+        for name in version.written_folders() - successor.written_folders():
             self._folder.discard_own(name)
 
 
 def _manifest(number: int) -> str:
     return f"{_MANIFESTS}/{number:010d}.json"
-
-
-def _top_folders(version: Version) -> set[str]:
-    return {folder.split("/")[0] for folder in version.folders}

@@ -31,6 +31,7 @@ class Upserts(Sink):
         self.keys = keys
 
     def update(self, rows: DataFrame, change: Change) -> None:
+        # This reads all rows even in a replay, which Spark needs in order to commit its state.
         self.table.upsert(rows, self.keys, change)
 
 
@@ -109,5 +110,6 @@ def running_error_stream(
     counters = _per_zone(topic, "1 minute", count_queries())
     layout = ", ".join(["batch bigint", "sld string", *(f"{column} bigint" for column in COUNTERS)])
     table = warehouse.table(f"{name}_counters", BY_ARRIVAL_HOUR, layout)
-    sinks = [Upserts(table, ["batch", "sld"]), RunningErrors(warehouse, name, table, attacked_zones)]
+    errors = RunningErrors(warehouse, name, table, attacked_zones)
+    sinks = [Upserts(table, ["batch", "sld"]), errors]
     return Stream(counters, sinks, warehouse.checkpoint(name), topic.interval)

@@ -57,7 +57,8 @@ class WholeMinutes(Sink):
         if reopened:
             output = output.unionByName(self.table.read(reopened).where(~is_released))
         newest = max(*minutes, self.table.version().notes.get("newest", min(minutes)))
-        self.table.rewrite(output, reopened, waiting=sorted(self._waiting() - minutes), newest=newest)
+        waiting = sorted(self._waiting() - minutes)
+        self.table.rewrite(output, reopened, waiting=waiting, newest=newest)
 
     def _waiting(self) -> set[int]:
         return set(self.table.version().notes.get("waiting", ()))

@@ -24,7 +24,9 @@ logger = logging.getLogger(__name__)
 
 def record_stream(topic: Topic, warehouse: Warehouse, name: str, *sinks: Sink) -> Stream:
     """A stream of all the topic's records, unwrapped and checked, for sinks that take those."""
-    return Stream(check_records(topic.records), sinks, warehouse.checkpoint(name), topic.interval)
+    # Only a rejected record needs its envelope; dropping the others halves the cached micro-batch.
+    checked = check_records(topic.records).withColumn("value", F.expr("nvl2(reason, value, NULL)"))
+    return Stream(checked, sinks, warehouse.checkpoint(name), topic.interval)
 
 
 class QueryStore(Sink):

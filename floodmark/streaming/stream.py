@@ -75,9 +75,6 @@ class Stream:
         # The id lives in the checkpoint, so a new checkpoint's numbers are not taken for replays.
         change = Change(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), number)
         with cached(rows):
-            # Spark commits a stateful operator only if all of its output is read, also in a replay
-            # that the sinks skip.
-            rows.count()
             for sink in self.sinks:
                 sink.update(rows, change)
 
