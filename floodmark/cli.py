@@ -15,6 +15,7 @@ from floodmark.session import build_session
 from floodmark.sources import schemas
 from floodmark.sources.literals import small_table
 from floodmark.sources.topic import kafka_topic
+from floodmark.storage.catalog import create_database, register_table
 from floodmark.storage.scratch import discard_scratch
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.log_files import log_file_stream
@@ -67,6 +68,14 @@ def show(arguments: argparse.Namespace) -> DataFrame:
     return Warehouse(_session(), arguments.warehouse).table(arguments.table).read()
 
 
+def publish(arguments: argparse.Namespace) -> None:
+    """Register stored tables in a database of the session's catalog, for use from SQL."""
+    warehouse, database = Warehouse(_session(), arguments.warehouse), arguments.database
+    create_database(warehouse.spark, database, warehouse.database(database))
+    for name in arguments.tables:
+        register_table(warehouse.table(name), database, name)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written to `--output`, or else its first rows are printed."""
     arguments = _parser().parse_args(argv)
@@ -120,4 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--attacked", nargs="*", default=[], help="zones to label as attacked")
 
     add("show", show).add_argument("table")
+
+    command = commands.add_parser("publish", help=publish.__doc__, description=publish.__doc__)
+    command.set_defaults(action=publish)
+    command.add_argument("tables", nargs="+")
+    command.add_argument("--warehouse", required=True)
+    command.add_argument("--database", required=True)
     return parser

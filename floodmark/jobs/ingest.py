@@ -1,17 +1,10 @@
 """Raw files loaded into typed tables. A rerun replaces the table."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from floodmark.operators.logs import parse_log, rejected_lines
-from floodmark.parallel import run_each
 from floodmark.sources import schemas
-from floodmark.sources.literals import small_table
 from floodmark.sources.text import Paths, read_labelled_csv, read_log_lines, read_names
-from floodmark.storage.catalog import create_database, register_table, table_name_for
 from floodmark.storage.table import BY_DAY
 from floodmark.storage.warehouse import Warehouse
 
@@ -38,57 +31,3 @@ def import_names(warehouse: Warehouse, paths: Paths) -> DataFrame:
 def import_labelled(warehouse: Warehouse, paths: Paths) -> DataFrame:
     """Load comma-separated labelled queries into `labelled`."""
     return warehouse.table(LABELLED).replace(read_labelled_csv(warehouse.spark, paths))
-
-
-def import_site_logs(
-    warehouse: Warehouse, lines: DataFrame, database: str, sites: Sequence[str]
-) -> None:
-    """Replace one table in `database` for each of the `sites`; other tables stay as they are."""
-    create_database(warehouse.spark, database, f"{warehouse.root}/tables/{database}")
-    queries = parse_log(lines)
-
-    def import_site(site: str) -> None:
-        name = table_name_for("log", site)
-        table = warehouse.table(f"{database}/{name}", BY_DAY)
-        table.replace(queries.where(F.col("site") == site).select(QUERY_COLUMNS))
-        register_table(table, database, name)
-
-    run_each(warehouse.spark, import_site, set(sites))
-
-
-def describe_site_logs(lines: DataFrame, database: str, sites: Sequence[str]) -> DataFrame:
-    """For each of the `sites` with a table in `database`: what was delivered and what is stored."""
-    spark = lines.sparkSession
-    listed = {table.name for table in spark.catalog.listTables(database)}
-    names = {site: name for site in sites if (name := table_name_for("log", site)) in listed}
-
-    def describe(site: str, name: str, table: DataFrame) -> DataFrame:
-        return table.agg(
-            F.lit(site).alias("site"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_queries"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-
-    no_table = describe("", "", small_table(spark, [], schemas.QUERY_LOG)).limit(0)
-    qualified = ((site, f"{database}.{name}") for site, name in names.items())
-    tables = (describe(site, name, spark.table(name)) for site, name in qualified)
-    delivered = lines.groupBy("site").agg(
-        F.count_distinct("log_file").alias("n_files"), F.count("*").alias("n_lines")
-    )
-    stored = reduce(DataFrame.unionByName, tables, no_table)
-    return (
-        stored.join(delivered, "site", "left")
-        .fillna({"n_files": 0, "n_lines": 0})
-        .selectExpr(
-            "site",
-            "table_name",
-            "n_files",
-            "n_lines",
-            "n_queries",
-            "n_lines - n_queries AS n_rejects",
-            "first_ts",
-            "last_ts",
-        )
-    )

@@ -8,17 +8,10 @@ from floodmark.operators.clients import LARGE_ANSWER_TYPE
 from floodmark.operators.ordering import numbered
 from floodmark.storage.scratch import materialize
 
-# The signals of a zone's minute, each with the least spread that counts as normal variation. That
-# floor keeps a very steady zone from turning a small wobble into a large score.
-SIGNALS = {
-    "rate": 0.5,
-    "names": 0.5,
-    "clients": 0.5,
-    "busiest_client": 0.5,
-    "large_answers": 0.5,
-    "spelling": 1.0,
-}
+SIGNALS = ("rate", "names", "odd_spelling", "clients", "busiest_client", "large_answers")
 
+# The least spread that counts as normal, so that a very steady zone's wobble gets no large score.
+MIN_SPREAD = 0.5
 # A zone's own history counts for half once it has this many minutes; the rest is all zones' norm.
 PRIOR_MINUTES = 5
 # Turns the median absolute deviation of normally distributed values into their standard deviation.
@@ -28,9 +21,12 @@ _MAD_TO_SIGMA = 1.4826
 def zone_minute_signals(queries: DataFrame, model: DataFrame) -> DataFrame:
     """The `SIGNALS` per minute and zone.
 
-    `spelling` is the mean surprise of the character pairs in its distinct names. The others are
-    logarithms of counts: queries, names, clients, the busiest client's queries, and ANY queries.
+    All are logarithms of counts, so a single strange query weighs little: queries, distinct names,
+    oddly spelt names, clients, the busiest client's queries, and ANY queries. A name counts as odd
+    by the share of its character pairs that are rarer than the `model`'s average pair.
     """
+    average_weight = model.agg(F.log(F.avg("possibility"))).first()[0]
+    is_rare = F.col("is_unseen") | (F.col("log_weight") < F.lit(average_weight))
     is_large = F.col("qtype") == LARGE_ANSWER_TYPE
     by_client = (
         queries.groupBy("minute", "sld", "src_ip")
@@ -47,9 +43,9 @@ def zone_minute_signals(queries: DataFrame, model: DataFrame) -> DataFrame:
     by_name = (
         with_log_weights(queries.select("minute", "sld", "name").distinct(), model)
         .groupBy("minute", "sld", "name")
-        .agg(F.zeroifnull(-F.avg("log_weight")).alias("surprise"))
+        .agg(F.zeroifnull(F.avg(is_rare.cast("int"))).alias("oddness"))
         .groupBy("minute", "sld")
-        .agg(F.log(F.count("*")).alias("names"), F.avg("surprise").alias("spelling"))
+        .agg(F.log(F.count("*")).alias("names"), F.log1p(F.sum("oddness")).alias("odd_spelling"))
     )
     return by_client.join(by_name, ["minute", "sld"])
 
@@ -77,7 +73,7 @@ def rank_anomalies(signals: DataFrame) -> DataFrame:
         value, median, trust = F.col(name), F.col(f"{name}_median"), F.col("trust")
         expected = trust * median + (1 - trust) * F.lit(overall[name])
         spread = F.median(F.abs(value - median)).over(zone) * _MAD_TO_SIGMA
-        return F.greatest(value - expected, F.lit(0.0)) / F.greatest(spread, F.lit(SIGNALS[name]))
+        return F.greatest(value - expected, F.lit(0.0)) / F.greatest(spread, F.lit(MIN_SPREAD))
 
     deviations = centred.withColumns({name: deviation(name) for name in SIGNALS})
     score = F.sqrt(sum(F.col(name) ** 2 for name in SIGNALS))

@@ -1,4 +1,4 @@
-"""The distributions of features: by class, between two tables, and as quantiles."""
+"""The distributions of features, compared exactly between two classes or two tables."""
 
 from collections.abc import Sequence
 
@@ -10,8 +10,6 @@ from floodmark.operators.features import FEATURES
 from floodmark.operators.ordering import totals_before
 from floodmark.sources.literals import small_table
 
-NUMERIC_FEATURES = ("gpm", "ipc", "name_len", "name_lvl", "score")
-
 # Values that agree to six decimals count as equal.
 _STEPS_PER_UNIT = 1e6
 
@@ -81,27 +79,3 @@ def feature_drift(
     return _for_every_feature(with_gaps, features).select(
         "feature", "n_labelled", "n_log", "mean_labelled", "mean_log", "max_gap"
     )
-
-
-def feature_quantiles(
-    table: DataFrame,
-    features: Sequence[str] = NUMERIC_FEATURES,
-    bins: int = 32,
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """The cuts between `bins` equally filled bins, each within 1/`accuracy` of its true rank."""
-    fractions = [cut / bins for cut in range(1, bins)]
-    summaries = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(feature).alias("n_values"),
-            F.percentile_approx(F.col(feature).cast("double"), fractions, accuracy).alias("cuts"),
-        )
-        for feature in features
-    )
-    return (
-        table.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("feature", "n_values", F.posexplode("cuts"))
-        .selectExpr("feature", "pos + 1 AS cut_no", "n_values", "col AS cut")
-    )

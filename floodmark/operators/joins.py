@@ -40,11 +40,10 @@ def salted_join(
     if _input_bytes(rows) < SMALL_INPUT_BYTES:
         return rows.join(lookup, keys, how)
 
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*keys).alias("_digest")
+    counts = key_counts.select(digest, "count") if key_counts else rows.groupBy(digest).count()
     hot_keys = F.broadcast(
-        (rows.groupBy(keys).count() if key_counts is None else key_counts)
-        .where(f"count > {ROWS_PER_SLICE}")
-        .select(digest.alias("_digest"), "count")
+        counts.where(f"count > {ROWS_PER_SLICE}")
         .orderBy(F.desc("count"), "_digest")
         .limit(MAX_HOT_KEYS)
         .groupBy("_digest")
@@ -52,7 +51,7 @@ def salted_join(
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_slices = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
+        with_slices = side.select("*", digest).join(hot_keys, "_digest", "left")
         return with_slices.selectExpr("*", f"{salt} AS _salt").drop("_digest", "_slices")
 
     # The input partition is the salt: unlike a random number it is the same when a task is run
@@ -80,6 +79,17 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Thin out a large stored `table` while scanning it, before it is joined to few `rows`.
+
+    It drops only rows whose `key` is not in `rows`, and only if those keys fit a broadcast.
+    """
+    wanted = rows.select(key).distinct()
+    if _input_bytes(table) >= SMALL_INPUT_BYTES and fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    return table
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all that `rows` reads, known without a job. An unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

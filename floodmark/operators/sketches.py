@@ -1,6 +1,7 @@
 """Estimates from summaries of bounded size, for when a flood makes exact counting expensive."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,12 @@ BITS_PER_NAME = 6
 
 # A frequent-items sketch of this size miscounts by at most 0.025% of the rows.
 TRACKED_ITEMS = 10_000
-_MERGE_GROUPS = 256
+
+# A KLL quantile sketch of this size misplaces a value by about 0.03% of the rows at most.
+QUANTILE_SKETCH_SIZE = 10_000
+
+# Whole-table sketches are merged within these groups first, so that no task receives them all.
+_MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 
 def space_sketches() -> list[Column]:
@@ -68,7 +74,7 @@ def heavy_hitters(queries: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The names, zones and addresses with at least `min_share` of the traffic.
 
     Items down to nine tenths of that share may appear too. Each task keeps one bounded sketch per
-    dimension, and the sketches are merged in two steps so that no task receives them all.
+    dimension, and only those sketches are shuffled.
     """
     threshold = 0.9 * min_share
     tracked = max(TRACKED_ITEMS, math.ceil(50 / min_share))
@@ -76,10 +82,10 @@ def heavy_hitters(queries: DataFrame, min_share: float = 0.005) -> DataFrame:
         queries.select(F.lower("name").alias("name"), "sld", "src_ip")
         .unpivot([], ["name", "sld", "src_ip"], "dimension", "item")
         .where(present("item"))
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .selectExpr("*", _MERGE_GROUP)
     )
     merged = (
-        items.groupBy("dimension", "group")
+        items.groupBy("dimension", "merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
         .groupBy("dimension")
         .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
@@ -92,6 +98,32 @@ def heavy_hitters(queries: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
+def quantile_cuts(table: DataFrame, features: Sequence[str], bins: int = 32) -> DataFrame:
+    """Per feature with any value, the values that cut it into `bins` about equally filled bins."""
+    summaries = (
+        F.struct(
+            F.lit(feature).alias("feature"),
+            F.count(feature).alias("n"),
+            F.expr(f"kll_sketch_agg_double(double({feature}), {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+        for feature in features
+    )
+    fractions = ", ".join(f"{cut / bins}D" for cut in range(1, bins))
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    cuts = F.expr(f"kll_sketch_get_quantile_double({merged}, array({fractions})) AS cuts")
+    return (
+        table.selectExpr(*features, _MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .where("n > 0")
+        .groupBy("feature")
+        .agg(F.sum("n").alias("n_values"), cuts)
+        .select("feature", "n_values", F.posexplode("cuts"))
+        .selectExpr("feature", "pos + 1 AS cut_no", "n_values", "col AS cut")
+    )
+
+
 def name_filter_size(names: DataFrame) -> int:
     """The number of 64-bit words that a filter of these names needs."""
     distinct = names.agg(F.approx_count_distinct(F.lower("name"))).first()[0]

@@ -51,11 +51,3 @@ def feature_drift(
     stages.prepare(stages.features, stages.log_name_scores)
     logged = with_features(queries, stages.log_name_scores().read())
     return distributions.feature_drift(stages.features().read(), logged)
-
-
-def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Estimated cuts that divide each numeric feature into 32 equally filled bins."""
-    table = Stages(spark, data_dir, warehouse_dir).features().read()
-    return distributions.feature_quantiles(table)

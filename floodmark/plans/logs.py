@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodmark.jobs import ingest
+from floodmark.jobs.sites import describe_site_logs, import_site_logs
 from floodmark.operators import logs
 from floodmark.sources.dataset import Dataset
 from floodmark.storage.warehouse import Warehouse
@@ -39,6 +39,6 @@ def site_log_tables(
     lines, warehouse = Dataset(spark, data_dir).log_lines(), Warehouse(spark, warehouse_dir)
     if sites is None:
         sites = [site for (site,) in lines.select("site").distinct().collect()]
-    ingest.import_site_logs(warehouse, lines, database, sites)
-    listing = ingest.describe_site_logs(lines, database, sites)
+    import_site_logs(warehouse, lines, database, sites)
+    listing = describe_site_logs(lines, database, sites)
     return warehouse.table("site_imports").replace(listing)

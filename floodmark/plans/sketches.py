@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.jobs import summaries
 from floodmark.operators import sketches
+from floodmark.operators.features import NUMERIC_FEATURES
 from floodmark.operators.logs import parse_log
+from floodmark.plans.stages import Stages
 from floodmark.sources.dataset import Dataset
 from floodmark.storage.warehouse import Warehouse
 
@@ -35,3 +37,11 @@ def approx_unknown_names(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     summaries.summarise_known_names(warehouse, data.known_names())
     return summaries.screen_names(warehouse, parse_log(data.log_lines()))
+
+
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimated cuts that divide each numeric feature into 32 equally filled bins."""
+    table = Stages(spark, data_dir, warehouse_dir).features().read()
+    return sketches.quantile_cuts(table, NUMERIC_FEATURES)

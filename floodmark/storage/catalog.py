@@ -1,48 +1,54 @@
 """Stored tables made available to SQL under `database.table`."""
 
-import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.functions import sql_text
+from floodmark.storage.folder import Folder
 from floodmark.storage.table import Table
 
 
-def table_name_for(prefix: str, text: str) -> str:
-    """A valid table name for any text. The digest keeps apart texts that differ only in case."""
-    readable = re.sub(r"[^a-z0-9]+", "_", text.lower())[:40]
-    return f"{prefix}_{readable}_{hashlib.sha256(text.encode()).hexdigest()[:12]}"
-
-
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
     name = _identifier(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
 
 
-def register_table(table: Table, database: str, name: str) -> None:
-    """Point `database.name` at a table that was just replaced.
+def register_folder(
+    like: DataFrame, location: str, database: str, name: str, partitioned_by: str | None = None
+) -> None:
+    """Point `database.name` at a folder of Parquet files that has the columns of `like`.
 
-    The entry is external, so dropping or renewing it leaves the files alone.
+    The entry is external, so dropping or renewing it leaves all files alone.
     """
-    spark, qualified = table.spark, f"{_identifier(database)}.{_identifier(name)}"
+    spark, qualified = like.sparkSession, f"{_identifier(database)}.{_identifier(name)}"
     if spark.catalog.tableExists(qualified):
         if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} exists and is not an external table")
         spark.sql(f"DROP TABLE {qualified}")
 
-    (folder,) = table.version().written_folders() or {"no-rows"}
-    rows, layout = table.read(), f"LOCATION {sql_text(table.folder / folder)}"
-    if table.partitioning:
-        column, expression = table.partitioning
-        rows = rows.selectExpr("*", f"{expression} AS {column}")
-        layout += f" PARTITIONED BY ({column})"
-    spark.sql(f"CREATE TABLE {qualified} ({rows.schema.toDDL()}) USING parquet {layout}")
-    if table.partitioning and table.partitions():
+    # A partitioned write leaves no folder where it has no rows.
+    Folder(spark, location).create()
+    layout = f"LOCATION {sql_text(location)}"
+    if partitioned_by:
+        layout += f" PARTITIONED BY ({partitioned_by})"
+    spark.sql(f"CREATE TABLE {qualified} ({like.schema.toDDL()}) USING parquet {layout}")
+    if partitioned_by:
         spark.catalog.recoverPartitions(qualified)
 
 
+def register_table(table: Table, database: str, name: str) -> None:
+    """Point `database.name` at the current version of a table that was written in one piece."""
+    folders = table.version().written_folders()
+    if len(folders) != 1:
+        raise ValueError(f"{table.folder.path} is empty or was written in several pieces")
+    location = table.folder / folders.pop()
+    stored = table.spark.read.parquet(location)
+    partition_columns = stored.columns[len(table.read().columns) :]
+    register_folder(stored, location, database, name, *partition_columns)
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_]+", name):
         raise ValueError(f"not a valid database or table name: {name!r}")

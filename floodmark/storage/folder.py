@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def create(self) -> None:
+        """Make sure that the folder exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         path = self._hadoop_path(self / subfolder)

@@ -28,6 +28,10 @@ class Warehouse:
         """The classifier of this name."""
         return SavedModel(self.spark, f"{self.root}/models/{name}")
 
+    def database(self, name: str) -> str:
+        """The location of the catalog database of this name."""
+        return f"{self.root}/databases/{name}"
+
     def checkpoint(self, name: str) -> str:
         """The checkpoint location of the stream of this name."""
         return f"{self.root}/checkpoints/{name}"

@@ -4,10 +4,11 @@ A line can be any amount late and must still count, so no watermark could ever f
 It is kept in the result tables instead, where a micro-batch reads only the hours that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodmark.operators.clients import LARGE_ANSWER_TYPE
+from floodmark.operators.joins import narrowed
 from floodmark.operators.logs import accepted_queries, check_records
 from floodmark.sources.schemas import column_names
 from floodmark.sources.topic import Topic
@@ -17,12 +18,6 @@ from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.stream import Sink, Stream
 
 
-def query_stream(topic: Topic, warehouse: Warehouse, sink: "QuerySink") -> Stream:
-    """A stream of the topic's accepted queries into one of the sinks of this module."""
-    queries = accepted_queries(check_records(topic.records)).select(*sink.reads)
-    return Stream(queries, [sink], warehouse.checkpoint(sink.name), topic.interval)
-
-
 class QuerySink(Sink):
     """A sink called `name` that `reads` some columns of parsed queries."""
 
@@ -30,6 +25,12 @@ class QuerySink(Sink):
     reads: tuple[str, ...]
 
 
+def query_stream(topic: Topic, warehouse: Warehouse, sink: QuerySink) -> Stream:
+    """A stream of the topic's accepted queries into one of the sinks of this module."""
+    queries = accepted_queries(check_records(topic.records)).select(*sink.reads)
+    return Stream(queries, [sink], warehouse.checkpoint(sink.name), topic.interval)
+
+
 class EventTimeRates(QuerySink):
     """Queries per zone and log minute. Those over `max_delay` minutes late are counted apart."""
 
@@ -67,7 +68,7 @@ class FirstDeliveries(QuerySink):
         identity = column_names(self._IDENTITY)
         delivered = rows.groupBy(*identity, "sld").agg(F.min("batch").alias("first_batch"))
         # Copies share their log time, so only those hours of the table can hold one.
-        same_hours = self.table.read(self.table.partitions_of(rows))
+        same_hours = narrowed(self.table.read(self.table.partitions_of(rows)), rows, "ts")
         stored = same_hours.select(*identity, F.col("first_batch").alias("stored_batch"))
         compared = delivered.join(stored, identity, "left")
         with cached(compared.where("stored_batch IS NULL OR first_batch < stored_batch")) as firsts:
@@ -109,8 +110,11 @@ class BusyClientSpans(QuerySink):
         history = self.minutes.read(self.minutes.partitions_of(nearby))
         touched = counts.selectExpr("minute", "src_ip", "true AS is_touched")
         spans = (
-            history.join(nearby, "minute", "left_semi")
+            narrowed(history, nearby, "minute")
             .unionByName(touched, allowMissingColumns=True)
+            # Most addresses, the forged ones above all, are too quiet for any span.
+            .withColumn("total", F.sum("n_queries").over(Window.partitionBy("src_ip")))
+            .where(F.col("total") >= self.min_queries)
             .selectExpr("*", f"explode(sequence(minute - {self.reach}, minute)) AS start")
             .groupBy("start", "src_ip")
             .agg(

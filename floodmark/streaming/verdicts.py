@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from floodmark.ml import classifiers
 from floodmark.operators import bigrams
 from floodmark.operators.features import FEATURES, with_features
+from floodmark.operators.joins import narrowed
 from floodmark.operators.logs import label_by_zone
 from floodmark.sources.schemas import column_names
 from floodmark.sources.topic import Topic
@@ -52,10 +53,10 @@ class Lookups:
     def features(self, queries: DataFrame) -> DataFrame:
         """Features and label for the queries of whole arrival minutes."""
         if self.scores:
-            rows = with_features(queries, self.scores.read(), period="batch")
+            scores = narrowed(self.scores.read(), queries, "name")
         else:
             scores = bigrams.score_names(queries, self.pair_model.read(), within=["batch"])
-            rows = with_features(queries, scores, period="batch")
+        rows = with_features(queries, scores, period="batch")
         return label_by_zone(rows, self.attacked_zones).select(column_names(_FEATURES))
 
 

@@ -24,12 +24,15 @@ def test_a_query_is_written_to_a_folder(spark, small_data, tmp_path):
         cli.main(["run", "flooded_zones", "--data", small_data, "--warehouse", str(tmp_path)])
 
 
-def test_delivered_logs_can_be_shown(warehouse, tmp_path, capsys):
+def test_delivered_logs_can_be_shown_and_published(spark, warehouse, tmp_path, capsys):
     write_lines(tmp_path / "inbox" / "a.log", [log_line(), "not a query"])
     cli.main(["load-logs", "--inbox", str(tmp_path / "inbox"), "--warehouse", warehouse.root])
     assert "www.foo.test" in capsys.readouterr().out
     cli.main(["show", "delivered_rejects", "--warehouse", warehouse.root])
     assert "not a query" in capsys.readouterr().out
+    cli.main(["publish", "delivered_queries", "--database=dns", "--warehouse", warehouse.root])
+    by_sql = spark.sql("SELECT name FROM dns.delivered_queries WHERE day = DATE '2024-02-29'")
+    assert by_sql.first().name == "www.foo.test"
 
 
 def test_watching_classifies_every_query_of_the_topic(spark, small_data, warehouse, monkeypatch):

@@ -16,6 +16,7 @@ QUERIES_WITH_HOT_JOINS = [
     "flood_episodes",
     "client_profiles",
     "zone_risk_propagation",
+    "stream_features",
 ]
 
 

@@ -9,6 +9,7 @@ import pytest
 from floodmark.jobs import ingest
 from floodmark.jobs.experiment import Inputs, run_experiment
 from floodmark.jobs.floods import FloodReport
+from floodmark.jobs.sites import import_site_logs
 from floodmark.operators.floods import report_changes
 from floodmark.plans.logs import site_log_tables
 from floodmark.sources import schemas
@@ -78,7 +79,7 @@ def test_each_site_has_its_own_table(spark, warehouse, tmp_path):
     ]
 
     again = frame(spark, [("e", n, "North", log_line()) for n in range(5)], schemas.LOG_LINES)
-    ingest.import_site_logs(warehouse, again, "test_sites", ["North"])
+    import_site_logs(warehouse, again, "test_sites", ["North"])
     tables = dict(rows_of(listing, "site", "table_name"))
     sizes = {site: spark.table(name).count() for site, name in tables.items()}
     assert sizes == {"North": 5, "it's `odd`": 0, "north": 2}

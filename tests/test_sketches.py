@@ -4,9 +4,9 @@ import bisect
 from collections import Counter
 
 from floodmark.operators import sketches
-from floodmark.plans import features, streams
 from floodmark.plans import sketches as plans
 from floodmark.plans.definitions import definition, with_definitions
+from floodmark.plans.streams import stream_approx_zone_spaces
 from floodmark.sources.schemas import NAMES
 from tests.helpers import frame, rows_of, run_sql
 
@@ -42,7 +42,7 @@ def test_streamed_zone_spaces(spark, medium_data, tmp_path):
     exact = with_definitions(f"""-- uses: topic_queries
         SELECT batch // 60, sld, {SPACES} FROM topic_queries GROUP BY ALL
     """)
-    estimated = streams.stream_approx_zone_spaces(spark, medium_data, str(tmp_path))
+    estimated = stream_approx_zone_spaces(spark, medium_data, str(tmp_path))
     assert_close_spaces(estimated, run_sql(exact, medium_data))
 
 
@@ -102,7 +102,7 @@ def test_an_empty_name_filter_knows_nothing(spark):
 
 def test_quantiles_are_values_at_the_right_ranks(spark, medium_data, medium_warehouse):
     table = run_sql(definition("feature_table"), medium_data)
-    cuts = rows_of(features.approx_feature_quantiles(spark, medium_data, medium_warehouse))
+    cuts = rows_of(plans.approx_feature_quantiles(spark, medium_data, medium_warehouse))
     ordered = {name: sorted(table[name].drop_null().to_pylist()) for name in {c[0] for c in cuts}}
     assert len(cuts) == 5 * 31
     for feature, number, n_values, cut in cuts:
@@ -110,3 +110,10 @@ def test_quantiles_are_values_at_the_right_ranks(spark, medium_data, medium_ware
         up_to = bisect.bisect_right(ordered[feature], cut + 1e-7)
         assert n_values == len(ordered[feature]) and below < up_to
         assert below / n_values - 0.001 <= number / 32 <= up_to / n_values + 0.001
+
+
+def test_quantiles_hold_once_the_sketches_are_compacted_and_merged(spark):
+    table = spark.range(0, 640_000, 1, 12).selectExpr("id AS even", "double(NULL) AS absent")
+    cuts = rows_of(sketches.quantile_cuts(table, ["even", "absent"]))
+    assert [row[:3] for row in cuts] == [("even", number, 640_000) for number in range(1, 32)]
+    assert all(abs(cut - number * 20_000) <= 640 for _, number, _, cut in cuts)

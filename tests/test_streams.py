@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from floodmark.ml import classifiers
+from floodmark.operators import joins
 from floodmark.plans import streams
 from floodmark.plans.definitions import definition, definition_names, with_definitions
 from floodmark.plans.stages import Stages
@@ -83,6 +84,8 @@ def test_stragglers_and_failures_change_nothing(
 
     if name.endswith("_features"):
         Stages(spark, straggling_data, tmp_path).log_name_scores()
+    # Stored tables are thinned out before a join, as large ones would be.
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     # The second commit is either a later micro-batch or the second table of the first one.
     cut_power(monkeypatch, at_commits={2})
     assert_matches_sql(run_through_failures(run, 1), definition(name), straggling_data)
