@@ -4,7 +4,6 @@ A draw depends only on its key, so it is the same under any partitioning and aft
 """
 
 import itertools
-import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floodmark.functions import ColumnOrName, as_column
 
-LABEL_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
+MAX_LABEL_LENGTH = 10
 
 
 def split_bucket(key: ColumnOrName) -> Column:
@@ -27,7 +26,7 @@ class Draw:
     def __init__(self, *key: Column | str | int):
         self._bits = F.xxhash64(*(F.lit(part) for part in key))
 
-    def of(self, purpose: Column | str) -> "Draw":
+    def of(self, purpose: str) -> "Draw":
         """An independent draw for the same row."""
         return Draw(self._bits, purpose)
 
@@ -54,13 +53,9 @@ class Draw:
         octets = (F.pmod(F.shiftright(self._bits, shift), 256) for shift in (24, 16, 8, 0))
         return F.concat_ws(".", *octets)
 
-    def label(self, max_length: int) -> Column:
-        """A run of 1 to `max_length` uniform letters and digits."""
-        alphabet = F.lit(LABEL_CHARACTERS)
-
-        def character(position: Column) -> Column:
-            index = self.of(position).below(len(LABEL_CHARACTERS)).cast("int")
-            return F.substring(alphabet, index + 1, 1)
-
-        positions = F.sequence(F.lit(0), self.below(max_length))
-        return F.array_join(F.transform(positions, character), "")
+    def label(self) -> Column:
+        """A run of 1 to `MAX_LABEL_LENGTH` uniform digits and letters of both cases."""
+        # Base64 of random bytes, less its two symbols, is uniform over exactly those characters.
+        text = F.base64(F.unhex(F.md5(self._bits.cast("string"))))
+        characters = F.replace(F.replace(text, F.lit("+")), F.lit("/"))
+        return F.substring(characters, 1, self.below(MAX_LABEL_LENGTH).cast("int") + 1)

@@ -5,12 +5,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floodmark.functions import ColumnOrName, as_column
+from floodmark.functions import ColumnOrName
 
 # What Kafka Connect's JSON converter writes around a string.
 _OPENING = '{"schema":{"type":"string","optional":false},"payload":"'
 _CLOSING = '"}'
-_WITHOUT_ESCAPES = rf'\A{re.escape(_OPENING)}[^"\\\x00-\x1f]*+{re.escape(_CLOSING)}\z'
+_WITHOUT_ESCAPES = rf'\A{re.escape(_OPENING)}([^"\\\x00-\x1f]*){re.escape(_CLOSING)}\z'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,16 +19,13 @@ def envelope_payload(envelope: ColumnOrName) -> Column:
     """The top-level string member `payload` of a JSON object; null for any other text.
 
     Nearly all envelopes are the converter's fixed text around a line without escapes. Those are
-    cut by position, and only the rest pay for a JSON parser.
+    cut by a pattern, and only the rest pay for a JSON parser.
     """
-    envelope = as_column(envelope)
-    line_length = F.length(envelope) - len(_OPENING + _CLOSING)
-    return F.when(
-        envelope.rlike(_WITHOUT_ESCAPES), F.substring(envelope, len(_OPENING) + 1, line_length)
-    ).otherwise(_parsed_payload(envelope))
+    plain = F.nullif(F.regexp_extract(envelope, _WITHOUT_ESCAPES, 1), F.lit(""))
+    return F.coalesce(plain, _parsed_payload(envelope))
 
 
-def _parsed_payload(envelope: Column) -> Column:
+def _parsed_payload(envelope: ColumnOrName) -> Column:
     # Spark stops reading after the first JSON value. Parsing the envelope as the first of two
     # list items also exposes anything that is glued to its end.
     as_list = F.concat(F.lit("["), envelope, F.lit(',{"payload":"end of envelope"}]'))

@@ -10,6 +10,7 @@ The rule therefore needs just three additive `COUNTERS` per group of queries. Re
 one partial aggregation instead of joining the zone's rate back to every query.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -41,7 +42,9 @@ def count_queries(name: ColumnOrName = "name") -> list[Column]:
 
 def is_flooded(zone_rate: ColumnOrName, sld: ColumnOrName = "sld") -> Column:
     """Whether the rate alone is enough to flag every query of the zone."""
-    return (as_column(zone_rate) > FLOOD_RATE) & (as_column(sld) != REVERSE_LOOKUP_ZONE)
+    # As one comparison, no part of this is pushed down to the raw lines and parses them again.
+    limit = F.when(as_column(sld) == REVERSE_LOOKUP_ZONE, math.inf).otherwise(FLOOD_RATE)
+    return as_column(zone_rate) > limit
 
 
 def flagged_count(zone_rate: ColumnOrName, counters: Mapping[str, Column] | None = None) -> Column:

@@ -5,8 +5,8 @@
     8            9  10 11  12
     www.foo.test IN A  -ED (192.0.2.53)
 
-Every field is cut from the line on its own rather than from one `split`, so a report that needs
-three fields pays for three.
+A line is checked by one pattern on the raw text, not by conditions on its tokens. Spark splits a
+line once for all fields of a projection, but would split it again for each condition of a filter.
 """
 
 from pyspark.sql import Column
@@ -76,7 +76,7 @@ def line_fields(line: str) -> dict[str, Column]:
     """
 
     def token(index: int) -> str:
-        return f"substring_index(substring_index({line}, ' ', {index + 1}), ' ', -1)"
+        return f"get(split({line}, ' '), {index})"
 
     def unbracketed(index: int, punctuation: str) -> str:
         return f"lower(substr({token(index)}, 2, length({token(index)}) - {len(punctuation)}))"

@@ -108,15 +108,15 @@ def score_names(queries: DataFrame, model: DataFrame, within: Sequence[str] = ()
 
 def zone_name_randomness(queries: DataFrame, model: DataFrame) -> DataFrame:
     """Per zone, how ordinary the pairs of its distinct names are; random names weigh little."""
-    names = queries.select("sld", "name").distinct().where("length(name) >= 2")
     per_name = (
-        with_log_weights(names, model)
+        with_log_weights(queries.select("sld", "name").distinct(), model)
         .groupBy("sld", "name")
         .agg(
-            F.count("*").alias("n_pairs"),
+            F.count("pair").alias("n_pairs"),
             F.count_if("is_unseen").alias("n_unseen"),
             F.sum("log_weight").alias("log_weight"),
         )
+        .where("n_pairs > 0")
     )
     return per_name.groupBy("sld").agg(
         F.count("*").alias("n_names"),

@@ -19,12 +19,11 @@ from floodmark.operators.ordering import numbered
 from floodmark.sources.schemas import LABELLED_QUERIES, column_names
 from floodmark.storage.scratch import materialize
 
-# Flood examples: the target zones and their suffix, how often (in 32) a name has one to four
-# random labels, and the longest such label.
+# Flood examples: the target zones and their suffix, and how often (in 32) a name has one to four
+# random labels.
 TARGET_ZONES = ("atk1", "atk2", "atk3")
 TARGET_SUFFIX = "cn"
 LABEL_COUNT_WEIGHTS = {1: 8, 2: 12, 3: 9, 4: 3}
-MAX_LABEL_LENGTH = 10
 
 # Amplification examples: victims in an address range reserved for documentation.
 VICTIM_ADDRESSES = ("203.0.113.1", "203.0.113.2", "203.0.113.3")
@@ -63,13 +62,21 @@ def subdomain_examples(
 ) -> DataFrame:
     """Turn each row of a time line into a query for a random name under a target zone."""
     draw = Draw(seed, "subdomain", F.col("id"))
-    label_numbers = F.sequence(F.lit(1), draw.of("depth").weighted(LABEL_COUNT_WEIGHTS))
-    labels = F.transform(label_numbers, lambda number: draw.of(number).label(MAX_LABEL_LENGTH))
-    drawn = base.withColumns({"labels": labels, "sld": draw.of("zone").one_of(zones)})
+    drawn = base.withColumns(
+        {
+            "n_labels": draw.of("depth").weighted(LABEL_COUNT_WEIGHTS),
+            "last_label": draw.of("label 1").label(),
+            "sld": draw.of("zone").one_of(zones),
+        }
+    )
+    further_labels = (
+        F.when(F.col("n_labels") >= number, draw.of(f"label {number}").label())
+        for number in range(2, max(LABEL_COUNT_WEIGHTS) + 1)
+    )
     examples = drawn.withColumns(
         {
-            "name": F.concat_ws(".", "labels", "sld", F.lit(TARGET_SUFFIX)),
-            "thirdld": F.lower(F.element_at("labels", -1)),
+            "name": F.concat_ws(".", *further_labels, "last_label", "sld", F.lit(TARGET_SUFFIX)),
+            "thirdld": F.lower("last_label"),
             "tld": F.lit(TARGET_SUFFIX),
             "src_ip": draw.of("source").ipv4_address(),
             "label": F.lit(1.0),

@@ -41,7 +41,10 @@ def salted_join(
         return rows.join(lookup, keys, how)
 
     digest = F.xxhash64(*keys).alias("_digest")
-    counts = key_counts.select(digest, "count") if key_counts else rows.groupBy(digest).count()
+    if key_counts is None:
+        counts = rows.groupBy(digest).count()
+    else:
+        counts = key_counts.select(digest, "count")
     hot_keys = F.broadcast(
         counts.where(f"count > {ROWS_PER_SLICE}")
         .orderBy(F.desc("count"), "_digest")

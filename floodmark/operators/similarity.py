@@ -37,7 +37,7 @@ def similar_zones(
     for side in ("small", "large"):
         members = zones.selectExpr(f"set AS {side}", f"sld AS {side}_zone")
         work = sets.selectExpr(f"set AS {side}", "n_zones * n_zones AS count")
-        pairs = salted_join(members, pairs, [side], "inner", key_counts=work)
+        pairs = _expanding_join(members, pairs, side, work)
     return pairs.where("small != large OR small_zone < large_zone").selectExpr(
         "least(small_zone, large_zone) AS sld_a",
         "greatest(small_zone, large_zone) AS sld_b",
@@ -90,7 +90,7 @@ def _candidate_pairs(shareable: DataFrame, threshold: float) -> DataFrame:
     work = prefixes.groupBy("src_ip").agg(F.pow(F.count("*"), 2).alias("count"))
     needed = (F.col("small_size") + F.col("large_size")) * overlap_share
     return (
-        salted_join(larger, smaller, ["src_ip"], "inner", key_counts=work)
+        _expanding_join(larger, smaller, "src_ip", work)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.least("small_left", "large_left") >= needed)
         .select("small", "small_size", "large", "large_size")
@@ -102,6 +102,16 @@ def _overlaps(candidates: DataFrame, shareable: DataFrame) -> DataFrame:
     """Count `n_shared` by looking up each source of the smaller zone among the larger one's."""
     sources = shareable.select("sld", "src_ip")
     work = candidates.groupBy("small").agg(F.sum("small_size").alias("count"))
-    probes = salted_join(sources.toDF("small", "src_ip"), candidates, ["small"], "inner", work)
+    probes = _expanding_join(sources.toDF("small", "src_ip"), candidates, "small", work)
     hits = probes.join(sources.toDF("large", "src_ip"), ["large", "src_ip"], "left_semi")
     return hits.groupBy(candidates.columns).agg(F.count("*").alias("n_shared"))
+
+
+def _expanding_join(left: DataFrame, right: DataFrame, key: str, work: DataFrame) -> DataFrame:
+    """A join with far more output than input; `work` has the `count` of output rows per key.
+
+    Spark sizes tasks by their input, so both sides are spread over the cluster explicitly.
+    """
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    left, right = (side.repartition(tasks, *side.columns) for side in (left, right))
+    return salted_join(left, right, [key], "inner", key_counts=work)

@@ -75,7 +75,7 @@ class Stages:
     def build_log_name_scores(self) -> DataFrame:
         """Replace `log_name_scores`."""
         self.pair_model()
-        queries = self._parsed_log or parse_log(self.data.log_lines())
+        queries = parse_log(self.data.log_lines()) if self._parsed_log is None else self._parsed_log
         return names.score_names(self.warehouse, queries, names.LOG_NAME_SCORES)
 
     def build_features(self) -> DataFrame:

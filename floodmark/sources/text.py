@@ -66,17 +66,18 @@ def write_labelled_csv(queries: DataFrame, path: str) -> None:
     """
 
     def field(name: str, data_type: str) -> Column:
-        value = F.col(name)
-        if data_type == "string":
-            error = F.raise_error(F.concat(F.lit(f"cannot write {name} without quoting: "), value))
-            value = F.when(value.rlike(r"[,\r\n]"), error).otherwise(value)
-        elif data_type == "double":
+        text = f"string({name})"
+        if data_type == "double":
             # Spark would write a minute as 2.849469E7.
-            value = value.cast("decimal(38, 1)")
-        return F.coalesce(value.cast("string"), F.lit(""))
+            text = f"if({name} = floor({name}), floor({name}) || '.0', {text})"
+        return F.expr(f"nvl({text}, '')")
 
     fields = (field(name, kind) for name, kind in _LABELLED_TYPES.items())
-    queries.select(F.concat_ws(",", *fields)).write.text(path)
+    texts = F.concat_ws(" ", *(name for name, kind in _LABELLED_TYPES.items() if kind == "string"))
+    needs_quoting = texts.contains(",") | texts.contains("\n") | texts.contains("\r")
+    error = F.raise_error(F.concat(F.lit("cannot be written without quoting: "), texts))
+    line = F.when(needs_quoting, error).otherwise(F.concat_ws(",", *fields))
+    queries.select(line).write.text(path)
 
 
 def files_fingerprint(spark: SparkSession, paths: Paths) -> int | None:

@@ -39,7 +39,7 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         target = self._hadoop_path(self / name)
-        draft = self._hadoop_path(self / self.new_name(".draft"))
+        draft = self._hadoop_path(self / f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -19,9 +19,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which the quick compiler is enough.
+            # Huge pages make the JVM much faster on virtual machines; other systems ignore them.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -1,11 +1,11 @@
 """Generated examples follow their distributions and can be rebuilt exactly."""
 
 import math
+import string
 from collections import Counter
 
 import pytest
 
-from floodmark.functions.draws import LABEL_CHARACTERS
 from floodmark.jobs.examples import TRAINING_MIX
 from floodmark.operators import examples
 from floodmark.operators.examples import NamePool
@@ -59,7 +59,7 @@ def test_subdomain_examples(spark, data):
     labels = [label for host in hosts for label in host]
     assert_drawn(map(len, hosts), {1: 8, 2: 12, 3: 9, 4: 3})
     assert_drawn(map(len, labels), range(1, 11))
-    assert_drawn("".join(labels), LABEL_CHARACTERS)
+    assert_drawn("".join(labels), string.digits + string.ascii_letters)
     assert_drawn((row.sld for row in rows), ["atk1", "atk2", "atk3"])
     assert_drawn((int(octet) for row in rows for octet in row.src_ip.split(".")), range(256))
     for row in rows:

@@ -57,7 +57,7 @@ def test_malformed_labelled_lines_keep_their_rows(warehouse, tmp_path):
 
 def test_a_comma_in_a_name_fails_the_export(spark, tmp_path):
     rows = frame(spark, [(1, 1.0, 60, "a,b", "", "", "", "", 0.0)], schemas.LABELLED_QUERIES)
-    with pytest.raises(Exception, match="cannot write name"):
+    with pytest.raises(Exception, match="cannot be written without quoting"):
         write_labelled_csv(rows, str(tmp_path / "out"))
 
 

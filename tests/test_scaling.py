@@ -1,5 +1,6 @@
 """Hot keys are spread, and plans have the shape that large inputs need."""
 
+import itertools
 import random
 import re
 
@@ -46,6 +47,17 @@ def test_exact_copies_and_null_keys_do_not_meet_in_one_task(
     assert max(sizes) < 6400 / 4
 
 
+def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, as_if_large, fixed_partitions):
+    rows = spark.range(0, 3000, 1, 12).selectExpr("id", "id % 3 AS key").repartition("id")
+    joined = joins.salted_join(rows, spark.range(3).selectExpr("id AS key"), ["key"])
+    # The result is fetched one partition at a time, so the later ones come from repeated map tasks.
+    result = joined.toLocalIterator()
+    early = list(itertools.islice(result, 500))
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert sorted(row.id for row in [*early, *result]) == list(range(3000))
+
+
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(100))
