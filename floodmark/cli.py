@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ from floodmark.storage.catalog import create_database, register_table
 from floodmark.storage.scratch import discard_scratch
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.log_files import log_file_stream
-from floodmark.streaming.verdicts import Lookups, verdict_stream
+from floodmark.streaming.verdicts import Lookups, Preview, verdict_stream
 
 
 def list_queries(_: argparse.Namespace) -> None:
@@ -31,11 +33,12 @@ def list_queries(_: argparse.Namespace) -> None:
 def run_query(arguments: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     query = all_queries()[arguments.query]
-    if not arguments.warehouse:
-        return query(_session(), arguments.data)
-    if "warehouse_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{arguments.query} takes no warehouse; use --output to keep its result")
-    return query(_session(), arguments.data, warehouse_dir=arguments.warehouse)
+    options = dict(arguments.set)
+    if arguments.warehouse:
+        options["warehouse_dir"] = arguments.warehouse
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{arguments.query} takes no {', '.join(sorted(unknown))}")
+    return query(_session(), arguments.data, **options)
 
 
 def experiment(arguments: argparse.Namespace) -> DataFrame:
@@ -60,7 +63,9 @@ def watch(arguments: argparse.Namespace) -> DataFrame:
     else:
         lookups = Lookups(attacked, pair_model=warehouse.table(names.PAIR_MODEL))
     topic = kafka_topic(spark, arguments.servers, arguments.topic)
-    return verdict_stream(topic, warehouse, lookups, warehouse.model(arguments.model)).run()
+    stream = verdict_stream(topic, warehouse, lookups, warehouse.model(arguments.model))
+    preview = Preview(stream.sinks[-1].table, arguments.rows)
+    return replace(stream, sinks=[*stream.sinks, preview]).run()
 
 
 def show(arguments: argparse.Namespace) -> DataFrame:
@@ -95,6 +100,14 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _option(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floodmark", description=floodmark.__doc__)
     commands = parser.add_subparsers(required=True)
@@ -111,6 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     command = add("run", run_query, needs_warehouse=False)
     command.add_argument("query", choices=all_queries(), metavar="query", help="see `list`")
     command.add_argument("--data", required=True, help="folder of input tables")
+    command.add_argument(
+        "--set",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further parameter of the query, as JSON or plain text",
+    )
 
     command = add("experiment", experiment)
     command.add_argument("--logs", required=True, nargs="+", help="query-log files or folders")

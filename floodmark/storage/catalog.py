@@ -12,7 +12,7 @@ from floodmark.storage.table import Table
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
     name = _identifier(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {_location(spark, location)}")
 
 
 def register_folder(
@@ -30,7 +30,7 @@ def register_folder(
 
     # A partitioned write leaves no folder where it has no rows.
     Folder(spark, location).create()
-    layout = f"LOCATION {sql_text(location)}"
+    layout = _location(spark, location)
     if partitioned_by:
         layout += f" PARTITIONED BY ({partitioned_by})"
     spark.sql(f"CREATE TABLE {qualified} ({like.schema.toDDL()}) USING parquet {layout}")
@@ -53,3 +53,8 @@ def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_]+", name):
         raise ValueError(f"not a valid database or table name: {name!r}")
     return f"`{name}`"
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would resolve a relative path against its own folder.
+    return f"LOCATION {sql_text(Folder(spark, path).absolute_path())}"

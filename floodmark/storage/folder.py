@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def create(self) -> None:
         """Make sure that the folder exists."""
         self._files.mkdirs(self._hadoop_path(self.path))

@@ -60,6 +60,7 @@ class RunningErrors(Sink):
         recounted = confusion_counts(verdict_counts(labelled, "n_queries"), ["batch"], weight="n")
         minutes = recounted.unionByName(self.table.read(later).select(recounted.columns))
         carried = self.table.read(earlier[-1:]).orderBy(F.desc("batch")).first()
+        # One row per minute, and normally of the current hour only.
         so_far = Window.orderBy("batch")
         totals = {
             f"total_{cell}": F.sum(cell).over(so_far) + (carried[f"total_{cell}"] if carried else 0)

@@ -14,7 +14,7 @@ from floodmark.operators.logs import label_by_zone
 from floodmark.sources.schemas import column_names
 from floodmark.sources.topic import Topic
 from floodmark.storage.models import SavedModel
-from floodmark.storage.table import Table
+from floodmark.storage.table import Change, Table
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.minutes import WholeMinutes
 from floodmark.streaming.records import (
@@ -24,7 +24,7 @@ from floodmark.streaming.records import (
     Snapshot,
     record_stream,
 )
-from floodmark.streaming.stream import Stream
+from floodmark.streaming.stream import Sink, Stream
 
 _FEATURES = (
     "shard bigint, record_offset bigint, batch bigint, id string, sld string, name string, "
@@ -126,6 +126,22 @@ class RetrainedVerdicts(Verdicts):
         super().release(later)
 
 
+class Preview(Sink):
+    """Prints up to `limit` rows of a verdict table whenever it has a newer minute."""
+
+    def __init__(self, verdicts: Table, limit: int = 100):
+        self.table = verdicts
+        self.limit = limit
+        self._shown: int | None = None
+
+    def update(self, rows: DataFrame, change: Change) -> None:
+        newest = self.table.version().notes.get("newest")
+        if newest != self._shown:
+            self._shown = newest
+            minute = self.table.read({str(newest // 60)}).where(f"batch = {newest}")
+            minute.select("name", "src_ip", "prediction", *FEATURES).show(self.limit, False)
+
+
 def feature_stream(
     topic: Topic, warehouse: Warehouse, lookups: Lookups, name: str = "featured"
 ) -> Stream:
@@ -144,6 +160,8 @@ def verdict_stream(
     retraining: Retraining | None = None,
 ) -> Stream:
     """A verdict on every query, in `<name>_verdicts`, with record counts and the latest minute."""
+    # A missing model should fail now, not when the first minute is complete.
+    model.load()
     store = QueryStore(warehouse, name)
     output = warehouse.table(f"{name}_verdicts", BY_ARRIVAL_HOUR, _VERDICTS)
     if retraining:

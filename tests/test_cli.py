@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from floodmark import cli
@@ -24,6 +26,13 @@ def test_a_query_is_written_to_a_folder(spark, small_data, tmp_path):
         cli.main(["run", "flooded_zones", "--data", small_data, "--warehouse", str(tmp_path)])
 
 
+def test_a_query_takes_further_parameters(spark, small_data, tmp_path):
+    output = str(tmp_path / "out")
+    command = ["run", "sample_training_names", "--set", "limit=7"]
+    cli.main([*command, "--data", small_data, "--output", output])
+    assert spark.read.parquet(output).count() == 7
+
+
 def test_delivered_logs_can_be_shown_and_published(spark, warehouse, tmp_path, capsys):
     write_lines(tmp_path / "inbox" / "a.log", [log_line(), "not a query"])
     cli.main(["load-logs", "--inbox", str(tmp_path / "inbox"), "--warehouse", warehouse.root])
@@ -35,10 +44,11 @@ def test_delivered_logs_can_be_shown_and_published(spark, warehouse, tmp_path, c
     assert by_sql.first().name == "www.foo.test"
 
 
-def test_watching_classifies_every_query_of_the_topic(spark, small_data, warehouse, monkeypatch):
+def test_watching_classifies_every_query(spark, small_data, warehouse, monkeypatch, capsys):
     Stages(spark, small_data, warehouse.root).forest()
     # A recording stands in for the broker.
     monkeypatch.setattr(cli, "kafka_topic", lambda *_: Dataset(spark, small_data).topic())
     cli.main(["watch", "--servers=broker.test", "--topic=logs", "--warehouse", warehouse.root])
     judged = warehouse.table("live_verdicts").read().where("prediction IN (0, 1)")
     assert judged.count() == run_sql(definition("stream_parse"), small_data).num_rows
+    assert re.search(r"\|name +\|src_ip +\|prediction\|gpm", capsys.readouterr().out)

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and never remove what is not theirs."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from floodmark.storage.scratch import (
     materialize,
     shared_folder,
 )
-from floodmark.storage.table import Change, by_hour_of
+from floodmark.storage.table import Change, Table, by_hour_of
 from floodmark.storage.versions import Version, Versions
 from tests.helpers import PowerCut, cut_power, frame, rows_of
 
@@ -95,6 +96,13 @@ def test_a_managed_table_is_never_dropped_for_a_new_entry(spark, warehouse):
     assert (spark.table("kept").count(), spark.table("numbers").count()) == (3, 5)
 
 
+def test_a_table_under_a_relative_path_can_be_registered(spark, tmp_path):
+    table = Table(spark, os.path.relpath(tmp_path / "it's here"), by_hour_of("id"))
+    table.replace(spark.range(100))
+    register_table(table, "default", "relative")
+    assert spark.table("relative").where("hour = 1").count() == 40
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def session(settings):
