@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.ml.classifiers import fit, forest, predict
-from floodmark.ml.training_set import training_set
+from floodmark.ml.training_set import concurrent_fits, training_set
 from floodmark.operators.evaluation import confusion_counts
 from floodmark.operators.features import FEATURES, ZONE_FEATURES
 from floodmark.operators.ordering import numbered
@@ -54,6 +54,7 @@ def cross_validate_depth(
 
     Folds consist of whole minutes. A fold with nothing to train on gets all its rows wrong.
     """
+    spark = rows.sparkSession
     in_folds = rows.withColumn("fold", F.pmod("min", folds).cast("int"))
     sizes = dict(in_folds.groupBy("fold").count().collect())
     with training_set(in_folds, [*FEATURES, "fold"]) if sizes else nullcontext() as prepared:
@@ -68,12 +69,13 @@ def cross_validate_depth(
                 n_wrong = tested.selectExpr("count_if(label != prediction)").first()[0]
             return depth, fold, n_train, n_test, n_wrong
 
-        trials = run_each(rows.sparkSession, trial, itertools.product(depths, range(folds)))
+        settings = itertools.product(depths, range(folds))
+        trials = run_each(spark, trial, settings, concurrent_fits(spark, sum(sizes.values())))
 
     errors = {depth: sum(trial[-1] for trial in trials if trial[0] == depth) for depth in depths}
     best = min(sorted(depths), key=errors.get)
     schema = "max_depth int, fold int, n_train bigint, n_test bigint, n_wrong bigint"
-    report = small_table(rows.sparkSession, trials, schema)
+    report = small_table(spark, trials, schema)
     return report.withColumn("chosen", F.col("max_depth") == best), best
 
 
@@ -91,4 +93,6 @@ def feature_ablation(
             counts = confusion_counts(predict(model, test), weight="count")
             return counts.select(F.lit(name).alias("feature_set"), *map(F.expr, _ERRORS_BY_CLASS))
 
-        return reduce(DataFrame.unionByName, run_each(rows.sparkSession, trial, feature_sets))
+        at_once = concurrent_fits(rows.sparkSession, prepared.count())
+        trials = run_each(rows.sparkSession, trial, feature_sets, at_once)
+    return reduce(DataFrame.unionByName, trials)

@@ -4,10 +4,11 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.functions import present
 from floodmark.operators.features import FEATURES
+from floodmark.parallel import CONCURRENT_JOBS
 from floodmark.storage.scratch import cached
 
 # Partitions start small, so that modest sets use several cores, and grow once there are this many.
@@ -31,9 +32,13 @@ def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
     Spark ML draws its random numbers per partition, so a seed repeats a model only if the rows
     are also laid out the same way.
     """
-    size = min(max(n_rows / SMALL_PARTITIONS, MIN_PARTITION_ROWS), MAX_PARTITION_ROWS)
-    partitions = math.ceil(n_rows / size)
-    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    return rows.repartition(_partitions(n_rows), *rows.columns).sortWithinPartitions(*rows.columns)
+
+
+def concurrent_fits(spark: SparkSession, n_rows: int) -> int:
+    """How many fits to overlap. Each caches its own copy of the rows, so large ones run alone."""
+    to_fill_the_cluster = 2 * spark.sparkContext.defaultParallelism / _partitions(n_rows)
+    return min(math.ceil(to_fill_the_cluster), CONCURRENT_JOBS)
 
 
 @contextmanager
@@ -53,3 +58,8 @@ def training_set(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]
     expanded = chunks.selectExpr("*", copies).select(values)
     with cached(expanded.withMetadata("label", _BINARY_LABEL)) as prepared:
         yield prepared
+
+
+def _partitions(n_rows: int) -> int:
+    size = min(max(n_rows / SMALL_PARTITIONS, MIN_PARTITION_ROWS), MAX_PARTITION_ROWS)
+    return max(math.ceil(n_rows / size), 1)

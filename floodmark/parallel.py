@@ -14,10 +14,13 @@ CONCURRENT_JOBS = 4
 
 
 def run_each(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
     """`job(item)` for every item, overlapping so that one job's gaps do not idle the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Wrapping once per item gives each thread its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
