@@ -35,7 +35,7 @@ def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
 
 def forest(features: Sequence[str] = FEATURES, **settings: Any) -> Pipeline:
     """A random forest. `settings` override `FOREST_SETTINGS`."""
-    classifier = RandomForestClassifier(**(FOREST_SETTINGS | settings))
+    classifier = RandomForestClassifier(weightCol="weight", **(FOREST_SETTINGS | settings))
     return Pipeline(stages=[assembler(features), classifier])
 
 
@@ -66,7 +66,8 @@ def feature_order(pipeline: Pipeline | PipelineModel) -> list[str]:
 
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     """Fit a classifier to all `rows`, which must have a label and every feature."""
-    with training_set(rows, feature_order(pipeline)) as prepared:
+    is_forest = isinstance(pipeline.getStages()[-1], RandomForestClassifier)
+    with training_set(rows, feature_order(pipeline), condense=is_forest) as prepared:
         return pipeline.fit(prepared)
 
 

@@ -60,7 +60,7 @@ def fit_spelling_classifier(names: DataFrame) -> PipelineModel:
     with training_set(names, SPELLING_FEATURES) as prepared:
         attack_share = prepared.agg(F.avg("label")).first()[0]
         own_share = F.when(F.col("label") == 1.0, attack_share).otherwise(1 - attack_share)
-        pipeline = forest(SPELLING_FEATURES, maxDepth=SPELLING_DEPTH, weightCol="weight")
+        pipeline = forest(SPELLING_FEATURES, maxDepth=SPELLING_DEPTH)
         return pipeline.fit(prepared.withColumn("weight", 1 / own_share))
 
 

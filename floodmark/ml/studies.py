@@ -4,8 +4,8 @@ All take the usable rows of a feature table.
 """
 
 import itertools
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ FEATURE_SETS = {
 }
 
 _ERRORS_BY_CLASS = ("tp + fn AS n_attack", "tn + fp AS n_benign", "fn", "fp")
+_TRIALS = "max_depth int, fold int, n_train bigint, n_test bigint, n_wrong bigint, chosen boolean"
 
 
 def time_holdout(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
@@ -54,29 +55,38 @@ def cross_validate_depth(
 
     Folds consist of whole minutes. A fold with nothing to train on gets all its rows wrong.
     """
-    spark = rows.sparkSession
     in_folds = rows.withColumn("fold", F.pmod("min", folds).cast("int"))
-    sizes = dict(in_folds.groupBy("fold").count().collect())
-    with training_set(in_folds, [*FEATURES, "fold"]) if sizes else nullcontext() as prepared:
+    counted = materialize(in_folds.groupBy("fold", *FEATURES, "label").count())
+    sizes = Counter(dict(counted.groupBy("fold").sum("count").collect()))
+    trials = list(itertools.product(depths, range(folds)))
+    if len(sizes) > 1:
+        errors = dict(zip(trials, _fold_errors(in_folds, counted, trials)))
+    else:
+        errors = {(depth, fold): sizes[fold] for depth, fold in trials}
+
+    best = min(sorted(depths), key=lambda depth: sum(errors[depth, f] for f in range(folds)))
+    report = [
+        (depth, fold, sizes.total() - sizes[fold], sizes[fold], n_wrong, depth == best)
+        for (depth, fold), n_wrong in errors.items()
+    ]
+    return small_table(rows.sparkSession, report, _TRIALS), best
+
 
-        def trial(setting: tuple[int, int]) -> tuple[int, ...]:
-            depth, fold = setting
-            n_test = n_wrong = sizes.get(fold, 0)
-            n_train = sum(sizes.values()) - n_test
-            if n_train and n_test:
-                model = forest(maxDepth=depth).fit(prepared.where(f"fold != {fold}"))
-                tested = predict(model, prepared.where(f"fold = {fold}"))
-                n_wrong = tested.selectExpr("count_if(label != prediction)").first()[0]
-            return depth, fold, n_train, n_test, n_wrong
+def _fold_errors(
+    in_folds: DataFrame, counted: DataFrame, trials: Sequence[tuple[int, int]]
+) -> list[int]:
+    """For each depth and fold, how many of its `counted` rows a forest of the others gets wrong."""
+    spark = in_folds.sparkSession
+    with training_set(in_folds, [*FEATURES, "fold"], condense=True) as prepared:
 
-        settings = itertools.product(depths, range(folds))
-        trials = run_each(spark, trial, settings, concurrent_fits(spark, sum(sizes.values())))
+        def errors(trial: tuple[int, int]) -> int:
+            depth, fold = trial
+            model = forest(maxDepth=depth).fit(prepared.where(f"fold != {fold}"))
+            tested = predict(model, counted.where(f"fold = {fold}"))
+            cells = confusion_counts(tested, weight="count").first()
+            return cells.fp + cells.fn
 
-    errors = {depth: sum(trial[-1] for trial in trials if trial[0] == depth) for depth in depths}
-    best = min(sorted(depths), key=errors.get)
-    schema = "max_depth int, fold int, n_train bigint, n_test bigint, n_wrong bigint"
-    report = small_table(spark, trials, schema)
-    return report.withColumn("chosen", F.col("max_depth") == best), best
+        return run_each(spark, errors, trials, concurrent_fits(spark, prepared.count()))
 
 
 def feature_ablation(
@@ -86,7 +96,7 @@ def feature_ablation(
     train, test = split_train_test(rows)
     columns = sorted(set().union(*feature_sets.values()))
     test = materialize(test.groupBy(*columns, "label").count())
-    with training_set(train, columns) as prepared:
+    with training_set(train, columns, condense=True) as prepared:
 
         def trial(name: str) -> DataFrame:
             model = forest(feature_sets[name]).fit(prepared)

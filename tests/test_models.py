@@ -138,6 +138,18 @@ def test_a_training_set_keeps_every_copy(spark):
         classifiers.fit(classifiers.forest(["gpm"]), rows.limit(0))
 
 
+def test_a_condensed_set_counts_every_row_and_trains_as_well(stages, monkeypatch):
+    train, test = split_train_test(usable_rows(stages.features().read()))
+    plain_accuracy, _ = recalls(classifiers.predict(stages.forest().load(), test))
+    monkeypatch.setattr("floodmark.ml.training_set.CONDENSE_ABOVE_ROWS", 1000)
+    with training_set(train, FEATURES, condense=True) as prepared:
+        assert prepared.count() < 0.75 * train.count()
+        weights = dict(rows_of(prepared.groupBy("label").sum("weight")))
+        assert weights == approx(dict(rows_of(train.groupBy("label").count())))
+    accuracy, _ = recalls(classifiers.predict(classifiers.fit(classifiers.forest(), train), test))
+    assert accuracy == approx(plain_accuracy, abs=0.01)
+
+
 def test_the_time_holdout_tests_the_last_minutes(where, stages):
     per_minute = rows_of(usable_rows(stages.features().read()).groupBy("min").count())
     later = sorted(per_minute)[len(per_minute) * 7 // 10 :]
