@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from floodmark.jobs import features, ingest, names, training
 from floodmark.ml.classifiers import forest
 from floodmark.sources.literals import small_table
-from floodmark.sources.text import Paths, files_fingerprint, with_time_and_id
+from floodmark.sources.text import Paths, files_fingerprint, only_queries
 from floodmark.storage.warehouse import Warehouse
 
 PROGRESS = "experiment_progress"
@@ -62,7 +62,7 @@ def _stages(warehouse: Warehouse, inputs: Inputs) -> list[_Stage]:
         return warehouse.table(table).read()
 
     def labelled() -> DataFrame:
-        return with_time_and_id(stored(ingest.LABELLED))
+        return only_queries(stored(ingest.LABELLED))
 
     def train_and_test() -> DataFrame:
         table = stored(features.FEATURE_TABLE)

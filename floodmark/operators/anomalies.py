@@ -59,7 +59,8 @@ def rank_anomalies(signals: DataFrame) -> DataFrame:
     the upward deviations in units of spread, and `main_signal` the largest of them.
     """
     signals = materialize(signals)
-    overall = signals.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in SIGNALS)).first()
+    medians = (F.percentile_approx(name, 0.5, accuracy=1000).alias(name) for name in SIGNALS)
+    overall = signals.agg(*medians).first()
     zone = Window.partitionBy("sld")
     minutes = F.count("*").over(zone)
     centred = signals.withColumns(

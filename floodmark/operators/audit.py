@@ -18,8 +18,8 @@ def audit_labelled(labelled: DataFrame) -> DataFrame:
         "all": F.lit(True),
         "null_field": ~present(*labelled.columns),
         "minute_mismatch": F.expr("min != sec DIV 60"),
-        "sld_mismatch": present("name") & (F.lower("sld") != levels["sld"]),
-        "thirdld_mismatch": present("name") & (F.lower("thirdld") != levels["thirdld"]),
+        "sld_mismatch": (F.lower("sld") != levels["sld"]) & present("name"),
+        "thirdld_mismatch": (F.lower("thirdld") != levels["thirdld"]) & present("name"),
     }
     hits = (
         F.sum(F.when(fails, F.col("count"))).alias(check) for check, fails in row_checks.items()

@@ -94,6 +94,6 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that `rows` reads, known without a job. An unknown size counts as huge."""
+    """The size of the largest table that `rows` reads, known without a job; huge if unknown."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return max(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

@@ -8,7 +8,7 @@ from floodmark.ml.training_set import usable_rows
 from floodmark.operators import evaluation
 from floodmark.operators.split import with_side
 from floodmark.plans.stages import Stages
-from floodmark.sources.text import parse_labelled_lines, with_time_and_id
+from floodmark.sources.text import only_queries, parse_labelled_lines
 from floodmark.storage.scratch import materialize
 
 
@@ -67,7 +67,7 @@ def evaluate_saved_model(
     stages = Stages(spark, data_dir, warehouse_dir)
     stages.pair_model()
     stages.forest()
-    second_set = with_time_and_id(materialize(parse_labelled_lines(stages.data.labelled_lines())))
+    second_set = only_queries(materialize(parse_labelled_lines(stages.data.labelled_lines())))
     names.score_names(stages.warehouse, second_set, "second_name_scores")
     table = features.build_features(
         stages.warehouse, second_set, "second_name_scores", "second_features"

@@ -8,7 +8,7 @@ from floodmark.operators.logs import parse_log
 from floodmark.operators.names import MAX_TRAINING_NAMES, shuffled_names
 from floodmark.plans.stages import Stages
 from floodmark.sources.dataset import Dataset
-from floodmark.sources.text import parse_labelled_lines, with_time_and_id
+from floodmark.sources.text import only_queries, parse_labelled_lines
 
 
 def sample_training_names(
@@ -57,7 +57,7 @@ def incremental_name_scores(
     """Count the second labelled set into the stored scores; `n_added` is its part of `n_rows`."""
     stages = Stages(spark, data_dir, warehouse_dir)
     stages.name_scores()
-    second_set = with_time_and_id(parse_labelled_lines(stages.data.labelled_lines()))
+    second_set = only_queries(parse_labelled_lines(stages.data.labelled_lines()))
     scores = names.extend_name_scores(stages.warehouse, second_set, "labelled_lines")
     return _with_added(scores.drop("raw_score"), bigrams.count_names(second_set))
 

@@ -53,8 +53,8 @@ def parse_labelled_lines(lines: DataFrame) -> DataFrame:
     return split.select(*typed).toDF(*_LABELLED_TYPES)
 
 
-def with_time_and_id(labelled: DataFrame) -> DataFrame:
-    """The parsed rows that are queries at all, unlike a header line or a line cut short."""
+def only_queries(labelled: DataFrame) -> DataFrame:
+    """The parsed rows that have an `id` and a `min`, unlike a header or a line cut short."""
     return labelled.where(present("id", "min"))
 
 

@@ -72,7 +72,7 @@ class FirstDeliveries(QuerySink):
         stored = same_hours.select(*identity, F.col("first_batch").alias("stored_batch"))
         compared = delivered.join(stored, identity, "left")
         with cached(compared.where("stored_batch IS NULL OR first_batch < stored_batch")) as firsts:
-            if firsts.where("stored_batch IS NOT NULL").isEmpty():
+            if firsts.where("stored_batch IS NOT NULL").count() == 0:
                 self.table.append(firsts.drop("stored_batch"), change)
             else:
                 # A lagging shard has brought an earlier copy than the stored one.

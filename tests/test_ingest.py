@@ -33,6 +33,14 @@ def test_a_log_import_sets_bad_lines_aside_and_a_rerun_replaces_both_tables(ware
     assert rows_of(rejects.read()) == [("bad.log", "?", "tokens")]
 
 
+def test_bytes_that_are_not_text_do_not_fail_an_import(warehouse, tmp_path):
+    # Made-up corruption: one bad byte within a name, and a line of nothing else.
+    damaged = log_line("x?x.test").encode().replace(b"?", b"\xff")
+    (tmp_path / "a.log").write_bytes(damaged + b"\r\n" + b"\x00\xf0\x9f" * 5000)
+    assert rows_of(ingest.import_log(warehouse, str(tmp_path / "a.log")), "sld") == [("x\ufffdx",)]
+    assert rows_of(warehouse.table(ingest.REJECTED_LINES).read(), "reason") == [("tokens",)]
+
+
 def test_names_are_loaded_exactly_as_written(warehouse, tmp_path):
     names = ["", " Padded ", "a,b", '"quoted', "tab\there", "twice", "twice", "🌿"]
     files = [write_lines(tmp_path / f"{n}.txt", names[n::2]) for n in range(2)]
