@@ -81,6 +81,18 @@ def publish(arguments: argparse.Namespace) -> None:
         register_table(warehouse.table(name), database, name)
 
 
+def list_tables(arguments: argparse.Namespace) -> None:
+    """List a warehouse's tables, or the folders that none of them needs any more."""
+    warehouse = Warehouse(_session(), arguments.warehouse)
+    for name in warehouse.table_names():
+        table = warehouse.table(name)
+        if arguments.unused:
+            for path in table.unused_folders():
+                print(path)
+        elif table.exists():
+            print(f"{name:40}version {table.version().number}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written to `--output`, or else its first rows are printed."""
     arguments = _parser().parse_args(argv)
@@ -111,17 +123,25 @@ def _option(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floodmark", description=floodmark.__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help=list_queries.__doc__).set_defaults(action=list_queries)
 
-    def add(name: str, action: Callable, needs_warehouse: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def add(
+        name: str, action: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        text = action.__doc__
+        command = commands.add_parser(name, help=text, description=text, parents=parents)
         command.set_defaults(action=action)
-        command.add_argument("--warehouse", required=needs_warehouse, help="for tables and models")
-        command.add_argument("--output", help="new folder for the result, as Parquet")
-        command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
         return command
 
-    command = add("run", run_query, needs_warehouse=False)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of tables and models")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the result, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+
+    add("list", list_queries)
+
+    command = add("run", run_query, result)
+    command.add_argument("--warehouse", help="folder in which to keep tables and models")
     command.add_argument("query", choices=all_queries(), metavar="query", help="see `list`")
     command.add_argument("--data", required=True, help="folder of input tables")
     command.add_argument(
@@ -133,27 +153,28 @@ def _parser() -> argparse.ArgumentParser:
         help="a further parameter of the query, as JSON or plain text",
     )
 
-    command = add("experiment", experiment)
+    command = add("experiment", experiment, stored, result)
     command.add_argument("--logs", required=True, nargs="+", help="query-log files or folders")
     command.add_argument("--names", required=True, nargs="+", help="lists of ordinary names")
     command.add_argument("--labelled", required=True, nargs="+", help="labelled queries as CSV")
 
-    command = add("load-logs", load_logs)
+    command = add("load-logs", load_logs, stored, result)
     command.add_argument("--inbox", required=True, help="folder that log files are delivered to")
     command.add_argument("--every", help="keep watching at this interval, such as '10 minutes'")
 
-    command = add("watch", watch)
+    command = add("watch", watch, stored, result)
     command.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     command.add_argument("--topic", required=True)
     command.add_argument("--model", default=training.FOREST, help="name of the saved classifier")
     command.add_argument("--scores", help="stored score table; by default names are scored live")
     command.add_argument("--attacked", nargs="*", default=[], help="zones to label as attacked")
 
-    add("show", show).add_argument("table")
+    add("show", show, stored, result).add_argument("table")
 
-    command = commands.add_parser("publish", help=publish.__doc__, description=publish.__doc__)
-    command.set_defaults(action=publish)
+    command = add("publish", publish, stored)
     command.add_argument("tables", nargs="+")
-    command.add_argument("--warehouse", required=True)
     command.add_argument("--database", required=True)
+
+    command = add("tables", list_tables, stored)
+    command.add_argument("--unused", action="store_true", help="list superseded folders instead")
     return parser

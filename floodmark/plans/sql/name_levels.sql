@@ -1,4 +1,5 @@
 -- The five levels of every lower-cased name in the tables.
+-- The listed words are the registry labels: second labels that belong to the suffix.
 -- uses: checked_lines
 WITH names AS (
     SELECT lower(t[9]) AS name FROM checked_lines WHERE reason IS NULL

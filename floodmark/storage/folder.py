@@ -25,8 +25,8 @@ class Folder:
         """Make sure that the folder exists."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The entries of a subfolder; none if it does not exist."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder or a subfolder; none if it does not exist."""
         path = self._hadoop_path(self / subfolder)
         if not self._files.exists(path):
             return []

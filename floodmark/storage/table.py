@@ -14,6 +14,8 @@ from floodmark.storage.versions import Version, Versions
 # A long-running writer leaves this many of its versions in place for readers that are under way.
 KEPT_VERSIONS = 10
 
+_ROWS = "rows"
+
 
 class Partitioning(NamedTuple):
     """Sub-folders called `column=value`, where the value is a SQL `expression` over the row."""
@@ -77,6 +79,11 @@ class Table:
         """The partitions that hold rows."""
         return {_partition(folder) for folder in self.version().folders}
 
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and unfinished writes, including any that is under way."""
+        written = {name for name in self.folder.names() if name.startswith(_ROWS)}
+        return [self.folder / name for name in sorted(written - self.version().written_folders())]
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The hours or days that `rows` fall into; None for an unpartitioned table."""
         if self.partitioning is None:
@@ -141,7 +148,7 @@ class Table:
         self.rewrite(untouched.unionByName(rows).select(rows.columns), partitions, change)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = self.folder.new_name("rows")
+        name = self.folder.new_name(_ROWS)
         if self.partitioning is None:
             rows.write.parquet(self.folder / name)
             return [name]

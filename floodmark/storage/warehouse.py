@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from floodmark.storage.folder import Folder
 from floodmark.storage.models import SavedModel
 from floodmark.storage.scratch import scratch_path
 from floodmark.storage.table import Partitioning, Table
@@ -35,3 +36,7 @@ class Warehouse:
     def checkpoint(self, name: str) -> str:
         """The checkpoint location of the stream of this name."""
         return f"{self.root}/checkpoints/{name}"
+
+    def table_names(self) -> list[str]:
+        """The names of all tables, finished or not."""
+        return sorted(Folder(self.spark, self.root).names("tables"))

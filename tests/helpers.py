@@ -100,6 +100,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(actual, statement, data_dir):
     expected = run_sql(statement, data_dir)
+    assert expected.num_rows > 0, "an empty result proves nothing"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 

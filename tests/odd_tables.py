@@ -17,10 +17,12 @@ ODD_NAMES = [
     "ns1.foo.gov.test", "ns21.foo.test", "a/b.bar.test", '"q\\032.bar.test', "Ü🌿.bar.test",
     "ｚ.bar.test",
 ]
-# Queries per minute of three zones; minute 7 is silent.
+REAL_NAMES = {"www.victim.test": "victim", "www.burst.test": "burst"}
+# Queries per minute of four zones; minute 7 is silent.
 RATES = {
     "victim": [97, 120, 96, 130, 110, 140, 98, 0, 105, 99],
     "edge": [7, 8, 12, 13, 14, 3, 30, 0, 9, 2],
+    "burst": [0, 9, 0, 2, 0, 0, 100, 0, 0, 0],
     "in-addr": [10, 0, 0, 100, 0, 0, 15, 0, 0, 0],
 }
 BROKEN_LINES = [
@@ -45,16 +47,16 @@ def traffic(rng):
             for _ in range(rates[minute]):
                 host = "".join(rng.choices("abcxyz019.", k=rng.randrange(10, 18)))
                 yield moment(), f"h{host}.{zone}.test", zone, f"10.0.{rng.randrange(14)}.7", "A"
-        for name in [*ODD_NAMES, "www.victim.test", "www.victim.test"] * (minute not in (0, 2)):
-            zone = "victim" if "victim" in name else rng.choice(["foo", "Foo", "", "bar"])
+        for name in [*ODD_NAMES, *REAL_NAMES, *REAL_NAMES] * (minute not in (0, 2)):
+            zone = REAL_NAMES.get(name) or rng.choice(["foo", "Foo", "", "bar"])
             yield moment(), name, zone, rng.choice(["2001:db8::1", "10.0.1.7", "foo"]), "A"
         for _ in range(21 * (minute in (4, 5))):
             yield moment(), "big.foo.test", "foo", "203.0.113.1", rng.choice(["ANY", "ANY", "A"])
 
 
 def topic_records(rng):
-    """Records in order of arrival. The last minute has only a rejected one."""
-    arrivals = [(START + timedelta(minutes=10), None)]
+    """Records in order of arrival: some early, late, sent twice or damaged."""
+    arrivals = []
     for at, name, _, address, qtype in traffic(rng):
         value = envelope(log_line(name, at, address, qtype=qtype))
         delays = rng.choices([[0], [-2], [200], [0, 0], [0, 130]], [92, 1, 2, 2, 3])[0]

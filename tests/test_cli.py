@@ -44,6 +44,16 @@ def test_delivered_logs_can_be_shown_and_published(spark, warehouse, tmp_path, c
     assert by_sql.first().name == "www.foo.test"
 
 
+def test_tables_and_their_superseded_folders_are_listed(spark, warehouse, capsys):
+    (old_file,) = warehouse.table("numbers").replace(spark.range(1).coalesce(1)).inputFiles()
+    warehouse.table("numbers").replace(spark.range(2))
+    cli.main(["tables", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.split() == ["numbers", "version", "2"]
+    cli.main(["tables", "--unused", "--warehouse", warehouse.root])
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert unused in old_file
+
+
 def test_watching_classifies_every_query(spark, small_data, warehouse, monkeypatch, capsys):
     Stages(spark, small_data, warehouse.root).forest()
     # A recording stands in for the broker.

@@ -9,13 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from floodmark.ml import classifiers
 from floodmark.operators import joins
+from floodmark.operators.logs import parse_log
 from floodmark.plans import streams
 from floodmark.plans.definitions import definition, definition_names, with_definitions
 from floodmark.plans.stages import Stages
 from floodmark.sources import schemas
 from floodmark.sources.dataset import Dataset
 from floodmark.sources.topic import kafka_records, recorded_topic
-from floodmark.streaming import alerts, arrival, verdicts
+from floodmark.streaming import alerts, arrival, log_time, verdicts
+from floodmark.streaming.records import snapshot_stream
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -30,6 +32,7 @@ from tests.odd_tables import START, write_odd_tables
 
 EXACT_STREAMS = [name for name in definition_names() if name.startswith("stream_")]
 FIRST_MINUTE = int(START.timestamp()) // 60
+QUERY = envelope(log_line())
 
 
 def with_stragglers(records):
@@ -50,6 +53,15 @@ def with_a_lagging_shard(records):
     return pieces
 
 
+def newest_first(records):
+    """The second hour, then the first, and last the minute that joins their floods."""
+    pieces = [[], [], []]
+    for record in records:
+        minute = (record[2] - START) // timedelta(minutes=1)
+        pieces[0 if minute > 4 else 1 if minute < 4 else 2].append(record)
+    return pieces
+
+
 @pytest.fixture(scope="module")
 def straggling_data(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("stragglers"), with_stragglers)
@@ -63,10 +75,17 @@ def one_file_per_batch(monkeypatch):
     monkeypatch.setattr(Dataset, "topic", topic)
 
 
-def run_through_failures(run, failures):
-    for _ in range(failures):
-        with pytest.raises(StreamingQueryException, match="PowerCut"):
-            run()
+def extended_topic(spark, folder, minute, values):
+    """The recording in `folder`, after adding a file with these values in the given minute."""
+    shard, at = len(list(folder.glob("*"))), START + timedelta(minutes=minute)
+    records = [(shard, offset, at, value) for offset, value in enumerate(values)]
+    write_parquet(folder / f"{shard}.parquet", records, schemas.TOPIC_RECORDS)
+    return recorded_topic(spark, str(folder))
+
+
+def run_through_a_failure(run):
+    with pytest.raises(StreamingQueryException, match="PowerCut"):
+        run()
     return run()
 
 
@@ -88,7 +107,7 @@ def test_stragglers_and_failures_change_nothing(
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     # The second commit is either a later micro-batch or the second table of the first one.
     cut_power(monkeypatch, at_commits={2})
-    assert_matches_sql(run_through_failures(run, 1), definition(name), straggling_data)
+    assert_matches_sql(run_through_a_failure(run), definition(name), straggling_data)
 
 
 @pytest.mark.parametrize(
@@ -106,6 +125,23 @@ def test_a_micro_batch_that_was_stored_but_not_checkpointed_counts_once(
     assert_matches_sql(result, definition(name), straggling_data)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_flood_alerts", "stream_running_errors", "stream_snapshot"]
+)
+def test_a_recording_can_be_read_backwards(spark, one_file_per_batch, tmp_path, name):
+    data = write_odd_tables(tmp_path / "data", newest_first)
+    assert_matches_sql(run_query(name, spark, data, tmp_path), definition(name), data)
+
+
+def test_the_name_history_is_whole_between_merges(spark, straggling_data, warehouse):
+    history = log_time.NameHistory(warehouse, merge_every=2)
+    history.start_from(parse_log(Dataset(spark, straggling_data).log_lines()))
+    topic = recorded_topic(spark, f"{straggling_data}/topic_records.parquet", files_per_batch=1)
+    log_time.query_stream(topic, warehouse, history).start().awaitTermination()
+    assert len(history.table.version().folders) == 2
+    assert_matches_sql(history.read(), definition("stream_name_history"), straggling_data)
+
+
 def test_each_minute_is_computed_once_while_a_shard_lags(
     spark, one_file_per_batch, tmp_path, monkeypatch
 ):
@@ -135,17 +171,23 @@ def test_a_watermark_frees_state_without_changing_the_rates(spark, warehouse, tm
 
 
 def test_an_alert_is_opened_extended_and_closed_over_restarts(spark, warehouse, tmp_path):
-    def deliver(number, minute, count):
-        at = START + timedelta(minutes=minute)
-        records = [(number, offset, at, envelope(log_line())) for offset in range(count)]
-        write_parquet(tmp_path / "topic" / f"{number}.parquet", records, schemas.TOPIC_RECORDS)
-        table = alerts.alert_stream(recorded_topic(spark, str(tmp_path / "topic")), warehouse).run()
+    def deliver(minute, values):
+        topic = extended_topic(spark, tmp_path / "topic", minute, values)
+        table = alerts.alert_stream(topic, warehouse).run()
         return [(a - FIRST_MINUTE, b - FIRST_MINUTE, *rest) for _, a, b, *rest in rows_of(table)]
 
-    assert deliver(0, minute=4, count=96) == []
-    assert deliver(1, minute=4, count=4) == [(4, 4, 100, 100, True)]
-    assert deliver(2, minute=5, count=97) == [(4, 5, 197, 100, True)]
-    assert deliver(3, minute=200, count=1) == [(4, 5, 197, 100, False)]
+    assert deliver(4, [QUERY] * 96) == []
+    assert deliver(4, [QUERY] * 4) == [(4, 4, 100, 100, True)]
+    assert deliver(5, [QUERY] * 97) == [(4, 5, 197, 100, True)]
+    assert deliver(200, [None]) == [(4, 5, 197, 100, False)]
+
+
+def test_a_minute_without_queries_empties_the_snapshot_for_good(spark, warehouse, tmp_path):
+    def deliver(minute, values):
+        topic = extended_topic(spark, tmp_path / "topic", minute, values)
+        return snapshot_stream(topic, warehouse).run().count()
+
+    assert [deliver(1, [QUERY]), deliver(2, [None]), deliver(1, [QUERY])] == [1, 0, 0]
 
 
 def test_live_verdicts_equal_batch_scoring(spark, medium_data, medium_warehouse):
@@ -174,7 +216,7 @@ def test_a_retrained_model_never_scores_a_minute_it_learned_from(
     stages = Stages(spark, straggling_data, tmp_path)
     model = stages.log_forest()
     cut_power(monkeypatch, at_commits={13})
-    result = run_through_failures(run, 1)
+    result = run_through_a_failure(run)
 
     expected = with_definitions("""-- uses: stream_features
         SELECT shard, record_offset, batch, name, label,
