@@ -37,7 +37,7 @@ def salted_join(
     never the result.
     """
     keys = list(keys)
-    if _input_bytes(rows) < SMALL_INPUT_BYTES:
+    if input_bytes(rows) < SMALL_INPUT_BYTES:
         return rows.join(lookup, keys, how)
 
     digest = F.xxhash64(*keys).alias("_digest")
@@ -69,7 +69,7 @@ def salted_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether `table` is small enough to copy to every executor."""
-    size = F.sum(F.octet_length(F.concat_ws("", *table.columns)) + _ROW_OVERHEAD_BYTES)
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)
     return (table.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -77,7 +77,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join a table that is usually small: by broadcast if it measures so, else by `salted_join`."""
-    if _input_bytes(rows) >= SMALL_INPUT_BYTES and fits_broadcast(lookup):
+    if input_bytes(rows) >= SMALL_INPUT_BYTES and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -88,12 +88,12 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     It drops only rows whose `key` is not in `rows`, and only if those keys fit a broadcast.
     """
     wanted = rows.select(key).distinct()
-    if _input_bytes(table) >= SMALL_INPUT_BYTES and fits_broadcast(wanted):
+    if input_bytes(table) >= SMALL_INPUT_BYTES and fits_broadcast(wanted):
         return table.join(F.broadcast(wanted), key, "left_semi")
     return table
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table that `rows` reads, known without a job; huge if unknown."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
