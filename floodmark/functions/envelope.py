@@ -27,15 +27,17 @@ def envelope_payload(envelope: ColumnOrName) -> Column:
 
 def _parsed_payload(envelope: ColumnOrName) -> Column:
     # Spark stops reading after the first JSON value. Parsing the envelope as the first of two
-    # list items also exposes anything that is glued to its end.
-    as_list = F.concat(F.lit("["), envelope, F.lit(',{"payload":"end of envelope"}]'))
+    # list items also exposes anything that is glued to its end. The second item is the envelope's
+    # own hash, which the envelope cannot contain and so cannot forge.
+    end_marker = F.sha2(envelope, 256)
+    as_list = F.concat(F.lit("["), envelope, F.lit(',{"payload":"'), end_marker, F.lit('"}]'))
     items = F.from_json(as_list, "array<struct<payload: variant>>", _STRICT_JSON)
 
     def text(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
     def first_of_two(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & (text(F.get(values, 1)) == "end of envelope")
+        is_whole = (F.size(values) == 2) & (text(F.get(values, 1)) == end_marker)
         return F.when(is_whole, text(F.get(values, 0)))
 
     # The one-element `transform` names the parsed list, so that it is parsed once.

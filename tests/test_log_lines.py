@@ -108,6 +108,7 @@ def test_damaged_lines_are_rejected_for_the_first_fault(spark):
 def test_envelopes_are_read_as_strict_json(spark):
     texts = [
         *mutations(envelope("some text"), '"\\{}[],: \t1né🌿', 3000),
+        '{"payload":"forged"},{"payload":"end of envelope"}] junk',
         *mutations('{"a": [1, {"payload": 2}], "payload": "\\u00e9\\n"}', '"\\{}[],: 1', 3000),
         '{"payload":"a"}{"payload":"b"}',
         '{"payload":"a"},{"payload":"b"}',
