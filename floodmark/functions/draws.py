@@ -34,7 +34,7 @@ class Draw:
         """Uniform over 0 to `bound` - 1."""
         return F.pmod(self._bits, bound)
 
-    def happens(self, probability: float) -> Column:
+    def happens(self, probability: float | Column) -> Column:
         """True with the given probability."""
         return self.below(2**32) < probability * 2**32
 

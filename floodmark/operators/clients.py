@@ -38,12 +38,17 @@ def amplification_victims(queries: DataFrame, min_queries: int = 20) -> DataFram
 
 def client_spaces(queries: DataFrame) -> DataFrame:
     """Per address: its queries, and its distinct names, zones, minutes and ports."""
-    return queries.groupBy("src_ip").agg(
-        F.count("*").alias("n_queries"),
-        F.count_distinct("name").alias("n_names"),
+    # A name has one zone, so the zones are counted among the distinct names, not among all queries.
+    details = [["name", "sld"], ["minute"], ["src_port"]]
+    per_detail = queries.groupingSets(
+        [["src_ip", *detail] for detail in details], "src_ip", "name", "sld", "minute", "src_port"
+    ).count()
+    return per_detail.groupBy("src_ip").agg(
+        F.expr("sum(count) FILTER (WHERE minute IS NOT NULL) AS n_queries"),
+        F.count("name").alias("n_names"),
         F.count_distinct("sld").alias("n_zones"),
-        F.count_distinct("minute").alias("n_minutes"),
-        F.count_distinct("src_port").alias("n_ports"),
+        F.count("minute").alias("n_minutes"),
+        F.count("src_port").alias("n_ports"),
     )
 
 

@@ -6,9 +6,8 @@ rebuilt exactly on any cluster.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.functions.draws import Draw
@@ -45,6 +44,10 @@ class NamePool:
         pool = materialize(numbered_names.select("position", "name", "thirdld", "sld", "tld"))
         return cls(pool, pool.count())
 
+    def labelled(self, attacked_zones: DataFrame) -> "NamePool":
+        """The same pool with each name's `label`, by its zone."""
+        return NamePool(label_by_zone(self.names, attacked_zones), self.size)
+
     def assign(self, rows: DataFrame, draw: Draw) -> DataFrame:
         """Give each row a uniformly drawn name and its levels. An empty pool gives no rows."""
         drawn = rows.withColumn("position", draw.below(max(self.size, 1)) + 1)
@@ -90,9 +93,7 @@ def amplification_examples(
 ) -> DataFrame:
     """Turn each row of a time line into a query for an ordinary name, forged to be a victim's."""
     draw = Draw(seed, "amplification", F.col("id"))
-    examples = pool.assign(base, draw.of("name")).withColumns(
-        {"src_ip": draw.of("victim").one_of(victims), "label": F.lit(1.0)}
-    )
+    examples = pool.assign(base, draw.of("name")).withColumns(_as_amplification(draw, victims))
     return _in_labelled_order(examples, base)
 
 
@@ -104,9 +105,8 @@ def benign_examples(
     It is labelled harmless unless the name lies in one of the `attacked_zones`.
     """
     draw = Draw(seed, "benign", F.col("id"))
-    labelled_pool = NamePool(label_by_zone(pool.names, attacked_zones), pool.size)
-    named = labelled_pool.assign(base, draw.of("name"))
-    return _in_labelled_order(named.withColumn("src_ip", draw.of("source").ipv4_address()), base)
+    named = pool.labelled(attacked_zones).assign(base, draw.of("name"))
+    return _in_labelled_order(named.withColumns(_as_benign(draw)), base)
 
 
 def training_mix(
@@ -126,22 +126,37 @@ def training_mix(
     if not (0 <= amplification_rate <= 1 and 0 <= subdomain_rate <= 1):
         raise ValueError("attack rates must lie between 0 and 1")
     base = _with_serial(materialize(base))
+    rates = {
+        "amplification": amplification_rate,
+        "benign": 1 - amplification_rate + subdomain_rate,
+        "subdomain": subdomain_rate,
+    }
 
-    def chosen(kind: str, rate: float) -> DataFrame:
-        rows = base.where(Draw(seed, "mix", kind, F.col("id")).happens(rate))
-        return rows.withColumn("kind", F.lit(kind))
+    def chosen(*kinds: str) -> DataFrame:
+        rate = F.coalesce(*(F.when(F.col("kind") == kind, rates[kind]) for kind in kinds))
+        rows = base.withColumn("kind", F.explode(F.lit(list(kinds))))
+        return rows.where(Draw(seed, "mix", F.col("kind"), F.col("id")).happens(rate))
 
-    benign_rate = 1 - amplification_rate + subdomain_rate
-    kinds = (
-        amplification_examples(chosen("amplification", amplification_rate), pool, seed=seed),
-        benign_examples(chosen("benign", benign_rate), pool, attacked_zones, seed),
-        subdomain_examples(chosen("subdomain", subdomain_rate), seed=seed),
-    )
-    renumbered = (
-        rows.withColumns({"base_id": F.col("id"), "id": F.col("serial") * len(kinds) + offset})
-        for offset, rows in enumerate(kinds)
-    )
-    return reduce(DataFrame.unionByName, renumbered).select("base_id", "kind", *_COLUMNS)
+    # The two kinds with ordinary names share one pass and one join.
+    draw = Draw(seed, F.col("kind"), F.col("id"))
+    named = pool.labelled(attacked_zones).assign(chosen("amplification", "benign"), draw.of("name"))
+    benign, forged = _as_benign(draw), _as_amplification(draw, VICTIM_ADDRESSES)
+    is_benign = F.col("kind") == "benign"
+    fields = {name: F.when(is_benign, benign[name]).otherwise(forged[name]) for name in benign}
+    ordinary = named.withColumns(fields)
+
+    offset = F.array_position(F.lit(list(rates)), F.col("kind")) - 1
+    ids = {"base_id": F.col("id"), "id": F.col("serial") * len(rates) + offset}
+    mix = ordinary.unionByName(subdomain_examples(chosen("subdomain"), seed=seed))
+    return mix.withColumns(ids).select("base_id", "kind", *_COLUMNS)
+
+
+def _as_amplification(draw: Draw, victims: Sequence[str]) -> dict[str, Column]:
+    return {"src_ip": draw.of("victim").one_of(victims), "label": F.lit(1.0)}
+
+
+def _as_benign(draw: Draw) -> dict[str, Column]:
+    return {"src_ip": draw.of("source").ipv4_address(), "label": F.col("label")}
 
 
 def _with_serial(base: DataFrame) -> DataFrame:

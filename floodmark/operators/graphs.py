@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from floodmark.functions import present
 from floodmark.operators import joins
-from floodmark.operators.joins import salted_join
-from floodmark.storage.scratch import materialize, scratch_path
-from floodmark.storage.table import Table
+from floodmark.operators.joins import lookup_join, salted_join
+from floodmark.storage.scratch import Iterations, materialize
 
 # The two kinds of node, with the column of a link that holds each.
 KINDS = {"client": "src_ip", "zone": "sld"}
@@ -46,14 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns. This is the large-star/small-star algorithm (Kiveris et al., 2014),
     whose iterations grow with the logarithm of a component's size rather than with its diameter.
     """
+    steps = Iterations(edges.sparkSession)
 
     def downward(pairs: DataFrame) -> DataFrame:
         ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-        return materialize(ordered.where("high != low").distinct())
+        return steps.materialize(ordered.where("high != low").distinct())
 
     edges = downward(edges)
     while True:
-        nodes = materialize(
+        nodes = steps.materialize(
             edges.selectExpr("stack(2, high, low, low, low) AS (node, lower)")
             .groupBy("node")
             .agg(F.min("lower").alias("smallest"), F.count("*").alias("count"))
@@ -101,18 +101,25 @@ def attack_core(labelled: DataFrame, min_links: int = 3) -> DataFrame:
     """The largest set of attack sources and zones in which each has `min_links` links to others.
 
     Nodes with too few links are removed until none is left; there is no limit on the iterations.
+    The first removal takes the many addresses forged just once, and the remaining links are stored.
+    After that, an iteration only subtracts the links of the nodes just removed from the degrees.
     """
-    spark = labelled.sparkSession
-    link_store, node_store = (Table(spark, scratch_path(spark, "core")) for _ in range(2))
-    links = link_store.replace(attack_links(labelled).select("src_ip", "sld"))
-    nodes = all_nodes = materialize(degrees(links))
     is_strong = F.col("n_links") >= min_links
-    while not nodes.where(~is_strong).isEmpty():
-        surviving = with_degrees(links, nodes.where(is_strong))
-        links = link_store.replace(surviving.select("src_ip", "sld"))
-        nodes = node_store.replace(degrees(links))
-    at_start = all_nodes.where(is_strong).withColumnRenamed("n_links", "all_links")
-    return nodes.withColumnRenamed("n_links", "core_links").join(at_start, ["kind", "node"])
+    all_links = materialize(attack_links(labelled).select("src_ip", "sld"))
+    at_start = materialize(degrees(all_links).where(is_strong))
+    links = materialize(with_degrees(all_links, at_start).select("src_ip", "sld"))
+    both_ways = "'client', src_ip, 'zone', sld, 'zone', sld, 'client', src_ip"
+    arcs = links.selectExpr(f"stack(2, {both_ways}) AS (kind, node, other_kind, other)")
+
+    steps, node = Iterations(labelled.sparkSession), ["kind", "node"]
+    nodes = steps.materialize(degrees(links))
+    while not (removed := nodes.where(~is_strong).select(node)).isEmpty():
+        cut = lookup_join(arcs, removed, node, "left_semi")
+        losses = cut.groupBy("other_kind", "other").count().toDF(*node, "n_lost")
+        survivors = nodes.where(is_strong).join(losses, node, "left")
+        nodes = steps.materialize(survivors.selectExpr(*node, "n_links - nvl(n_lost, 0) n_links"))
+    core = nodes.withColumnRenamed("n_links", "core_links")
+    return core.join(at_start.withColumnRenamed("n_links", "all_links"), node)
 
 
 def propagate_risk(

@@ -26,6 +26,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     key_counts: DataFrame | None = None,
+    expands: bool = False,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join, with hot keys split.
 
@@ -34,10 +35,10 @@ def salted_join(
     `MAX_HOT_KEYS` keys; if there are more hot keys than that, none of the rest dominates.
 
     `key_counts` (the keys and `count`) saves counting `rows` again. It affects only the balance,
-    never the result.
+    never the result. A join that `expands` its input many times is salted even if that is small.
     """
     keys = list(keys)
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    if not expands and input_bytes(rows) < SMALL_INPUT_BYTES:
         return rows.join(lookup, keys, how)
 
     digest = F.xxhash64(*keys).alias("_digest")

@@ -71,9 +71,11 @@ def under_each_level(queries: DataFrame) -> DataFrame:
 def level_spaces(queries: DataFrame) -> DataFrame:
     """Exact distinct names and addresses per minute under every domain level.
 
-    Distinct counts shuffle by group and value, so even a suffix with all the traffic is spread.
+    Each minute is first reduced to its distinct names and its distinct addresses per domain, so
+    repeats are never copied to every level. Distinct counts shuffle by group and value, so even a
+    suffix with all the traffic is spread.
     """
-    per_domain = under_each_level(queries).groupBy("minute", "level", "domain")
-    return per_domain.agg(
-        F.count_distinct("name").alias("n_names"), F.count_distinct("src_ip").alias("n_ips")
-    )
+    apart = "stack(2, name, NULL, NULL, src_ip) AS (name, src_ip)"
+    distinct = queries.selectExpr("minute", *LEVELS, apart).distinct()
+    per_domain = under_each_level(distinct).groupBy("minute", "level", "domain")
+    return per_domain.agg(F.count("name").alias("n_names"), F.expr("count(DISTINCT src_ip) n_ips"))

@@ -114,4 +114,4 @@ def _expanding_join(left: DataFrame, right: DataFrame, key: str, work: DataFrame
     """
     tasks = left.sparkSession.sparkContext.defaultParallelism
     left, right = (side.repartition(tasks, *side.columns) for side in (left, right))
-    return salted_join(left, right, [key], "inner", key_counts=work)
+    return salted_join(left, right, [key], "inner", key_counts=work, expands=True)

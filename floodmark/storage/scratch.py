@@ -47,10 +47,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like `checkpoint()`, but later reads can prune columns, and the planner
     sees the true size when it decides whether to broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class Iterations:
+    """`materialize` for the steps of a loop, of which only the last `keep` stay on disk."""
+
+    def __init__(self, spark: SparkSession, keep: int = 2):
+        self._folder, self._keep = _application_folder(spark), keep
+        self._names: list[str] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next step, and then free the oldest."""
+        self._names.append(self._folder.new_name("step"))
+        stored = _stored(rows, self._folder / self._names[-1])
+        if len(self._names) > self._keep:
+            self._folder.discard_own(self._names.pop(0))
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
