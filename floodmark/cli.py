@@ -17,8 +17,9 @@ from floodmark.session import build_session
 from floodmark.sources import schemas
 from floodmark.sources.literals import small_table
 from floodmark.sources.topic import kafka_topic
-from floodmark.storage.catalog import create_database, register_table
+from floodmark.storage.catalog import create_database
 from floodmark.storage.scratch import discard_scratch
+from floodmark.storage.table import Table
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.log_files import log_file_stream
 from floodmark.streaming.verdicts import Lookups, Preview, verdict_stream
@@ -64,13 +65,13 @@ def watch(arguments: argparse.Namespace) -> DataFrame:
         lookups = Lookups(attacked, pair_model=warehouse.table(names.PAIR_MODEL))
     topic = kafka_topic(spark, arguments.servers, arguments.topic)
     stream = verdict_stream(topic, warehouse, lookups, warehouse.model(arguments.model))
-    preview = Preview(stream.sinks[-1].table, arguments.rows)
+    preview = Preview(stream.sinks[-1], arguments.rows)
     return replace(stream, sinks=[*stream.sinks, preview]).run()
 
 
 def show(arguments: argparse.Namespace) -> DataFrame:
     """Show or export a stored table."""
-    return Warehouse(_session(), arguments.warehouse).table(arguments.table).read()
+    return Warehouse(_session(), arguments.warehouse).stored(arguments.table).read()
 
 
 def publish(arguments: argparse.Namespace) -> None:
@@ -78,19 +79,21 @@ def publish(arguments: argparse.Namespace) -> None:
     warehouse, database = Warehouse(_session(), arguments.warehouse), arguments.database
     create_database(warehouse.spark, database, warehouse.database(database))
     for name in arguments.tables:
-        register_table(warehouse.table(name), database, name)
+        warehouse.stored(name).register(database, name)
 
 
 def list_tables(arguments: argparse.Namespace) -> None:
     """List a warehouse's tables, or the folders that none of them needs any more."""
     warehouse = Warehouse(_session(), arguments.warehouse)
     for name in warehouse.table_names():
-        table = warehouse.table(name)
+        table = warehouse.stored(name)
         if arguments.unused:
             for path in table.unused_folders():
                 print(path)
-        elif table.exists():
+        elif isinstance(table, Table):
             print(f"{name:40}version {table.version().number}")
+        else:
+            print(f"{name:40}{len(table.folder.partitions('', depth=1))} partitions")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

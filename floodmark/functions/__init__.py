@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Like `isin`, but without a call to the JVM for each of many numbers."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, numbers))})" if numbers else "false")
+
+
 def sql_text(*values: str) -> str:
     """The values as SQL string literals, separated by commas."""
     escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)

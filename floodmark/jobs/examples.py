@@ -1,23 +1,69 @@
-"""A generated training set, stored as a table and handed on as comma-separated files."""
+"""Generated training sets: stored, handed on as comma-separated files, and trained on."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from floodmark.sources.text import write_labelled_csv
+from floodmark.jobs import features, names, training
+from floodmark.ml import classifiers
+from floodmark.parallel import run_each
+from floodmark.sources.text import read_labelled_csv, write_labelled_csv
+from floodmark.storage.scratch import materialize
 from floodmark.storage.warehouse import Warehouse
 
 TRAINING_MIX = "training_mix"
+TEST_MIX = "test_mix"
 
 
 def store_training_mix(
-    warehouse: Warehouse, mix: DataFrame, csv_path: str | None = None
+    warehouse: Warehouse, mix: DataFrame, csv_path: str | None = None, name: str = TRAINING_MIX
 ) -> DataFrame:
-    """Replace `training_mix` and write its labelled columns to the new folder `csv_path`.
+    """Replace the table `name` and write its labelled columns to the new folder `csv_path`.
 
     By default the files go beside the table. Either way its note `csv_path` says where they are.
     """
-    table = warehouse.table(TRAINING_MIX)
+    table = warehouse.table(name)
     stored = table.replace(mix)
     csv_path = csv_path or table.folder / table.folder.new_name("csv")
     write_labelled_csv(stored, csv_path)
-    table.annotate(csv_path=csv_path)
+    _, folder, notes = table.version()
+    table.publish(folder, **notes, csv_path=csv_path)
     return stored
+
+
+def train_on_mix(
+    warehouse: Warehouse,
+    training_mix: DataFrame,
+    test_mix: DataFrame,
+    feature_lists: Mapping[str, Sequence[str]],
+    max_training_rows: int | None = None,
+) -> DataFrame:
+    """Train a forest per feature list on one mix, and test each on the whole of another.
+
+    The forests are saved as `mix_forest_<list>`, with their metrics per kind of example. Returns
+    the test mix with its features and a `prediction_<list>` for each. The pair model must be in
+    the warehouse.
+    """
+    mixes = {TRAINING_MIX: training_mix, TEST_MIX: test_mix}
+    first, second = run_each(warehouse.spark, lambda n: _features(warehouse, mixes[n], n), mixes)
+    origins = warehouse.table(TEST_MIX).read().select("id", "base_id", "kind", "src_ip")
+    scored = second.join(origins, "id")
+    for name, columns in feature_lists.items():
+        model = f"mix_forest_{name}"
+        training.train(warehouse, first, classifiers.forest(columns), model, max_training_rows)
+        predicted = classifiers.predict(warehouse.model(model).load(), scored)
+        scored = predicted.withColumnRenamed("prediction", f"prediction_{name}")
+    scored = warehouse.table(f"{TEST_MIX}_scored").replace(scored)
+    for name in feature_lists:
+        own = scored.withColumnRenamed(f"prediction_{name}", "prediction")
+        training.report(warehouse, own, f"mix_forest_{name}", by=["kind"])
+    return scored
+
+
+def _features(warehouse: Warehouse, mix: DataFrame, name: str) -> DataFrame:
+    """Hand a mix on as files, as if it came from elsewhere, and store its feature table."""
+    store_training_mix(warehouse, mix, name=name)
+    files = warehouse.table(name).version().notes["csv_path"]
+    labelled = materialize(read_labelled_csv(warehouse.spark, files))
+    names.score_names(warehouse, labelled, f"{name}_name_scores")
+    return features.build_features(warehouse, labelled, f"{name}_name_scores", f"{name}_features")

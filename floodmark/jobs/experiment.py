@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from floodmark.jobs import features, ingest, names, training
 from floodmark.ml.classifiers import forest
+from floodmark.ml.training_set import usable_rows
+from floodmark.operators.features import FEATURES
+from floodmark.operators.split import split_train_test
 from floodmark.sources.literals import small_table
 from floodmark.sources.text import Paths, files_fingerprint, only_queries
 from floodmark.storage.warehouse import Warehouse
 
-PROGRESS = "experiment_progress"
-
 logger = logging.getLogger(__name__)
 
 
@@ -37,20 +38,20 @@ def run_experiment(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 
     A stage is recorded as finished after everything it stores is complete, along with the state of
     the files it depends on. A later run on the same warehouse skips it unless those have changed.
+    Without a row to train on there is no model: nothing is tested, and all verdicts are null.
     """
     spark = warehouse.spark
     files = {name: files_fingerprint(spark, paths) for name, paths in inputs._asdict().items()}
-    progress = warehouse.table(PROGRESS)
-    sizes = []
+    progress = warehouse.progress("experiment")
+    finished, sizes = progress.version().notes, []
     for stage in _stages(warehouse, inputs):
         state = [files[name] for name in stage.depends_on]
-        finished = progress.version().notes.get(stage.name)
-        if finished is None or finished["files"] != state:
+        if finished.get(stage.name, {}).get("files") != state:
             logger.info("running stage %s", stage.name)
-            progress.annotate(**{stage.name: None})
-            finished = {"files": state, "n_rows": stage.build().count()}
-            progress.annotate(**{stage.name: finished})
-        sizes.append((stage.name, finished["n_rows"]))
+            progress.publish(**finished | {stage.name: {}})
+            finished[stage.name] = {"files": state, "n_rows": stage.build().count()}
+            progress.publish(**finished)
+        sizes.append((stage.name, finished[stage.name]["n_rows"]))
 
     accuracy = warehouse.table(f"{training.FOREST}_metrics").read().select("accuracy").scalar()
     report = small_table(spark, sizes, "stage string, n_rows bigint")
@@ -64,9 +65,26 @@ def _stages(warehouse: Warehouse, inputs: Inputs) -> list[_Stage]:
     def labelled() -> DataFrame:
         return only_queries(stored(ingest.LABELLED))
 
+    def unclassified() -> DataFrame:
+        return stored(features.FEATURE_TABLE).withColumn("prediction", F.lit(None).cast("double"))
+
+    def can_train() -> bool:
+        training_rows, _ = split_train_test(usable_rows(stored(features.FEATURE_TABLE)))
+        return not training_rows.isEmpty()
+
     def train_and_test() -> DataFrame:
+        if not can_train():
+            logger.warning("no labelled row is usable for training; nothing will be classified")
+            return training.report(warehouse, unclassified().limit(0), training.FOREST)
         table = stored(features.FEATURE_TABLE)
-        return training.train_and_test(warehouse, table, forest(), training.FOREST)
+        training.train(warehouse, table, forest(), training.FOREST)
+        return training.evaluate_held_out(warehouse, table, training.FOREST)
+
+    def score() -> DataFrame:
+        if can_train():
+            return training.score(warehouse, stored(features.FEATURE_TABLE))
+        rows = unclassified().select("id", "name", *FEATURES, "label", "prediction")
+        return warehouse.table(training.SCORED).replace(rows)
 
     both = ("names", "labelled")
     return [
@@ -83,5 +101,5 @@ def _stages(warehouse: Warehouse, inputs: Inputs) -> list[_Stage]:
         _Stage("name_scores", both, lambda: names.score_names(warehouse, labelled())),
         _Stage("features", both, lambda: features.build_features(warehouse, labelled())),
         _Stage("predictions", both, train_and_test),
-        _Stage("scored", both, lambda: training.score(warehouse, stored(features.FEATURE_TABLE))),
+        _Stage("scored", both, score),
     ]

@@ -1,36 +1,47 @@
 """The stored flood report, kept current as more logs arrive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from floodmark.functions import is_among
 from floodmark.functions.flood_rule import COUNTERS
 from floodmark.operators.floods import ZONE_MINUTE, flood_report, zone_counters
 from floodmark.operators.logs import parse_log
 from floodmark.storage.scratch import cached
-from floodmark.storage.table import Change, by_hour_of
 from floodmark.storage.warehouse import Warehouse
 
+_HOUR = "floor(minute / 60)"
+
 
 class FloodReport:
-    """The table `report`, and the per-zone `counters` that make it possible to extend it.
+    """The table `report`, and each delivery's per-zone counters, from which it is extended.
 
     A late line can add a row, change one, or take one out by moving its zone into another band of
-    the tree. Old logs are never read again: only the hours that a delivery touches are rewritten.
+    the tree. Old logs are never read again: only the hours that a delivery touches are recounted.
     """
 
     def __init__(self, warehouse: Warehouse):
-        key, hourly = "minute bigint, sld string", by_hour_of("minute")
         counters = ", ".join(f"{name} bigint" for name in COUNTERS)
-        self.counters = warehouse.table("flood_counters", hourly, f"{key}, {counters}")
-        self.report = warehouse.table(
-            "flooded_zones", hourly, f"{key}, queries bigint, flagged bigint"
+        self._deliveries = warehouse.growing_table(
+            "flood_counters",
+            f"minute bigint, sld string, {counters}, delivery string",
+            {"hour": _HOUR, "delivery": "delivery"},
         )
+        self.report = warehouse.table("flooded_zones")
+
+    def counters(self, hours: Iterable[int] | None = None) -> DataFrame:
+        """The counters of all deliveries together, for all hours since 1970 or the given ones."""
+        sums = (F.sum(name).alias(name) for name in COUNTERS)
+        return self._deliveries.read(hours).groupBy(ZONE_MINUTE).agg(*sums)
 
     def add(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Count raw log lines in, once for each `delivery` name, and return the stored report."""
-        change = Change(delivery)
-        if not self.report.contains(change):
-            with cached(zone_counters(parse_log(lines))) as added:
-                self.counters.accumulate(added, ZONE_MINUTE, change)
-                hours = self.counters.partitions_of(added)
-            self.report.rewrite(flood_report(self.counters.read(hours)), hours, change)
-        return self.report.read()
+        with cached(zone_counters(parse_log(lines))) as added:
+            self._deliveries.write(added.withColumn("delivery", F.lit(delivery)))
+            hours = self._deliveries.partitions_of(added)
+        report = flood_report(self.counters(hours))
+        if self.report.exists():
+            report = report.unionByName(self.report.read().where(~is_among(_HOUR, hours)))
+        return self.report.replace(report)

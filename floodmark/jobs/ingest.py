@@ -20,7 +20,7 @@ def import_log(warehouse: Warehouse, paths: Paths) -> DataFrame:
     """Load log files into `query_log`, by day, and their bad lines into `rejected_lines`."""
     lines = read_log_lines(warehouse.spark, paths)
     warehouse.table(REJECTED_LINES).replace(rejected_lines(lines))
-    return warehouse.table(QUERY_LOG, BY_DAY).replace(parse_log(lines).select(QUERY_COLUMNS))
+    return warehouse.table(QUERY_LOG).replace(parse_log(lines).select(QUERY_COLUMNS), BY_DAY)
 
 
 def import_names(warehouse: Warehouse, paths: Paths) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from floodmark.operators import bigrams
 from floodmark.operators.names import shuffled_names
 from floodmark.storage.scratch import cached
-from floodmark.storage.table import Change
 from floodmark.storage.warehouse import Warehouse
 
 PAIR_MODEL = "bigram_model"
@@ -25,8 +24,10 @@ def train_pair_model(
 def extend_pair_model(warehouse: Warehouse, names: DataFrame, list_name: str) -> DataFrame:
     """Add the pairs of a further list to the stored counts, once for each `list_name`."""
     model = warehouse.table(PAIR_MODEL)
-    counts = model.read().drop("possibility").unionByName(bigrams.count_pairs(names))
-    model.rewrite(bigrams.weigh_pairs(counts), change=Change(list_name))
+    added = model.version().notes.get("added", [])
+    if list_name not in added:
+        counts = model.read().drop("possibility").unionByName(bigrams.count_pairs(names))
+        model.replace(bigrams.weigh_pairs(counts), added=[*added, list_name])
     return model.read()
 
 
@@ -43,8 +44,9 @@ def extend_name_scores(
 
     Only their names are scored again. The pair model must be the one that the table was made with.
     """
-    scores, change = warehouse.table(table), Change(set_name)
-    if not scores.contains(change):
+    scores = warehouse.table(table)
+    added = scores.version().notes.get("added", [])
+    if set_name not in added:
         earlier = scores.read().selectExpr("name", "n_rows AS n_earlier")
         totals = (
             bigrams.count_names(queries)
@@ -53,5 +55,6 @@ def extend_name_scores(
         )
         model = warehouse.table(PAIR_MODEL).read()
         with cached(bigrams.score_counted_names(totals, model)) as rescored:
-            scores.upsert(rescored, ["name"], change)
+            others = scores.read().join(rescored, "name", "left_anti")
+            scores.replace(others.unionByName(rescored), added=[*added, set_name])
     return scores.read()

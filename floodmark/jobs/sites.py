@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.functions.log_line import is_wellformed
 from floodmark.jobs.ingest import QUERY_COLUMNS
 from floodmark.operators.logs import parse_log
 from floodmark.parallel import run_each
@@ -44,15 +45,15 @@ def import_site_logs(
     table_of_site = F.map_from_arrays(F.lit(list(tables)), F.lit(list(tables.values())))
     queries = parse_log(lines.where(F.col("site").isin(*tables))).select(
         *QUERY_COLUMNS,
-        F.expr(BY_DAY.expression).alias(BY_DAY.column),
+        F.expr(BY_DAY["day"]).alias("day"),
         table_of_site[F.col("site")].alias("table"),
     )
     written = folder / folder.new_name("import")
-    queries.write.partitionBy("table", BY_DAY.column).parquet(written)
+    queries.write.partitionBy("table", "day").parquet(written)
 
     def register(name: str) -> None:
-        location = f"{written}/table={name}"
-        register_folder(queries.drop("table"), location, database, name, BY_DAY.column)
+        schema = queries.drop("table").schema.toDDL()
+        register_folder(spark, f"{written}/table={name}", database, name, schema, ["day"])
 
     run_each(spark, register, tables.values())
 
@@ -71,8 +72,10 @@ def describe_site_logs(lines: DataFrame, database: str, sites: Sequence[str]) ->
     summaries = (describe(site) for site in set(sites) if site_table_name(site) in listed)
     stored = reduce(DataFrame.union, summaries, small_table(spark, [], _STORED))
     delivered = lines.groupBy("site").agg(
-        F.count_distinct("log_file").alias("n_files"), F.count("*").alias("n_lines")
+        F.count_distinct("log_file").alias("n_files"),
+        F.count("*").alias("n_lines"),
+        F.count_if(~is_wellformed("value")).alias("n_rejects"),
     )
-    counts = ("n_files", "n_lines", "n_queries", "n_lines - n_queries AS n_rejects")
+    counts = ("n_files", "n_lines", "n_queries", "n_rejects")
     listing = stored.join(delivered, "site", "left").fillna(0)
     return listing.selectExpr("site", "table_name", *counts, "first_ts", "last_ts")

@@ -1,19 +1,24 @@
 """Classifiers trained, tested, saved and applied.
 
 A test of the model `name` replaces three tables: `<name>_predictions`, `<name>_misclassified` and
-`<name>_metrics`. The metrics are logged as well.
+`<name>_metrics`. The metrics are logged as well. A saved model knows its own feature list, so
+nothing here assumes one.
 """
 
 import logging
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floodmark.ml import classifiers, studies
 from floodmark.ml.training_set import usable_rows
 from floodmark.operators import evaluation
 from floodmark.operators.features import FEATURES
 from floodmark.operators.split import sample_rows, split_train_test
+from floodmark.storage.scratch import materialize
 from floodmark.storage.warehouse import Warehouse
 
 FOREST = "forest"
@@ -26,51 +31,96 @@ logger = logging.getLogger(__name__)
 
 
 def train(
-    warehouse: Warehouse, features: DataFrame, pipeline: Pipeline, name: str
+    warehouse: Warehouse,
+    features: DataFrame,
+    pipeline: Pipeline,
+    name: str,
+    max_training_rows: int | None = None,
 ) -> PipelineModel:
     """Fit a classifier to the training side of a feature table and save it over any older one."""
-    training_rows, _ = split_train_test(usable_rows(features))
-    model = classifiers.fit(pipeline, training_rows)
-    warehouse.model(name).save(model, features=classifiers.feature_order(model))
+    columns = classifiers.feature_order(pipeline)
+    training_rows, _ = split_train_test(usable_rows(features, columns))
+    model = classifiers.fit(pipeline, training_rows, max_training_rows)
+    warehouse.model(name).save(model, features=columns)
     return model
 
 
-def train_and_test(
-    warehouse: Warehouse, features: DataFrame, pipeline: Pipeline, name: str
-) -> DataFrame:
-    """`train`, then test the model as it was saved on the other side. Returns the predictions."""
-    train(warehouse, features, pipeline, name)
+def evaluate_held_out(warehouse: Warehouse, features: DataFrame, name: str) -> DataFrame:
+    """`evaluate` on the side of a feature table that `train` leaves out."""
     _, test_rows = split_train_test(features)
     return evaluate(warehouse, test_rows, name)
 
 
 def evaluate(warehouse: Warehouse, features: DataFrame, name: str = FOREST) -> DataFrame:
     """Test a saved model on all usable rows of a feature table. Returns the predictions."""
-    scored = classifiers.predict(warehouse.model(name).load(), usable_rows(features))
-    report = scored.select(*evaluation.PREDICTION_COLUMNS)
-    predictions = warehouse.table(f"{name}_predictions").replace(report)
+    model = warehouse.model(name).load()
+    scored = classifiers.predict(model, usable_rows(features, classifiers.feature_order(model)))
+    return report(warehouse, scored, name)
+
+
+def report(warehouse: Warehouse, scored: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Replace the three tables of a test, with metrics overall or per group."""
+    rows = scored.select(*by, *evaluation.PREDICTION_COLUMNS)
+    predictions = warehouse.table(f"{name}_predictions").replace(rows)
     warehouse.table(f"{name}_misclassified").replace(evaluation.misclassified(predictions))
-    metrics = warehouse.table(f"{name}_metrics").replace(evaluation.metrics(predictions))
-    logger.info("%s: %s", name, metrics.first().asDict())
+    _store_metrics(warehouse, predictions, name, by)
     return predictions
 
 
 def score(
-    warehouse: Warehouse, features: DataFrame, name: str = FOREST, limit: int | None = None
+    warehouse: Warehouse,
+    features: DataFrame,
+    name: str = FOREST,
+    limit: int | None = None,
+    probability: bool = False,
 ) -> DataFrame:
     """Replace `scored` by a saved model's verdicts on all rows, or on a sample of `limit`."""
     if limit is not None:
         features = sample_rows(features, limit)
-    predictions = classifiers.predict(warehouse.model(name).load(), features)
-    columns = ["id", "name", *FEATURES, "label", "prediction"]
-    return warehouse.table(SCORED).replace(predictions.select(columns))
+    model = warehouse.model(name).load()
+    inputs = features.select("id", "name", *classifiers.feature_order(model), "label")
+    return warehouse.table(SCORED).replace(classifiers.predict(model, inputs, probability))
 
 
-def select_forest(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+def raise_alerts(
+    warehouse: Warehouse,
+    sources: Mapping[str, DataFrame],
+    tuning_source: str,
+    false_alarm_budget: float,
+    name: str = FOREST,
+) -> DataFrame:
+    """Rank the rows of several feature tables by a saved model's attack probability.
+
+    The threshold is the lowest at which the harmless rows of `tuning_source` stay within the
+    budget. It replaces `<name>_alerts` and, for each source, `<name>_alert_metrics`.
+    """
+    model = warehouse.model(name).load()
+    columns = classifiers.feature_order(model)
+    tables = (table.withColumn("source", F.lit(source)) for source, table in sources.items())
+    rows = usable_rows(reduce(DataFrame.unionByName, tables), columns)
+    inputs = rows.select("source", "id", "name", *columns, "label")
+    scored = materialize(classifiers.predict(model, inputs, probability=True).drop("prediction"))
+    ranked = evaluation.with_alerts(scored, tuning_source, false_alarm_budget)
+    alerts = warehouse.table(f"{name}_alerts").replace(ranked)
+    verdicts = alerts.withColumn("prediction", F.col("alert").cast("double"))
+    _store_metrics(warehouse, verdicts, f"{name}_alert", ["source"])
+    return alerts
+
+
+def select_forest(
+    warehouse: Warehouse, features: DataFrame, max_training_rows: int | None = None
+) -> DataFrame:
     """Cross-validate the depth, then fit the best one to all usable rows and save that forest."""
     rows = usable_rows(features)
-    report, depth = studies.cross_validate_depth(rows)
+    trials, depth = studies.cross_validate_depth(rows, max_training_rows=max_training_rows)
     if not rows.isEmpty():
-        model = classifiers.fit(classifiers.forest(maxDepth=depth), rows)
+        model = classifiers.fit(classifiers.forest(maxDepth=depth), rows, max_training_rows)
         warehouse.model(SELECTED_FOREST).save(model, features=FEATURES, max_depth=depth)
-    return report
+    return trials
+
+
+def _store_metrics(warehouse: Warehouse, rows: DataFrame, name: str, by: Sequence[str]) -> None:
+    metrics = warehouse.table(f"{name}_metrics").replace(evaluation.metrics(rows, by))
+    if logger.isEnabledFor(logging.INFO):
+        for group in metrics.toLocalIterator():
+            logger.info("%s: %s", name, group.asDict())

@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +22,14 @@ from floodmark.functions import present
 from floodmark.ml.training_set import training_set
 from floodmark.operators.features import FEATURES
 
-# The standard settings of the three classifiers. Each perceptron iteration is a pass over all rows,
-# so it stops early once 20 of them together gain less than `tol` of the starting loss.
+# The standard settings of the three classifiers.
 TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "impurity": "gini", "seed": 207336481}
 FOREST_SETTINGS = {**TREE_SETTINGS, "numTrees": 20}
-PERCEPTRON_SETTINGS = {"blockSize": 128, "seed": 1234, "maxIter": 3000, "tol": 1e-3}
+PERCEPTRON_SETTINGS = {"blockSize": 128, "seed": 1234, "maxIter": 3000}
+
+# Each of the perceptron's thousands of iterations is a pass over its training rows, so by default
+# it gets a sample: about sixty rows for each of its 172 weights.
+PERCEPTRON_TRAINING_ROWS = 10_000
 
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -35,7 +39,7 @@ def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
 
 def forest(features: Sequence[str] = FEATURES, **settings: Any) -> Pipeline:
     """A random forest. `settings` override `FOREST_SETTINGS`."""
-    classifier = RandomForestClassifier(weightCol="weight", **(FOREST_SETTINGS | settings))
+    classifier = RandomForestClassifier(**(FOREST_SETTINGS | settings))
     return Pipeline(stages=[assembler(features), classifier])
 
 
@@ -64,15 +68,25 @@ def feature_order(pipeline: Pipeline | PipelineModel) -> list[str]:
     return next(stage for stage in stages if isinstance(stage, VectorAssembler)).getInputCols()
 
 
-def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
-    """Fit a classifier to all `rows`, which must have a label and every feature."""
-    is_forest = isinstance(pipeline.getStages()[-1], RandomForestClassifier)
-    with training_set(rows, feature_order(pipeline), condense=is_forest) as prepared:
+def fit(pipeline: Pipeline, rows: DataFrame, max_training_rows: int | None = None) -> PipelineModel:
+    """Fit a classifier to `rows`, which must have a label and every feature.
+
+    It sees all of them, unless `max_training_rows` asks for a repeatable sample.
+    """
+    with training_set(rows, feature_order(pipeline), max_training_rows) as prepared:
         return pipeline.fit(prepared)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add `prediction` to every row: 1.0, 0.0, or null if one of the model's features is null."""
+def predict(model: PipelineModel, rows: DataFrame, probability: bool = False) -> DataFrame:
+    """Add `prediction` (1.0 or 0.0) to every row, and on request the `probability` of an attack.
+
+    Both are null if one of the model's features is.
+    """
+    outputs = {"prediction": F.col("prediction")}
+    if probability:
+        outputs = {"probability": vector_to_array("probability")[1], **outputs}
     complete = present(*feature_order(model))
-    scored = model.transform(rows).withColumn("prediction", F.when(complete, F.col("prediction")))
-    return scored.drop("features", "rawPrediction", "probability")
+    verdicts = (F.when(complete, value).alias(name) for name, value in outputs.items())
+    scored = model.transform(rows)
+    others = scored.drop("features", "rawPrediction", "probability", "prediction").columns
+    return scored.select(*others, *verdicts)

@@ -1,6 +1,7 @@
 """Experiments on the forest: a hold-out in time, the choice of depth, and what each feature adds.
 
-All take the usable rows of a feature table.
+All take the usable rows of a feature table. With `max_training_rows` they fit to a sample of that
+size; the errors are always counted on all test rows.
 """
 
 import itertools
@@ -31,7 +32,9 @@ _ERRORS_BY_CLASS = ("tp + fn AS n_attack", "tn + fp AS n_benign", "fn", "fp")
 _TRIALS = "max_depth int, fold int, n_train bigint, n_test bigint, n_wrong bigint, chosen boolean"
 
 
-def time_holdout(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+def time_holdout(
+    rows: DataFrame, train_percent: int = TRAIN_PERCENT, max_training_rows: int | None = None
+) -> DataFrame:
     """The errors in each later minute of a forest that was trained on the earlier minutes.
 
     A split by row puts the same per-minute rates on both sides, which flatters the test.
@@ -43,13 +46,17 @@ def time_holdout(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFra
     else:
         start = minutes.where(F.col("rank") == n_training_minutes).first()["min"]
         is_test = F.col("min") >= start
-        predictions = predict(fit(forest(), rows.where(~is_test)), rows.where(is_test))
+        model = fit(forest(), rows.where(~is_test), max_training_rows)
+        predictions = predict(model, rows.where(is_test))
     per_minute = confusion_counts(predictions, ["min"])
     return per_minute.selectExpr("bigint(min) AS minute", *_ERRORS_BY_CLASS)
 
 
 def cross_validate_depth(
-    rows: DataFrame, depths: Sequence[int] = (3, 5, 8), folds: int = 3
+    rows: DataFrame,
+    depths: Sequence[int] = (3, 5, 8),
+    folds: int = 3,
+    max_training_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """The errors of each depth in each fold, and the depth with the fewest; ties go to the lower.
 
@@ -60,7 +67,7 @@ def cross_validate_depth(
     sizes = Counter(dict(counted.groupBy("fold").sum("count").collect()))
     trials = list(itertools.product(depths, range(folds)))
     if len(sizes) > 1:
-        errors = dict(zip(trials, _fold_errors(in_folds, counted, trials)))
+        errors = dict(zip(trials, _fold_errors(in_folds, counted, trials, max_training_rows)))
     else:
         errors = {(depth, fold): sizes[fold] for depth, fold in trials}
 
@@ -73,11 +80,14 @@ def cross_validate_depth(
 
 
 def _fold_errors(
-    in_folds: DataFrame, counted: DataFrame, trials: Sequence[tuple[int, int]]
+    in_folds: DataFrame,
+    counted: DataFrame,
+    trials: Sequence[tuple[int, int]],
+    max_training_rows: int | None,
 ) -> list[int]:
     """For each depth and fold, how many of its `counted` rows a forest of the others gets wrong."""
     spark = in_folds.sparkSession
-    with training_set(in_folds, [*FEATURES, "fold"], condense=True) as prepared:
+    with training_set(in_folds, [*FEATURES, "fold"], max_training_rows) as prepared:
 
         def errors(trial: tuple[int, int]) -> int:
             depth, fold = trial
@@ -90,13 +100,15 @@ def _fold_errors(
 
 
 def feature_ablation(
-    rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
+    rows: DataFrame,
+    feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """The test errors of one forest per feature set, all on the same split."""
     train, test = split_train_test(rows)
     columns = sorted(set().union(*feature_sets.values()))
     test = materialize(test.groupBy(*columns, "label").count())
-    with training_set(train, columns, condense=True) as prepared:
+    with training_set(train, columns, max_training_rows) as prepared:
 
         def trial(name: str) -> DataFrame:
             model = forest(feature_sets[name]).fit(prepared)

@@ -4,13 +4,14 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.functions import present
 from floodmark.operators.features import FEATURES
+from floodmark.operators.ordering import totals_before
 from floodmark.parallel import CONCURRENT_JOBS
-from floodmark.storage.scratch import cached, materialize
+from floodmark.storage.scratch import cached
 
 # Partitions start small, so that modest sets use several cores, and grow once there are this many.
 SMALL_PARTITIONS = 64
@@ -18,10 +19,6 @@ MIN_PARTITION_ROWS = 32_000
 MAX_PARTITION_ROWS = 1_000_000
 _COPIES_PER_CHUNK = 10_000
 
-# Sets above this size can be condensed, with values rounded to this many steps per doubling.
-CONDENSE_ABOVE_ROWS = 500_000
-STEPS_PER_DOUBLING = 32
-
 # Tells Spark ML that there are two classes, even if the rows at hand show only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -48,47 +45,39 @@ def concurrent_fits(spark: SparkSession, n_rows: int) -> int:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, columns: Sequence[str], condense: bool = False
+    rows: DataFrame, columns: Sequence[str], max_training_rows: int | None = None
 ) -> Iterator[DataFrame]:
-    """`columns`, `label` and `weight` of all `rows`, cached and `in_fixed_order` for fitting.
+    """`columns` and `label` of the unaltered `rows`, cached and `in_fixed_order` for fitting.
 
     The model then depends on neither the files' layout, the cluster's size nor a retried task.
     Equal rows, of which a flood has many, cross the network as counted chunks and spread evenly.
-
-    `condense` is for forests, which sort each feature into a few bins anyway. In a large set it
-    rounds the values and lets one weighted row stand for many equal ones. Every row still counts,
-    but the forest's many passes go over a table that hardly grows with the data.
+    With `max_training_rows`, a larger set is thinned to a repeatable sample of exactly that size.
     """
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    if condense and n_rows > CONDENSE_ABOVE_ROWS:
-        counted = materialize(_condensed(rows, columns, n_rows / CONDENSE_ABOVE_ROWS))
-        n_rows = counted.groupBy().sum("count").first()[0]
-    else:
-        counted = rows.groupBy(*columns, "label").count().withColumn("weight", F.lit(1.0))
+    counted = rows.groupBy(*columns, "label").count()
+    if max_training_rows is not None and n_rows > max_training_rows:
+        counted, n_rows = _sample(counted, n_rows, max_training_rows), max_training_rows
 
     starts = f"explode(sequence(0, count - 1, {_COPIES_PER_CHUNK})) AS start"
     copies = f"explode(array_repeat(0, int(least(count - start, {_COPIES_PER_CHUNK}))))"
     chunks = in_fixed_order(counted.selectExpr("*", starts), n_rows)
-    expanded = chunks.selectExpr("*", copies).select(*columns, "label", "weight")
+    expanded = chunks.selectExpr("*", copies).select(*columns, "label")
     with cached(expanded.withMetadata("label", _BINARY_LABEL)) as prepared:
         yield prepared
 
 
-def _condensed(rows: DataFrame, columns: Sequence[str], max_weight: float) -> DataFrame:
-    """Each distinct rounded row as `count` copies of some `weight`, which add up to its frequency.
-
-    A frequent row keeps many copies, so that no tree's bootstrap sample loses it as a whole.
-    """
+def _sample(counted: DataFrame, n_rows: int, size: int) -> DataFrame:
+    """Take rows at even intervals of a shuffled order, so that frequent ones keep their share."""
 
-    def rounded(name: str) -> Column:
-        step = f"pow(2, floor(log2(abs({name})))) / {STEPS_PER_DOUBLING}"
-        return F.expr(f"if({name} = 0, 0, rint({name} / ({step})) * {step})").alias(name)
+    def taken_among(first_rows: str) -> str:
+        return f"(cast({first_rows} AS decimal(19)) * {size}) DIV {n_rows}"
 
-    copies = F.ceil(F.count("*") / max_weight)
-    per_value = rows.groupBy(*map(rounded, columns), "label")
-    return per_value.agg(copies.alias("count"), (F.count("*") / copies).alias("weight"))
+    shuffled = [F.xxhash64(*counted.columns), *counted.columns]
+    placed = totals_before(counted, shuffled, {"before": "count"})
+    share = F.expr(f"{taken_among('before + count')} - {taken_among('before')}")
+    return placed.withColumn("count", share).where("count > 0").drop("before")
 
 
 def _partitions(n_rows: int) -> int:

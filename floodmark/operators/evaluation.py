@@ -1,11 +1,15 @@
 """How well predictions agree with labels. Attack (1.0) is the positive class."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.operators.ordering import commonest
+from floodmark.operators.joins import salted_join
+from floodmark.operators.ordering import commonest, totals_before
+from floodmark.storage.scratch import materialize
 
 # The cells of the confusion matrix, as (label, prediction).
 CELLS = {"tp": (1, 1), "tn": (0, 0), "fp": (0, 1), "fn": (1, 0)}
@@ -63,6 +67,34 @@ def metrics(predictions: DataFrame, by: Sequence[str] = (), weight: str = "1") -
     return with_quality(with_error_rates(confusion_counts(predictions, by, weight)))
 
 
+def with_alerts(scored: DataFrame, tuning_source: str, false_alarm_budget: float) -> DataFrame:
+    """Add each row's `position` by `probability` within its `source`, a `threshold` and `alert`.
+
+    Equal probabilities share a position. The threshold is the lowest that at most the budgeted
+    share of the harmless rows of `tuning_source` exceed, and a row above it raises an alert.
+    """
+    if not 0 <= false_alarm_budget <= 1:
+        raise ValueError("the false-alarm budget must lie between 0 and 1")
+    keys = ["source", "probability"]
+    sizes = F.count("*").alias("count"), F.expr("count_if(label = 0) AS benign")
+    counts = scored.groupBy(keys).agg(*sizes)
+    above = {"n_above": "count", "false_alarms": "benign"}
+    levels = materialize(totals_before(counts, [F.desc("probability")], above, by=["source"]))
+
+    tuning = levels.where(F.col("source") == tuning_source)
+    n_benign = tuning.agg(F.sum("benign")).first()[0] or 0
+    allowed, threshold = math.floor(Fraction(str(false_alarm_budget)) * n_benign), 0.0
+    if allowed < n_benign:
+        threshold = tuning.where(f"false_alarms <= {allowed}").agg(F.min("probability")).first()[0]
+    positions = levels.selectExpr(*keys, "n_above + 1 AS position")
+    return salted_join(scored, positions, keys, key_counts=levels).select(
+        *scored.columns,
+        "position",
+        F.lit(threshold).alias("threshold"),
+        (F.col("probability") > threshold).alias("alert"),
+    )
+
+
 def errors_by_zone(wrong: DataFrame, judged: DataFrame) -> DataFrame:
     """Summarise the `wrong` predictions per zone, relative to all `judged` queries of that zone."""
     per_name = confusion_counts(wrong, ["sld", "name"]).selectExpr("*", "fp + fn AS n_wrong")

@@ -38,17 +38,23 @@ def with_rates(rows: DataFrame, queries: DataFrame, period: str) -> DataFrame:
     minute into one task.
     """
     for key, count_rates in (("sld", zone_rates), ("src_ip", client_rates)):
-        rates = count_rates(queries.where(present(period)), period)
-        key_counts = rates.withColumnRenamed("n_queries", "count")
-        rows = salted_join(rows, rates.drop("n_queries"), [period, key], key_counts=key_counts)
+        rates = count_rates(queries.where(present(period)), period).drop("n_queries")
+        # Using every rate keeps both uses of `rates` alike, so they share one scan and shuffle.
+        key_counts = rates.withColumn("count", F.exp(F.array_max(F.array(*rates.columns[2:]))))
+        rows = salted_join(rows, rates, [period, key], key_counts=key_counts)
     return rows
 
 
 def with_name_score(queries: DataFrame, scores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the `score` of the lower-cased name, or 0.0 if `scores` does not have it."""
-    keys = [*within, "_lower_name"]
-    non_zero = scores.where("score != 0").selectExpr(*within, "name AS _lower_name", "score")
-    scored = salted_join(queries.withColumn("_lower_name", F.lower("name")), non_zero, keys)
+    """Add the `score` of the lower-cased name, or 0.0 if `scores` does not have it.
+
+    If `scores` has `n_rows`, those are taken to show the hot names, which saves counting them.
+    """
+    keys, scores = [*within, "_lower_name"], scores.withColumnRenamed("name", "_lower_name")
+    non_zero = scores.where("score != 0").select(*keys, "score")
+    counts = scores.withColumnRenamed("n_rows", "count") if "n_rows" in scores.columns else None
+    named = queries.withColumn("_lower_name", F.lower("name"))
+    scored = salted_join(named, non_zero, keys, key_counts=counts)
     return scored.fillna({"score": 0.0}).drop("_lower_name")
 
 

@@ -36,6 +36,15 @@ def space_sketches() -> list[Column]:
     ]
 
 
+def merged_space_sketches() -> list[Column]:
+    """Aggregates that combine several rows of `space_sketches` into one."""
+    return [
+        F.sum("n_queries").alias("n_queries"),
+        F.hll_union_agg("names").alias("names"),
+        F.hll_union_agg("ips").alias("ips"),
+    ]
+
+
 def with_estimates(sketched: DataFrame) -> DataFrame:
     """Replace the sketches of `space_sketches` by the estimates `n_names` and `n_ips`."""
     estimates = {"n_names": F.hll_sketch_estimate("names"), "n_ips": F.hll_sketch_estimate("ips")}
@@ -60,11 +69,7 @@ def roll_up_zone_spaces(hourly: DataFrame) -> DataFrame:
     coarse = (
         hourly.selectExpr("*", grains)
         .groupBy("grain", "period", "sld")
-        .agg(
-            F.sum("n_queries").alias("n_queries"),
-            F.hll_union_agg("names").alias("names"),
-            F.hll_union_agg("ips").alias("ips"),
-        )
+        .agg(*merged_space_sketches())
     )
     fine = hourly.withColumnRenamed("hour", "period").withColumn("grain", F.lit("hour"))
     return with_estimates(coarse.unionByName(fine))

@@ -55,7 +55,7 @@ def incremental_flooded_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = FloodReport(Warehouse(spark))
     earlier = stored.add(lines.where(is_early), "first half")
     later = stored.add(lines.where(~is_early), "second half")
-    return floods.report_changes(earlier, later, stored.counters.read())
+    return floods.report_changes(earlier, later, stored.counters())
 
 
 def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:

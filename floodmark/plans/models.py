@@ -1,22 +1,35 @@
-"""Classifiers trained, tested and applied."""
+"""Classifiers trained, tested and applied.
+
+`features` chooses the columns that a model is trained on and saved with. `max_training_rows` bounds
+a fit by a repeatable sample of unaltered rows, and None takes all. Testing and scoring always use
+every row.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodmark.jobs import features, names, training
+from floodmark.jobs import training
+from floodmark.jobs.examples import train_on_mix
 from floodmark.ml import classifiers, explain, spelling, studies
 from floodmark.ml.training_set import usable_rows
-from floodmark.operators import evaluation
-from floodmark.operators.split import with_side
+from floodmark.operators import evaluation, examples
+from floodmark.operators.features import FEATURES, ZONE_FEATURES
+from floodmark.operators.split import split_train_test, with_side
 from floodmark.plans.stages import Stages
-from floodmark.sources.text import only_queries, parse_labelled_lines
-from floodmark.storage.scratch import materialize
 
 
-def train_forest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def train_forest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+    max_training_rows: int | None = None,
+) -> DataFrame:
     """Train and save the random forest on the labelled set, and predict its test rows."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    table, pipeline = stages.features().read(), classifiers.forest()
-    return training.train_and_test(stages.warehouse, table, pipeline, training.FOREST)
+    stages.build_forest(features, max_training_rows)
+    return training.evaluate_held_out(stages.warehouse, stages.features().read(), training.FOREST)
 
 
 def forest_metrics(
@@ -29,35 +42,83 @@ def forest_metrics(
 
 
 def train_forest_on_log(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Train and save the forest on logs labelled by attacked zone, and predict its test rows."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    table, pipeline = stages.log_features().read(), classifiers.forest()
-    return training.train_and_test(stages.warehouse, table, pipeline, training.LOG_FOREST)
+    stages.build_log_forest(features, max_training_rows)
+    table = stages.log_features().read()
+    return training.evaluate_held_out(stages.warehouse, table, training.LOG_FOREST)
+
+
+def train_on_generated_mix(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    training_rates: tuple[float, float] = (0.5, 0.5),
+    test_rates: tuple[float, float] = (0.3, 0.3),
+    max_training_rows: int | None = None,
+) -> DataFrame:
+    """Train a forest per feature list on generated traffic, and test both on a milder mix.
+
+    Each pair of rates is that of amplification and that of random subdomains.
+    """
+    stages = Stages(spark, data_dir, warehouse_dir)
+    stages.pair_model()
+    data = stages.data
+    base = examples.time_line(data.labelled_queries())
+    pool = examples.NamePool.of(data.common_names())
+    mixes = (
+        examples.training_mix(base, pool, data.attacked_zones(), *rates, seed=seed)
+        for seed, rates in enumerate([training_rates, test_rates])
+    )
+    lists = {"f7": FEATURES, "f8": ZONE_FEATURES}
+    return train_on_mix(stages.warehouse, *mixes, lists, max_training_rows).select(
+        "base_id", "kind", "min", "name", "sld", "src_ip", "gpm", "nsp", "ipsp", "ipc", "name_len",
+        "name_lvl", "is_arpa", "is_ns", "score", "label", "prediction_f7", "prediction_f8",
+    )
 
 
-def train_mlp(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def train_mlp(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+    max_training_rows: int | None = classifiers.PERCEPTRON_TRAINING_ROWS,
+) -> DataFrame:
     """Train and save a neural network on the forest's features, and predict its test rows."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    table, pipeline = stages.features().read(), classifiers.perceptron()
-    return training.train_and_test(stages.warehouse, table, pipeline, training.PERCEPTRON)
+    table, pipeline = stages.features().read(), classifiers.perceptron(features)
+    training.train(stages.warehouse, table, pipeline, training.PERCEPTRON, max_training_rows)
+    return training.evaluate_held_out(stages.warehouse, table, training.PERCEPTRON)
 
 
-def train_tree(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def train_tree(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_training_rows: int | None = None,
+) -> DataFrame:
     """Train one shallow decision tree and return its leaves as readable rules."""
     rows = with_side(usable_rows(Stages(spark, data_dir, warehouse_dir).features().read()))
-    model = classifiers.fit(classifiers.decision_tree(), rows.where("side = 'train'"))
-    return explain.describe_leaves(model, rows)
+    tree, training_rows = classifiers.decision_tree(), rows.where("side = 'train'")
+    return explain.describe_leaves(classifiers.fit(tree, training_rows, max_training_rows), rows)
 
 
 def predict_batch(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    probability: bool = False,
 ) -> DataFrame:
     """Classify the whole stored feature table with the saved forest."""
     stages = Stages(spark, data_dir, warehouse_dir)
     stages.forest()
-    return training.score(stages.warehouse, stages.features().read())
+    return training.score(stages.warehouse, stages.features().read(), probability=probability)
 
 
 def evaluate_saved_model(
@@ -65,38 +126,55 @@ def evaluate_saved_model(
 ) -> DataFrame:
     """Test the saved forest on the whole second labelled set, with that set's own features."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    stages.pair_model()
-    stages.forest()
-    second_set = only_queries(materialize(parse_labelled_lines(stages.data.labelled_lines())))
-    names.score_names(stages.warehouse, second_set, "second_name_scores")
-    table = features.build_features(
-        stages.warehouse, second_set, "second_name_scores", "second_features"
-    )
-    return training.evaluate(stages.warehouse, table)
+    _, second_set = stages.prepare(stages.forest, stages.build_second_features)
+    return training.evaluate(stages.warehouse, second_set)
+
+
+def forest_alert_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    false_alarm_budget: float = 0.01,
+) -> DataFrame:
+    """Rank queries by attack probability, and alert above a threshold set on held-out rows."""
+    stages = Stages(spark, data_dir, warehouse_dir)
+    _, second_set = stages.prepare(stages.forest, stages.build_second_features)
+    _, held_out = split_train_test(stages.features().read())
+    sources = {"holdout": held_out, "second": second_set}
+    return training.raise_alerts(stages.warehouse, sources, "holdout", false_alarm_budget)
 
 
 def forest_time_holdout(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Train the forest on the first 70% of the minutes and count its errors in each later one."""
     table = Stages(spark, data_dir, warehouse_dir).features().read()
-    return studies.time_holdout(usable_rows(table))
+    return studies.time_holdout(usable_rows(table), max_training_rows=max_training_rows)
 
 
 def forest_model_selection(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation over whole minutes, and save that forest."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    return training.select_forest(stages.warehouse, stages.features().read())
+    return training.select_forest(stages.warehouse, stages.features().read(), max_training_rows)
 
 
 def forest_feature_ablation(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """The forest's test errors with either feature list, and with each feature left out."""
     table = Stages(spark, data_dir, warehouse_dir).features().read()
-    return studies.feature_ablation(usable_rows(table))
+    return studies.feature_ablation(usable_rows(table), max_training_rows=max_training_rows)
 
 
 def name_only_classifier(

@@ -1,33 +1,56 @@
 """The stored stages that queries build on."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.jobs import features, names, training
 from floodmark.ml.classifiers import forest
+from floodmark.operators.features import FEATURES
 from floodmark.operators.logs import in_training_layout, parse_log
 from floodmark.parallel import run_each
 from floodmark.sources.dataset import Dataset
+from floodmark.sources.text import only_queries, parse_labelled_lines
 from floodmark.storage.models import SavedModel
 from floodmark.storage.scratch import materialize
 from floodmark.storage.table import Table
+from floodmark.storage.versions import Versions
 from floodmark.storage.warehouse import Warehouse
 
+Result = TypeVar("Result")
+
+# What each stage is made from: tables of the data, and earlier stages.
+INPUTS = {
+    names.PAIR_MODEL: ("known_names",),
+    names.NAME_SCORES: ("labelled_queries", names.PAIR_MODEL),
+    names.LOG_NAME_SCORES: ("log_lines", names.PAIR_MODEL),
+    features.FEATURE_TABLE: (names.NAME_SCORES,),
+    features.LOG_FEATURE_TABLE: ("attacked_zones", names.LOG_NAME_SCORES),
+    training.FOREST: (features.FEATURE_TABLE,),
+    training.LOG_FOREST: (features.LOG_FEATURE_TABLE,),
+}
+
 
 class Stages:
-    """Hands out each stage from the warehouse, building it from the data if it is missing."""
+    """Hands out each stage from the warehouse, building it from the data unless it is current.
+
+    A stage is current if it was built from the same files and the same earlier stages, and nothing
+    else has written to it since.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
         self.data = Dataset(spark, data_dir)
         self.warehouse = Warehouse(spark, warehouse_dir)
+        self._is_kept = warehouse_dir is not None
+        self._fingerprints: dict[str, int | None] = {}
         self._parsed_log: DataFrame | None = None
 
-    def prepare(self, *stages: Callable[[], object]) -> None:
+    def prepare(self, *stages: Callable[[], Result]) -> list[Result]:
         """Build stages side by side. The pair model must be the only earlier one they share."""
         self.pair_model()
-        run_each(self.warehouse.spark, operator.call, stages)
+        return run_each(self.warehouse.spark, operator.call, stages)
 
     def logged_queries(self) -> DataFrame:
         """The logs in the layout of a labelled set, parsed once for all later passes."""
@@ -37,66 +60,103 @@ class Stages:
 
     def pair_model(self) -> Table:
         """The character-pair model of the known names."""
-        return self._table(names.PAIR_MODEL, self.build_pair_model)
+        return self._current(names.PAIR_MODEL, self.build_pair_model)
 
     def name_scores(self) -> Table:
         """The scores of the labelled set's names."""
-        return self._table(names.NAME_SCORES, self.build_name_scores)
+        return self._current(names.NAME_SCORES, self.build_name_scores)
 
     def log_name_scores(self) -> Table:
         """The scores of the logs' names."""
-        return self._table(names.LOG_NAME_SCORES, self.build_log_name_scores)
+        return self._current(names.LOG_NAME_SCORES, self.build_log_name_scores)
 
     def features(self) -> Table:
         """The feature table of the labelled set."""
-        return self._table(features.FEATURE_TABLE, self.build_features)
+        return self._current(features.FEATURE_TABLE, self.build_features)
 
     def log_features(self) -> Table:
         """The feature table of the logs, labelled by attacked zone."""
-        return self._table(features.LOG_FEATURE_TABLE, self.build_log_features)
+        return self._current(features.LOG_FEATURE_TABLE, self.build_log_features)
 
     def forest(self) -> SavedModel:
         """The forest trained on the labelled set."""
-        return self._forest(training.FOREST, self.features)
+        return self._current(training.FOREST, self.build_forest)
 
     def log_forest(self) -> SavedModel:
         """The forest trained on the logs."""
-        return self._forest(training.LOG_FOREST, self.log_features)
+        return self._current(training.LOG_FOREST, self.build_log_forest)
 
     def build_pair_model(self, max_names: int | None = None) -> DataFrame:
         """Replace `pair_model`."""
-        return names.train_pair_model(self.warehouse, self.data.known_names(), max_names)
+        model = names.train_pair_model(self.warehouse, self.data.known_names(), max_names)
+        return self._recorded(names.PAIR_MODEL, model)
 
     def build_name_scores(self) -> DataFrame:
         """Replace `name_scores`."""
         self.pair_model()
-        return names.score_names(self.warehouse, self.data.labelled_queries())
+        scores = names.score_names(self.warehouse, self.data.labelled_queries())
+        return self._recorded(names.NAME_SCORES, scores)
 
     def build_log_name_scores(self) -> DataFrame:
         """Replace `log_name_scores`."""
         self.pair_model()
         queries = parse_log(self.data.log_lines()) if self._parsed_log is None else self._parsed_log
-        return names.score_names(self.warehouse, queries, names.LOG_NAME_SCORES)
+        scores = names.score_names(self.warehouse, queries, names.LOG_NAME_SCORES)
+        return self._recorded(names.LOG_NAME_SCORES, scores)
 
     def build_features(self) -> DataFrame:
         """Replace `features`."""
         self.name_scores()
-        return features.build_features(self.warehouse, self.data.labelled_queries())
+        table = features.build_features(self.warehouse, self.data.labelled_queries())
+        return self._recorded(features.FEATURE_TABLE, table)
 
     def build_log_features(self) -> DataFrame:
         """Replace `log_features`."""
         queries = self.logged_queries()
         self.log_name_scores()
-        return features.build_log_features(self.warehouse, queries, self.data.attacked_zones())
+        table = features.build_log_features(self.warehouse, queries, self.data.attacked_zones())
+        return self._recorded(features.LOG_FEATURE_TABLE, table)
 
-    def _table(self, name: str, build: Callable[[], DataFrame]) -> Table:
-        table = self.warehouse.table(name)
-        if not table.exists():
+    def build_second_features(self) -> DataFrame:
+        """Replace the feature table of the second labelled set, with that set's own counts."""
+        self.pair_model()
+        labelled = only_queries(materialize(parse_labelled_lines(self.data.labelled_lines())))
+        scores = "second_name_scores"
+        names.score_names(self.warehouse, labelled, scores)
+        return features.build_features(self.warehouse, labelled, scores, "second_features")
+
+    def build_forest(self, columns: Sequence[str] = FEATURES, max_rows: int | None = None) -> None:
+        """Replace `forest`."""
+        self._train(training.FOREST, self.features(), columns, max_rows)
+
+    def build_log_forest(
+        self, columns: Sequence[str] = FEATURES, max_rows: int | None = None
+    ) -> None:
+        """Replace `log_forest`."""
+        self._train(training.LOG_FOREST, self.log_features(), columns, max_rows)
+
+    def _train(self, name: str, table: Table, columns: Sequence[str], max_rows: int | None) -> None:
+        model = training.train(self.warehouse, table.read(), forest(columns), name, max_rows)
+        self._recorded(name, model)
+
+    def _current(self, name: str, build: Callable[[], object]) -> Versions:
+        if self.warehouse.progress(name).version().notes.get("origin") != self._origin(name):
             build()
-        return table
-
-    def _forest(self, name: str, feature_table: Callable[[], Table]) -> SavedModel:
-        model = self.warehouse.model(name)
-        if not model.exists():
-            training.train(self.warehouse, feature_table().read(), forest(), name)
-        return model
+        return self._output(name)
+
+    def _recorded(self, name: str, result: Result) -> Result:
+        self.warehouse.progress(name).publish(origin=self._origin(name))
+        return result
+
+    def _output(self, name: str) -> Versions:
+        is_model = name in (training.FOREST, training.LOG_FOREST)
+        return self.warehouse.model(name) if is_model else self.warehouse.table(name)
+
+    def _origin(self, name: str) -> list | int | None:
+        """The version of a stage and of all that it is made from, down to the files."""
+        if name in INPUTS:
+            return [self._output(name).version().number, *map(self._origin, INPUTS[name])]
+        # A scratch warehouse never meets other data, so its files need not be listed.
+        if self._is_kept and name not in self._fingerprints:
+            self._fingerprints[name] = self.data.fingerprint(name)
+        return self._fingerprints.get(name)

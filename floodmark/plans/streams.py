@@ -4,8 +4,6 @@ Each returns its stored table. Given the same `warehouse_dir` again, it resumes
 and reads only the files that were added to the recording since.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,13 @@ from floodmark.operators.features import FEATURES
 from floodmark.operators.logs import accepted_queries, check_records, parse_log
 from floodmark.plans.stages import Stages
 from floodmark.sources.dataset import Dataset
-from floodmark.sources.topic import LIVE_INTERVAL, Topic
+from floodmark.sources.topic import Topic, live_topic
 from floodmark.storage.warehouse import Warehouse
-from floodmark.streaming import alerts, arrival, log_time, records, verdicts
+from floodmark.streaming import alerts, arrival, log_time, records, suppression, verdicts
 from floodmark.streaming.stream import Stream
 
+REFRESHED_FOREST = "refreshed_forest"
+
 _RECORD = ("shard", "record_offset", "batch")
 
 
@@ -74,8 +74,7 @@ def stream_event_time_rates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Queries per zone by their own log minute, with those over two minutes late counted apart."""
-    topic, warehouse = _open(spark, data_dir, warehouse_dir)
-    return log_time.query_stream(topic, warehouse, log_time.EventTimeRates(warehouse)).run()
+    return log_time.event_time_rate_stream(*_open(spark, data_dir, warehouse_dir)).run()
 
 
 def stream_drop_resent(
@@ -104,6 +103,15 @@ def stream_name_history(
     return log_time.query_stream(topic, warehouse, history).run()
 
 
+def stream_suppress_floods(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Once a zone is flooded, drop its queries except those for names known from calm traffic."""
+    topic, warehouse = _open(spark, data_dir, warehouse_dir)
+    logged = parse_log(Dataset(spark, data_dir).log_lines())
+    return suppression.suppression_stream(topic, warehouse, logged).run()
+
+
 def stream_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -137,11 +145,15 @@ def stream_model_refresh(
     stages = Stages(spark, data_dir, warehouse_dir)
     queries = accepted_queries(check_records(stages.data.topic_records()))
     half_way = queries.selectExpr("nvl(floor((min(batch) + max(batch)) / 2), 0)").first()[0]
+    # The stream saves over a copy of its own, whose versions count from 1 in any warehouse.
+    model = stages.warehouse.model(REFRESHED_FOREST)
+    if not model.exists():
+        model.save(stages.log_forest().load())
     stream = verdicts.verdict_stream(
         stages.data.topic(),
         stages.warehouse,
         _lookups(stages),
-        stages.log_forest(),
+        model,
         name="refreshed",
         retraining=verdicts.Retraining(half_way, stages.log_features().read()),
     )
@@ -156,10 +168,10 @@ def stream_live_topic(
     `python -m floodmark watch` runs the same stream on a Kafka topic and does not stop.
     """
     stages = Stages(spark, data_dir, warehouse_dir)
-    topic = replace(stages.data.topic(), interval=LIVE_INTERVAL)
+    topic = live_topic(stages.data.topic().records)
     stream = _forest_stream(stages, topic, "rehearsal")
     n_recorded = stages.data.topic_records().count()
-    counts = records.BatchCounts(stages.warehouse, "rehearsal")
+    counts = records.BatchCounts(topic, stages.warehouse, "rehearsal")
 
     def has_caught_up() -> bool:
         return (counts.read().agg(F.sum("n_records")).first()[0] or 0) >= n_recorded

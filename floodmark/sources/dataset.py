@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.sources import schemas
+from floodmark.sources.text import files_fingerprint
 from floodmark.sources.topic import Topic, recorded_topic
 
 
@@ -48,5 +49,9 @@ class Dataset:
         # A stream reads a folder or a pattern; as a pattern, the name also matches a single file.
         return recorded_topic(self.spark, f"{self.path}/{{topic_records.parquet}}")
 
+    def fingerprint(self, table: str) -> int | None:
+        """A number that changes whenever the files of a table do."""
+        return files_fingerprint(self.spark, f"{self.path}/{table}.parquet")
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")

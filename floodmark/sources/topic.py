@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from floodmark.sources import schemas
 
 LIVE_INTERVAL = "60 seconds"
-LIVE_MAX_LAG = "2 hours"
+LIVE_PATIENCE_SECONDS = 45
 RECORDED_BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Topic:
-    """A stream of `records` and the pace at which to read it.
+    """A stream of `records`, the pace at which to read it, and how to tell what is still to come.
 
     With an `interval`, a micro-batch starts that often until the job is stopped. Without one, the
-    job reads what is there and ends. `max_lag` is how far the reading of one shard may fall behind
-    another; windowed aggregates drop older state. A finite recording needs no such limit.
+    job reads what is there and ends. A finite topic comes with its `recording`, the same records as
+    a table. On a live one, a shard is no longer waited for after `patience` seconds of silence.
     """
 
     records: DataFrame
     interval: str | None = None
-    max_lag: str | None = None
+    recording: DataFrame | None = None
+    patience: float = LIVE_PATIENCE_SECONDS
 
 
 def recorded_topic(spark: SparkSession, path: str, files_per_batch: int | None = None) -> Topic:
@@ -34,7 +35,18 @@ def recorded_topic(spark: SparkSession, path: str, files_per_batch: int | None =
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * RECORDED_BYTES_PER_CORE)
-    return Topic(reader.parquet(path))
+    recording = spark.read.schema(schemas.TOPIC_RECORDS).parquet(path)
+    return Topic(reader.parquet(path), recording=recording)
+
+
+def live_topic(
+    records: DataFrame, interval: str = LIVE_INTERVAL, patience: float = LIVE_PATIENCE_SECONDS
+) -> Topic:
+    """An endless stream of records, with a micro-batch at every `interval`, even an empty one."""
+    # Spark skips a trigger unless some source has moved on. A clock always has, and adds no rows.
+    clock = records.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    ticking = records.unionByName(clock.where("value < 0").select(), allowMissingColumns=True)
+    return Topic(ticking, interval, patience=patience)
 
 
 def kafka_topic(
@@ -46,7 +58,7 @@ def kafka_topic(
     """
     settings = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "latest"}
     messages = spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load()
-    return Topic(kafka_records(messages), LIVE_INTERVAL, LIVE_MAX_LAG)
+    return live_topic(kafka_records(messages))
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:

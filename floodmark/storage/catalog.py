@@ -1,12 +1,12 @@
 """Stored tables made available to SQL under `database.table`."""
 
 import re
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from floodmark.functions import sql_text
 from floodmark.storage.folder import Folder
-from floodmark.storage.table import Table
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -16,13 +16,18 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_folder(
-    like: DataFrame, location: str, database: str, name: str, partitioned_by: str | None = None
+    spark: SparkSession,
+    location: str,
+    database: str,
+    name: str,
+    schema: str,
+    partitioned_by: Collection[str] = (),
 ) -> None:
-    """Point `database.name` at a folder of Parquet files that has the columns of `like`.
+    """Point `database.name` at a folder of Parquet files.
 
     The entry is external, so dropping or renewing it leaves all files alone.
     """
-    spark, qualified = like.sparkSession, f"{_identifier(database)}.{_identifier(name)}"
+    qualified = f"{_identifier(database)}.{_identifier(name)}"
     if spark.catalog.tableExists(qualified):
         if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} exists and is not an external table")
@@ -32,21 +37,17 @@ def register_folder(
     Folder(spark, location).create()
     layout = _location(spark, location)
     if partitioned_by:
-        layout += f" PARTITIONED BY ({partitioned_by})"
-    spark.sql(f"CREATE TABLE {qualified} ({like.schema.toDDL()}) USING parquet {layout}")
+        layout += f" PARTITIONED BY ({', '.join(partitioned_by)})"
+    spark.sql(f"CREATE TABLE {qualified} ({schema}) USING parquet {layout}")
     if partitioned_by:
         spark.catalog.recoverPartitions(qualified)
 
 
-def register_table(table: Table, database: str, name: str) -> None:
-    """Point `database.name` at the current version of a table that was written in one piece."""
-    folders = table.version().written_folders()
-    if len(folders) != 1:
-        raise ValueError(f"{table.folder.path} is empty or was written in several pieces")
-    location = table.folder / folders.pop()
-    stored = table.spark.read.parquet(location)
-    partition_columns = stored.columns[len(table.read().columns) :]
-    register_folder(stored, location, database, name, *partition_columns)
+def register_view(spark: SparkSession, location: str, database: str, name: str) -> None:
+    """Make `database.name` show whatever Parquet files a folder holds when it is queried."""
+    qualified = f"{_identifier(database)}.{_identifier(name)}"
+    path = Folder(spark, location).absolute_path().replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{path}`")
 
 
 def _identifier(name: str) -> str:

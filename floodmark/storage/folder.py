@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+    """A folder on a file system with atomic renames, such as HDFS. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -25,6 +25,15 @@ class Folder:
         """Make sure that the folder exists."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._hadoop_path(self / name))
+
+    def partitions(self, subfolder: str, depth: int) -> list[str]:
+        """The paths such as `a=1/b=2` that a partitioned write has left in a subfolder."""
+        found = self._files.globStatus(self._hadoop_path(self / subfolder + "/*=*" * depth))
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def names(self, subfolder: str = "") -> list[str]:
         """The entries of the folder or a subfolder; none if it does not exist."""
         path = self._hadoop_path(self / subfolder)
@@ -42,25 +51,34 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        target = self._hadoop_path(self / name)
-        draft = self._hadoop_path(self / f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self / name} was created by another writer")
+        self.move_in(draft, name)
+
+    def move_in(self, draft: str, name: str) -> None:
+        """Give something that the caller has just written its final, unused name."""
+        self._rename(draft, name)
         self._own.add(name)
 
+    def set_aside(self, name: str) -> None:
+        """Free a name but keep its files, under a name that readers of Parquet skip."""
+        self._rename(name, f"_superseded-{uuid.uuid4().hex}")
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing else has used, for a file or folder that the caller will write."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._own.add(name)
         return name
 
-    def discard_own(self, name: str) -> None:
+    def is_own(self, name: str) -> bool:
+        """Whether this very object made the entry."""
+        return name in self._own
+
+    def discard_own(self, name: str | None) -> None:
         """Remove an entry if this very object made it. Anything else is left alone."""
         if name in self._own:
             self._own.remove(name)
@@ -70,3 +88,9 @@ class Folder:
         """Remove every entry that this very object made."""
         for name in list(self._own):
             self.discard_own(name)
+
+    def _rename(self, old: str, new: str) -> None:
+        source, target = self._hadoop_path(self / old), self._hadoop_path(self / new)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"{self / new} was created by another writer")

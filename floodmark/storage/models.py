@@ -5,37 +5,27 @@ from typing import Any
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from floodmark.storage.folder import Folder
-from floodmark.storage.versions import Version, Versions
+from floodmark.storage.versions import Versions
 
 
-class SavedModel:
+class SavedModel(Versions):
     """The versions of one classifier, numbered from 1. The newest is the current model."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        self._versions = Versions(self._folder)
+        super().__init__(spark, path)
         self._loaded: dict[int, PipelineModel] = {}
 
-    def exists(self) -> bool:
-        """Whether a model has been saved completely."""
-        return self._versions.latest().number > 0
-
-    def version(self, number: int | None = None) -> Version:
-        """The given version or the current one, with the notes it was saved with."""
-        return self._versions.latest() if number is None else self._versions.get(number)
-
     def save(self, model: PipelineModel, **notes: Any) -> None:
         """Make `model` the current one. Readers see the old model until it is complete."""
-        name = self._folder.new_name("model")
-        model.save(self._folder / name)
-        self._versions.publish(Version(self.version().number + 1, [name], notes=notes))
+        name = self.folder.new_name("model")
+        model.save(self.folder / name)
+        self.publish(name, **notes)
 
     def load(self, number: int | None = None) -> PipelineModel:
         """The given version or the current one. Asking again for the same version is free."""
         version = self.version(number)
         if not version.number:
-            raise FileNotFoundError(f"no saved model in {self._folder.path}")
+            raise FileNotFoundError(f"no saved model in {self.folder.path}")
         if version.number not in self._loaded:
-            self._loaded = {version.number: PipelineModel.load(self._folder / version.folders[0])}
+            self._loaded = {version.number: PipelineModel.load(self.folder / version.folder)}
         return self._loaded[version.number]

@@ -1,172 +1,122 @@
-"""Parquet tables that are replaced, extended and updated all at once or not at all."""
+"""Stored Parquet tables: one kind is replaced as a whole, the other grows by partitions.
 
-from collections import deque
-from collections.abc import Collection, Sequence
-from typing import Any, NamedTuple
+Given a `schema` in DDL form, either reads as empty before its first write.
+"""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from floodmark.sources.schemas import column_names
+from floodmark.storage import catalog
 from floodmark.storage.folder import Folder
-from floodmark.storage.versions import Version, Versions
-
-# A long-running writer leaves this many of its versions in place for readers that are under way.
-KEPT_VERSIONS = 10
-
-_ROWS = "rows"
-
-
-class Partitioning(NamedTuple):
-    """Sub-folders called `column=value`, where the value is a SQL `expression` over the row."""
+from floodmark.storage.versions import Versions
 
-    column: str
-    expression: str
+# Partition columns, each with the SQL expression that gives its value.
+Partitioning = Mapping[str, str]
 
+BY_DAY = {"day": "date_from_unix_date(int(floor(unix_seconds(ts) / 86400)))"}
 
-class Change(NamedTuple):
-    """Names a write, so that repeating it has no effect.
+_ROWS = "rows"
+_CATALOG_NAMES = "_catalog"
 
-    A stream numbers its micro-batches in `sequence`; a one-off delivery needs only a `source`.
-    """
 
-    source: str
-    sequence: int = 0
+class Table(Versions):
+    """A table whose every version is one ordinary Parquet folder."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str = ""):
+        super().__init__(spark, path)
+        self._schema = schema
 
-BY_DAY = Partitioning("day", "date_from_unix_date(int(floor(unix_seconds(ts) / 86400)))")
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the result."""
+        version = self.version()
+        if version.number:
+            reader = self.spark.read.schema(version.notes["schema"])
+            return reader.parquet(self.folder / version.folder).drop(*version.notes["partitions"])
+        if not self._schema:
+            raise FileNotFoundError(f"no finished table in {self.folder.path}")
+        return self.spark.read.schema(self._schema).parquet()
+
+    def replace(self, rows: DataFrame, by: Partitioning | None = None, **notes: Any) -> DataFrame:
+        """Put `rows` in place of the old ones, also in the catalog, and return them as stored."""
+        name, by = self.folder.new_name(_ROWS), by or {}
+        schema = _write(rows, by, self.folder / name)
+        self.publish(name, **notes, schema=schema, partitions=list(by))
+        for entry in self.folder.names(_CATALOG_NAMES):
+            if self.spark.catalog.tableExists(entry):
+                self.register(*entry.split("."))
+        return self.read()
 
+    def register(self, database: str, name: str) -> None:
+        """Make `database.name` show this table, now and after every `replace`."""
+        _, folder, notes = self.version()
+        layout = notes["schema"], notes["partitions"]
+        catalog.register_folder(self.spark, self.folder / folder, database, name, *layout)
+        if not self.folder.has(f"{_CATALOG_NAMES}/{database}.{name}"):
+            self.folder.create_text(f"{_CATALOG_NAMES}/{database}.{name}", "")
 
-def by_hour_of(minute: str) -> Partitioning:
-    """Hourly partitions, given a SQL expression for the row's minute since 1970."""
-    return Partitioning("hour", f"floor(({minute}) / 60)")
+    def unused_folders(self) -> list[str]:
+        """The paths of superseded and unfinished writes, including any that is under way."""
+        names = set(self.folder.names()) - {self.version().folder}
+        return [self.folder / name for name in sorted(names) if name.startswith(_ROWS)]
 
 
-class Table:
-    """A stored table. With a `schema` in DDL form it reads as empty before the first write.
+class GrowingTable:
+    """Plain partitioned Parquet, which any engine can read from `path`.
 
-    Keyword arguments of the write methods are small JSON `notes`, stored in the same step as the
-    rows. Jobs use them to remember their position.
+    A write replaces the partitions that its rows fall into. With partitions by minute or by
+    micro-batch, repeating a write is therefore harmless.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitioning: Partitioning | None = None,
-        schema: str | None = None,
+        self, spark: SparkSession, path: str, schema: str = "", by: Partitioning | None = None
     ):
         self.spark = spark
-        self.partitioning = partitioning
         self.folder = Folder(spark, path)
-        self._schema = schema
-        self._versions = Versions(self.folder)
-        self._published: deque[Version] = deque()
-
-    def version(self) -> Version:
-        """The current version, with its number and notes."""
-        return self._versions.latest()
-
-    def exists(self) -> bool:
-        """Whether a write has finished. Files of an interrupted write never count."""
-        return self.version().number > 0
+        self._schema, self._by = schema, dict(by or {})
+
+    def write(self, rows: DataFrame) -> None:
+        """Store `rows`. Each partition appears by one rename, so never in part.
+
+        This is Spark's dynamic `overwrite`, except that files of earlier runs are not deleted.
+        """
+        draft = self.folder.new_name("_draft")
+        _write(rows, self._by, self.folder / draft)
+        for partition in self.folder.partitions(draft, depth=len(self._by)):
+            self.folder.discard_own(partition)
+            if self.folder.has(partition):
+                self.folder.set_aside(partition)
+            self.folder.move_in(f"{draft}/{partition}", partition)
+        self.folder.discard_own(draft)
+
+    def partitions_of(self, rows: DataFrame) -> set[Any]:
+        """The values of the first partition column that `rows` have."""
+        values = rows.selectExpr(next(iter(self._by.values()))).distinct()
+        return {value for (value,) in values.collect()}
 
-    def contains(self, change: Change) -> bool:
-        """Whether `change` has been written already."""
-        return self.version().applied.get(change.source, -1) >= change.sequence
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """All rows, or without listing the rest, some values of the first partition column."""
+        names = [""] if partitions is None else [f"{next(iter(self._by))}={p}" for p in partitions]
+        paths = [self.folder / name for name in names if self.folder.has(name)]
+        reader = self.spark.read.options(**{"basePath": self.folder.path} if paths else {})
+        if not self._schema:
+            return reader.parquet(*paths)
+        return reader.schema(self._schema).parquet(*paths).select(column_names(self._schema))
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return {_partition(folder) for folder in self.version().folders}
+    def register(self, database: str, name: str) -> None:
+        """Make `database.name` show this table, including partitions that are yet to come."""
+        catalog.register_view(self.spark, self.folder.path, database, name)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unfinished writes, including any that is under way."""
-        written = {name for name in self.folder.names() if name.startswith(_ROWS)}
-        return [self.folder / name for name in sorted(written - self.version().written_folders())]
-
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The hours or days that `rows` fall into; None for an unpartitioned table."""
-        if self.partitioning is None:
-            return None
-        values = rows.selectExpr(f"string({self.partitioning.expression})").distinct()
-        return {value for (value,) in values.collect()}
+        return [self.folder / name for name in sorted(self.folder.names()) if "=" not in name]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or some. Later writes do not affect the result."""
-        version = self.version()
-        schema = StructType.fromJson(version.schema) if version.schema else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"no finished table in {self.folder.path}")
-        paths = [self.folder / name for name in version.folders if _is_in(name, partitions)]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Start afresh with `rows`, forgetting earlier changes, and return them as stored."""
-        number = self.version().number + 1
-        self._publish(Version(number, self._write(rows), rows.schema.jsonValue(), {}, notes))
-        return self.read()
 
-    def append(self, rows: DataFrame, change: Change | None = None, **notes: Any) -> None:
-        """Add `rows` to the stored ones."""
-        self.rewrite(rows, (), change, **notes)
-
-    def annotate(self, change: Change | None = None, **notes: Any) -> None:
-        """Update the notes alone."""
-        self.rewrite(None, (), change, **notes)
-
-    def rewrite(
-        self,
-        rows: DataFrame | None,
-        partitions: Collection[str] | None = None,
-        change: Change | None = None,
-        **notes: Any,
-    ) -> None:
-        """Put `rows` in place of the given partitions, or of all."""
-        if change and self.contains(change):
-            return
-        old = self.version()
-        folders = [name for name in old.folders if not _is_in(name, partitions)]
-        schema = old.schema
-        if rows is not None:
-            folders, schema = folders + self._write(rows), rows.schema.jsonValue()
-        applied = old.applied | ({change.source: change.sequence} if change else {})
-        self._publish(Version(old.number + 1, folders, schema, applied, old.notes | notes))
-
-    def accumulate(
-        self, rows: DataFrame, keys: Sequence[str], change: Change | None = None
-    ) -> None:
-        """Add the counts in `rows` to the stored ones with the same `keys`, or insert them."""
-        partitions = self.partitions_of(rows)
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-        totals = self.read(partitions).unionByName(rows).groupBy(*keys).agg(*sums)
-        self.rewrite(totals, partitions, change)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], change: Change | None = None) -> None:
-        """Insert `rows`, which replace stored rows with the same non-null `keys`."""
-        partitions = self.partitions_of(rows)
-        untouched = self.read(partitions).join(rows, list(keys), "left_anti")
-        self.rewrite(untouched.unionByName(rows).select(rows.columns), partitions, change)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = self.folder.new_name(_ROWS)
-        if self.partitioning is None:
-            rows.write.parquet(self.folder / name)
-            return [name]
-        column, expression = self.partitioning
-        writer = rows.withColumn(column, F.expr(expression)).write.partitionBy(column)
-        writer.parquet(self.folder / name)
-        return [f"{name}/{child}" for child in self.folder.names(name) if "=" in child]
-
-    def _publish(self, version: Version) -> None:
-        self._versions.publish(version)
-        self._published.append(version)
-        if len(self._published) > KEPT_VERSIONS:
-            self._versions.retire(self._published.popleft(), successor=self._published[0])
-
-
-def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _is_in(folder: str, partitions: Collection[str] | None) -> bool:
-    return partitions is None or _partition(folder) in partitions
+def _write(rows: DataFrame, by: Partitioning, path: str) -> str:
+    """Write a new folder and return its schema."""
+    rows = rows.withColumns({column: F.expr(value) for column, value in by.items()})
+    rows.write.partitionBy(*by).parquet(path)
+    return rows.schema.toNullable().toDDL()

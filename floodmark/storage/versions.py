@@ -1,64 +1,55 @@
-"""Atomic replacement of stored outputs.
+"""The "finished" markers of an output that is replaced as a whole.
 
 Spark's `overwrite` mode deletes before it writes: a failed rerun loses the old output, and a
-running stream can load half a model. Here output goes to a new folder, and a small numbered
-manifest, created last, says which folders are current. Each output has one writer at a time.
+running stream can load half a model. Here output goes to a new folder, and a small numbered marker,
+created last, names that folder. Each output has one writer at a time.
 """
 
 import json
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
 
 from floodmark.storage.folder import Folder
 
-_MANIFESTS = "versions"
+# A long-running writer leaves this many of its versions in place for readers that are under way.
+KEPT_VERSIONS = 10
 
+_MARKERS = "_finished"
 
-@dataclass(frozen=True)
-class Version:
-    """One state of an output. Number 0 is the state before anything is stored."""
 
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    schema: dict[str, Any] | None = None
-    applied: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
+class Version(NamedTuple):
+    """One state of an output. Number 0 is the state before anything is stored."""
 
-    def written_folders(self) -> set[str]:
-        """The folder of each write that still has a part in this version."""
-        return {folder.split("/")[0] for folder in self.folders}
+    number: int
+    folder: str | None
+    notes: dict[str, Any]
 
 
 class Versions:
-    """The manifests of one output."""
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._latest = Version()
-
-    def latest(self) -> Version:
-        """The newest complete version, whoever published it."""
-        numbers = (int(name.removesuffix(".json")) for name in self._folder.names(_MANIFESTS))
-        newest = max(numbers, default=0)
-        if newest != self._latest.number:
-            self._latest = self.get(newest)
-        return self._latest
-
-    def get(self, number: int) -> Version:
-        """A version by its number."""
-        return Version(**json.loads(self._folder.read_text(_manifest(number))))
-
-    def publish(self, version: Version) -> None:
-        """Make `version` current. Fails if its number was taken in the meantime."""
-        self._folder.create_text(_manifest(version.number), json.dumps(asdict(version)))
-        self._latest = version
-
-    def retire(self, version: Version, successor: Version) -> None:
-        """Free what `successor` no longer uses, as far as this run wrote it."""
-        self._folder.discard_own(_manifest(version.number))
-        for name in version.written_folders() - successor.written_folders():
-            self._folder.discard_own(name)
-
-
-def _manifest(number: int) -> str:
-    return f"{_MANIFESTS}/{number:010d}.json"
+    """The markers of one output. On their own, they hold a job's notes on how far it has come."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def exists(self) -> bool:
+        """Whether a write has finished. Files of an interrupted write never count."""
+        return bool(self.folder.names(_MARKERS))
+
+    def version(self, number: int | None = None) -> Version:
+        """The given version, or else the newest."""
+        number = number or max(map(int, self.folder.names(_MARKERS)), default=0)
+        if not number:
+            return Version(0, None, {})
+        return Version(number, **json.loads(self.folder.read_text(f"{_MARKERS}/{number}")))
+
+    def publish(self, folder: str | None = None, /, **notes: Any) -> None:
+        """Mark the next version as finished, with small JSON `notes`."""
+        number = self.version().number + 1
+        marker = json.dumps({"folder": folder, "notes": notes})
+        self.folder.create_text(f"{_MARKERS}/{number}", marker)
+        outdated = number - KEPT_VERSIONS
+        if self.folder.is_own(f"{_MARKERS}/{outdated}"):
+            self.folder.discard_own(self.version(outdated).folder)
+            self.folder.discard_own(f"{_MARKERS}/{outdated}")

@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from floodmark.storage.folder import Folder
 from floodmark.storage.models import SavedModel
 from floodmark.storage.scratch import scratch_path
-from floodmark.storage.table import Partitioning, Table
+from floodmark.storage.table import GrowingTable, Partitioning, Table
+from floodmark.storage.versions import Versions
 
 
 class Warehouse:
@@ -19,11 +20,24 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
 
-    def table(
-        self, name: str, partitioning: Partitioning | None = None, schema: str | None = None
-    ) -> Table:
-        """The table of this name. Reading needs neither `partitioning` nor `schema`."""
-        return Table(self.spark, f"{self.root}/tables/{name}", partitioning, schema)
+    def table(self, name: str, schema: str = "") -> Table:
+        """The table of this name that is replaced as a whole."""
+        return Table(self.spark, f"{self.root}/tables/{name}", schema)
+
+    def growing_table(
+        self, name: str, schema: str = "", by: Partitioning | None = None
+    ) -> GrowingTable:
+        """The partitioned table of this name."""
+        return GrowingTable(self.spark, f"{self.root}/tables/{name}", schema, by)
+
+    def stored(self, name: str) -> Table | GrowingTable:
+        """An existing table of either kind, for reading."""
+        table = self.table(name)
+        return table if table.exists() else self.growing_table(name)
+
+    def progress(self, name: str) -> Versions:
+        """The notes of the job of this name on how far it has come."""
+        return Versions(self.spark, f"{self.root}/progress/{name}")
 
     def model(self, name: str) -> SavedModel:
         """The classifier of this name."""

@@ -7,10 +7,9 @@ from floodmark.functions.flood_rule import is_flooded
 from floodmark.operators.logs import accepted_queries
 from floodmark.sources.topic import Topic
 from floodmark.storage.scratch import cached
-from floodmark.storage.table import Change, by_hour_of
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.records import BY_ARRIVAL_HOUR, record_stream
-from floodmark.streaming.stream import Sink, Stream
+from floodmark.streaming.stream import Appended, Sink, Stream
 
 _ALERTS = (
     "sld string, first_batch bigint, last_batch bigint, n_queries bigint, peak_queries bigint, "
@@ -27,33 +26,31 @@ class FloodAlerts(Sink):
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(name, by_hour_of("last_batch"), _ALERTS)
-        self.counts = warehouse.table(f"{name}_counts", BY_ARRIVAL_HOUR, _COUNTS)
+        self.table = warehouse.table(name, _ALERTS)
+        self.counts = Appended(warehouse, f"{name}_counts", _COUNTS, BY_ARRIVAL_HOUR)
 
-    def update(self, rows: DataFrame, change: Change) -> None:
+    def update(self, rows: DataFrame, number: int) -> None:
         earliest, latest = rows.agg(F.min("batch"), F.max("batch")).first()
-        if earliest is None:
+        stored = self.table.version().notes
+        if latest is None or stored.get("through") == number:
             return
-        previous_newest = self.table.version().notes.get("newest", earliest)
-        newest = max(latest, previous_newest)
-        # Alerts that ended before this hour can be neither extended nor still open.
-        first_hour = min(earliest - 1, previous_newest) // 60
-        recent = {hour for hour in self.table.partitions() if int(hour) >= first_hour}
-
+        newest = max(latest, stored.get("newest", latest))
         with cached(accepted_queries(rows).groupBy("batch", "sld").count()) as added:
-            intervals = self.table.read(recent).drop("is_open").unionByName(self._growth(added))
+            self.counts.append(added, number)
+            earlier = self.counts.read(self.counts.stored.partitions_of(added), before=number)
+            growth = self._growth(added, earlier.where(F.col("batch") >= earliest))
+            intervals = self.table.read().drop("is_open").unionByName(growth)
             alerts = merge_intervals(intervals).withColumn("is_open", F.col("last_batch") == newest)
-            # The alerts are worked out from the counts before this micro-batch, so they go first.
-            self.table.rewrite(alerts, recent, change, newest=newest)
-            self.counts.accumulate(added, ["batch", "sld"], change)
+            self.table.replace(alerts, newest=newest, through=number)
 
-    def _growth(self, added: DataFrame) -> DataFrame:
+    @staticmethod
+    def _growth(added: DataFrame, earlier: DataFrame) -> DataFrame:
         """A one-minute interval per flooded minute, with the queries that no alert counts yet."""
-        stored = self.counts.read(self.counts.partitions_of(added))
+        stored = earlier.groupBy("batch", "sld").agg(F.sum("count").alias("before"))
         before = F.zeroifnull("before")
         after = before + F.col("count")
         return (
-            added.join(stored.withColumnRenamed("count", "before"), ["batch", "sld"], "left")
+            added.join(stored, ["batch", "sld"], "left")
             .where(is_flooded(after))
             .select(
                 "sld",

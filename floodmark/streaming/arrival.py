@@ -1,116 +1,79 @@
-"""Aggregates by arrival time.
+"""Aggregates by arrival time. Every record counts, however far its shard lags behind."""
 
-Arrival time moves forward, so these are windowed aggregations in Spark's state store, which the
-topic's `max_lag` keeps bounded. The rows that a micro-batch changes are upserted into a table.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.functions.clock import epoch_minute
-from floodmark.functions.flood_rule import COUNTERS, count_queries
+from floodmark.functions.flood_rule import count_queries
 from floodmark.operators.evaluation import CELLS, confusion_counts
-from floodmark.operators.logs import accepted_queries, check_records, label_by_zone
-from floodmark.operators.rates import zone_rate_measures
+from floodmark.operators.logs import label_by_zone
+from floodmark.operators.ordering import totals_before
 from floodmark.operators.recorded_tree import verdict_counts
-from floodmark.operators.sketches import space_sketches, with_estimates
+from floodmark.operators.sketches import merged_space_sketches, space_sketches, with_estimates
 from floodmark.sources.topic import Topic
-from floodmark.storage.table import Change, Partitioning, Table
 from floodmark.storage.warehouse import Warehouse
-from floodmark.streaming.records import BY_ARRIVAL_HOUR
-from floodmark.streaming.stream import Sink, Stream
-
-
-class Upserts(Sink):
-    """Keeps the latest row for each key."""
-
-    def __init__(self, table: Table, keys: Sequence[str]):
-        self.table = table
-        self.keys = keys
-
-    def update(self, rows: DataFrame, change: Change) -> None:
-        # This reads all rows even in a replay, which Spark needs in order to commit its state.
-        self.table.upsert(rows, self.keys, change)
-
-
-class RunningErrors(Sink):
-    """Turns stored per-zone counters into each minute's confusion counts and the totals so far.
-
-    A micro-batch recounts the hours it touches, and carries the totals on from the hour before.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, counters: Table, attacked_zones: DataFrame):
-        cells = ", ".join(f"{prefix}{cell} bigint" for prefix in ("", "total_") for cell in CELLS)
-        self.table = warehouse.table(name, BY_ARRIVAL_HOUR, f"batch bigint, {cells}")
-        self.counters = counters
-        self.attacked_zones = attacked_zones
-
-    def update(self, rows: DataFrame, change: Change) -> None:
-        touched = self.counters.partitions_of(rows)
-        if not touched:
-            return
-        stored_hours = sorted(self.table.partitions() - touched, key=int)
-        first_hour = min(map(int, touched))
-        earlier = [hour for hour in stored_hours if int(hour) < first_hour]
-        later = stored_hours[len(earlier) :]
-
-        labelled = label_by_zone(self.counters.read(touched), self.attacked_zones)
-        recounted = confusion_counts(verdict_counts(labelled, "n_queries"), ["batch"], weight="n")
-        minutes = recounted.unionByName(self.table.read(later).select(recounted.columns))
-        carried = self.table.read(earlier[-1:]).orderBy(F.desc("batch")).first()
-        # One row per minute, and normally of the current hour only.
-        so_far = Window.orderBy("batch")
-        totals = {
-            f"total_{cell}": F.sum(cell).over(so_far) + (carried[f"total_{cell}"] if carried else 0)
-            for cell in CELLS
-        }
-        self.table.rewrite(minutes.withColumns(totals), touched.union(later), change)
+from floodmark.streaming.records import BY_ARRIVAL_MINUTE, topic_queries
+from floodmark.streaming.stream import Stream
+from floodmark.streaming.totals import Totals, sums_by
+
+_ZONE_MINUTE = ("batch", "sld")
+
+
+class RunningErrors(Totals):
+    """Each minute's stored confusion counts, read with the error rates of all minutes so far."""
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        earlier = totals_before(self.table.read(), ["batch"], {f"{c}_before": c for c in CELLS})
+        tp, tn, fp, fn = (F.col(cell) + F.col(f"{cell}_before") for cell in CELLS)
+        return earlier.select(
             "batch",
             *CELLS,
-            "try_divide(total_fn, total_fn + total_tp) AS running_fnr",
-            "try_divide(total_fp, total_fp + total_tn) AS running_fpr",
+            F.try_divide(fn, fn + tp).alias("running_fnr"),
+            F.try_divide(fp, fp + tn).alias("running_fpr"),
         )
 
 
-def _per_zone(topic: Topic, span: str, measures: Sequence[Column]) -> DataFrame:
-    """`measures` per zone and tumbling window of arrival time; `batch` is its first minute."""
-    records = topic.records
-    if topic.max_lag:
-        records = records.withWatermark("arrived_at", topic.max_lag)
-    queries = accepted_queries(check_records(records))
-    windows = queries.groupBy(F.window("arrived_at", span), "sld").agg(*measures)
-    return windows.select(epoch_minute("window.start").alias("batch"), *windows.columns[1:])
-
-
 def zone_rate_stream(topic: Topic, warehouse: Warehouse, name: str = "zone_rates") -> Stream:
     """Each zone's query rate for every arrival minute."""
-    rates = _per_zone(topic, "1 minute", zone_rate_measures())
-    table = warehouse.table(name, BY_ARRIVAL_HOUR, rates.schema.toDDL())
-    sinks = [Upserts(table, ["batch", "sld"])]
-    return Stream(rates, sinks, warehouse.checkpoint(name), topic.interval)
+
+    def counts(queries: DataFrame) -> DataFrame:
+        return queries.groupBy(*_ZONE_MINUTE).agg(F.count("*").alias("n_queries"))
+
+    def rates(parts: DataFrame) -> DataFrame:
+        # A parsed query always has a name and an address, so the three rates are the same.
+        logarithms = dict.fromkeys(("gpm", "nsp", "ipsp"), F.log("n_queries"))
+        return sums_by(*_ZONE_MINUTE)(parts).withColumns(logarithms)
+
+    queries = topic_queries(topic, *_ZONE_MINUTE)
+    sink = Totals(warehouse, name, queries, BY_ARRIVAL_MINUTE, counts, rates)
+    return Stream(queries, [sink], warehouse, name, topic.interval)
 
 
 def zone_space_stream(topic: Topic, warehouse: Warehouse, name: str = "zone_spaces") -> Stream:
     """Each zone's estimated distinct names and addresses per hour, from two bounded sketches."""
-    estimates = with_estimates(_per_zone(topic, "1 hour", space_sketches()))
-    hourly = estimates.selectExpr("floor(batch / 60) AS hour", *estimates.columns[1:])
-    table = warehouse.table(name, Partitioning("arrival_hour", "hour"), hourly.schema.toDDL())
-    sinks = [Upserts(table, ["hour", "sld"])]
-    return Stream(hourly, sinks, warehouse.checkpoint(name), topic.interval)
+
+    def sketches(queries: DataFrame) -> DataFrame:
+        return queries.groupBy("hour", "sld").agg(*space_sketches())
+
+    def estimates(parts: DataFrame) -> DataFrame:
+        return with_estimates(parts.groupBy("hour", "sld").agg(*merged_space_sketches()))
+
+    queries = topic_queries(topic, "floor(batch / 60) AS hour", "sld", "name", "src_ip")
+    sink = Totals(warehouse, name, queries, {"hour": "hour"}, sketches, estimates)
+    return Stream(queries, [sink], warehouse, name, topic.interval)
 
 
 def running_error_stream(
     topic: Topic, warehouse: Warehouse, attacked_zones: DataFrame, name: str = "running_errors"
 ) -> Stream:
     """The recorded tree's errors against the list of attacked zones, per minute and so far."""
-    counters = _per_zone(topic, "1 minute", count_queries())
-    layout = ", ".join(["batch bigint", "sld string", *(f"{column} bigint" for column in COUNTERS)])
-    table = warehouse.table(f"{name}_counters", BY_ARRIVAL_HOUR, layout)
-    errors = RunningErrors(warehouse, name, table, attacked_zones)
-    sinks = [Upserts(table, ["batch", "sld"]), errors]
-    return Stream(counters, sinks, warehouse.checkpoint(name), topic.interval)
+
+    def counters(queries: DataFrame) -> DataFrame:
+        return queries.groupBy(*_ZONE_MINUTE).agg(*count_queries())
+
+    def errors(parts: DataFrame) -> DataFrame:
+        labelled = label_by_zone(sums_by(*_ZONE_MINUTE)(parts), attacked_zones)
+        return confusion_counts(verdict_counts(labelled, "n_queries"), ["batch"], weight="n")
+
+    queries = topic_queries(topic, *_ZONE_MINUTE, "name")
+    sink = RunningErrors(warehouse, name, queries, BY_ARRIVAL_MINUTE, counters, errors)
+    return Stream(queries, [sink], warehouse, name, topic.interval)

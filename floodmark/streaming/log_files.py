@@ -6,59 +6,62 @@ from pyspark.sql import functions as F
 from floodmark.operators.logs import parse_log, rejected_lines
 from floodmark.sources.schemas import QUERY_LOG, column_names
 from floodmark.sources.text import with_file_name
-from floodmark.storage.scratch import cached
-from floodmark.storage.table import BY_DAY, Change
+from floodmark.storage.table import BY_DAY
 from floodmark.storage.warehouse import Warehouse
-from floodmark.streaming.stream import Sink, Stream
+from floodmark.streaming.stream import Appended, Sink, Stream
 
 FILES_PER_BATCH = 1_000
 
 _QUERIES = f"log_file string, {QUERY_LOG}"
 _REJECTS = "log_file string, value string, reason string"
-_FILES = "log_file string, path string"
+_FILES = "log_file string, content string, path string"
 
 
 class LogFiles(Sink):
-    """Parses the lines of files whose names are not yet in the table of loaded `files`."""
+    """Parses the lines of files that are not yet in the table of loaded `files`."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(f"{name}_queries", BY_DAY, _QUERIES)
-        self.rejects = warehouse.table(f"{name}_rejects", schema=_REJECTS)
-        self.files = warehouse.table(f"{name}_files", schema=_FILES)
+        self.table = Appended(warehouse, f"{name}_queries", _QUERIES, BY_DAY)
+        self.rejects = Appended(warehouse, f"{name}_rejects", _REJECTS)
+        self.files = Appended(warehouse, f"{name}_files", _FILES)
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        one_copy_each = rows.groupBy("log_file").agg(F.min("path").alias("path"))
-        with cached(one_copy_each.join(self.files.read(), "log_file", "left_anti")) as new_files:
-            # The broadcast has at most FILES_PER_BATCH rows.
-            lines = rows.join(F.broadcast(new_files), "path", "left_semi").drop("path")
-            self.rejects.append(rejected_lines(lines), change)
-            self.table.append(parse_log(lines).select(column_names(_QUERIES)), change)
-            # Last, so that a replay after a failure above still finds these files new.
-            self.files.append(new_files, change)
+    def update(self, rows: DataFrame, number: int) -> None:
+        # A sum of line hashes is the same however the file is split among tasks.
+        content = F.expr("string(sum(cast(xxhash64(value) AS decimal(28)))) AS content")
+        identity = ["log_file", "content"]
+        delivered = rows.groupBy("log_file", "path").agg(content)
+        one_copy_each = delivered.groupBy(identity).agg(F.min("path").alias("path"))
+        loaded = self.files.read(before=number)
+        self.files.append(one_copy_each.join(loaded, identity, "left_anti"), number)
+
+        # The broadcast has at most FILES_PER_BATCH rows.
+        lines = rows.join(F.broadcast(self.files.read([number])), "path", "left_semi").drop("path")
+        self.rejects.append(rejected_lines(lines), number)
+        self.table.append(parse_log(lines).select(column_names(_QUERIES)), number)
 
 
 def log_file_stream(
     inbox: str, warehouse: Warehouse, name: str = "delivered", interval: str | None = None
 ) -> Stream:
-    """Load the files under `inbox`, at any depth. A file is known by its name, not its folder.
+    """Load the files under `inbox`, at any depth, each once whatever folder it turns up in.
 
-    Files must appear complete, for example by a rename. Each `run` loads what is new and ends,
-    unless an `interval` keeps it watching.
+    A file is known by its name and its content, so servers may share a log name. Files must appear
+    complete, for example by a rename. Each `run` loads what is new and ends, unless an `interval`
+    keeps it watching.
     """
     files = warehouse.spark.readStream.options(
         recursiveFileLookup=True,
-        fileNameOnly=True,
         maxFilesPerTrigger=FILES_PER_BATCH,
         # By default Spark ignores a file that is a week older than the newest one.
         maxFileAge="36500d",
     ).text(inbox)
     lines = with_file_name(files.withColumn("path", F.col("_metadata.file_path")))
-    return Stream(lines, [LogFiles(warehouse, name)], warehouse.checkpoint(name), interval)
+    return Stream(lines, [LogFiles(warehouse, name)], warehouse, name, interval)
 
 
 def describe_files(queries: DataFrame) -> DataFrame:
     """What the table of `log_file_stream` holds, per file and UTC day of the queries."""
-    return queries.groupBy("log_file", F.expr(BY_DAY.expression).alias("day")).agg(
+    return queries.groupBy("log_file", F.expr(BY_DAY["day"]).alias("day")).agg(
         F.count("*").alias("n_queries"),
         F.count_distinct("sld").alias("n_zones"),
         F.min("ts").alias("first_ts"),

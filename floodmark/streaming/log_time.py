@@ -1,21 +1,41 @@
 """Jobs keyed by a query's own log time or name.
 
 A line can be any amount late and must still count, so no watermark could ever free this state.
-It is kept in the result tables instead, where a micro-batch reads only the hours that it touches.
+It is kept in tables instead, where a micro-batch reads only the partitions that it touches.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodmark.functions import is_among
 from floodmark.operators.clients import LARGE_ANSWER_TYPE
 from floodmark.operators.joins import narrowed
-from floodmark.operators.logs import accepted_queries, check_records
 from floodmark.sources.schemas import column_names
 from floodmark.sources.topic import Topic
 from floodmark.storage.scratch import cached
-from floodmark.storage.table import Change, by_hour_of
 from floodmark.storage.warehouse import Warehouse
-from floodmark.streaming.stream import Sink, Stream
+from floodmark.streaming.records import topic_queries
+from floodmark.streaming.stream import Appended, Sink, Stream
+from floodmark.streaming.totals import Totals, sums_by
+
+
+def event_time_rate_stream(
+    topic: Topic, warehouse: Warehouse, max_delay: int = 2, name: str = "event_time_rates"
+) -> Stream:
+    """Queries per zone and log minute. Those over `max_delay` minutes late are counted apart."""
+
+    def counts(queries: DataFrame) -> DataFrame:
+        is_late = F.col("batch") - F.col("minute") > max_delay
+        return queries.groupBy("minute", "sld").agg(
+            F.count_if(~is_late).alias("n_queries"), F.count_if(is_late).alias("n_late")
+        )
+
+    def rates(parts: DataFrame) -> DataFrame:
+        return sums_by("minute", "sld")(parts).withColumn("gpm", F.log("n_queries"))
+
+    queries = topic_queries(topic, "batch", "minute", "sld")
+    sink = Totals(warehouse, name, queries, {"minute": "minute"}, counts, rates)
+    return Stream(queries, [sink], warehouse, name, topic.interval)
 
 
 class QuerySink(Sink):
@@ -27,63 +47,49 @@ class QuerySink(Sink):
 
 def query_stream(topic: Topic, warehouse: Warehouse, sink: QuerySink) -> Stream:
     """A stream of the topic's accepted queries into one of the sinks of this module."""
-    queries = accepted_queries(check_records(topic.records)).select(*sink.reads)
-    return Stream(queries, [sink], warehouse.checkpoint(sink.name), topic.interval)
-
-
-class EventTimeRates(QuerySink):
-    """Queries per zone and log minute. Those over `max_delay` minutes late are counted apart."""
-
-    name = "event_time_rates"
-    reads = ("batch", "minute", "sld")
-
-    def __init__(self, warehouse: Warehouse, max_delay: int = 2):
-        schema = "minute bigint, sld string, n_queries bigint, n_late bigint"
-        self.table = warehouse.table(self.name, by_hour_of("minute"), schema)
-        self.max_delay = max_delay
-
-    def update(self, rows: DataFrame, change: Change) -> None:
-        is_late = F.col("batch") - F.col("minute") > self.max_delay
-        counts = rows.groupBy("minute", "sld").agg(
-            F.count_if(~is_late).alias("n_queries"), F.count_if(is_late).alias("n_late")
-        )
-        self.table.accumulate(counts, ["minute", "sld"], change)
-
-    def read(self) -> DataFrame:
-        return self.table.read().withColumn("gpm", F.log("n_queries"))
+    return Stream(topic_queries(topic, *sink.reads), [sink], warehouse, sink.name, topic.interval)
 
 
 class FirstDeliveries(QuerySink):
-    """Each query once, however often and however far apart the topic delivers it."""
+    """Each query once, however often and however far apart the topic delivers it.
+
+    A lagging shard can bring an earlier copy than the stored one. Its batch goes to `corrections`,
+    which `read` applies.
+    """
 
     name = "first_deliveries"
     _IDENTITY = "ts timestamp, src_ip string, src_port int, name string, qtype string, ns_ip string"
     reads = (*column_names(_IDENTITY), "sld", "batch")
 
     def __init__(self, warehouse: Warehouse):
-        schema = f"{self._IDENTITY}, sld string, first_batch bigint"
-        self.table = warehouse.table(self.name, by_hour_of("unix_seconds(ts) / 60"), schema)
+        layout = f"{self._IDENTITY}, sld string, first_batch bigint"
+        by_hour = {"hour": "floor(unix_seconds(ts) / 3600)"}
+        self.table = Appended(warehouse, self.name, layout, by_hour)
+        self.corrections = Appended(warehouse, f"{self.name}_corrections", layout, by_hour)
 
-    def update(self, rows: DataFrame, change: Change) -> None:
+    def update(self, rows: DataFrame, number: int) -> None:
         identity = column_names(self._IDENTITY)
         delivered = rows.groupBy(*identity, "sld").agg(F.min("batch").alias("first_batch"))
         # Copies share their log time, so only those hours of the table can hold one.
-        same_hours = narrowed(self.table.read(self.table.partitions_of(rows)), rows, "ts")
-        stored = same_hours.select(*identity, F.col("first_batch").alias("stored_batch"))
+        same_hours = self.table.read(self.table.stored.partitions_of(rows), before=number)
+        stored = narrowed(same_hours, rows, "ts").selectExpr(*identity, "first_batch AS stored")
         compared = delivered.join(stored, identity, "left")
-        with cached(compared.where("stored_batch IS NULL OR first_batch < stored_batch")) as firsts:
-            if firsts.where("stored_batch IS NOT NULL").count() == 0:
-                self.table.append(firsts.drop("stored_batch"), change)
-            else:
-                # A lagging shard has brought an earlier copy than the stored one.
-                self.table.upsert(firsts.drop("stored_batch"), identity, change)
+        with cached(compared.where("stored IS NULL OR first_batch < stored")) as firsts:
+            self.table.append(firsts.where("stored IS NULL").drop("stored"), number)
+            self.corrections.append(firsts.where("stored IS NOT NULL").drop("stored"), number)
+
+    def read(self) -> DataFrame:
+        identity = column_names(self._IDENTITY)
+        earlier = self.corrections.read().groupBy(identity).agg(F.expr("min(first_batch) earlier"))
+        corrected = self.table.read().join(earlier, identity, "left")
+        return corrected.selectExpr(*identity, "sld", "least(first_batch, earlier) AS first_batch")
 
 
 class BusyClientSpans(QuerySink):
     """Addresses with at least `min_queries` in a sliding span of `span_minutes` of log time.
 
-    Counts are stored per minute rather than per span, and spans are summed again only for the
-    addresses and minutes of a micro-batch.
+    Counts are stored per minute rather than per span, and spans are summed again only if they
+    cover a minute of the micro-batch.
     """
 
     name = "busy_client_spans"
@@ -91,41 +97,36 @@ class BusyClientSpans(QuerySink):
 
     def __init__(self, warehouse: Warehouse, span_minutes: int = 5, min_queries: int = 25):
         counts = "src_ip string, n_queries bigint, n_any bigint"
-        self.minutes = warehouse.table(
-            f"{self.name}_minutes", by_hour_of("minute"), f"minute bigint, {counts}"
+        per_minute, by_hour = f"minute bigint, {counts}", {"hour": "floor(minute / 60)"}
+        self.minutes = Appended(warehouse, f"{self.name}_minutes", per_minute, by_hour)
+        self.table = warehouse.growing_table(
+            self.name, f"start bigint, {counts}", {"start": "start"}
         )
-        self.table = warehouse.table(self.name, by_hour_of("start"), f"start bigint, {counts}")
         self.reach = span_minutes - 1
         self.min_queries = min_queries
 
-    def update(self, rows: DataFrame, change: Change) -> None:
+    def update(self, rows: DataFrame, number: int) -> None:
         counts = rows.groupBy("minute", "src_ip").agg(
             F.count("*").alias("n_queries"),
             F.count_if(F.col("qtype") == LARGE_ANSWER_TYPE).alias("n_any"),
         )
-        self.minutes.append(counts, change)
-
-        around = f"explode(sequence(minute - {self.reach}, minute + {self.reach})) AS minute"
-        nearby = rows.select("minute").distinct().selectExpr(around)
-        history = self.minutes.read(self.minutes.partitions_of(nearby))
-        touched = counts.selectExpr("minute", "src_ip", "true AS is_touched")
-        spans = (
-            narrowed(history, nearby, "minute")
-            .unionByName(touched, allowMissingColumns=True)
+        self.minutes.append(counts, number)
+
+        minutes = [minute for (minute,) in rows.select("minute").distinct().collect()]
+        starts = {minute - step for minute in minutes for step in range(self.reach + 1)}
+        covered = {start + step for start in starts for step in range(self.reach + 1)}
+        self.table.write(
+            self.minutes.read({minute // 60 for minute in covered})
+            .where(is_among("minute", covered))
             # Most addresses, the forged ones above all, are too quiet for any span.
             .withColumn("total", F.sum("n_queries").over(Window.partitionBy("src_ip")))
             .where(F.col("total") >= self.min_queries)
             .selectExpr("*", f"explode(sequence(minute - {self.reach}, minute)) AS start")
+            .where(is_among("start", starts))
             .groupBy("start", "src_ip")
-            .agg(
-                F.sum("n_queries").alias("n_queries"),
-                F.sum("n_any").alias("n_any"),
-                F.max("is_touched").alias("is_touched"),
-            )
-            .where(F.col("is_touched") & (F.col("n_queries") >= self.min_queries))
+            .agg(F.sum("n_queries").alias("n_queries"), F.sum("n_any").alias("n_any"))
+            .where(F.col("n_queries") >= self.min_queries)
         )
-        with cached(spans.drop("is_touched")) as busy:
-            self.table.upsert(busy, ["start", "src_ip"], change)
 
     def read(self) -> DataFrame:
         start = "timestamp_seconds(start * 60) AS window_start"
@@ -136,40 +137,44 @@ class NameHistory(QuerySink):
     """When each name was first and last asked for, and how often.
 
     A flood's names scatter over the whole table, so merging every micro-batch would rewrite all of
-    it each time. Their summaries are appended instead and merged in after `merge_every` of them,
-    and at the end. `read` gives one row per name at any time.
+    it each time. Their summaries are set beside it instead, and merged in once they amount to
+    `merge_share` of its rows, which keeps the cost per name constant. `read` gives one row per name
+    at any time.
     """
 
     name = "name_history"
     reads = ("name", "sld", "ts")
 
-    def __init__(self, warehouse: Warehouse, merge_every: int = 30):
+    def __init__(self, warehouse: Warehouse, merge_share: float = 0.1):
         schema = (
             "name string, sld string, first_seen timestamp, last_seen timestamp, "
             "n_queries bigint, is_new boolean"
         )
-        self.table = warehouse.table(self.name, schema=schema)
-        self.merge_every = merge_every
+        self.table = warehouse.table(self.name, schema)
+        self.additions = Appended(warehouse, f"{self.name}_additions", schema)
+        self.merge_share = merge_share
+        self._room: float | None = None
 
     def start_from(self, logged_queries: DataFrame) -> None:
         """Store the history of the logs, whose names are not new. A restart keeps what is there."""
         if not self.table.exists():
             self.table.replace(self._summary(logged_queries, is_new=False))
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        self.table.append(self._summary(rows, is_new=True), change)
-        if self._unmerged() >= self.merge_every:
-            self.finish()
-
-    def finish(self) -> None:
-        if self._unmerged():
-            self.table.rewrite(self.read())
+    def update(self, rows: DataFrame, number: int) -> None:
+        if self._room is None:
+            self._room = self.merge_share * self.table.read().count() - self._unmerged().count()
+        self.additions.append(self._summary(rows, is_new=True), number)
+        self._room -= self.additions.read([number]).count()
+        if self._room < 0:
+            self.table.replace(self.read(), through=number)
+            self._room = None
 
     def read(self) -> DataFrame:
-        if not self._unmerged():
+        if self._unmerged().isEmpty():
             return self.table.read()
         return (
             self.table.read()
+            .union(self._unmerged())
             .groupBy("name", "sld")
             .agg(
                 F.min("first_seen").alias("first_seen"),
@@ -179,8 +184,9 @@ class NameHistory(QuerySink):
             )
         )
 
-    def _unmerged(self) -> int:
-        return max(len(self.table.version().folders) - 1, 0)
+    def _unmerged(self) -> DataFrame:
+        merged = self.table.version().notes.get("through", -1)
+        return self.additions.stored.read().where(f"micro_batch > {merged}").drop("micro_batch")
 
     @staticmethod
     def _summary(queries: DataFrame, is_new: bool) -> DataFrame:

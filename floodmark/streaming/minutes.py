@@ -5,64 +5,123 @@ a stream to its own windowed counts would hold every query in the state store an
 the watermark. Here the queries wait in their Parquet table instead.
 """
 
+import logging
+import math
+import time
 from abc import abstractmethod
+from collections import Counter
+from collections.abc import Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from floodmark.storage.table import Change, Table
+from floodmark.functions import is_among
+from floodmark.functions.clock import epoch_minute
+from floodmark.sources.topic import Topic
+from floodmark.storage.warehouse import Warehouse
+from floodmark.streaming.records import BY_ARRIVAL_MINUTE, QueryStore
 from floodmark.streaming.stream import Sink
 
+logger = logging.getLogger(__name__)
+
+
+class Progress:
+    """Which arrival minutes are complete. It is stored, so it carries over batches and restarts.
+
+    A recording may be read in any order, so its minute is complete when all the records that it
+    holds for that minute have been read. A live minute is complete when every shard has moved past
+    it or fallen silent. Either way, minutes complete in their own order.
+    """
+
+    def __init__(self, topic: Topic, warehouse: Warehouse, name: str):
+        self._topic, self._stored = topic, warehouse.progress(f"{name}_minutes")
+        notes = self._stored.version().notes
+        self._counted: int = notes.get("counted", -1)
+        self._shards = {shard: (minute, at) for shard, minute, at in notes.get("shards", ())}
+        self.waiting = Counter(dict(notes.get("waiting", ())))
+        self.newest_written: int | None = notes.get("newest_written")
+
+    def advance(self, rows: DataFrame, number: int) -> set[int]:
+        """Count a micro-batch in, and return the waiting minutes that can now be written."""
+        now, arrived = time.time(), rows.groupBy("shard", "batch").count().collect()
+        for shard, minute, count in arrived:
+            self._shards[shard] = max(minute, self._shards.get(shard, [minute])[0]), now
+            if number > self._counted:
+                self.waiting[minute] += count
+        if arrived:
+            self._counted = number
+            self._save()
+
+        reopened = {minute for minute in self.waiting if self.was_passed(minute)}
+        if self._topic.recording is None:
+            heard = (m for m, at in self._shards.values() if now - at < self._topic.patience)
+            first_open = min(heard, default=math.inf)
+            # A reopened minute waits for a micro-batch without it, or it would be redone in each.
+            reopened &= {row.batch for row in arrived}
+        else:
+            short = (m for m, count in self._recorded if self.waiting[m] < count)
+            first_open = min((m for m in short if not self.was_passed(m)), default=math.inf)
+        return {minute for minute in self.waiting.keys() - reopened if minute < first_open}
+
+    def was_passed(self, minute: int) -> bool:
+        """Whether this minute or a later one has been written."""
+        return self.newest_written is not None and minute <= self.newest_written
+
+    def mark_written(self, minutes: Collection[int]) -> None:
+        """Stop waiting for these minutes."""
+        for minute in minutes:
+            del self.waiting[minute]
+        if not self.was_passed(max(minutes)):
+            self.newest_written = max(minutes)
+        self._save()
+
+    @cached_property
+    def _recorded(self) -> list[tuple[int, int]]:
+        return self._topic.recording.groupBy(epoch_minute("arrived_at")).count().collect()
+
+    def _save(self) -> None:
+        self._stored.publish(
+            counted=self._counted,
+            shards=[(shard, *state) for shard, state in self._shards.items()],
+            waiting=list(self.waiting.items()),
+            newest_written=self.newest_written,
+        )
+
 
 class WholeMinutes(Sink):
-    """Writes `compute` of each arrival minute once all active shards have moved past that minute.
+    """Writes `compute` of each arrival minute once it is complete, as a partition of its own.
 
-    `queries` must be filled by an earlier sink, and both tables be partitioned by arrival hour.
-    Should records still turn up for a minute that is written, it is computed again and replaces
-    the earlier rows. The minutes still `waiting` are noted in the same step as the output.
+    Only a shard that comes back with old records after it was given up on, or a file added to a
+    recording after a run has ended, can add to a written minute. Nothing is dropped then: that one
+    partition is computed again, with a warning.
     """
 
-    def __init__(self, queries: Table, output: Table):
-        self.queries = queries
-        self.table = output
+    output: str
+    schema: str
+
+    def __init__(self, topic: Topic, warehouse: Warehouse, name: str):
+        self.store = QueryStore(warehouse, name)
+        self.progress = Progress(topic, warehouse, name)
+        table_name = f"{name}_{self.output}"
+        self.table = warehouse.growing_table(table_name, self.schema, BY_ARRIVAL_MINUTE)
 
     @abstractmethod
     def compute(self, queries: DataFrame, minutes: set[int]) -> DataFrame:
         """The output rows, with their `batch`, for all queries of these minutes."""
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        per_shard = rows.groupBy("shard").agg(F.collect_set("batch").alias("minutes"))
-        arrived, slowest_shard = per_shard.agg(
-            F.array_distinct(F.flatten(F.collect_set("minutes"))), F.min(F.array_max("minutes"))
-        ).first()
-        if not arrived:
-            return
-        self.table.annotate(change, waiting=sorted(self._waiting() | set(arrived)))
-        # A reopened minute waits for a micro-batch without it, or it would be redone in each.
-        still_changing = {minute for minute in arrived if self._was_passed(minute)}
-        self.release({m for m in self._waiting() - still_changing if m < slowest_shard})
+    def update(self, rows: DataFrame, number: int) -> None:
+        self.store.update(rows, number)
+        self.release(self.progress.advance(rows, number))
 
     def finish(self) -> None:
-        self.release(self._waiting())
+        self.release(set(self.progress.waiting))
 
     def release(self, minutes: set[int]) -> None:
         """Compute and store these minutes."""
         if not minutes:
             return
-        hours = {str(minute // 60) for minute in minutes}
-        is_released = F.expr(f"batch IN ({', '.join(map(str, sorted(minutes)))})")
-        output = self.compute(self.queries.read(hours).where(is_released), minutes)
-
-        reopened = {str(minute // 60) for minute in minutes if self._was_passed(minute)}
-        if reopened:
-            output = output.unionByName(self.table.read(reopened).where(~is_released))
-        newest = max(*minutes, self.table.version().notes.get("newest", min(minutes)))
-        waiting = sorted(self._waiting() - minutes)
-        self.table.rewrite(output, reopened, waiting=waiting, newest=newest)
-
-    def _waiting(self) -> set[int]:
-        return set(self.table.version().notes.get("waiting", ()))
-
-    def _was_passed(self, minute: int) -> bool:
-        newest = self.table.version().notes.get("newest")
-        return newest is not None and minute <= newest
+        if late := sum(map(self.progress.was_passed, minutes)):
+            logger.warning("late records change %d written minutes from %d on", late, min(minutes))
+        hours = self.store.table.read({minute // 60 for minute in minutes})
+        self.table.write(self.compute(hours.where(is_among("batch", minutes)), minutes))
+        self.progress.mark_written(minutes)

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from floodmark.operators.logs import BAD_ENVELOPE, accepted_queries, check_records
 from floodmark.sources.schemas import STREAM_QUERIES, column_names
 from floodmark.sources.topic import Topic
-from floodmark.storage.table import Change, by_hour_of
 from floodmark.storage.warehouse import Warehouse
-from floodmark.streaming.stream import Sink, Stream
+from floodmark.streaming.stream import Appended, Sink, Stream
+from floodmark.streaming.totals import Totals, sums_by
 
-BY_ARRIVAL_HOUR = by_hour_of("batch")
+BY_ARRIVAL_MINUTE = {"batch": "batch"}
+BY_ARRIVAL_HOUR = {"hour": "floor(batch / 60)"}
 
 _REJECTS = "shard bigint, record_offset bigint, batch bigint, value string, reason string"
-_COUNTS = (
-    "batch bigint, n_records bigint, n_bad_envelopes bigint, n_bad_lines bigint, n_queries bigint"
-)
 
 logger = logging.getLogger(__name__)
 
@@ -26,54 +24,64 @@ def record_stream(topic: Topic, warehouse: Warehouse, name: str, *sinks: Sink) -
     """A stream of all the topic's records, unwrapped and checked, for sinks that take those."""
     # Only a rejected record needs its envelope; dropping the others halves the cached micro-batch.
     checked = check_records(topic.records).withColumn("value", F.expr("nvl2(reason, value, NULL)"))
-    return Stream(checked, sinks, warehouse.checkpoint(name), topic.interval)
+    return Stream(checked, sinks, warehouse, name, topic.interval)
+
+
+def topic_queries(topic: Topic, *columns: str) -> DataFrame:
+    """Some columns of the topic's accepted queries, for sinks that need no more."""
+    return accepted_queries(check_records(topic.records)).selectExpr(*columns)
 
 
 class QueryStore(Sink):
     """Appends accepted records to `<name>_queries` and the others to `<name>_rejects`."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(f"{name}_queries", BY_ARRIVAL_HOUR, STREAM_QUERIES)
-        self.rejects = warehouse.table(f"{name}_rejects", schema=_REJECTS)
+        self.table = Appended(warehouse, f"{name}_queries", STREAM_QUERIES, BY_ARRIVAL_HOUR)
+        self.rejects = Appended(warehouse, f"{name}_rejects", _REJECTS, BY_ARRIVAL_HOUR)
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        self.rejects.append(rows.where("reason IS NOT NULL").select(column_names(_REJECTS)), change)
-        self.table.append(accepted_queries(rows).select(column_names(STREAM_QUERIES)), change)
+    def update(self, rows: DataFrame, number: int) -> None:
+        self.rejects.append(rows.where("reason IS NOT NULL").select(column_names(_REJECTS)), number)
+        self.table.append(accepted_queries(rows).select(column_names(STREAM_QUERIES)), number)
 
 
-class BatchCounts(Sink):
+class BatchCounts(Totals):
     """Counts each arrival minute's records, by outcome, in `<name>_batch_counts`."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(f"{name}_batch_counts", BY_ARRIVAL_HOUR, _COUNTS)
+    def __init__(self, topic: Topic, warehouse: Warehouse, name: str):
+        rows, steps = check_records(topic.records), (self._count, sums_by("batch"))
+        super().__init__(warehouse, f"{name}_batch_counts", rows, BY_ARRIVAL_HOUR, *steps)
+
+    def update(self, rows: DataFrame, number: int) -> None:
+        super().update(rows, number)
+        if logger.isEnabledFor(logging.INFO):
+            for minute in self._count(rows).orderBy("batch").toLocalIterator():
+                logger.info("received %s", minute.asDict())
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        counts = rows.groupBy("batch").agg(
+    @staticmethod
+    def _count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch").agg(
             F.count("*").alias("n_records"),
             F.count_if(F.col("reason") == BAD_ENVELOPE).alias("n_bad_envelopes"),
             F.count_if(F.col("reason") != BAD_ENVELOPE).alias("n_bad_lines"),
             F.count_if(F.isnull("reason")).alias("n_queries"),
         )
-        self.table.accumulate(counts, ["batch"], change)
-        if logger.isEnabledFor(logging.INFO):
-            for minute in counts.orderBy("batch").toLocalIterator():
-                logger.info("received %s", minute.asDict())
 
 
 class Snapshot(Sink):
     """Keeps just the queries of the newest arrival minute in `<name>_latest`."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(f"{name}_latest", schema=STREAM_QUERIES)
+        self.table = warehouse.table(f"{name}_latest", STREAM_QUERIES)
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        newest = rows.agg(F.max("batch")).first()[0]
-        stored = self.table.version().notes.get("batch")
-        if newest is None or (stored is not None and newest < stored):
+    def update(self, rows: DataFrame, number: int) -> None:
+        newest, stored = rows.agg(F.max("batch")).first()[0], self.table.version().notes
+        if newest is None or (stored and (newest, number) <= (stored["batch"], stored["through"])):
             return
         latest = accepted_queries(rows.where(f"batch = {newest}"))
-        write = self.table.append if newest == stored else self.table.rewrite
-        write(latest.select(column_names(STREAM_QUERIES)), change=change, batch=newest)
+        latest = latest.select(column_names(STREAM_QUERIES))
+        if newest == stored.get("batch"):
+            latest = latest.union(self.table.read())
+        self.table.replace(latest, batch=newest, through=number)
 
 
 def parse_stream(topic: Topic, warehouse: Warehouse, name: str = "parsed") -> Stream:
@@ -83,7 +91,7 @@ def parse_stream(topic: Topic, warehouse: Warehouse, name: str = "parsed") -> St
 
 def count_stream(topic: Topic, warehouse: Warehouse, name: str = "counted") -> Stream:
     """Records per arrival minute, before and after validation."""
-    return record_stream(topic, warehouse, name, BatchCounts(warehouse, name))
+    return record_stream(topic, warehouse, name, BatchCounts(topic, warehouse, name))
 
 
 def snapshot_stream(topic: Topic, warehouse: Warehouse, name: str = "snapshot") -> Stream:

@@ -1,30 +1,53 @@
 """A streaming DataFrame connected to the sinks that store it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodmark.storage.scratch import cached
-from floodmark.storage.table import Change, Table
+from floodmark.storage.table import GrowingTable, Partitioning, Table
+from floodmark.storage.warehouse import Warehouse
 
 _QUERY_ID = "sql.streaming.queryId"
 _POLL_SECONDS = 0.2
 
 
+class Appended:
+    """A growing table in which each micro-batch has partitions of its own, below those of `by`."""
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, by: Partitioning | None = None
+    ):
+        partitioning = {**(by or {}), "micro_batch": "micro_batch"}
+        self.stored = warehouse.growing_table(name, f"{schema}, micro_batch bigint", partitioning)
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Store the rows of a micro-batch, in place of those of an earlier try."""
+        self.stored.write(rows.withColumn("micro_batch", F.lit(number)))
+
+    def read(self, partitions: Iterable | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all or some partitions, from all micro-batches or those `before` one."""
+        rows = self.stored.read(partitions)
+        if before is not None:
+            rows = rows.where(F.col("micro_batch") < before)
+        return rows.drop("micro_batch")
+
+
 class Sink(ABC):
     """Keeps `table` up to date from micro-batches."""
 
-    table: Table
+    table: Table | GrowingTable | Appended
 
     @abstractmethod
-    def update(self, rows: DataFrame, change: Change) -> None:
+    def update(self, rows: DataFrame, number: int) -> None:
         """Take in a micro-batch.
 
-        After a failure Spark offers the same micro-batch again with the same `change`. Passing
-        that to every write is what makes each row count exactly once.
+        After a failure Spark offers the same micro-batch again with the same `number`, which
+        must then leave the same tables as a single try.
         """
 
     def finish(self) -> None:
@@ -44,16 +67,16 @@ class Stream:
 
     rows: DataFrame
     sinks: Sequence[Sink]
-    checkpoint: str
+    warehouse: Warehouse
+    name: str
     interval: str | None = None
 
     def start(self) -> StreamingQuery:
         """Start in the background, from where the checkpoint left off."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            self.rows.writeStream.outputMode("update")
-            .foreachBatch(self._update)
-            .option("checkpointLocation", self.checkpoint)
+            self.rows.writeStream.foreachBatch(self._update)
+            .option("checkpointLocation", self.warehouse.checkpoint(self.name))
             .trigger(**trigger)
             .start()
         )
@@ -72,11 +95,19 @@ class Stream:
         return self.sinks[-1].read()
 
     def _update(self, rows: DataFrame, number: int) -> None:
-        # The id lives in the checkpoint, so a new checkpoint's numbers are not taken for replays.
-        change = Change(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), number)
+        if number == 0:
+            self._claim_tables(rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID))
         with cached(rows):
             for sink in self.sinks:
-                sink.update(rows, change)
+                sink.update(rows, number)
+
+    def _claim_tables(self, checkpoint_id: str) -> None:
+        """A new checkpoint counts from 0 again, and would write over an old one's partitions."""
+        claim = self.warehouse.progress(f"{self.name}_stream")
+        if not claim.exists():
+            claim.publish(checkpoint_id=checkpoint_id)
+        elif claim.version().notes["checkpoint_id"] != checkpoint_id:
+            raise RuntimeError(f"the stream {self.name} has lost its checkpoint; use a new name")
 
 
 def _is_waiting(query: StreamingQuery) -> bool:

@@ -2,6 +2,7 @@
 
 import itertools
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +10,14 @@ from pyspark.sql import functions as F
 from floodmark.ml import classifiers
 from floodmark.operators import bigrams
 from floodmark.operators.features import FEATURES, with_features
-from floodmark.operators.joins import narrowed
 from floodmark.operators.logs import label_by_zone
 from floodmark.sources.schemas import column_names
 from floodmark.sources.topic import Topic
 from floodmark.storage.models import SavedModel
-from floodmark.storage.table import Change, Table
+from floodmark.storage.table import Table
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.minutes import WholeMinutes
-from floodmark.streaming.records import (
-    BY_ARRIVAL_HOUR,
-    BatchCounts,
-    QueryStore,
-    Snapshot,
-    record_stream,
-)
+from floodmark.streaming.records import BatchCounts, Snapshot, record_stream
 from floodmark.streaming.stream import Sink, Stream
 
 _FEATURES = (
@@ -31,12 +25,11 @@ _FEATURES = (
     "src_ip string, gpm double, nsp double, ipsp double, ipc double, name_len int, name_lvl int, "
     "is_ns double, score double, is_arpa double, label double"
 )
-_VERDICTS = f"{_FEATURES}, model_version int, prediction double"
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """What a stream needs besides its queries. The tables are read anew for every minute.
+    """What a stream needs besides its queries. A replaced table applies from the next minute.
 
     A name that is not among the stored `scores` gets 0.0. With a `pair_model` in their place, the
     names of each minute are scored as they come, which also covers a flood's fresh names.
@@ -50,25 +43,60 @@ class Lookups:
         if (self.scores is None) == (self.pair_model is None):
             raise ValueError("give either stored scores or a pair model")
 
-    def features(self, queries: DataFrame) -> DataFrame:
-        """Features and label for the queries of whole arrival minutes."""
-        if self.scores:
-            scores = narrowed(self.scores.read(), queries, "name")
-        else:
-            scores = bigrams.score_names(queries, self.pair_model.read(), within=["batch"])
-        rows = with_features(queries, scores, period="batch")
-        return label_by_zone(rows, self.attacked_zones).select(column_names(_FEATURES))
+
+class ScoreIndex:
+    """A score table's non-zero rows, kept on the executors, partitioned and sorted by name.
+
+    The table holds every name ever logged. This way it is read and shuffled once per version, and
+    each minute moves only its own names.
+    """
+
+    def __init__(self, scores: Table):
+        self._scores = scores
+        self._version, self._rows = None, None
+
+    def scores_of(self, queries: DataFrame) -> DataFrame:
+        """`name` and `score` for the names in `queries`."""
+        version = self._scores.version().number
+        if version != self._version:
+            self.close()
+            partitions = int(self._scores.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = self._scores.read().where("score != 0").select("name", "score")
+            self._rows = rows.repartition(partitions, "name").sortWithinPartitions("name").persist()
+            self._version = version
+        return self._rows.join(queries.select("name").distinct(), "name", "left_semi")
+
+    def close(self) -> None:
+        """Free the executors' memory."""
+        if self._rows is not None:
+            self._rows.unpersist()
+        self._version, self._rows = None, None
 
 
 class Features(WholeMinutes):
-    """Stores each query's features, with rates counted over its own arrival minute."""
+    """Stores each query's features and label, with rates counted over its own arrival minute."""
+
+    output = "features"
+    schema = _FEATURES
 
-    def __init__(self, queries: Table, output: Table, lookups: Lookups):
-        super().__init__(queries, output)
+    def __init__(self, topic: Topic, warehouse: Warehouse, name: str, lookups: Lookups):
+        super().__init__(topic, warehouse, name)
         self.lookups = lookups
+        self._index = lookups.scores and ScoreIndex(lookups.scores)
 
     def compute(self, queries: DataFrame, minutes: set[int]) -> DataFrame:
-        return self.lookups.features(queries)
+        if self._index:
+            scores = self._index.scores_of(queries)
+        else:
+            model = self.lookups.pair_model.read()
+            scores = bigrams.score_names(queries, model, within=["batch"]).drop("n_rows")
+        rows = with_features(queries, scores, period="batch")
+        return label_by_zone(rows, self.lookups.attacked_zones).select(column_names(_FEATURES))
+
+    def finish(self) -> None:
+        super().finish()
+        if self._index:
+            self._index.close()
 
 
 class Verdicts(Features):
@@ -77,8 +105,13 @@ class Verdicts(Features):
     A minute is scored by one version only: the newest that has not been trained on it.
     """
 
-    def __init__(self, queries: Table, output: Table, lookups: Lookups, model: SavedModel):
-        super().__init__(queries, output, lookups)
+    output = "verdicts"
+    schema = f"{_FEATURES}, model_version int, probability double, prediction double"
+
+    def __init__(
+        self, topic: Topic, warehouse: Warehouse, name: str, lookups: Lookups, model: SavedModel
+    ):
+        super().__init__(topic, warehouse, name, lookups)
         self.model = model
 
     def release(self, minutes: set[int]) -> None:
@@ -88,7 +121,7 @@ class Verdicts(Features):
     def compute(self, queries: DataFrame, minutes: set[int]) -> DataFrame:
         version = self._version_for(min(minutes))
         features = super().compute(queries, minutes).withColumn("model_version", F.lit(version))
-        return classifiers.predict(self.model.load(version), features)
+        return classifiers.predict(self.model.load(version), features, probability=True)
 
     def _version_for(self, minute: int) -> int:
         version = self.model.version()
@@ -99,7 +132,7 @@ class Verdicts(Features):
 
 @dataclass(frozen=True)
 class Retraining:
-    """Once the stream is past `after_minute`, refit on `base_features` and the stream so far."""
+    """Once all minutes through `after_minute` are complete, refit on them and `base_features`."""
 
     after_minute: int
     base_features: DataFrame
@@ -108,10 +141,8 @@ class Retraining:
 class RetrainedVerdicts(Verdicts):
     """`Verdicts` that save a retrained forest over their own model between two minutes."""
 
-    def __init__(
-        self, queries: Table, output: Table, lookups: Lookups, model: SavedModel, plan: Retraining
-    ):
-        super().__init__(queries, output, lookups, model)
+    def __init__(self, *arguments: Any, plan: Retraining):
+        super().__init__(*arguments)
         self.plan = plan
 
     def release(self, minutes: set[int]) -> None:
@@ -129,26 +160,26 @@ class RetrainedVerdicts(Verdicts):
 class Preview(Sink):
     """Prints up to `limit` rows of a verdict table whenever it has a newer minute."""
 
-    def __init__(self, verdicts: Table, limit: int = 100):
-        self.table = verdicts
+    def __init__(self, verdicts: Verdicts, limit: int = 100):
+        self.table, self.progress = verdicts.table, verdicts.progress
         self.limit = limit
         self._shown: int | None = None
 
-    def update(self, rows: DataFrame, change: Change) -> None:
-        newest = self.table.version().notes.get("newest")
-        if newest != self._shown:
-            self._shown = newest
-            minute = self.table.read({str(newest // 60)}).where(f"batch = {newest}")
-            minute.select("name", "src_ip", "prediction", *FEATURES).show(self.limit, False)
+    def update(self, rows: DataFrame, number: int) -> None:
+        self.finish()
+
+    def finish(self) -> None:
+        if self.progress.newest_written != self._shown:
+            self._shown = self.progress.newest_written
+            columns = "name", "src_ip", "prediction", *FEATURES, "probability"
+            self.table.read([self._shown]).select(*columns).show(self.limit, False)
 
 
 def feature_stream(
     topic: Topic, warehouse: Warehouse, lookups: Lookups, name: str = "featured"
 ) -> Stream:
     """The features of every query, in `<name>_features`."""
-    store = QueryStore(warehouse, name)
-    output = warehouse.table(f"{name}_features", BY_ARRIVAL_HOUR, _FEATURES)
-    return record_stream(topic, warehouse, name, store, Features(store.table, output, lookups))
+    return record_stream(topic, warehouse, name, Features(topic, warehouse, name, lookups))
 
 
 def verdict_stream(
@@ -162,11 +193,7 @@ def verdict_stream(
     """A verdict on every query, in `<name>_verdicts`, with record counts and the latest minute."""
     # A missing model should fail now, not when the first minute is complete.
     model.load()
-    store = QueryStore(warehouse, name)
-    output = warehouse.table(f"{name}_verdicts", BY_ARRIVAL_HOUR, _VERDICTS)
-    if retraining:
-        verdicts = RetrainedVerdicts(store.table, output, lookups, model, retraining)
-    else:
-        verdicts = Verdicts(store.table, output, lookups, model)
-    monitors = (BatchCounts(warehouse, name), Snapshot(warehouse, name))
-    return record_stream(topic, warehouse, name, store, *monitors, verdicts)
+    parts = topic, warehouse, name, lookups, model
+    verdicts = RetrainedVerdicts(*parts, plan=retraining) if retraining else Verdicts(*parts)
+    monitors = (BatchCounts(topic, warehouse, name), Snapshot(warehouse, name))
+    return record_stream(topic, warehouse, name, *monitors, verdicts)

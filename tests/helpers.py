@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import inspect
+import itertools
 import json
 import math
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 
 from floodmark.plans.catalogue import all_queries
 from floodmark.sources.schemas import column_types
-from floodmark.storage.versions import Versions
+from floodmark.storage.folder import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -110,17 +111,15 @@ class PowerCut(Exception):
 
 
 def cut_power(monkeypatch, at_commits):
-    """Fail the commits with these numbers, counted from 1. Returns the list of all attempts."""
-    publish, attempts = Versions.publish, []
+    """Fail the renames with these numbers, counted from 1, of markers and partitions alike."""
+    move_in, attempts = Folder.move_in, itertools.count(1)
 
-    def failing_publish(versions, version):
-        attempts.append(version)
-        if len(attempts) in at_commits:
+    def failing_move(folder, draft, name):
+        if next(attempts) in at_commits:
             raise PowerCut
-        publish(versions, version)
+        move_in(folder, draft, name)
 
-    monkeypatch.setattr(Versions, "publish", failing_publish)
-    return attempts
+    monkeypatch.setattr(Folder, "move_in", failing_move)
 
 
 def _in_utc(value):

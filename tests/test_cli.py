@@ -59,6 +59,6 @@ def test_watching_classifies_every_query(spark, small_data, warehouse, monkeypat
     # A recording stands in for the broker.
     monkeypatch.setattr(cli, "kafka_topic", lambda *_: Dataset(spark, small_data).topic())
     cli.main(["watch", "--servers=broker.test", "--topic=logs", "--warehouse", warehouse.root])
-    judged = warehouse.table("live_verdicts").read().where("prediction IN (0, 1)")
+    judged = warehouse.stored("live_verdicts").read().where("prediction IN (0, 1)")
     assert judged.count() == run_sql(definition("stream_parse"), small_data).num_rows
     assert re.search(r"\|name +\|src_ip +\|prediction\|gpm", capsys.readouterr().out)

@@ -16,7 +16,9 @@ QUERIES_WITH_HOT_JOINS = [
     "flood_episodes",
     "client_profiles",
     "zone_risk_propagation",
+    "attack_core",
     "stream_features",
+    "stream_suppress_floods",
 ]
 
 
@@ -31,10 +33,8 @@ def odd_warehouse(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_definition_on_odd_rows(spark, odd_data, odd_warehouse, tmp_path, name):
-    # The incremental queries alter stages that the others share.
-    warehouse = tmp_path if name.startswith("incremental_") else odd_warehouse
-    assert_matches_sql(run_query(name, spark, odd_data, warehouse), definition(name), odd_data)
+def test_query_matches_its_definition_on_odd_rows(spark, odd_data, odd_warehouse, name):
+    assert_matches_sql(run_query(name, spark, odd_data, odd_warehouse), definition(name), odd_data)
 
 
 @pytest.mark.parametrize("name", ["flooded_zones", "feature_table", "log_feature_table"])
@@ -43,6 +43,18 @@ def test_main_queries_match_on_the_sample_tables(spark, medium_data, medium_ware
     assert_matches_sql(result, definition(name), medium_data)
 
 
+def test_a_stage_is_reused_only_while_its_inputs_stand(spark, small_data, odd_data, warehouse):
+    def assert_right_features():
+        table = run_query("feature_table", spark, odd_data, warehouse.root)
+        assert_matches_sql(table, definition("feature_table"), odd_data)
+        return warehouse.table("bigram_model").version().number
+
+    run_query("score_names", spark, small_data, warehouse.root)
+    assert assert_right_features() == 2
+    run_query("incremental_name_scores", spark, odd_data, warehouse.root)
+    assert assert_right_features() == 2
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_HOT_JOINS)
 def test_salting_changes_no_result(spark, odd_data, tmp_path, as_if_large, name):
     assert_matches_sql(run_query(name, spark, odd_data, tmp_path), definition(name), odd_data)

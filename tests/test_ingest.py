@@ -9,7 +9,7 @@ import pytest
 from floodmark.jobs import ingest
 from floodmark.jobs.experiment import Inputs, run_experiment
 from floodmark.jobs.floods import FloodReport
-from floodmark.jobs.sites import import_site_logs
+from floodmark.jobs.sites import describe_site_logs, import_site_logs
 from floodmark.operators.floods import report_changes
 from floodmark.plans.logs import site_log_tables
 from floodmark.sources import schemas
@@ -92,6 +92,9 @@ def test_each_site_has_its_own_table(spark, warehouse, tmp_path):
     sizes = {site: spark.table(name).count() for site, name in tables.items()}
     assert sizes == {"North": 5, "it's `odd`": 0, "north": 2}
     assert spark.table(tables["north"]).where("day = '2024-03-01'").count() == 1
+    # A good line that is missing from its table must not pass for a reject.
+    described = describe_site_logs(again.union(again.limit(1)), "test_sites", ["North"])
+    assert rows_of(described, "n_lines", "n_queries", "n_rejects") == [(6, 5, 0)]
 
 
 def test_each_delivered_file_is_loaded_once_despite_failures(warehouse, tmp_path, monkeypatch):
@@ -113,7 +116,20 @@ def test_each_delivered_file_is_loaded_once_despite_failures(warehouse, tmp_path
     per_file = rows_of(describe_files(load()), "log_file", "n_queries")
     assert per_file == [("a.log", 2), ("very old.log", 2)]
     for table in ("delivered_rejects", "delivered_files"):
-        assert rows_of(warehouse.table(table).read(), "log_file") == [("a.log",), ("very old.log",)]
+        files = rows_of(warehouse.stored(table).read(), "log_file")
+        assert files == [("a.log",), ("very old.log",)]
+
+
+def test_different_files_of_the_same_name_are_all_loaded(warehouse, tmp_path):
+    def deliver(server, n_lines):
+        write_lines(tmp_path / "inbox" / server / "query.log", [log_line()] * n_lines)
+
+    deliver("a", 2)
+    deliver("b", 5)
+    assert log_file_stream(str(tmp_path / "inbox"), warehouse).run().count() == 7
+    deliver("c", 4)
+    deliver("b-again", 5)
+    assert log_file_stream(str(tmp_path / "inbox"), warehouse).run().count() == 11
 
 
 def test_late_lines_insert_update_and_delete_report_rows(spark, warehouse, monkeypatch):
@@ -131,7 +147,7 @@ def test_late_lines_insert_update_and_delete_report_rows(spark, warehouse, monke
     report = FloodReport(warehouse).add(second, "second")
 
     assert rows_of(report, "sld", "flagged") == [("more", 9), ("new", 8), ("same", 8)]
-    changes = report_changes(earlier, report, FloodReport(warehouse).counters.read())
+    changes = report_changes(earlier, report, FloodReport(warehouse).counters())
     assert rows_of(changes.drop("minute")) == [
         ("gone", 13, 0, "deleted"),
         ("more", 9, 9, "updated"),
@@ -140,6 +156,18 @@ def test_late_lines_insert_update_and_delete_report_rows(spark, warehouse, monke
     ]
 
 
+def test_an_experiment_without_labels_still_reports_every_stage(warehouse, tmp_path):
+    inputs = Inputs(
+        logs=write_lines(tmp_path / "log", [log_line()]),
+        names=write_lines(tmp_path / "names", ["abc"]),
+        labelled=write_lines(tmp_path / "labelled", ["1,5,300,a.test,,a,test,10.0.0.1,"]),
+    )
+    report = run_experiment(warehouse, inputs)
+    sizes = dict(rows_of(report, "stage", "n_rows"))
+    assert (sizes["predictions"], sizes["scored"]) == (0, 1)
+    assert rows_of(report, "accuracy") == [(None,)] * 8
+
+
 def test_an_experiment_resumes_and_redoes_only_what_changed(warehouse, tmp_path, monkeypatch):
     def labelled(number):
         name, label = (f"{number:09}.victim.test", 1) if number % 2 else ("www.foo.test", 0)

@@ -2,9 +2,11 @@
 
 import math
 import random
+import shutil
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pytest import approx
@@ -13,7 +15,8 @@ from floodmark.jobs import training
 from floodmark.ml import classifiers, clusters, explain, studies
 from floodmark.ml.training_set import training_set, usable_rows
 from floodmark.operators import anomalies, bigrams
-from floodmark.operators.features import FEATURES
+from floodmark.operators.evaluation import with_alerts
+from floodmark.operators.features import FEATURES, ZONE_FEATURES
 from floodmark.operators.split import split_train_test, with_side
 from floodmark.plans import models, traffic
 from floodmark.plans.definitions import definition, with_definitions
@@ -89,11 +92,70 @@ def test_a_trial_run_scores_the_same_sample_every_time(stages):
     assert_same_rows(trial, training.score(stages.warehouse, table.repartition(3), limit=50))
 
 
-def test_a_second_set_is_judged_without_refitting(where, stages):
+def test_a_second_set_is_judged_without_refitting(where, stages, medium_data, tmp_path):
     version = stages.forest().version().number
-    assert recalls(models.evaluate_saved_model(*where))[0] >= 0.9
+    predictions = models.evaluate_saved_model(*where)
+    assert recalls(predictions)[0] >= 0.9
     assert stages.forest().version().number == version
 
+    # The expected features are those of a data folder with the second set in place of the first.
+    second_set = f"FROM ({definition('second_labelled_set')}) WHERE id + min IS NOT NULL"
+    pq.write_table(run_sql(second_set, medium_data), tmp_path / "labelled_queries.parquet")
+    for table in ("known_names", "log_lines", "labelled_lines", "common_names", "topic_records"):
+        shutil.copy(f"{medium_data}/{table}.parquet", tmp_path)
+    expected = held_out("feature_table").replace(IS_TEST, "true")
+    assert_matches_sql(predictions.drop("prediction"), expected, tmp_path)
+
+    wrong = predictions.where("label != prediction")
+    assert_same_rows(stages.warehouse.table("forest_predictions").read(), predictions)
+    assert_same_rows(stages.warehouse.table("forest_misclassified").read(), wrong)
+    metrics = stages.warehouse.table("forest_metrics").read().first()
+    assert (metrics.fp, metrics.fn) == tuple(wrong.where(f"label = {n}").count() for n in (0, 1))
+
+
+def test_the_alert_threshold_spends_its_budget_on_held_out_rows(where, stages):
+    alerts = models.forest_alert_threshold(*where).toPandas()
+    benign = alerts.query("source == 'holdout' and label == 0").probability
+    fitting = (p for p in [0, *benign.unique()] if 100 * (benign > p).sum() <= len(benign))
+    assert set(alerts.threshold) == {min(fitting)}
+    assert alerts.alert.equals(alerts.probability > alerts.threshold)
+
+    metrics = stages.warehouse.table("forest_alert_metrics").read()
+    false_alarms = dict(rows_of(metrics, "source", "fp"))
+    assert false_alarms.keys() == {"holdout", "second"}
+    for source, own in alerts.groupby("source"):
+        assert (own.position == own.probability.rank(method="min", ascending=False)).all()
+        assert own.probability.nunique() > 20 and ((own.probability - own.label) ** 2).mean() < 0.1
+        assert false_alarms[source] == (own.alert & (own.label == 0)).sum()
+
+
+@pytest.mark.parametrize("budget, threshold", [(0, 1.0), (0.29, 0.71), (0.999, 0.01), (1, 0.0)])
+def test_the_threshold_at_the_edges_of_the_budget(spark, budget, threshold):
+    scored = spark.range(1, 101).selectExpr("'a' AS source", "id / 100 AS probability", "0 label")
+    assert with_alerts(scored, "a", budget).first().threshold == threshold
+
+
+def test_only_the_client_rate_catches_generated_amplification(where, stages):
+    scored = models.train_on_generated_mix(*where).toPandas()
+    assert not scored.duplicated(["base_id", "kind"]).any()
+    sizes = scored.kind.value_counts()
+    assert sizes["amplification"] / sizes["benign"] == approx(0.3, abs=0.02)
+    per_client = scored.groupby(["min", "src_ip"]).kind.transform("size")
+    assert scored.ipc.to_numpy() == approx(np.log(per_client.to_numpy()))
+
+    verdicts = ["prediction_f7", "prediction_f8"]
+    flagged = scored.groupby("kind")[verdicts].mean()
+    assert flagged.loc["subdomain"].min() >= 0.5
+    assert flagged.prediction_f7["amplification"] >= 0.9 > flagged.prediction_f8["amplification"]
+    assert scored.query("label == 0")[verdicts].mean().max() <= 0.05
+    saved = stages.warehouse.model("mix_forest_f8")
+    assert classifiers.feature_order(saved.load()) == list(ZONE_FEATURES)
+    rescored = training.score(stages.warehouse, stages.features().read(), "mix_forest_f8", 5, True)
+    assert rescored.columns == ["id", "name", *ZONE_FEATURES, "label", "probability", "prediction"]
+    missed = dict(rows_of(stages.warehouse.table("mix_forest_f8_metrics").read(), "kind", "fn"))
+    expected = len(scored.query("kind == 'amplification' and prediction_f8 == 0"))
+    assert missed["amplification"] == expected
+
 
 def test_the_forest_learns_from_logs(where, medium_data):
     predictions = models.train_forest_on_log(*where)
@@ -101,8 +163,11 @@ def test_the_forest_learns_from_logs(where, medium_data):
     assert recalls(predictions)[1] >= 0.85
 
 
-def test_the_perceptron_sees_the_logarithm_of_the_score(where, medium_data):
+def test_the_perceptron_sees_the_logarithm_of_the_score(where, stages, medium_data):
     predictions = models.train_mlp(*where)
+    fitted = stages.warehouse.model(training.PERCEPTRON).load().stages[-1]
+    settings = fitted.getLayers(), fitted.getSeed(), fitted.getMaxIter(), fitted.getTol()
+    assert settings == ([7, 17, 2], 1234, 3000, 1e-6)
     expected = held_out("feature_table", score="CASE WHEN score > 0 THEN ln(score) ELSE 0 END")
     assert_matches_sql(predictions.drop("prediction"), expected, medium_data)
     assert recalls(predictions)[0] >= 0.9
@@ -138,16 +203,22 @@ def test_a_training_set_keeps_every_copy(spark):
         classifiers.fit(classifiers.forest(["gpm"]), rows.limit(0))
 
 
-def test_a_condensed_set_counts_every_row_and_trains_as_well(stages, monkeypatch):
-    train, test = split_train_test(usable_rows(stages.features().read()))
-    plain_accuracy, _ = recalls(classifiers.predict(stages.forest().load(), test))
-    monkeypatch.setattr("floodmark.ml.training_set.CONDENSE_ABOVE_ROWS", 1000)
-    with training_set(train, FEATURES, condense=True) as prepared:
-        assert prepared.count() < 0.75 * train.count()
-        weights = dict(rows_of(prepared.groupBy("label").sum("weight")))
-        assert weights == approx(dict(rows_of(train.groupBy("label").count())))
-    accuracy, _ = recalls(classifiers.predict(classifiers.fit(classifiers.forest(), train), test))
-    assert accuracy == approx(plain_accuracy, abs=0.01)
+def test_a_large_set_is_fitted_unaltered(spark):
+    rates = spark.range(500_004).selectExpr("96 + id % 12 AS rate")
+    rows = rates.selectExpr("ln(rate) AS gpm", "double(rate > 101) AS label")
+    model = classifiers.fit(classifiers.forest(["gpm"]), rows)
+    assert recalls(classifiers.predict(model, rows.distinct()))[0] == 1.0
+
+
+def test_a_bounded_training_set_is_a_repeatable_sample_of_unaltered_rows(spark):
+    def sample(rows):
+        with training_set(rows, ["gpm"], max_training_rows=300) as prepared:
+            return [gpm for gpm, _ in rows_of(prepared)]
+
+    rows = spark.range(9000).selectExpr("if(id < 3000, 0, id / 7) AS gpm", "1.0D AS label")
+    drawn = sample(rows)
+    assert (len(drawn), drawn.count(0)) == (300, 100)
+    assert set(drawn) <= {n / 7 for n in range(9000)} and drawn == sample(rows.repartition(5))
 
 
 def test_the_time_holdout_tests_the_last_minutes(where, stages):
@@ -222,6 +293,20 @@ def test_fewer_kinds_of_client_than_clusters(spark, kinds):
     assert set(found) == {(kind + 1, kind) for kind in range(kinds)}
 
 
+def test_the_anomaly_ranking_covers_all_zone_minutes_and_puts_floods_first(where, medium_data):
+    ranking = traffic.zone_anomaly_scores(*where)
+    sizes = "SELECT minute, sld, count(*) AS n_queries FROM logged_queries GROUP BY ALL"
+    expected = with_definitions(f"-- uses: logged_queries\n{sizes}")
+    assert_matches_sql(ranking.select("minute", "sld", "n_queries"), expected, medium_data)
+
+    ranking = ranking.toPandas().sort_values("position")
+    assert ranking.position.tolist() == list(range(1, len(ranking) + 1))
+    assert ranking.anomaly_score.is_monotonic_decreasing
+    attacked = run_sql("FROM attacked_zones", medium_data)["sld"].to_pylist()
+    floods = ranking[ranking.sld.isin(attacked) & (ranking.n_queries > 96)]
+    assert floods.position.median() < 0.05 * len(ranking)
+
+
 def test_planted_attacks_of_three_kinds_rank_first(spark):
     rng = random.Random(6)
 

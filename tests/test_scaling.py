@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodmark.operators import joins, ordering
+from floodmark.operators.features import with_features
 from floodmark.plans import floods, recorded_tree, traffic
+from floodmark.plans.stages import Stages
+from floodmark.streaming.verdicts import ScoreIndex
 from tests.helpers import assert_same_rows, frame, rows_of
 
 
@@ -78,6 +81,30 @@ def test_the_flood_report_is_one_narrow_scan_and_one_shuffle(spark, small_data,
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_the_feature_table_scans_its_input_three_times(spark, small_data, as_if_large, capsys):
+    stages = Stages(spark, small_data)
+    table = with_features(stages.data.labelled_queries(), stages.name_scores().read())
+    table.collect()
+    plan = plan_of(table, capsys)
+    executed = re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    locations = dict(re.findall(r"(?s)\((\d+)\) Scan parquet.*?Location: ([^\n]*)", plan))
+    assert sum("labelled_queries" in locations[scan] for scan in executed) == 3
+
+
+def test_a_minute_never_shuffles_the_score_table(spark, warehouse, as_if_large, capsys):
+    def publish(score):
+        scores.replace(spark.range(99).selectExpr("string(id) AS name", f"{score}D AS score"))
+        return index.scores_of(frame(spark, ["7", "7", "unknown"], "name string"))
+
+    scores = warehouse.table("scores")
+    index = ScoreIndex(scores)
+    assert rows_of(publish(1)) == [("7", 1)]
+    lookup = publish(2)
+    assert rows_of(lookup) == [("7", 2)]
+    assert "Exchange" not in plan_of(lookup, capsys).partition("InMemoryTableScan")[0]
+    index.close()
+
+
 def test_tree_metrics_need_no_join(spark, small_data, capsys):
     plan = plan_of(recorded_tree.recorded_tree_metrics(spark, small_data), capsys)
     assert "Join" not in plan and "PushedFilters: [IsNotNull(sld)]" in plan

@@ -6,24 +6,25 @@ from types import SimpleNamespace
 
 import pytest
 
-from floodmark.storage import table as table_module
-from floodmark.storage.catalog import register_table
+from floodmark.storage import versions
 from floodmark.storage.folder import Folder
 from floodmark.storage.scratch import (
     SHARED_FOLDER_SETTING,
+    Iterations,
     discard_scratch,
     materialize,
     shared_folder,
 )
-from floodmark.storage.table import Change, Table, by_hour_of
-from floodmark.storage.versions import Version, Versions
+from floodmark.storage.table import Table
 from tests.helpers import PowerCut, cut_power, frame, rows_of
 
 COUNTS = "minute bigint, n bigint"
+BY_HOUR = {"hour": "floor(minute / 60)"}
 
 
 def test_a_missing_table_reads_as_empty_only_with_a_schema(warehouse):
     assert warehouse.table("counts", schema=COUNTS).read().count() == 0
+    assert warehouse.growing_table("counts", COUNTS, BY_HOUR).read().count() == 0
     with pytest.raises(FileNotFoundError):
         warehouse.table("counts").read()
 
@@ -41,22 +42,35 @@ def test_an_interrupted_write_leaves_the_old_table(spark, warehouse, monkeypatch
     assert (warehouse.table("numbers").replace(spark.range(3)).count(), earlier.count()) == (3, 2)
 
 
-def test_a_change_counts_once_and_rewrites_only_its_partitions(spark, warehouse):
-    def reopened():
-        return warehouse.table("counts", by_hour_of("minute"), COUNTS)
+def test_a_write_replaces_only_its_partitions_and_can_be_repeated(spark, warehouse):
+    earlier_run, table = (warehouse.growing_table("counts", COUNTS, BY_HOUR) for _ in range(2))
+    earlier_run.write(frame(spark, [(-1, 1), (60, 1)], COUNTS))
+    untouched = table.read([-1]).inputFiles()
+    for _ in range(3):
+        table.write(frame(spark, [(60, 3), (61, 7), (120, 1)], COUNTS))
 
-    reopened().accumulate(frame(spark, [(-1, 1), (60, 1)], COUNTS), ["minute"], Change("a", 0))
-    untouched = reopened().read({"-1"}).inputFiles()
-    for change in (Change("a", 1), Change("a", 1), Change("a", 0)):
-        reopened().accumulate(frame(spark, [(60, 2), (61, 5)], COUNTS), ["minute"], change)
-    reopened().upsert(frame(spark, [(61, 7), (120, 1)], COUNTS), ["minute"], Change("b"))
+    assert rows_of(table.read()) == [(-1, 1), (60, 3), (61, 7), (120, 1)]
+    assert rows_of(spark.read.parquet(table.folder.path), "minute", "n") == rows_of(table.read())
+    assert table.read([-1, 99]).inputFiles() == untouched != []
+    (of_earlier_run,) = table.unused_folders()
+    assert rows_of(spark.read.parquet(f"{of_earlier_run}/*.parquet")) == [(60, 1)]
 
-    assert rows_of(reopened().read()) == [(-1, 1), (60, 3), (61, 7), (120, 1)]
-    assert reopened().read({"-1"}).inputFiles() == untouched != []
+
+def test_sql_sees_a_table_that_is_replaced_or_grows_after_registering(spark, warehouse):
+    growing = warehouse.growing_table("growing", COUNTS, BY_HOUR)
+    growing.write(frame(spark, [(0, 1)], COUNTS))
+    warehouse.table("replaced").replace(spark.range(3))
+    for name in ("growing", "replaced"):
+        warehouse.stored(name).register("default", name)
+    assert (spark.table("growing").count(), spark.table("replaced").count()) == (1, 3)
+
+    growing.write(frame(spark, [(60, 1)], COUNTS))
+    warehouse.table("replaced").replace(spark.range(9))
+    assert (spark.table("growing").count(), spark.table("replaced").count()) == (2, 9)
 
 
 def test_only_a_writers_own_superseded_files_are_removed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "KEPT_VERSIONS", 2)
+    monkeypatch.setattr(versions, "KEPT_VERSIONS", 2)
     of_earlier_run = warehouse.table("numbers").replace(spark.range(1))
     table = warehouse.table("numbers")
     foreign = Path(table.folder / "notes.txt")
@@ -68,12 +82,21 @@ def test_only_a_writers_own_superseded_files_are_removed(spark, warehouse, monke
     assert (foreign.exists(), of_earlier_run.count(), table.read().count()) == (True, 1, 6)
 
 
-def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
-    first, second = (Versions(Folder(spark, tmp_path)) for _ in range(2))
-    first.publish(Version(1, notes={"by": "first"}))
+def test_a_second_writer_cannot_take_the_same_marker(spark, tmp_path):
+    first, second = (Folder(spark, tmp_path) for _ in range(2))
+    first.create_text("marker", "first")
     with pytest.raises(FileExistsError):
-        second.publish(Version(1, notes={"by": "second"}))
-    assert second.latest().notes == {"by": "first"}
+        second.create_text("marker", "second")
+    assert second.read_text("marker") == "first"
+
+
+def test_a_loop_keeps_only_its_last_steps(spark):
+    steps, rows, files = Iterations(spark), spark.range(1).coalesce(1), []
+    for _ in range(4):
+        rows = steps.materialize(rows.selectExpr("id + 1 AS id"))
+        files += rows.inputFiles()
+    assert rows.first().id == 4
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [0, 0, 1, 1]
 
 
 def test_intermediate_rows_go_to_the_shared_folder_until_discarded(spark):
@@ -91,15 +114,15 @@ def test_a_managed_table_is_never_dropped_for_a_new_entry(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(5))
     with pytest.raises(ValueError, match="not an external table"):
-        register_table(table, "default", "kept")
-    register_table(table, "default", "numbers")
+        table.register("default", "kept")
+    table.register("default", "numbers")
     assert (spark.table("kept").count(), spark.table("numbers").count()) == (3, 5)
 
 
 def test_a_table_under_a_relative_path_can_be_registered(spark, tmp_path):
-    table = Table(spark, os.path.relpath(tmp_path / "it's here"), by_hour_of("id"))
-    table.replace(spark.range(100))
-    register_table(table, "default", "relative")
+    table = Table(spark, os.path.relpath(tmp_path / "it's here"))
+    table.replace(spark.range(100).toDF("minute"), BY_HOUR)
+    table.register("default", "relative")
     assert spark.table("relative").where("hour = 1").count() == 40
 
 

@@ -1,31 +1,35 @@
 """Streams give the batch answer however they are cut, and whenever they are stopped."""
 
 import random
-from dataclasses import replace
+import time
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from floodmark.ml import classifiers
 from floodmark.operators import joins
+from floodmark.operators.features import FEATURES
 from floodmark.operators.logs import parse_log
 from floodmark.plans import streams
 from floodmark.plans.definitions import definition, definition_names, with_definitions
 from floodmark.plans.stages import Stages
 from floodmark.sources import schemas
 from floodmark.sources.dataset import Dataset
-from floodmark.sources.topic import kafka_records, recorded_topic
-from floodmark.streaming import alerts, arrival, log_time, verdicts
-from floodmark.streaming.records import snapshot_stream
+from floodmark.sources.topic import kafka_records, kafka_topic, live_topic, recorded_topic
+from floodmark.streaming import alerts, arrival, log_time, suppression, verdicts
+from floodmark.streaming.records import parse_stream, snapshot_stream
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     cut_power,
     envelope,
+    frame,
     log_line,
     rows_of,
     run_query,
+    run_sql,
     write_parquet,
 )
 from tests.odd_tables import START, write_odd_tables
@@ -53,6 +57,12 @@ def with_a_lagging_shard(records):
     return pieces
 
 
+def by_shard(records):
+    """One piece per shard, so that no minute is whole before the last piece."""
+    shards = sorted({record[0] for record in records})
+    return [[record for record in records if record[0] == shard] for shard in shards]
+
+
 def newest_first(records):
     """The second hour, then the first, and last the minute that joins their floods."""
     pieces = [[], [], []]
@@ -89,6 +99,12 @@ def run_through_a_failure(run):
     return run()
 
 
+def wait_until(query, condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert not query.awaitTermination(0.3) and time.monotonic() < deadline
+
+
 def balanced_accuracy(table):
     per_label = table.selectExpr("label", "int(label = prediction) AS hit").groupBy("label")
     return sum(recall for _, recall in rows_of(per_label.avg("hit"))) / 2
@@ -105,13 +121,14 @@ def test_stragglers_and_failures_change_nothing(
         Stages(spark, straggling_data, tmp_path).log_name_scores()
     # Stored tables are thinned out before a join, as large ones would be.
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
-    # The second commit is either a later micro-batch or the second table of the first one.
-    cut_power(monkeypatch, at_commits={2})
+    # The third commit is in a later micro-batch, or comes after a part of the first is stored.
+    cut_power(monkeypatch, at_commits={3})
     assert_matches_sql(run_through_a_failure(run), definition(name), straggling_data)
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_flood_alerts", "stream_name_history", "stream_running_errors"]
+    "name",
+    ["stream_flood_alerts", "stream_name_history", "stream_running_errors", "stream_features"],
 )
 def test_a_micro_batch_that_was_stored_but_not_checkpointed_counts_once(
     spark, straggling_data, tmp_path, name
@@ -134,18 +151,21 @@ def test_a_recording_can_be_read_backwards(spark, one_file_per_batch, tmp_path,
 
 
 def test_the_name_history_is_whole_between_merges(spark, straggling_data, warehouse):
-    history = log_time.NameHistory(warehouse, merge_every=2)
+    history = log_time.NameHistory(warehouse, merge_share=0.5)
     history.start_from(parse_log(Dataset(spark, straggling_data).log_lines()))
     topic = recorded_topic(spark, f"{straggling_data}/topic_records.parquet", files_per_batch=1)
     log_time.query_stream(topic, warehouse, history).start().awaitTermination()
-    assert len(history.table.version().folders) == 2
+    assert history.table.version().number == 2 and history.table.version().notes["through"] < 2
     assert_matches_sql(history.read(), definition("stream_name_history"), straggling_data)
 
 
-def test_each_minute_is_computed_once_while_a_shard_lags(
-    spark, one_file_per_batch, tmp_path, monkeypatch
+@pytest.mark.parametrize(
+    "cut, n_writes", [(with_a_lagging_shard, 3), (by_shard, 1), (newest_first, 2)]
+)
+def test_each_minute_is_written_once_and_as_soon_as_it_is_whole(
+    spark, one_file_per_batch, tmp_path, monkeypatch, cut, n_writes
 ):
-    data = write_odd_tables(tmp_path / "data", with_a_lagging_shard)
+    data = write_odd_tables(tmp_path / "data", cut)
     compute, released = verdicts.Features.compute, []
 
     def recording_compute(sink, queries, minutes):
@@ -155,19 +175,91 @@ def test_each_minute_is_computed_once_while_a_shard_lags(
     monkeypatch.setattr(verdicts.Features, "compute", recording_compute)
     result = streams.stream_features(spark, data, str(tmp_path))
     assert_matches_sql(result, definition("stream_features"), data)
-    assert len(released) == 4
+    assert len(released) == n_writes
     assert sum(map(len, released)) == len(set().union(*released))
 
 
-def test_a_watermark_frees_state_without_changing_the_rates(spark, warehouse, tmp_path):
-    data = write_odd_tables(tmp_path / "data", with_a_lagging_shard)
-    topic = recorded_topic(spark, f"{data}/topic_records.parquet", files_per_batch=1)
-    stream = arrival.zone_rate_stream(replace(topic, max_lag="3 minutes"), warehouse)
-    query = stream.start()
-    query.awaitTermination()
-    rates = stream.sinks[-1].read()
-    assert_matches_sql(rates, definition("stream_zone_stats"), data)
-    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal < rates.count() / 2
+def test_a_silent_live_topic_still_gets_its_last_verdicts(
+    spark, medium_data, medium_warehouse, warehouse, tmp_path
+):
+    stages = Stages(spark, medium_data, medium_warehouse)
+    lookups = verdicts.Lookups(stages.data.attacked_zones(), pair_model=stages.pair_model())
+    records = extended_topic(spark, tmp_path / "topic", 0, [QUERY] * 3).records
+    topic = live_topic(records, "1 second", patience=1)
+    stream = verdicts.verdict_stream(topic, warehouse, lookups, stages.forest())
+    query, sink = stream.start(), stream.sinks[-1]
+    try:
+        wait_until(query, lambda: sink.progress.was_passed(FIRST_MINUTE))
+        assert sink.read().count() == 3
+        extended_topic(spark, tmp_path / "topic", 1, [QUERY] * 2)
+        wait_until(query, lambda: sink.progress.was_passed(FIRST_MINUTE + 1))
+        assert sink.read().where("prediction IN (0, 1)").count() == 5 and query.isActive
+    finally:
+        query.stop()
+
+
+def test_a_shard_five_hours_behind_loses_nothing(spark, warehouse, tmp_path):
+    for minute, n_queries in [(0, 1), (300, 2), (301, 1), (0, 4)]:
+        extended_topic(spark, tmp_path / "topic", minute, [QUERY] * n_queries)
+    records = recorded_topic(spark, str(tmp_path / "topic"), files_per_batch=1).records
+    topic, zones = live_topic(records, "1 second"), frame(spark, ["victim"], schemas.ZONES)
+    running = {
+        "n_queries": arrival.zone_rate_stream(topic, warehouse),
+        "n_queries * n_names": arrival.zone_space_stream(topic, warehouse),
+        "tn": arrival.running_error_stream(topic, warehouse, zones),
+    }
+    for count, stream in running.items():
+        query = stream.start()
+        try:
+            wait_until(query, lambda: query.lastProgress and query.lastProgress.batchId >= 3)
+        finally:
+            query.stop()
+        assert stream.sinks[-1].read().selectExpr(f"sum({count})").first()[0] == 8
+
+
+def test_zone_spaces_are_merged_over_micro_batches_and_a_restart(
+    spark, straggling_data, one_file_per_batch, tmp_path, monkeypatch
+):
+    cut_power(monkeypatch, at_commits={6})
+    spaces = run_through_a_failure(
+        lambda: streams.stream_approx_zone_spaces(spark, straggling_data, str(tmp_path))
+    )
+    exact = with_definitions("""-- uses: stream_parse
+        SELECT batch // 60, sld, count(*), count(DISTINCT name), count(DISTINCT src_ip)
+        FROM stream_parse GROUP BY ALL
+    """)
+    for found, true in zip(rows_of(spaces), rows_of(run_sql(exact, straggling_data)), strict=True):
+        assert found[:3] == true[:3] and found[3:] == pytest.approx(true[3:], rel=0.05, abs=1)
+
+
+def test_suppression_learns_names_over_restarts_and_late_records(spark, warehouse, tmp_path):
+    logged = parse_log(frame(spark, [log_line("old.foo.test", ip="10.0.0.9")], schemas.TEXT_LINES))
+
+    def deliver(minute, hosts):
+        values = [envelope(log_line(f"{host}.foo.test")) for host in hosts]
+        topic = extended_topic(spark, tmp_path / "topic", minute, values)
+        actions = suppression.suppression_stream(topic, warehouse, logged).run()
+        return rows_of(actions.where("action != 'pass'"), "name", "action")
+
+    assert deliver(0, ["old", "new"]) == deliver(1, ["flood"] * 96) == []
+    assert deliver(2, ["old", "new"]) == []
+    # One more query makes the middle minute a flood after all.
+    assert deliver(1, ["flood"]) == [("new.foo.test", "drop"), ("old.foo.test", "allow")]
+
+
+def test_a_stream_table_stays_visible_to_sql_and_safe_from_a_new_checkpoint(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def deliver(minute):
+        parse_stream(extended_topic(spark, tmp_path / "topic", minute, [QUERY]), warehouse).run()
+
+    deliver(0)
+    warehouse.stored("parsed_queries").register("default", "parsed_queries")
+    deliver(90)
+    monkeypatch.setattr(warehouse, "checkpoint", lambda name: str(tmp_path / "new checkpoint"))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        deliver(1)
+    assert spark.table("parsed_queries").count() == 2
 
 
 def test_an_alert_is_opened_extended_and_closed_over_restarts(spark, warehouse, tmp_path):
@@ -199,7 +291,7 @@ def test_live_verdicts_equal_batch_scoring(spark, medium_data, medium_warehouse)
     assert_same_rows(result, classifiers.predict(stages.forest().load(), inputs))
     assert balanced_accuracy(result) >= 0.75
     for table, name in [("latest", "stream_snapshot"), ("batch_counts", "stream_batch_counts")]:
-        stored = stages.warehouse.table(f"live_{table}").read()
+        stored = stages.warehouse.stored(f"live_{table}").read().drop("hour")
         assert_matches_sql(stored, definition(name), medium_data)
 
     on_the_clock = streams.stream_live_topic(spark, medium_data, medium_warehouse)
@@ -207,14 +299,30 @@ def test_live_verdicts_equal_batch_scoring(spark, medium_data, medium_warehouse)
     assert not spark.streams.active
 
 
-def test_a_retrained_model_never_scores_a_minute_it_learned_from(
+def test_verdicts_do_not_depend_on_the_cut_or_a_restart(
+    spark, straggling_data, tmp_path, monkeypatch
+):
+    def verdicts_of(files_per_batch):
+        topic = recorded_topic(spark, f"{straggling_data}/topic_records.parquet", files_per_batch)
+        return streams._forest_stream(stages, topic, f"cut_{files_per_batch}").run()
+
+    stages = Stages(spark, straggling_data, tmp_path)
+    at_once = verdicts_of(3)
+    cut_power(monkeypatch, at_commits={12})
+    assert_same_rows(run_through_a_failure(lambda: verdicts_of(1)), at_once)
+    assert at_once.count() == run_sql(definition("stream_parse"), straggling_data).num_rows
+
+
+def test_a_retrained_model_learns_all_minutes_to_the_cut_and_scores_none_of_them(
     spark, straggling_data, one_file_per_batch, tmp_path, monkeypatch
 ):
     def run():
         return streams.stream_model_refresh(spark, straggling_data, str(tmp_path))
 
     stages = Stages(spark, straggling_data, tmp_path)
-    model = stages.log_forest()
+    for _ in range(2):
+        stages.build_log_forest()
+    model = stages.warehouse.model(streams.REFRESHED_FOREST)
     cut_power(monkeypatch, at_commits={13})
     result = run_through_a_failure(run)
 
@@ -226,11 +334,35 @@ def test_a_retrained_model_never_scores_a_minute_it_learned_from(
     assert_matches_sql(result.drop("prediction"), expected, straggling_data)
     assert model.version().number == 2
     assert balanced_accuracy(result) >= 0.8
-    for version in (1, 2):
-        stored = stages.warehouse.table("refreshed_verdicts").read()
+    stored = stages.warehouse.stored("refreshed_verdicts").read().drop("probability")
+    learned = stored.where("model_version = 1").select(*FEATURES, "label")
+    learned = learned.union(stages.log_features().read().select(learned.columns))
+    from_scratch = [stages.log_forest().load(), classifiers.fit(classifiers.forest(), learned)]
+    for version, forest in enumerate(from_scratch, 1):
         scored = stored.where(f"model_version = {version}")
-        rescored = classifiers.predict(model.load(version), scored.drop("prediction"))
-        assert_same_rows(scored, rescored)
+        rescored = classifiers.predict(forest, scored.drop("prediction"))
+        assert_same_rows(scored, rescored.select(scored.columns))
+        saved, fitted = (own.stages[-1].featureImportances for own in (model.load(version), forest))
+        assert saved.toArray() == pytest.approx(fitted.toArray())
+
+
+def test_a_kafka_topic_starts_at_its_newest_offset_and_ticks_every_minute(spark):
+    # A made-up reader stands in for the connector.
+    session, clock = Mock(), spark.readStream.format("rate").load()
+    options = session.readStream.format.return_value.options
+    options.return_value.load.return_value = clock.selectExpr(
+        "0 AS partition", "value AS offset", "timestamp", "X'41' AS value"
+    )
+    topic = kafka_topic(session, "broker.test:9092", "queries", {"minPartitions": "64"})
+    session.readStream.format.assert_called_once_with("kafka")
+    assert options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker.test:9092",
+        "subscribe": "queries",
+        "startingOffsets": "latest",
+        "minPartitions": "64",
+    }
+    assert (topic.interval, topic.recording) == ("60 seconds", None)
+    assert topic.records.dtypes == list(schemas.column_types(schemas.TOPIC_RECORDS).items())
 
 
 def test_kafka_messages_become_topic_records(spark):
