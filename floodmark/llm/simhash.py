@@ -6,7 +6,6 @@ shard searches a tree of its own while its visitors stream past, and passes on o
 keep the same fingerprints connected.
 """
 
-import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, repeat
@@ -68,21 +67,20 @@ def drop_near_duplicates(
     Null ids come last, and different texts under one id are ordered by their hash. Of rows that
     agree in both id and text, any one stays.
     """
-    key = f"_{uuid.uuid4().hex}"
     exceptions = materialize(
         _groups(docs, shingle_words, max_distance, shard_size)
         .where("count > 1 OR n_nodes > 1")
-        .groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads"))
+        .groupBy("key", F.expr("key = leader AS leads"))
         .count()
         .where("count > 1 OR NOT leads")
     )
-    keyed = docs.withColumn(key, _row_key())
-    kept = lookup_join(keyed, exceptions.select(key), [key], "left_anti")
-    repeated_leaders = exceptions.where("leads").select(key)
+    keyed = docs.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    kept = lookup_join(keyed, exceptions.select("key"), ["key"], "left_anti")
+    repeated_leaders = exceptions.where("leads").select("key")
     if not repeated_leaders.isEmpty():
-        copies = lookup_join(keyed, repeated_leaders, [key], "left_semi")
-        kept = kept.union(copies.dropDuplicates([key]))
-    return kept.drop(key)
+        copies = lookup_join(keyed, repeated_leaders, ["key"], "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _row_key() -> Column:
