@@ -64,8 +64,15 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
     """The same rows in batches with about `limit` bytes in their column `text`."""
-    for batch in batches:
-        yield from (batch[rows] for rows in chunks(batch["text"], limit))
+    held, n_bytes = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= limit:
+            joined, held, n_bytes = pa.concat_batches(held), [], 0
+            yield from (joined[rows] for rows in chunks(joined["text"], limit))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def keyed_runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from floodmark.llm.learning import Weights, embedding_gradient, random_matrix, softmax
+from floodmark.llm.learning import Weights, embedding_gradient, random_matrix
 
 PADDING = 256
 
@@ -86,7 +86,12 @@ def _both_ways(by_position: np.ndarray) -> np.ndarray:
 
 
 def _combine(weights: Weights, votes: np.ndarray) -> np.ndarray:
-    return softmax(votes[:, 0] + votes[::-1, 1] + weights["bias"], axis=1)
+    """The softmax of what the two directions say about each position."""
+    logits = votes[:, 0] + votes[::-1, 1] + weights["bias"]
+    logits -= logits.max(1, keepdims=True)
+    odds = np.exp(logits, out=logits)
+    odds *= 1 / odds.sum(1, keepdims=True)
+    return odds
 
 
 def _steps(weights: Weights, embedded: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

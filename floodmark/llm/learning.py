@@ -1,4 +1,4 @@
-"""What the two small neural networks share: weights, softmax and the optimizer."""
+"""What the two small neural networks share: starting weights, embeddings and the optimizer."""
 
 import numpy as np
 
@@ -10,14 +10,6 @@ def random_matrix(random: np.random.Generator, shape: tuple[int, ...], inputs: i
     return (random.standard_normal(shape) / np.sqrt(inputs)).astype(np.float32)
 
 
-def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
-    """Turn `logits` into probabilities, in place."""
-    logits -= logits.max(axis, keepdims=True)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis, keepdims=True)
-    return logits
-
-
 def embedding_gradient(symbols: np.ndarray, gradients: np.ndarray, n_symbols: int) -> np.ndarray:
     """Add up, for each symbol, the gradients of its uses. The first axis is the embedding's."""
     symbols = symbols.ravel().astype(np.intp)

@@ -12,7 +12,7 @@ comes from exact counts of every word in the corpus, which stay in a distributed
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.llm import window_network
-from floodmark.llm.arrays import Batches, flat_bytes, list_array, offsets_of, owners, text_chunks
+from floodmark.llm.arrays import Batches, list_array, offsets_of, owners, text_chunks
 from floodmark.llm.frames import for_kernels, stored_with_key, text_bytes
+from floodmark.llm.hashing import HashTable
 from floodmark.llm.learning import Adam, Weights
-from floodmark.llm.words import Words, word_hashes
-from floodmark.operators.joins import salted_join
+from floodmark.llm.words import Words
 from floodmark.storage.scratch import materialize
 
 # Added to the count of every word, and of one unseen word in each class.
@@ -43,6 +43,7 @@ WORDS_PER_COPY = 500_000
 
 _BORDER = EMBEDDED_WORDS + N_FORMS
 _WORDS_PER_STEP = 1024
+_CHUNKS_PER_COUNT = 8
 # Sums are taken in whole multiples of this, so that they do not depend on the order of the rows.
 _QUANTUM = 2.0**-30
 
@@ -51,7 +52,7 @@ class _Tokens(NamedTuple):
     """The words of some texts as the model sees them."""
 
     per_text: np.ndarray
-    hashes: np.ndarray
+    keys: np.ndarray
     corpus_counts: np.ndarray
     classes: np.ndarray
     contexts: np.ndarray
@@ -59,11 +60,10 @@ class _Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest words, sorted by hash, with the rank of each by count. Tasks hold a copy."""
+    """What tasks know of the corpus: the `ranks` of its commonest words, and `counts` by rank."""
 
-    hashes: np.ndarray
+    ranks: HashTable
     counts: np.ndarray
-    ranks: np.ndarray
     form_classes: np.ndarray
     class_counts: np.ndarray
     reach: int
@@ -71,18 +71,16 @@ class Vocabulary:
     def tokens(self, texts: pa.Array) -> _Tokens:
         """Look up every word. The corpus count is 0 for words that are not among the commonest."""
         words = Words(texts)
-        hashes, forms, uses = _word_types(words)
-        at = np.searchsorted(self.hashes, hashes)
-        is_listed = np.append(self.hashes, 0)[at] == hashes
-        counts, ranks = np.zeros(len(hashes), np.int64), np.full(len(hashes), EMBEDDED_WORDS)
-        counts[is_listed], ranks[is_listed] = self.counts[at[is_listed]], self.ranks[at[is_listed]]
+        keys = _word_keys(words)
+        ranks, forms = self.ranks.get(keys), keys & N_FORMS - 1
+        counts = np.append(self.counts, 0).take(ranks, mode="clip")
         classes = np.where(ranks < WORD_CLASSES, ranks, self.form_classes[forms])
 
         places = np.arange(len(words)) + self.reach * (owners(words.counts) + 1)
         line = np.full(len(words) + self.reach * (len(texts) + 1), _BORDER, np.int16)
-        line[places] = np.where(ranks < EMBEDDED_WORDS, ranks, EMBEDDED_WORDS + forms)[uses]
+        line[places] = np.where(ranks < EMBEDDED_WORDS, ranks, EMBEDDED_WORDS + forms)
         sides = [line[places + step] for step in range(-self.reach, self.reach + 1) if step]
-        return _Tokens(words.counts, hashes[uses], counts[uses], classes[uses], np.stack(sides))
+        return _Tokens(words.counts, keys, counts, classes, np.stack(sides))
 
 
 @dataclass(frozen=True)
@@ -115,8 +113,8 @@ def fit_masked_model(
     texts = for_kernels(docs.select(text_bytes(), draw.alias("draw")))
     word_counts = materialize(
         texts.select("text")
-        .mapInArrow(_count_words, "word long, form long, count long")
-        .groupBy("word", "form")
+        .mapInArrow(_count_words, "word long, count long")
+        .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
     vocabulary = _vocabulary(word_counts, max(words_in_memory, EMBEDDED_WORDS), reach)
@@ -130,7 +128,7 @@ def fit_masked_model(
         share = texts.where(f"draw >= {low} AND draw < {high}").select("text")
         copies = share.coalesce(int(n_words // WORDS_PER_COPY) + 1)
         weights = _train_copies(copies, vocabulary, weights, learning_rate / turn**0.5, seed + turn)
-    return MaskedModel(weights, vocabulary, word_counts.select("word", "count"))
+    return MaskedModel(weights, vocabulary, word_counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -147,10 +145,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
             tokens = vocabulary.tokens(rows["text"])
             in_class = (tokens.corpus_counts + SMOOTHING) / vocabulary.class_counts[tokens.classes]
             logs = np.log(in_class)
-            for first in range(0, len(logs), _WORDS_PER_STEP):
-                part = slice(first, first + _WORDS_PER_STEP)
-                contexts, classes = tokens.contexts[:, part], tokens.classes[part]
-                logs[part] += window_network.log_probabilities(weights, contexts, classes)
+            logs += window_network.log_probabilities(weights, tokens.contexts, tokens.classes)
             is_rare = tokens.corpus_counts == 0
             rare_offsets = offsets_of(is_rare)[offsets_of(tokens.per_text)]
             sums = np.bincount(owners(tokens.per_text), logs, len(rows))
@@ -159,7 +154,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
                     "doc_id": rows["doc_id"],
                     "n_tokens": tokens.per_text,
                     "as_if_unseen": sums.astype(float),
-                    "rare_words": list_array(tokens.hashes[is_rare], rare_offsets),
+                    "rare_words": list_array(tokens.keys[is_rare], rare_offsets),
                 }
             )
 
@@ -168,8 +163,10 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     scored = stored_with_key(texts.mapInArrow(score, layout), "row")
     rare_words = scored.select("row", F.explode("rare_words").alias("word"))
     gain = F.rint(F.log1p(F.col("count") / SMOOTHING) / _QUANTUM).cast("long")
+    # The corpus's hot words never get here. Both sides are plain scans, so adaptive execution can
+    # split a word that is hot only in other documents.
     gains = (
-        salted_join(rare_words, model.word_counts, ["word"], "inner")
+        rare_words.join(model.word_counts, "word")
         .groupBy("row")
         .agg((F.sum(gain) * _QUANTUM).alias("gain"))
     )
@@ -182,36 +179,36 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-def _word_types(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and form of each different word, and for every word its index among them."""
-    distinct, uses = words.distinct()
-    data, offsets = flat_bytes(distinct)
-    first, last = data[offsets[:-1]], data[offsets[1:] - 1]
+def _word_keys(words: Words) -> np.ndarray:
+    """A hash of each word, whose lowest bits are the word's form."""
+    first, last = words.outer_bytes()
     forms = last + 256 * ((first >= ord("A")) & (first <= ord("Z")))
-    return word_hashes(distinct)[0].view(np.int64), forms, uses
+    return words.hashes()[0].view(np.int64) & -N_FORMS | forms
 
 
 def _count_words(batches: Batches) -> Batches:
-    for rows in text_chunks(batches):
-        hashes, forms, uses = _word_types(Words(rows["text"]))
-        yield pa.record_batch({"word": hashes, "form": forms, "count": np.bincount(uses)})
+    keys = (_word_keys(Words(rows["text"])) for rows in text_chunks(batches))
+    for several in batched(keys, _CHUNKS_PER_COUNT):
+        words, counts = np.unique(np.concatenate(several), return_counts=True)
+        yield pa.record_batch({"word": words, "count": counts})
 
 
 def _vocabulary(word_counts: DataFrame, size: int, reach: int) -> Vocabulary:
     commonest = word_counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    hashes, forms, counts = (column.to_numpy() for column in commonest.columns)
+    keys, counts = (column.to_numpy() for column in commonest.columns)
+    per_form = word_counts.groupBy(F.pmod("word", N_FORMS))
     by_form = np.zeros(N_FORMS)
-    for form, total in word_counts.groupBy("form").agg(F.sum(F.col("count") + SMOOTHING)).collect():
+    for form, total in per_form.agg(F.sum(F.col("count") + SMOOTHING)).collect():
         by_form[form] = total
     alone = counts[:WORD_CLASSES] + SMOOTHING
-    np.subtract.at(by_form, forms[:WORD_CLASSES], alone)
+    np.subtract.at(by_form, keys[:WORD_CLASSES] % N_FORMS, alone)
 
     form_ranks = np.argsort(np.argsort(-by_form, kind="stable"))
     form_classes = WORD_CLASSES + np.minimum(form_ranks, FORM_CLASSES - 1)
     class_counts = np.bincount(form_classes, by_form) + SMOOTHING
     class_counts[: len(alone)] = alone
-    ranks = np.argsort(hashes)
-    return Vocabulary(hashes[ranks], counts[ranks], ranks, form_classes, class_counts, reach)
+    ranks = HashTable(keys, np.arange(len(keys)), missing=size)
+    return Vocabulary(ranks, counts, form_classes, class_counts, reach)
 
 
 def _train_copies(

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 
 from floodmark.llm.arrays import offsets_of, ranges
+from floodmark.llm.hashing import HashTable
 
 # Stands for padding among tokens, and for "cannot be merged" among ranks.
 NONE = np.iinfo(np.int32).max
@@ -16,7 +17,7 @@ MAX_MATRIX_WIDTH = 1024
 
 
 class PairTable:
-    """An open-addressing hash table from two adjacent tokens to the token that they merge into.
+    """A hash table from two adjacent tokens to the token that they merge into.
 
     A token's id is its rank, so the smallest result is also the merge to make first.
     """
@@ -28,31 +29,11 @@ class PairTable:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        keys, merged = np.array(merges, np.int64).reshape(-1, 2).T
-        self._bits = (4 * len(keys) + 1).bit_length()
-        self._keys = np.full(1 << self._bits, -1, np.int64)
-        self._merged = np.full(1 << self._bits, NONE, np.int32)
-        slots = self._home(keys)
-        while len(keys):
-            is_free = self._keys[slots] < 0
-            self._keys[slots[is_free]] = keys[is_free]
-            won = self._keys[slots] == keys
-            self._merged[slots[won]] = merged[won]
-            keys, merged, slots = keys[~won], merged[~won], (slots[~won] + 1) % len(self._keys)
+        self._table = HashTable(*np.array(merges, np.int64).reshape(-1, 2).T, missing=NONE)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token for each pair, or `NONE`."""
-        keys = (left.astype(np.int64) << 32 | right).ravel()
-        slots, probing = self._home(keys), np.arange(len(keys))
-        while len(probing):
-            found = self._keys[slots[probing]]
-            probing = probing[(found != keys[probing]) & (found >= 0)]
-            slots[probing] = (slots[probing] + 1) % len(self._keys)
-        return self._merged[slots].reshape(left.shape)
-
-    def _home(self, keys: np.ndarray) -> np.ndarray:
-        scattered = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (scattered >> np.uint64(64 - self._bits)).astype(np.intp)
+        return self._table.get((left.astype(np.int64) << 32 | right).ravel()).reshape(left.shape)
 
 
 def merge_pieces(

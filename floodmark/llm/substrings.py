@@ -32,7 +32,8 @@ from floodmark.llm.arrays import (
     text_chunks,
 )
 from floodmark.llm.frames import for_kernels, stored_with_key, text_bytes
-from floodmark.llm.words import Words, word_hashes
+from floodmark.llm.hashing import scramble
+from floodmark.llm.words import Words
 from floodmark.storage.scratch import materialize
 
 _RESULT = """
@@ -105,9 +106,8 @@ class _Bundle:
         self.rows = pa.ipc.open_stream(stored["rows"].as_buffer()).read_next_batch()
         self.words = Words(self.rows["text"])
         self.starts = self.words.window_starts(window_words)
-        distinct, uses = self.words.distinct()
         self.high, self.low = (
-            _window_hashes(half[uses], window_words)[self.starts] for half in word_hashes(distinct)
+            _window_hashes(half, window_words)[self.starts] for half in self.words.hashes(2)
         )
         self.addresses = (self.high % n_shards << 32 | self.low >> 32).view(np.int64)
 
@@ -164,7 +164,7 @@ def _estimate(sketches: pa.Table, depth: int, width: int) -> pa.Table:
     codes = np.concatenate([once, often, often]).view(np.uint32).astype(np.uint64)
     repeats = np.ones(len(once) // 4, bool)
     for row in range(depth):
-        cells = (_scramble(codes + (row << 32)) % width).view(np.int64)
+        cells = (scramble(codes + (row << 32)) % width).view(np.int64)
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, np.uint32(1))
         repeats &= counters[cells[: len(repeats)]] > 1
@@ -223,14 +223,7 @@ def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = _scramble(hashes[:-step]) + hashes[step:]
+        hashes = scramble(hashes[:-step]) + hashes[step:]
         hashes ^= hashes >> 29
         covered += step
     return hashes
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The finalizer of SplitMix64, a bijection in which every bit affects every other."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31

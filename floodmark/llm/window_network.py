@@ -1,11 +1,18 @@
 """A feed-forward network that predicts a masked word's class from the words on both sides.
 
-`contexts` is a matrix of symbols with one row per neighbour and one column per masked word.
+`contexts` is a matrix of symbols with one row per neighbour and one column per masked word. Each
+layer's last input is the constant 1, which makes its bias a part of the matrix product.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from floodmark.llm.learning import Weights, embedding_gradient, random_matrix, softmax
+from floodmark.llm.learning import Weights, embedding_gradient, random_matrix
+
+# Products of this many columns stay in the processor's cache, and take half the time per column.
+_COLUMNS_AT_ONCE = 256
+_SAFE_EXPONENT = 80
 
 
 def initial_weights(
@@ -18,45 +25,58 @@ def initial_weights(
 ) -> Weights:
     """Untrained weights, which predict each class by its frequency alone."""
     inputs = n_neighbours * embedding_size
+    output = np.zeros((len(class_counts), hidden_size + 1), np.float32)
+    output[:, -1] = np.log(class_counts / class_counts.sum())
     return {
         "embedding": random_matrix(random, (embedding_size, n_symbols), embedding_size),
-        "hidden": random_matrix(random, (hidden_size, inputs), inputs),
-        "hidden_bias": np.zeros((hidden_size, 1), np.float32),
-        "output": np.zeros((len(class_counts), hidden_size), np.float32),
-        "output_bias": np.log(class_counts / class_counts.sum()).astype(np.float32)[:, None],
+        "hidden": np.pad(random_matrix(random, (hidden_size, inputs), inputs), ((0, 0), (0, 1))),
+        "output": output,
     }
 
 
 def log_probabilities(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The logarithm of the probability of each true class, given its context."""
-    _, _, probabilities = _forward(weights, contexts)
-    chosen = probabilities[classes, np.arange(len(classes))]
+    chosen = np.empty(len(classes), weights["output"].dtype)
+    for part, _, _, odds, totals in _forward(weights, contexts):
+        chosen[part] = odds[classes[part], np.arange(len(totals))] / totals
     return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny))
 
 
 def loss_gradients(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy."""
-    inputs, hidden, d_logits = _forward(weights, contexts)
-    d_logits[classes, np.arange(len(classes))] -= 1
-    d_hidden = weights["output"].T @ d_logits
-    d_hidden *= 1 - hidden * hidden
     embedding_size, n_symbols = weights["embedding"].shape
-    d_inputs = (weights["hidden"].T @ d_hidden).reshape(embedding_size, -1)
-    sums = {
-        "embedding": embedding_gradient(contexts, d_inputs, n_symbols),
-        "hidden": d_hidden @ inputs.T,
-        "hidden_bias": d_hidden.sum(1, keepdims=True),
-        "output": d_logits @ hidden.T,
-        "output_bias": d_logits.sum(1, keepdims=True),
-    }
+    d_embedded = np.empty((embedding_size * len(contexts), len(classes)))
+    sums = {"hidden": 0, "output": 0}
+    to_inputs, to_hidden = (weights[name][:, :-1].T.copy() for name in sums)
+    for part, inputs, hidden, d_logits, totals in _forward(weights, contexts):
+        d_logits *= 1 / totals
+        d_logits[classes[part], np.arange(len(totals))] -= 1
+        d_hidden = to_hidden @ d_logits
+        d_hidden *= 1 - np.square(hidden[:-1])
+        sums["output"] += d_logits @ hidden.T.copy()
+        sums["hidden"] += d_hidden @ inputs.T.copy()
+        d_embedded[:, part] = to_inputs @ d_hidden
+    by_dimension = d_embedded.reshape(embedding_size, -1)
+    sums["embedding"] = embedding_gradient(contexts, by_dimension, n_symbols)
     return {name: total / len(classes) for name, total in sums.items()}
 
 
-def _forward(weights: Weights, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    inputs = weights["embedding"].take(contexts, axis=1).reshape(-1, contexts.shape[1])
-    hidden = weights["hidden"] @ inputs
-    hidden += weights["hidden_bias"]
-    np.tanh(hidden, out=hidden)
-    logits = weights["output"] @ hidden
-    logits += weights["output_bias"]
-    return inputs, hidden, softmax(logits, axis=0)
+def _forward(weights: Weights, contexts: np.ndarray) -> Iterator[tuple]:
+    """For each slice of the columns: both layers' inputs, each class's odds, and their totals."""
+    embedding, output = weights["embedding"], weights["output"]
+    # Hidden units lie between -1 and 1, so the weights alone show whether exp can overflow.
+    may_overflow = abs(output).sum(1).max() > _SAFE_EXPONENT
+    all_classes, inputs = np.ones(len(output), output.dtype), np.empty((0, 0))
+    for first in range(0, contexts.shape[1], _COLUMNS_AT_ONCE):
+        part = slice(first, first + _COLUMNS_AT_ONCE)
+        symbols = contexts[:, part].astype(np.intp)
+        if inputs.shape[1] != symbols.shape[1]:
+            inputs = np.ones((weights["hidden"].shape[1], symbols.shape[1]), output.dtype)
+            hidden = np.ones((output.shape[1], symbols.shape[1]), output.dtype)
+        embedding.take(symbols, axis=1, mode="wrap", out=inputs[:-1].reshape(-1, *symbols.shape))
+        np.tanh(weights["hidden"] @ inputs, out=hidden[:-1])
+        odds = output @ hidden
+        if may_overflow:
+            odds -= odds.max(0)
+        np.exp(odds, out=odds)
+        yield part, inputs, hidden, odds, all_classes @ odds

@@ -1,16 +1,18 @@
 """Words of many texts at once. A word is a run of anything but ASCII white space."""
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from floodmark.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
+from floodmark.llm.arrays import binary_array, flat_bytes, list_array, ranges
+from floodmark.llm.hashing import scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Words of up to this many bytes are hashed all together, eight bytes at a time.
+_SHORT_WORD = 48
+
 
 class Words:
     """The words of non-null UTF-8 texts, numbered from the first text to the last.
@@ -32,17 +34,26 @@ class Words:
     def __len__(self) -> int:
         return len(self._starts)
 
-    @cached_property
-    def values(self) -> pa.Array:
-        """The bytes of each word."""
-        cuts = np.full(2 * len(self) + 1, len(self._data))
-        cuts[:-1:2], cuts[1::2] = self._starts, self._starts + self.lengths
-        return binary_array(self._data, cuts).take(np.arange(0, 2 * len(self), 2))
+    def outer_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last byte of each word."""
+        return self._data[self._starts], self._data[self._starts + self.lengths - 1]
 
-    def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The different words, and for every word its index among them."""
-        encoded = self.values.dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy()
+    def hashes(self, count: int = 1) -> np.ndarray:
+        """`count` rows of independent unsigned 64-bit hashes, with one column per word."""
+        padded = np.concatenate([self._data, np.zeros(8, np.uint8)])
+        eight_bytes_from = np.ndarray(len(self._data), "<u8", padded, strides=(1,))
+        seeds = scramble(np.arange(1, count * _SHORT_WORD + 1, dtype=np.uint64)).reshape(count, -1)
+        hashes, unfinished = seeds.take(self.lengths - 1, axis=1, mode="clip"), slice(None)
+        for done in range(0, _SHORT_WORD, 8):
+            beyond_end = 8 * np.maximum(done + 8 - self.lengths[unfinished], 0)
+            block = eight_bytes_from[self._starts[unfinished] + done] << beyond_end.view(np.uint64)
+            for row in hashes:
+                row[unfinished] = scramble(row[unfinished] ^ block)
+            unfinished = np.flatnonzero(self.lengths > done + 8)
+        for word in unfinished:
+            whole = self._data[self._starts[word] :][: self.lengths[word]]
+            hashes[:, word] = [xxhash.xxh64_intdigest(whole, seed) for seed in range(count)]
+        return hashes
 
     def window_starts(self, length: int) -> np.ndarray:
         """The words at which `length` consecutive words of one text begin."""
@@ -50,13 +61,8 @@ class Words:
 
     def joined(self, keep: np.ndarray | None = None) -> pa.Array:
         """Each text's words, or those marked in `keep`, with one space between them."""
-        values, offsets = self.values, self.offsets
-        if keep is not None:
-            values, offsets = values.filter(keep), offsets_of(keep)[offsets]
-        return pc.binary_join(list_array(values, offsets), b" ")
-
-
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 128-bit hash of each word, as two rows of unsigned 64-bit numbers."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
-    return np.frombuffer(digests, np.uint64).reshape(-1, 2).T.copy()
+        kept = np.arange(len(self)) if keep is None else np.flatnonzero(keep)
+        cuts = np.full(2 * len(self) + 1, len(self._data))
+        cuts[:-1:2], cuts[1::2] = self._starts, self._starts + self.lengths
+        words = binary_array(self._data, cuts).take(2 * kept)
+        return pc.binary_join(list_array(words, np.searchsorted(kept, self.offsets)), b" ")

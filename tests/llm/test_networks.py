@@ -37,11 +37,14 @@ def test_a_label_depends_on_bytes_from_both_directions():
     assert abs(plain - earlier_changed).max() > 1e-4 < abs(plain - later_changed).max()
 
 
-def test_backpropagation_in_the_window_network():
+@pytest.mark.parametrize("output_bias", [0, 1000])
+def test_backpropagation_in_the_window_network(output_bias):
     random = np.random.default_rng(0)
-    contexts, classes = random.integers(0, 7, (4, 30)), random.integers(0, 5, 30)
+    contexts, classes = random.integers(0, 7, (4, 600)), random.integers(0, 5, 600)
+    start = window_network.initial_weights(random, 7, 4, np.ones(5), 3, 6)
+    start["output"][:, -1] += output_bias
     assert_gradients(
-        window_network.initial_weights(random, 7, 4, np.ones(5), 3, 6),
+        start,
         lambda weights: -window_network.log_probabilities(weights, contexts, classes).mean(),
         lambda weights: window_network.loss_gradients(weights, contexts, classes),
     )

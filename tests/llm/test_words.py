@@ -23,6 +23,13 @@ def test_words_never_span_two_texts(texts):
     assert words.joined(np.zeros(len(words), bool)).to_pylist() == [b""] * len(texts)
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    edits = [("a" * n, change, "a" * m) for n in range(60) for change in "\0b" for m in (0, 1, 9)]
+    distinct = [*map("".join, edits), *("a" * n for n in range(1, 60)), "\0\0"]
+    hashes = Words(pa.array([" ".join(distinct), "\t\n".join(distinct[::-1])])).hashes(2)
+    assert (hashes == hashes[:, ::-1]).all() and len(np.unique(hashes)) == 2 * len(distinct)
+
+
 @settings(database=None, deadline=None)
 @given(TEXTS)
 def test_chunks_hold_every_text_once_and_stay_small(texts):
