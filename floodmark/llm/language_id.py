@@ -101,9 +101,12 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
 
 
 def keep_identified(
-    docs: DataFrame, classifier: LanguageClassifier, min_score: float = 0.5
+    docs: DataFrame, classifier: LanguageClassifier, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least this probability."""
+    """The rows, unchanged, whose text is in a learned language with at least this probability.
+
+    The default keeps a text that is half in one learned language and half in another.
+    """
     return for_kernels(docs).where(_prediction(classifier).score >= max(min_score, 1e-12))
 
 
