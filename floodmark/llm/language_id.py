@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.llm import gru
-from floodmark.llm.arrays import Batches, flat_bytes, owners, ranges, struct_array
+from floodmark.llm.arrays import flat_bytes, owners, ranges, struct_array
 from floodmark.llm.frames import for_kernels, kernel_column, text_bytes, with_fields
 from floodmark.llm.learning import Adam, Weights
 from floodmark.operators.ordering import first_per_group
@@ -123,22 +123,16 @@ def _sample(labelled: DataFrame, per_language: int, most: int, size: int, seed:
         draw.alias("draw"),
         F.substring(text_bytes(), start.cast("int"), size).alias("passage"),
     )
-    # Copies of a text share their draw, and could otherwise fill a language's whole sample.
-    leaders = passages.mapInArrow(lambda rows: _first_distinct(rows, per_language), passages.schema)
-    chosen = first_per_group(leaders.distinct(), ["lang"], ["draw"], per_language)
+    # Each language is first thinned to little more than its sample, so the largest is no hot key.
+    # Copies of a text share their draw and count once.
+    n_texts = passages.groupBy("lang").agg(F.count_distinct("draw").alias("n_texts"))
+    largest = F.broadcast(n_texts.orderBy(F.desc("n_texts"), "lang").limit(most))
+    is_early = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_texts") <= 1.5 * per_language + 50
+    thinned = passages.join(largest, "lang").where(is_early).distinct()
+    chosen = first_per_group(thinned, ["lang"], ["draw"], per_language)
     return chosen.orderBy("position", "lang").limit(most).toArrow()
 
 
-def _first_distinct(batches: Batches, count: int) -> Batches:
-    """A task's `count` different passages with the smallest draws, for each language."""
-    kept = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*kept, batch])
-        keys = rows.select(["lang", "draw"]).to_pandas().drop_duplicates().sort_values("draw")
-        kept = rows.take(keys.groupby("lang").head(count).index.to_numpy()).to_batches()
-    yield from kept
-
-
 def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One column of bytes from each start, padded from its end on."""
     positions = starts + np.arange(SEGMENT_BYTES)[:, None]
