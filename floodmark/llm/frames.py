@@ -40,7 +40,10 @@ def kernel_column(kernel: Callable[[pa.Array], pa.Array], values: Column, kind:
     """Apply `kernel` to a column of texts or lists, a bounded chunk at a time."""
 
     def by_chunk(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[rows]) for rows in chunks(batch)])
+        result = pa.concat_arrays([kernel(batch[rows]) for rows in chunks(batch)])
+        # Workers outlive their tasks, and an idle one would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark keeps the optimizer from copying the call into later filters and projections.
     return F.arrow_udf(by_chunk, kind).asNondeterministic()(values)
