@@ -28,8 +28,8 @@ FOREST_SETTINGS = {**TREE_SETTINGS, "numTrees": 20}
 PERCEPTRON_SETTINGS = {"blockSize": 128, "seed": 1234, "maxIter": 3000}
 
 # Each of the perceptron's thousands of iterations is a pass over its training rows, so by default
-# it gets a sample: about sixty rows for each of its 172 weights.
-PERCEPTRON_TRAINING_ROWS = 10_000
+# it gets a sample: about thirty rows for each of its 172 weights.
+PERCEPTRON_TRAINING_ROWS = 5_000
 
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
