@@ -34,8 +34,15 @@ from floodmark.llm.arrays import (
 from floodmark.llm.frames import for_kernels, stored_with_key, text_bytes
 from floodmark.llm.hashing import scramble
 from floodmark.llm.words import Words
+from floodmark.operators.joins import input_bytes
 from floodmark.storage.scratch import materialize
 
+# Every bundle sends a row to every shard. So that those rows stay well filled, both grow with the
+# square root of an input beyond `GROW_ABOVE_BYTES`, until a task needs about a gigabyte.
+WINDOWS_PER_SHARD = 2**20
+GROW_ABOVE_BYTES = 16 * 2**30
+MAX_GROWTH = 16
+
 _RESULT = """
     doc_id long, text binary, n_words long, n_removed long,
     removed array<struct<start long, end long>>
@@ -47,8 +54,8 @@ def remove_repeated_passages(
     window_words: int = 35,
     sketch_depth: int = 3,
     counters_per_window: float = 8,
-    windows_per_shard: int = 2**20,
-    bundle_bytes: int = CHUNK_BYTES,
+    windows_per_shard: int | None = None,
+    bundle_bytes: int | None = None,
 ) -> DataFrame:
     """Cut every word of every window that also starts elsewhere, even in the same document.
 
@@ -57,8 +64,11 @@ def remove_repeated_passages(
     windows are judged on the input rather than on what is left. Every input row gives one row, so
     repeated rows repeat each other; ids may be null. A null text has no words.
 
-    The parameters after `window_words` affect only the cost, never the result.
+    The parameters after `window_words` affect only the cost, never the result. By default,
+    shards and bundles are sized to the input.
     """
+    windows_per_shard = windows_per_shard or int(WINDOWS_PER_SHARD * _growth(docs))
+    bundle_bytes = bundle_bytes or int(CHUNK_BYTES * _growth(docs))
     texts = for_kernels(docs.select(F.col("doc_id").cast("long"), text_bytes()))
     pack = partial(_pack, window_words, bundle_bytes)
     bundles = stored_with_key(texts.mapInArrow(pack, "rows binary, n_windows long"), "bundle")
@@ -136,6 +146,11 @@ class _Bundle:
         return pa.repeat(self.stored["bundle"], times)
 
 
+def _growth(docs: DataFrame) -> float:
+    size = input_bytes(docs) if docs.inputFiles() else 0
+    return min(max(size / GROW_ABOVE_BYTES, 1) ** 0.5, MAX_GROWTH)
+
+
 def _pack(window_words: int, bundle_bytes: int, batches: Batches) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for rows in text_chunks(batches, bundle_bytes):
@@ -165,8 +180,10 @@ def _estimate(sketches: pa.Table, depth: int, width: int) -> pa.Table:
     repeats = np.ones(len(once) // 4, bool)
     for row in range(depth):
         cells = (scramble(codes + (row << 32)) % width).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, np.uint32(1))
+        # Counters stop at two, which is all that the question needs.
+        counters, in_order = np.zeros(width, np.uint8), np.sort(cells)
+        counters[in_order] = 1
+        counters[in_order[1:][in_order[1:] == in_order[:-1]]] = 2
         repeats &= counters[cells[: len(repeats)]] > 1
 
     asked = np.diff(offsets) // 4
