@@ -95,15 +95,23 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     nodes = materialize(
         rows.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("count"))
     )
-    route = partial(_route, _shard_tree(nodes, shard_size), max_distance)
-    links = (
+    links = _links(nodes, _shard_tree(nodes, shard_size), max_distance)
+    return salted_join(rows, materialize(with_components(nodes, links)), ["node"], key_counts=nodes)
+
+
+def _links(nodes: DataFrame, shards: VantageTree, reach: int) -> DataFrame:
+    """Links that connect all fingerprints within `reach` of each other.
+
+    Which links a task passes on depends on the order of its rows, so that order is total. A task
+    that is run again must repeat them exactly, as part of its first output may be in use already.
+    """
+    return (
         nodes.select("node")
-        .mapInArrow(route, "shard long, is_visitor boolean, node long")
+        .mapInArrow(partial(_route, shards, reach), "shard long, is_visitor boolean, node long")
         .repartition("shard")
-        .sortWithinPartitions("shard", "is_visitor")
-        .mapInArrow(partial(_link_shards, max_distance), "node long, other long")
+        .sortWithinPartitions("shard", "is_visitor", "node")
+        .mapInArrow(partial(_link_shards, reach), "node long, other long")
     )
-    return salted_join(rows, materialize(with_components(nodes, links)), ["node"], key_counts=nodes)
 
 
 def _shard_tree(nodes: DataFrame, shard_size: int) -> VantageTree:

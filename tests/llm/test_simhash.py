@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from floodmark.llm import components, queries, vantage_tree
+from floodmark.llm import components, queries, simhash, vantage_tree
 from floodmark.llm.simhash import drop_near_duplicates, group_near_duplicates
 from floodmark.llm.vantage_tree import NeighbourIndex, VantageTree, hamming
 from tests.llm.corpus import (
@@ -75,6 +76,19 @@ def test_thinning_keeps_the_same_nodes_connected(monkeypatch):
     assert groups(thin) == groups(links) and thin.shape[1] < 150
 
 
+def test_a_repeated_task_gives_the_same_links_in_whatever_order_its_rows_arrive(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 100)
+    monkeypatch.setattr(vantage_tree, "_PAIRS_AT_ONCE", 3000)
+    points = np.random.default_rng(0).choice(2**12, 1000, replace=False)
+    shards = VantageTree(points, 2)
+
+    def links(arrived):
+        nodes = spark.createDataFrame(pa.table({"node": arrived}))
+        return set(simhash._links(nodes, shards, 2).collect())
+
+    assert links(points) == links(np.sort(points))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_groups_across_many_shards_match_all_pairs(spark):
     rows = drifting_copies() + ODD_DOCUMENTS
