@@ -80,23 +80,34 @@ def _blocked_aliases(links: DataFrame, rules: DataFrame) -> DataFrame:
 def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `host` and `path` of `url`, and the winning `rule` with its `verdict`, if any.
 
-    Rules are matched to each different host once, so a host with many pages is one row there.
+    Pages that agree in their host and in their `stem`, as much of the path as any rule reads, are
+    matched once. A stem is cut to each length that the host's rules have and looked up by equality,
+    so neither the pages nor the rules of a host are ever gathered or paired with each other.
     """
+    extents = F.max(F.size(F.split("host", r"\."))), F.max(F.length("path"))
+    n_labels, n_chars = (extent or 1 for extent in rules.agg(*extents).first())
     rows = rows.withColumns({"host": urls.host(F.col("url")), "path": urls.path(F.col("url"))})
-    depth = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
-    suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
+    stemmed = rows.withColumn("stem", F.substring("path", 1, n_chars))
+    suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, n_labels + 1)))
     each_suffix = F.explode(F.array_distinct(suffixes))
-    hosts = rows.select("host").distinct().withColumn("suffix", each_suffix)
+    places = stemmed.select("host", "stem").distinct().withColumn("suffix", each_suffix)
+
+    lengths = rules.selectExpr("host AS suffix", "length(path) AS n_chars").distinct()
+    prefixes = (
+        lookup_join(places, lengths, ["suffix"], "inner")
+        .where("n_chars <= length(stem)")
+        .withColumn("prefix", F.left("stem", "n_chars"))
+    )
     ranked = rules.selectExpr(
         "host AS suffix",
+        "path AS prefix",
         """struct(length(host || path), verdict = 'allow', length(host),
-                  host || path AS rule, path AS prefix, verdict) AS choice""",
+                  host || path AS rule, verdict) AS choice""",
     )
-    choices = materialize(
-        lookup_join(hosts, ranked, ["suffix"], "inner")
-        .groupBy("host")
-        .agg(F.collect_list("choice").alias("choices"))
+    winners = materialize(
+        lookup_join(prefixes, ranked, ["suffix", "prefix"], "inner")
+        .groupBy("host", "stem")
+        .agg(F.max("choice").alias("best"))
+        .select("host", "stem", "best.rule", "best.verdict")
     )
-    best = F.expr("array_max(filter(choices, choice -> startswith(path, choice.prefix)))")
-    judged = lookup_join(rows, choices, ["host"]).withColumn("best", best)
-    return judged.select(*rows.columns, "best.rule", "best.verdict")
+    return lookup_join(stemmed, winners, ["host", "stem"]).select(*rows.columns, "rule", "verdict")

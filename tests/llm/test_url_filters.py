@@ -1,5 +1,6 @@
 """URL rules, and blocks that spread to aliases. All pages here are made up."""
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -37,12 +38,12 @@ def pages(spark, rows):
     return table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
 
 
-def by_trying_every_rule(page_id, url):
+def by_trying_every_rule(page_id, url, rules=queries.URL_RULES):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     fitting = [
         (len(rule), rule, verdict)
-        for verdict, rule in queries.URL_RULES
+        for verdict, rule in rules
         for name, slash, rest in [rule.partition("/")]
         if f".{host}".endswith(f".{name}") and path.startswith(slash + rest)
     ]
@@ -60,6 +61,28 @@ def test_the_longest_rule_wins_on_odd_urls(spark):
     assert in_any_order(found.collect()) == in_any_order(by_trying_every_rule(*r) for r in rows)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_host_may_have_most_pages_and_most_rules(spark):
+    draw = random.Random(0)
+
+    def address(shortest):
+        host = draw.choice(["big.test"] * 4 + ["sub.big.test", "other.test"])
+        return f"{host}/{''.join(draw.choices('aé😀/', k=draw.randint(shortest, 5)))}"
+
+    # With verdicts by length, rules that tie agree.
+    listed = sorted({address(2) for _ in range(120)})
+    rules = [("allow" if len(rule) % 2 else "block", rule) for rule in listed]
+    rows = [(n, f"http://{address(0)}") for n in range(600)]
+    found = judge_urls(pages(spark, [(*row, None) for row in rows]), rule_table(spark, rules))
+    expected = [by_trying_every_rule(*row, rules) for row in rows]
+    assert len({row[3] for row in expected}) > 50
+
+    def outcomes(judged):
+        return sorted((row[0], len(row[3] or ""), row[4]) for row in judged)
+
+    assert outcomes(found.collect()) == outcomes(expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_blocks_reach_all_aliases_but_the_explicitly_allowed(spark):
     bad = canonical("https://BAD.test/x#top")
