@@ -3,9 +3,9 @@
 import hashlib
 import re
 from collections.abc import Sequence
-from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.functions.log_line import is_wellformed
@@ -15,10 +15,23 @@ from floodmark.parallel import run_each
 from floodmark.sources.literals import small_table
 from floodmark.storage.catalog import create_database, register_folder
 from floodmark.storage.folder import Folder
+from floodmark.storage.scratch import scratch_path
 from floodmark.storage.table import BY_DAY
 from floodmark.storage.warehouse import Warehouse
 
-_STORED = "site string, table_name string, n_queries bigint, first_ts timestamp, last_ts timestamp"
+# Every site is an entry of the catalog, so their names are collected, up to this many per import.
+MAX_SITES = 10_000
+TABLES_PER_PLAN = 200
+
+_STORED = "table_name string, n_queries bigint, first_ts timestamp, last_ts timestamp"
+
+
+def sites_of(lines: DataFrame) -> list[str]:
+    """The sites that delivered `lines`. More than `MAX_SITES` are an error."""
+    sites = [site for (site,) in lines.select("site").distinct().take(MAX_SITES + 1)]
+    if len(sites) > MAX_SITES:
+        raise ValueError(f"more than {MAX_SITES} sites; name some of them for each import")
+    return sites
 
 
 def site_table_name(site: str) -> str:
@@ -42,11 +55,11 @@ def import_site_logs(
         return
 
     tables = {site: site_table_name(site) for site in sites}
-    table_of_site = F.map_from_arrays(F.lit(list(tables)), F.lit(list(tables.values())))
-    queries = parse_log(lines.where(F.col("site").isin(*tables))).select(
-        *QUERY_COLUMNS,
-        F.expr(BY_DAY["day"]).alias("day"),
-        table_of_site[F.col("site")].alias("table"),
+    table_of_site = small_table(spark, list(tables.items()), "site string, table string")
+    queries = (
+        parse_log(lines.where(F.col("site").isin(*tables)))
+        .join(F.broadcast(table_of_site), "site")
+        .select(*QUERY_COLUMNS, F.expr(BY_DAY["day"]).alias("day"), "table")
     )
     written = folder / folder.new_name("import")
     queries.write.partitionBy("table", "day").parquet(written)
@@ -62,15 +75,10 @@ def describe_site_logs(lines: DataFrame, database: str, sites: Sequence[str]) ->
     """For each of the `sites` with a table in `database`: what was delivered and what is stored."""
     spark = lines.sparkSession
     listed = {table.name for table in spark.catalog.listTables(database)}
-
-    def describe(site: str) -> DataFrame:
-        qualified_name = f"{database}.{site_table_name(site)}"
-        return spark.table(qualified_name).agg(
-            F.lit(site), F.lit(qualified_name), F.count("*"), F.min("ts"), F.max("ts")
-        )
-
-    summaries = (describe(site) for site in set(sites) if site_table_name(site) in listed)
-    stored = reduce(DataFrame.union, summaries, small_table(spark, [], _STORED))
+    names = {site: site_table_name(site) for site in sites}
+    tables = {site: f"{database}.{name}" for site, name in names.items() if name in listed}
+    table_of_site = small_table(spark, list(tables.items()), "site string, table_name string")
+    stored = table_of_site.join(_summaries(spark, list(tables.values())), "table_name", "left")
     delivered = lines.groupBy("site").agg(
         F.count_distinct("log_file").alias("n_files"),
         F.count("*").alias("n_lines"),
@@ -79,3 +87,17 @@ def describe_site_logs(lines: DataFrame, database: str, sites: Sequence[str]) ->
     counts = ("n_files", "n_lines", "n_queries", "n_rejects")
     listing = stored.join(delivered, "site", "left").fillna(0)
     return listing.selectExpr("site", "table_name", *counts, "first_ts", "last_ts")
+
+
+def _summaries(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+    """The size and time span of each table that has rows. Many tables share one aggregate."""
+    paths = []
+    for some in batched(tables, TABLES_PER_PLAN):
+        scans = (f"SELECT '{name}' AS table_name, ts FROM {name}" for name in some)
+        summary = spark.sql(f"""
+            SELECT table_name, count(*) AS n_queries, min(ts) AS first_ts, max(ts) AS last_ts
+            FROM ({" UNION ALL ".join(scans)}) GROUP BY table_name
+        """)
+        paths.append(scratch_path(spark, "sites"))
+        summary.write.parquet(paths[-1])
+    return spark.read.schema(_STORED).parquet(*paths)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodmark.jobs.sites import describe_site_logs, import_site_logs
+from floodmark.jobs.sites import describe_site_logs, import_site_logs, sites_of
 from floodmark.operators import logs
 from floodmark.sources.dataset import Dataset
 from floodmark.storage.warehouse import Warehouse
@@ -38,7 +38,7 @@ def site_log_tables(
     """Import the log of each site, or each given one, into its own table and list the tables."""
     lines, warehouse = Dataset(spark, data_dir).log_lines(), Warehouse(spark, warehouse_dir)
     if sites is None:
-        sites = [site for (site,) in lines.select("site").distinct().collect()]
+        sites = sites_of(lines)
     import_site_logs(warehouse, lines, database, sites)
     listing = describe_site_logs(lines, database, sites)
     return warehouse.table("site_imports").replace(listing)

@@ -9,7 +9,7 @@ import pytest
 from floodmark.jobs import ingest
 from floodmark.jobs.experiment import Inputs, run_experiment
 from floodmark.jobs.floods import FloodReport
-from floodmark.jobs.sites import describe_site_logs, import_site_logs
+from floodmark.jobs.sites import describe_site_logs, import_site_logs, sites_of
 from floodmark.operators.floods import report_changes
 from floodmark.plans.logs import site_log_tables
 from floodmark.sources import schemas
@@ -69,7 +69,15 @@ def test_a_comma_in_a_name_fails_the_export(spark, tmp_path):
         write_labelled_csv(rows, str(tmp_path / "out"))
 
 
-def test_each_site_has_its_own_table(spark, warehouse, tmp_path):
+def test_too_many_sites_are_refused_rather_than_cut(spark, monkeypatch):
+    monkeypatch.setattr("floodmark.jobs.sites.MAX_SITES", 2)
+    assert sorted(sites_of(frame(spark, ["a", "b", "a"], "site string"))) == ["a", "b"]
+    with pytest.raises(ValueError, match="more than 2 sites"):
+        sites_of(frame(spark, ["a", "b", "c"], "site string"))
+
+
+def test_each_site_has_its_own_table(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("floodmark.jobs.sites.TABLES_PER_PLAN", 2)
     early, late = datetime(2024, 2, 29, 23, 59), datetime(2024, 3, 1)
     lines = [
         ("a", 1, "north", log_line(at=early)),
@@ -95,6 +103,7 @@ def test_each_site_has_its_own_table(spark, warehouse, tmp_path):
     # A good line that is missing from its table must not pass for a reject.
     described = describe_site_logs(again.union(again.limit(1)), "test_sites", ["North"])
     assert rows_of(described, "n_lines", "n_queries", "n_rejects") == [(6, 5, 0)]
+    assert describe_site_logs(again, "test_sites", ["never imported"]).isEmpty()
 
 
 def test_each_delivered_file_is_loaded_once_despite_failures(warehouse, tmp_path, monkeypatch):
