@@ -9,13 +9,13 @@ counted exactly, without listing them.
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,12 @@ HASH_BITS = 63
 PASSES_PER_SHUFFLE = 8
 ROWS_PER_TASK = 250_000
 
+# A vector is shuffled once for each block that it is compared with. So beyond `FEW_BLOCKS`, a
+# group's blocks grow rather than multiply, until each holds `MAX_BLOCK_VALUES` components.
+FEW_BLOCKS = 8
+MAX_BLOCK_VALUES = 2**21
+
+_ROWS_PER_PRODUCT = 512
 _RUN = ["pass", "size"]
 _ORDER = [*_RUN, "signs", "tie"]
 
@@ -209,11 +215,12 @@ def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> Data
     closeness = F.nanvl(F.zeroifnull(F.try_divide(dot("vector", "centre"), lengths)), F.lit(0))
     in_core = (closeness > math.cos(math.acos(min_cosine) / 2) + 1e-9).alias("in_core")
     centred = with_group(members, centres.drop("count"))
-    placed = materialize(centred.select("root", "node", "vector", "count", in_core))
+    size = F.size("vector").alias("size")
+    placed = materialize(centred.select("root", "node", "vector", "count", size, in_core))
     shapes = placed.groupBy("root").agg(
         F.expr("sum(if(in_core, count, 0)) AS core_rows"),
-        F.expr(f"ceil(count_if(in_core) / {block_size}) AS core_blocks"),
-        F.expr(f"ceil(count_if(NOT in_core) / {block_size}) AS rim_blocks"),
+        _n_blocks(F.count_if("in_core"), F.max("size"), block_size).alias("core_blocks"),
+        _n_blocks(F.count_if(~F.col("in_core")), F.max("size"), block_size).alias("rim_blocks"),
     )
     placed = with_group(placed, materialize(shapes))
     compared = (
@@ -234,12 +241,21 @@ def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> Data
     return compared.union(within_core).groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
+def _n_blocks(n_vectors: Column, size: Column, block_size: int) -> Column:
+    few = F.least(F.ceil(n_vectors / block_size), F.lit(FEW_BLOCKS))
+    return F.greatest(few, F.ceil(n_vectors * size / MAX_BLOCK_VALUES))
+
+
 def _count_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Count the links between two blocks of a group, or within one."""
     units, copies = unit_rows(tile["vector"].combine_chunks()), tile["count"].to_numpy()
     blocks, partners = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    left, right = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
-    is_link = (units[left] @ units[right].T >= min_cosine) & (left[:, None] != right)
-    n_links = np.zeros(len(tile), np.int64)
-    n_links[left], n_links[right] = is_link @ copies[right], copies[left] @ is_link
+    sides = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
+    parts = (np.array_split(side, len(side) // _ROWS_PER_PRODUCT + 1) for side in sides)
+    of_left, of_right = np.zeros((2, len(tile)), np.int64)
+    for left, right in product(*parts):
+        is_link = (units[left] @ units[right].T >= min_cosine) & (left[:, None] != right)
+        of_left[left] += is_link @ copies[right]
+        of_right[right] += copies[left] @ is_link
+    n_links = np.where(blocks <= partners, of_left, of_right)
     return pa.table({"node": tile["node"], "n_links": n_links}).filter(n_links > 0)

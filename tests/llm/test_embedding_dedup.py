@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from floodmark.llm import embedding_dedup, queries
 from floodmark.llm.embedding_dedup import group_similar_vectors, passes_needed
@@ -58,7 +59,8 @@ def planted_vectors():
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_groups_larger_than_the_window_match_all_pairs(spark):
+def test_groups_larger_than_the_window_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_ROWS_PER_PRODUCT", 7)
     rows = planted_vectors() + ODD_VECTORS
     found = group_similar_vectors(embeddings(spark, rows), window=16, block_size=20)
     assert in_any_order(found.collect()) == all_pairs(rows)
@@ -76,6 +78,12 @@ def test_more_vectors_or_a_looser_threshold_take_more_passes():
     assert passes_needed(10**5, 0.99, 256, 0.999) < usual < passes_needed(10**8, 0.9, 256, 0.999)
 
 
+def test_the_blocks_of_a_large_group_grow_until_they_are_full(spark):
+    counts = [F.lit(n).cast("long") for n in (0, 5, 3000, 200_000, 2**20)]
+    n_blocks = (embedding_dedup._n_blocks(n, F.lit(64), 1024) for n in counts)
+    assert spark.range(1).select(*n_blocks).first() == (0, 1, 3, 8, 32)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_similar_vectors(embeddings(spark, [])).isEmpty()
 
