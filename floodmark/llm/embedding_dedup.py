@@ -21,13 +21,19 @@ from pyspark.sql.types import StructType
 
 from floodmark.llm.arrays import Batches, keyed_runs, list_array
 from floodmark.llm.components import thinned, with_components
-from floodmark.llm.frames import for_kernels, kernel_column, stored_with_key
+from floodmark.llm.frames import (
+    for_kernels,
+    kernel_column,
+    stored_with_key,
+    stored_without_shuffles,
+)
 from floodmark.llm.vectors import dot, is_finite, unit_rows
 from floodmark.operators.joins import salted_join
 from floodmark.storage.scratch import materialize
 
 HASH_BITS = 63
-PASSES_PER_SHUFFLE = 8
+# This many copies of the vectors are on disk at once, however many passes there are.
+PASSES_PER_SHUFFLE = 3
 ROWS_PER_TASK = 250_000
 
 # A vector is shuffled once for each block that it is compared with. So beyond `FEW_BLOCKS`, a
@@ -70,13 +76,12 @@ def group_similar_vectors(
     n_nodes = nodes.count()
     passes = range(passes_needed(n_nodes, min_cosine, window, recall))
     links = _verified_links(nodes, n_nodes, passes, window, min_cosine, seed)
-    members = with_components(nodes, links)
+    grouped = with_components(nodes.drop("vector"), links).where("count > 1 OR n_nodes > 1")
+    members = stored_without_shuffles(nodes.select("node", "vector").join(grouped, "node"))
     beyond_copies = _count_links(members.where("n_nodes > 1"), min_cosine, block_size)
-    linked = materialize(
-        members.where("count > 1 OR n_nodes > 1")
-        .join(beyond_copies, "node", "left")
-        .selectExpr("vector", "count", "leader", "count - 1 + zeroifnull(n_links) AS n_links")
-    )
+    counted = members.join(beyond_copies, "node", "left")
+    n_links = F.expr("count - 1 + zeroifnull(n_links) AS n_links")
+    linked = stored_without_shuffles(counted.select("vector", "count", "leader", n_links))
     return salted_join(rows, linked, ["vector"], key_counts=linked).selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
@@ -126,7 +131,7 @@ def _verified_links(
         in_order = rows.repartitionByRange(n_ranges, *_ORDER).sortWithinPartitions(*_ORDER)
         layout = StructType([*rows.schema.toNullable()]).add("other", "long").add("border", "long")
         scan = partial(_scan_range, window, min_cosine)
-        results.append(materialize(in_order.mapInArrow(scan, layout)))
+        results.append(stored_without_shuffles(in_order.mapInArrow(scan, layout)))
 
     found = reduce(DataFrame.union, results)
     across_borders = (

@@ -13,6 +13,7 @@ from floodmark.storage.scratch import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 * 2**20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_bytes() -> Column:
@@ -60,3 +61,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def stored_with_key(rows: DataFrame, name: str) -> DataFrame:
     """Store `rows` with a unique number each, which ids with nulls or repeats cannot provide."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def stored_without_shuffles(rows: DataFrame) -> DataFrame:
+    """Store `rows`, and have Spark free the shuffle files that led to them straight away.
+
+    They otherwise stay until some later garbage collection, so a loop's would all pile up.
+    """
+    settings = rows.sparkSession.conf
+    usual = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, usual)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from floodmark.llm import embedding_dedup, queries
 from floodmark.llm.embedding_dedup import group_similar_vectors, passes_needed
+from floodmark.llm.frames import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpus import embeddings, in_any_order, smallest_reachable, stored_rows
 
 ODD_VECTORS = [
@@ -91,3 +92,4 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_matches_all_pairs(spark, small_data):
     expected = all_pairs(stored_rows(small_data, "embeddings", "vec_id", "embedding"))
     assert in_any_order(queries.embedding_groups(spark, small_data).collect()) == expected
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
