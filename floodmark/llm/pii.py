@@ -49,7 +49,8 @@ class Recognizer:
 
     `sign` is a cheap pattern that any text with a match has. `run` names the characters of the
     unbounded run that `pattern` starts with, if it does: a search that fails at the start of such
-    a run fails everywhere in it, and is not repeated there.
+    a run fails everywhere in it, and is not repeated there. A pattern that `overruns` may take in
+    what follows the value, so a match that fails is tried again without its last group.
     """
 
     kind: str
@@ -59,23 +60,27 @@ class Recognizer:
     context: str
     confirm: Callable[[str], bool] = bool
     run: str = ""
+    overruns: bool = False
     always: bool = False
 
     def spans(self, text: str, min_score: float) -> Iterator[Span]:
         """The leftmost non-overlapping matches, without those that fail or score too low."""
-        for match in self._matches(text):
-            if self.confirm(match[0]):
-                score = self._score(text, *match.span())
-                if self.always or score >= min_score:
-                    yield Span(self.kind, *match.span(), score)
+        for match in self._confirmed(text):
+            score = self._score(text, *match.span())
+            if self.always or score >= min_score:
+                yield Span(self.kind, *match.span(), score)
 
-    def _matches(self, text: str) -> Iterator[re.Match]:
+    def _confirmed(self, text: str) -> Iterator[re.Match]:
         here = re.compile(self.pattern)
         later = re.compile(f"(?<!{self.run}){self.pattern}") if self.run else here
         position = 0
         while match := here.match(text, position) or later.search(text, position):
-            yield match
-            position = match.end()
+            start, position = match.span()
+            while match and not self.confirm(match[0]):
+                match = self.overruns and here.match(text, start, text.rfind(" ", *match.span()))
+            if match:
+                yield match
+                position = match.end()
 
     def _score(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
@@ -157,14 +162,12 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=(
-            r"\b[A-Z]{2}[0-9]{2}"
-            r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4})\b"
-        ),
+        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})\b",
         sign="[A-Z]{2}[0-9]{2}",
         score=0.85,
         context="iban account bank transfer compte konto cuenta",
         confirm=passes_mod97,
+        overruns=True,
     ),
     Recognizer(
         kind="short_card",

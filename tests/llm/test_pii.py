@@ -74,6 +74,24 @@ def test_checksums_and_context_decide(text, kinds):
     assert [span.kind for span in scan(text)] == kinds
 
 
+@pytest.mark.parametrize("after", ["", " 50 EUR", " 2024 10 01", " EUR", " BANK 7"])
+@pytest.mark.parametrize(
+    "accounts",
+    [
+        ["ES91 2100 0418 4502 0005 1332"],
+        ["SC18 SSCB 1101 0000 0000 0000 1497 USD"],
+        ["BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"],
+    ],
+)
+def test_an_account_number_is_found_whatever_follows_it(accounts, after):
+    text = f"pay {' '.join(accounts)}{after}"
+    assert [text[span.start : span.end] for span in scan(text) if span.kind == "iban"] == accounts
+
+
+def test_only_account_numbers_are_tried_again_without_their_last_group():
+    assert scan("4111 1111 1111 1111 5") == scan("ES92 2100 0418 4502 0005 1332 50") == []
+
+
 def test_context_moves_the_score_both_ways():
     scores = [scan(f"{word} 10.0.0.1")[0].score for word in ("version", "see", "Client")]
     assert scores == [0.25, 0.6, 0.95]
