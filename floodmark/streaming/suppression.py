@@ -1,6 +1,6 @@
 """Suppress floods as they happen: in a flooded zone, answer only names known from calm traffic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.functions.flood_rule import is_flooded
@@ -13,6 +13,9 @@ from floodmark.streaming.minutes import WholeMinutes
 from floodmark.streaming.records import BY_ARRIVAL_MINUTE, record_stream
 from floodmark.streaming.stream import Stream
 
+# A flood's minutes read the evidence of fewer earlier minutes than this, and a summary of the rest.
+UNSUMMARISED_MINUTES = 60
+
 _EVIDENCE = "batch bigint, sld string, name string, src_ips array<string>"
 _BEFORE_THE_STREAM = -(2**63)
 
@@ -35,6 +38,7 @@ class Actions(WholeMinutes):
         super().__init__(topic, warehouse, name)
         self.logged = warehouse.table(f"{name}_log_evidence")
         self.evidence = warehouse.growing_table(f"{name}_evidence", _EVIDENCE, BY_ARRIVAL_MINUTE)
+        self.summary = warehouse.table(f"{name}_evidence_summary", _EVIDENCE)
 
     def start_from(self, logged_queries: DataFrame) -> None:
         """Store the evidence of the logs. A restart keeps what is there."""
@@ -49,13 +53,16 @@ class Actions(WholeMinutes):
         super().release(minutes)
 
     def compute(self, queries: DataFrame, minutes: set[int]) -> DataFrame:
+        # A late record can add evidence to a summarised minute, or void it by making a flood.
+        if min(minutes) < self._first_unsummarised():
+            self.summary.replace(self.summary.read().limit(0))
         self.evidence.write(_evidence(_with_flooded(queries, "batch")))
         floods = self.evidence.read({minute - 1 for minute in minutes}).where("name IS NULL")
         suppressed = floods.selectExpr("batch + 1 AS batch", "sld", "true AS is_suppressed")
         if suppressed.isEmpty():
             return queries.withColumn("action", F.lit("pass")).select(column_names(self.schema))
 
-        history = self.logged.read().unionByName(self.evidence.read())
+        history = self.logged.read().unionByName(self._stream_evidence(minutes))
         trusted = _trusted_names(narrowed(history, suppressed, "sld"))
         marked = lookup_join(queries, suppressed, ["batch", "sld"])
         action = F.expr("""
@@ -65,6 +72,20 @@ class Actions(WholeMinutes):
         judged = salted_join(marked, trusted, ["name"]).withColumn("action", action)
         return judged.select(column_names(self.schema))
 
+    def _stream_evidence(self, minutes: set[int]) -> DataFrame:
+        """The evidence of these minutes and all before them, the older part as one row per name."""
+        since, first = self._first_unsummarised(), min(minutes)
+        if first - since >= UNSUMMARISED_MINUTES:
+            added = self.evidence.read().where(F.col("batch").between(since, first - 1))
+            merged = _as_one_minute(self.summary.read().unionByName(added), first - 1)
+            self.summary.replace(merged, before=first)
+            since = first
+        recent = self.evidence.read(minutes.union(range(since, first)))
+        return self.summary.read().unionByName(recent)
+
+    def _first_unsummarised(self) -> int:
+        return self.summary.version().notes.get("before", _BEFORE_THE_STREAM)
+
 
 def suppression_stream(
     topic: Topic, warehouse: Warehouse, logged_queries: DataFrame, name: str = "suppression"
@@ -85,13 +106,26 @@ def _with_flooded(queries: DataFrame, period: str) -> DataFrame:
 def _evidence(marked: DataFrame) -> DataFrame:
     """Per minute, up to two addresses for each calm name, and a nameless row for each flood."""
     name = F.when(F.isnull("flooded"), F.col("name")).alias("name")
-    witnesses = F.array_distinct(F.array(F.min("src_ip"), F.max("src_ip")))
-    return marked.groupBy("batch", "sld", name).agg(witnesses.alias("src_ips"))
+    return marked.groupBy("batch", "sld", name).agg(_witnesses())
+
+
+def _as_one_minute(evidence: DataFrame, minute: int) -> DataFrame:
+    """One row per name, which earns it the same trust in all minutes after `minute`."""
+    sightings = _sightings(evidence).withColumn("batch", F.lit(minute).cast("long"))
+    return sightings.groupBy("batch", "sld", "name").agg(_witnesses())
+
+
+def _witnesses() -> Column:
+    return F.array_distinct(F.array(F.min("src_ip"), F.max("src_ip"))).alias("src_ips")
+
+
+def _sightings(evidence: DataFrame) -> DataFrame:
+    return evidence.where("name IS NOT NULL").withColumn("src_ip", F.explode("src_ips"))
 
 
 def _trusted_names(evidence: DataFrame) -> DataFrame:
     """Each name that has a second address, with the minute in which that one first asked."""
-    sightings = evidence.where("name IS NOT NULL").withColumn("src_ip", F.explode("src_ips"))
-    firsts = sightings.groupBy("name", "src_ip").agg(F.min("batch").alias("trusted_after"))
+    by_address = _sightings(evidence).groupBy("name", "src_ip")
+    firsts = by_address.agg(F.min("batch").alias("trusted_after"))
     earliest = first_per_group(firsts, ["name"], ["trusted_after"], 2)
     return earliest.where("position = 2").select("name", "trusted_after")

@@ -247,6 +247,32 @@ def test_suppression_learns_names_over_restarts_and_late_records(spark, warehous
     assert deliver(1, ["flood"]) == [("new.foo.test", "drop"), ("old.foo.test", "allow")]
 
 
+def test_suppression_summarises_old_evidence_and_redoes_that_for_late_records(
+    spark, warehouse, tmp_path
+):
+    logged = parse_log(frame(spark, [log_line("old.foo.test")], schemas.TEXT_LINES))
+    flood = [("flood", 1)] * 97
+
+    def add(minute, asked):
+        values = [envelope(log_line(f"{host}.foo.test", ip=f"10.0.0.{n}")) for host, n in asked]
+        return extended_topic(spark, tmp_path / "topic", minute, values)
+
+    def allowed(topic):
+        actions = suppression.suppression_stream(topic, warehouse, logged).run()
+        return rows_of(actions.where("action = 'allow'"), "name")
+
+    add(0, [("a", 1), ("b", 1), ("c", 1)])
+    add(1, flood)
+    assert allowed(add(2, [("a", 1)])) == []
+    add(3, [("a", 2), ("b", 1)])
+    assert allowed(add(70, flood)) == []
+    assert allowed(add(71, [("a", 3), ("b", 3), ("c", 3)])) == [("a.foo.test",)]
+    assert warehouse.stored("suppression_evidence_summary").read().count() == 3
+    # Late records give one name its second address, and void that of another by a flood.
+    add(0, [("b", 2)])
+    assert allowed(add(3, flood)) == [("b.foo.test",)]
+
+
 def test_a_stream_table_stays_visible_to_sql_and_safe_from_a_new_checkpoint(
     spark, warehouse, tmp_path, monkeypatch
 ):
