@@ -1,12 +1,14 @@
 """Group near-duplicate embeddings by sorted projection passes (Charikar, 2002).
 
 A pass sorts all vectors by a string of random hyperplane signs, which brings similar ones together,
-and computes the exact cosine of each with the few before it. The verified pairs of all passes are
-united into groups. A window cannot hold a large group, so the links within each group are then
-counted exactly, without listing them.
+and computes the exact cosine of each with the few before it. Where more vectors share their leading
+signs than this window holds, the whole crowd is compared, block by block. The verified pairs of all
+passes are united into groups. A window cannot hold a large group, so the links within each group
+are then counted exactly, without listing them.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby, product
@@ -28,12 +30,14 @@ from floodmark.llm.frames import (
     stored_without_shuffles,
 )
 from floodmark.llm.vectors import dot, is_finite, unit_rows
-from floodmark.operators.joins import salted_join
+from floodmark.operators.joins import lookup_join, salted_join
 from floodmark.storage.scratch import materialize
 
 HASH_BITS = 63
 # This many copies of the vectors are on disk at once, however many passes there are.
 PASSES_PER_SHUFFLE = 3
+# The members of crowds are looked up without their vectors, so more passes fit in the same space.
+PASSES_PER_LOOKUP = 32
 ROWS_PER_TASK = 250_000
 
 # A vector is shuffled once for each block that it is compared with. So beyond `FEW_BLOCKS`, a
@@ -44,6 +48,8 @@ MAX_BLOCK_VALUES = 2**21
 _ROWS_PER_PRODUCT = 512
 _RUN = ["pass", "size"]
 _ORDER = [*_RUN, "signs", "tie"]
+_CROWD = [*_RUN, "prefix"]
+_TILE = ["low_block", "high_block"]
 
 
 def group_similar_vectors(
@@ -59,7 +65,7 @@ def group_similar_vectors(
     Rows link at a cosine of `min_cosine` or more in double precision, and never below it. `n_links`
     counts the other rows linked directly, `component_id` is the smallest id reachable, and `kept`
     marks the rows with that id. There are enough passes to find a pair right at the threshold with
-    probability `recall` among evenly spread vectors; closer pairs are found more surely.
+    probability `recall`, however the other vectors lie; closer pairs are found more surely.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and
     vectors of different lengths do not link. Repeated rows stay and link with each other. A row
@@ -75,8 +81,17 @@ def group_similar_vectors(
 
     n_nodes = nodes.count()
     passes = range(passes_needed(n_nodes, min_cosine, window, recall))
-    links = _verified_links(nodes, n_nodes, passes, window, min_cosine, seed)
-    grouped = with_components(nodes.drop("vector"), links).where("count > 1 OR n_nodes > 1")
+    links, crowds = _sorted_passes(nodes, n_nodes, passes, window, min_cosine, seed)
+    grouped = with_components(nodes.drop("vector"), links)
+    for first in () if crowds.isEmpty() else passes[::PASSES_PER_LOOKUP]:
+        these = passes[first : first + PASSES_PER_LOOKUP]
+        crowded = _crowd_members(nodes, crowds, these, prefix_length(n_nodes, window), seed)
+        roots = grouped.select("node", "root")
+        missed = _crowd_links(crowded.join(roots, "node"), nodes, n_nodes, min_cosine, block_size)
+        if not missed.isEmpty():
+            grouped = with_components(nodes.drop("vector"), roots.union(missed))
+
+    grouped = grouped.where("count > 1 OR n_nodes > 1")
     members = stored_without_shuffles(nodes.select("node", "vector").join(grouped, "node"))
     beyond_copies = _count_links(members.where("n_nodes > 1"), min_cosine, block_size)
     counted = members.join(beyond_copies, "node", "left")
@@ -90,46 +105,39 @@ def group_similar_vectors(
     )
 
 
-def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float) -> int:
-    """How many passes reach `recall` for pairs at `min_cosine`.
+def prefix_length(n_vectors: int, window: int) -> int:
+    """On how many leading signs two vectors must agree to be compared for certain.
 
-    Two vectors share a window once they agree on the first log2(n_vectors / window) signs.
+    The average prefix fills at most half a window, so evenly spread vectors form few crowds.
     """
+    return math.ceil(math.log2(max(2 * n_vectors / window, 2)))
+
+
+def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float) -> int:
+    """How many passes give a pair at `min_cosine` a common prefix with probability `recall`."""
     agreement = 1 - math.acos(min_cosine) / math.pi
-    per_pass = agreement ** math.log2(max(n_vectors / window, 2))
+    per_pass = agreement ** prefix_length(n_vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-per_pass))
 
 
-def _verified_links(
+def _sorted_passes(
     nodes: DataFrame, n_nodes: int, passes: range, window: int, min_cosine: float, seed: int
-) -> DataFrame:
-    """Links that connect all similar pairs which share a window in some pass.
+) -> tuple[DataFrame, DataFrame]:
+    """Links that connect all similar pairs which share a window in some pass, and the crowds.
 
     Each task compares within its range of the order, and hands on its first and last rows, which
-    then meet those of the adjacent ranges.
+    then meet those of the adjacent ranges. A crowd is a prefix whose rows have not all met so.
     """
-    vectors = for_kernels(nodes.select("node", "vector"))
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     results = []
     for first in passes[::PASSES_PER_SHUFFLE]:
         these = passes[first : first + PASSES_PER_SHUFFLE]
-        signs = kernel_column(partial(_signs, these, seed), F.col("vector"), "array<long>")
-        rows = (
-            vectors.withColumn("all_signs", signs)
-            .selectExpr("*", "posexplode(all_signs) AS (turn, signs)")
-            .selectExpr(
-                f"turn + {first} AS pass",
-                "size(vector) AS size",
-                "signs",
-                "xxhash64(signs, vector) AS tie",
-                "node",
-                "vector",
-            )
-        )
+        rows = _signed(nodes, these, prefix_length(n_nodes, window), seed)
         n_rows = n_nodes * len(these)
         n_ranges = max(n_rows // ROWS_PER_TASK, min(cores, n_rows // (8 * window)), 1)
         in_order = rows.repartitionByRange(n_ranges, *_ORDER).sortWithinPartitions(*_ORDER)
-        layout = StructType([*rows.schema.toNullable()]).add("other", "long").add("border", "long")
+        layout = StructType([*rows.schema.toNullable()])
+        layout.add("other", "long").add("border", "long").add("n_rows", "long")
         scan = partial(_scan_range, window, min_cosine)
         results.append(stored_without_shuffles(in_order.mapInArrow(scan, layout)))
 
@@ -140,7 +148,29 @@ def _verified_links(
         .sortWithinPartitions("border", *_ORDER)
         .mapInArrow(partial(_links, ["border", *_RUN], window, min_cosine), "node long, other long")
     )
-    return found.where("border IS NULL").select("node", "other").union(across_borders)
+    links = found.where("other IS NOT NULL").select("node", "other").union(across_borders)
+    is_crowd = (F.sum("n_rows") > window + 1) | (F.count("*") > 2)
+    prefixes = found.where("n_rows IS NOT NULL").groupBy(_CROWD).agg(is_crowd.alias("is_crowd"))
+    return links, materialize(prefixes.where("is_crowd").select(_CROWD))
+
+
+def _signed(nodes: DataFrame, passes: range, n_leading: int, seed: int) -> DataFrame:
+    """Each node once per pass, with its place in the order and the `prefix` of its signs."""
+    signs = kernel_column(partial(_signs, passes, seed), F.col("vector"), "array<long>")
+    return (
+        for_kernels(nodes.select("node", "vector"))
+        .withColumn("all_signs", signs)
+        .selectExpr("*", "posexplode(all_signs) AS (turn, signs)")
+        .selectExpr(
+            f"turn + {passes.start} AS pass",
+            "size(vector) AS size",
+            f"shiftright(signs, {HASH_BITS - n_leading}) AS prefix",
+            "signs",
+            "xxhash64(signs, vector) AS tie",
+            "node",
+            "vector",
+        )
+    )
 
 
 def _signs(passes: range, seed: int, vectors: pa.Array) -> pa.Array:
@@ -156,8 +186,9 @@ def _signs(passes: range, seed: int, vectors: pa.Array) -> pa.Array:
 
 
 def _scan_range(window: int, min_cosine: float, batches: Batches) -> Batches:
-    """The links within a sorted range, then its outermost rows with the number of their border."""
+    """A sorted range's links, its outermost rows by border, and its `n_rows` for each prefix."""
     head = tail = None
+    per_prefix = Counter()
 
     def watched() -> Batches:
         nonlocal head, tail
@@ -166,10 +197,12 @@ def _scan_range(window: int, min_cosine: float, batches: Batches) -> Batches:
                 head = tail = batch[:0]
             head = pa.concat_batches([head, batch[: window - len(head)]])
             tail = pa.concat_batches([tail, batch[-window:]])[-window:]
+            per_prefix.update({key: len(run) for key, run in keyed_runs([batch], _CROWD)})
             yield batch
 
     def widened(rows: pa.RecordBatch) -> pa.RecordBatch:
-        types = dict(zip(head.schema.names, head.schema.types), other=pa.int64(), border=pa.int64())
+        types = dict(zip(head.schema.names, head.schema.types))
+        types |= dict.fromkeys(["other", "border", "n_rows"], pa.int64())
         blanks = {name: pa.nulls(len(rows), kind) for name, kind in types.items()}
         return pa.record_batch(blanks | dict(zip(rows.schema.names, rows.columns)))
 
@@ -177,6 +210,8 @@ def _scan_range(window: int, min_cosine: float, batches: Batches) -> Batches:
     if head is not None:
         for border, rows in enumerate([head, tail], TaskContext.get().partitionId()):
             yield widened(rows.append_column("border", pa.repeat(border, len(rows))))
+        prefixes = pa.record_batch(list(zip(*per_prefix)), schema=head.select(_CROWD).schema)
+        yield widened(prefixes.append_column("n_rows", pa.array(per_prefix.values(), pa.int64())))
 
 
 def _links(run_keys: list[str], window: int, min_cosine: float, batches: Batches) -> Batches:
@@ -197,6 +232,55 @@ def _links(run_keys: list[str], window: int, min_cosine: float, batches: Batches
         yield pa.record_batch({"node": nodes, "other": others})
 
 
+def _crowd_members(
+    nodes: DataFrame, crowds: DataFrame, passes: range, n_leading: int, seed: int
+) -> DataFrame:
+    """Each `node` once for every crowd that it is part of in these passes."""
+    prefixes = _signed(nodes, passes, n_leading, seed).select(*_CROWD, "node")
+    wanted = crowds.where(F.col("pass").between(passes[0], passes[-1]))
+    return lookup_join(prefixes, wanted, _CROWD, "left_semi")
+
+
+def _crowd_links(
+    crowded: DataFrame, nodes: DataFrame, n_nodes: int, min_cosine: float, block_size: int
+) -> DataFrame:
+    """Links between the `root`s of all similar pairs that share a crowd but not yet a group.
+
+    A group that dominates a crowd, its core, is compared only with the rest, so a mass of near
+    copies takes linear time. Tiles are shuffled in waves about as large as the sorted passes.
+    """
+    crowded = stored_without_shuffles(crowded)
+    largest = F.max(F.struct("count", "root"))
+    core = F.when(largest["count"] * FEW_BLOCKS > F.sum("count"), largest).alias("core")
+    # The crowds of many passes keep all tasks busy, so small blocks would only add to the shuffle.
+    n_blocks = partial(_n_blocks, size=F.col("size"), block_size=FEW_BLOCKS * block_size)
+    shapes = stored_without_shuffles(
+        crowded.groupBy(*_CROWD, "root")
+        .count()
+        .groupBy(_CROWD)
+        .agg(F.sum("count").alias("count"), core)
+        .withColumn("n_rim", F.expr("count - zeroifnull(core.count)"))
+        .withColumn("core_blocks", n_blocks(F.expr("count - n_rim")))
+        .withColumn("rim_blocks", n_blocks(F.col("n_rim")))
+    )
+    copies = F.expr("sum(count * rim_blocks + n_rim * core_blocks)")
+    per_wave = max(PASSES_PER_SHUFFLE * n_nodes, ROWS_PER_TASK)
+    n_waves = (shapes.agg(copies).first()[0] or 0) // per_wave + 1
+
+    placed = salted_join(crowded, shapes, _CROWD, "inner", key_counts=shapes)
+    tiled = _tiled(placed.withColumn("in_core", F.expr("root <=> core.root")), *_CROWD, "root")
+    results = [
+        stored_without_shuffles(
+            tiled.where(F.pmod(F.xxhash64(*_CROWD, *_TILE), n_waves) == wave)
+            .join(nodes.select("node", "vector"), "node")
+            .groupBy(*_CROWD, *_TILE)
+            .applyInArrow(lambda tile: _links_in_tile(tile, min_cosine), "node long, other long")
+        )
+        for wave in range(n_waves)
+    ]
+    return reduce(DataFrame.union, results)
+
+
 def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """For each `node`, the exact number `n_links` of rows with another vector that it links to.
 
@@ -229,17 +313,8 @@ def _count_links(members: DataFrame, min_cosine: float, block_size: int) -> Data
     )
     placed = with_group(placed, materialize(shapes))
     compared = (
-        placed.where("rim_blocks > 0")
-        .selectExpr(
-            "root",
-            "node",
-            "vector",
-            "count",
-            """if(in_core, rim_blocks + pmod(xxhash64(node), core_blocks),
-                  pmod(xxhash64(node), rim_blocks)) AS block""",
-            "explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1)) AS partner",
-        )
-        .groupBy("root", F.least("block", "partner"), F.greatest("block", "partner"))
+        _tiled(placed, "root", "vector", "count")
+        .groupBy("root", *_TILE)
         .applyInArrow(lambda tile: _count_in_tile(tile, min_cosine), "node long, n_links long")
     )
     within_core = placed.where("in_core").selectExpr("node", "core_rows - count AS n_links")
@@ -251,16 +326,53 @@ def _n_blocks(n_vectors: Column, size: Column, block_size: int) -> Column:
     return F.greatest(few, F.ceil(n_vectors * size / MAX_BLOCK_VALUES))
 
 
-def _count_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Count the links between two blocks of a group, or within one."""
-    units, copies = unit_rows(tile["vector"].combine_chunks()), tile["count"].to_numpy()
+def _tiled(placed: DataFrame, *columns: str) -> DataFrame:
+    """Each `node` once per `partner` of its `block`. Blocks of the core meet only the rim's."""
+    return (
+        placed.where("rim_blocks > 0")
+        .selectExpr(
+            "node",
+            *columns,
+            """if(in_core, rim_blocks + pmod(xxhash64(node), core_blocks),
+                  pmod(xxhash64(node), rim_blocks)) AS block""",
+            "explode(sequence(0, rim_blocks + if(in_core, 0, core_blocks) - 1)) AS partner",
+        )
+        .withColumn("low_block", F.least("block", "partner"))
+        .withColumn("high_block", F.greatest("block", "partner"))
+    )
+
+
+def _compared(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Compare two blocks, or one with itself: some rows of either side, and which are similar."""
+    units = unit_rows(tile["vector"].combine_chunks())
     blocks, partners = tile["block"].to_numpy(), tile["partner"].to_numpy()
     sides = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
     parts = (np.array_split(side, len(side) // _ROWS_PER_PRODUCT + 1) for side in sides)
-    of_left, of_right = np.zeros((2, len(tile)), np.int64)
     for left, right in product(*parts):
-        is_link = (units[left] @ units[right].T >= min_cosine) & (left[:, None] != right)
+        yield left, right, units[left] @ units[right].T >= min_cosine
+
+
+def _links_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Connect the groups that have similar members in two blocks of a crowd, or within one."""
+    roots = tile["root"].to_numpy()
+
+    def pairs() -> Iterator[np.ndarray]:
+        for left, right, is_similar in _compared(tile, min_cosine):
+            if is_similar.any():
+                own, other = np.nonzero(is_similar & (roots[left, None] != roots[right]))
+                yield roots[np.stack([left[own], right[other]])]
+
+    nodes, others = np.hstack([np.zeros((2, 0), np.int64), *thinned(pairs())])
+    return pa.table({"node": nodes, "other": others})
+
+
+def _count_in_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Count the links between two blocks of a group, or within one."""
+    copies = tile["count"].to_numpy()
+    of_left, of_right = np.zeros((2, len(tile)), np.int64)
+    for left, right, is_similar in _compared(tile, min_cosine):
+        is_link = is_similar & (left[:, None] != right)
         of_left[left] += is_link @ copies[right]
         of_right[right] += copies[left] @ is_link
-    n_links = np.where(blocks <= partners, of_left, of_right)
+    n_links = np.where(tile["block"].to_numpy() <= tile["partner"].to_numpy(), of_left, of_right)
     return pa.table({"node": tile["node"], "n_links": n_links}).filter(n_links > 0)

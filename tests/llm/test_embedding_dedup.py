@@ -59,6 +59,34 @@ def planted_vectors():
     return list(zip(random.permutation(len(vectors)).tolist(), np.array(vectors).tolist()))
 
 
+def pairs_in_a_crowd(n_vectors=900, n_pairs=100, size=256):
+    """Made-up vectors at a cosine of about 0.8 to each other, some with a partner at 0.91."""
+    random = np.random.default_rng(0)
+    planes = np.linalg.qr(random.standard_normal((n_vectors, size - 1, 2)))[0]
+    angle = math.acos((0.91 - 0.8) / 0.2)
+    own_parts = [*planes[:, :, 0], *planes[:n_pairs] @ [math.cos(angle), math.sin(angle)]]
+    return [[0.8**0.5, *(0.2**0.5 * part).tolist()] for part in own_parts]
+
+
+def test_pairs_in_a_dense_unlinked_crowd_are_found(spark):
+    rows = list(enumerate(pairs_in_a_crowd()))
+    expected = all_pairs(rows)
+    assert sum(n_links for _, n_links, *_ in expected) == 2 * 100
+    found = group_similar_vectors(embeddings(spark, rows), window=4)
+    assert in_any_order(found.collect()) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowd_around_near_copies_is_compared_in_blocks_and_waves(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PASSES_PER_LOOKUP", 16)
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_TASK", 15_000)
+    vectors = pairs_in_a_crowd()
+    vectors += (vectors[0] + np.random.default_rng(1).normal(0, 0.001, (120, 256))).tolist()
+    rows = list(enumerate(vectors))
+    found = group_similar_vectors(embeddings(spark, rows), window=4, block_size=10)
+    assert in_any_order(found.collect()) == all_pairs(rows)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_groups_larger_than_the_window_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_ROWS_PER_PRODUCT", 7)
@@ -69,6 +97,8 @@ def test_groups_larger_than_the_window_match_all_pairs(spark, monkeypatch):
 
 def test_windows_reach_across_the_borders_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "passes_needed", lambda *_: 1)
+    # Comparing the crowds would hide a link that is lost at a border.
+    monkeypatch.setattr(embedding_dedup, "_crowd_links", lambda *_: spark.range(0))
     rows = [(n, [1.0, n / 1000]) for n in range(200)]
     found = group_similar_vectors(embeddings(spark, rows), window=1)
     assert in_any_order(found.collect()) == all_pairs(rows)
