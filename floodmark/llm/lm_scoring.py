@@ -4,11 +4,13 @@ Each word in turn is masked and predicted from its neighbours on both sides, and
 these conditional probabilities are summed. To keep the softmax small for any vocabulary, it is
 factored by classes (Goodman, 2001):
 
-    P(word | neighbours) = P(class of word | neighbours) * P(word | its class)
+    P(word | neighbours) = P(class of word | neighbours) * P(word | its class, neighbours)
 
 A window network gives the first factor. The commonest words are classes of their own, and the rest
 are classed by their form: their last byte, and whether they start with a capital. The second factor
-comes from exact counts of every word in the corpus, which stay in a distributed table.
+starts from exact counts of every word in the corpus, which stay in a distributed table. Bits of their
+hashes arrange all words of a class in a binary tree, and the network shifts the odds at each fork
+(Morin and Bengio, 2005). Words that share a leaf, one pair in 4,096, keep the ratio of their counts.
 """
 
 from dataclasses import dataclass
@@ -35,6 +37,7 @@ EMBEDDED_WORDS = 2048
 WORD_CLASSES = 48
 FORM_CLASSES = 48
 N_FORMS = 512
+N_FORKS = 12
 
 # The shares of the corpus after which the tasks' copies of the network are averaged. Early averages
 # make the copies agree on what each unit means, so that they can be left alone for longer later.
@@ -42,6 +45,7 @@ AVERAGE_AFTER = (1 / 64, 1 / 8, 1)
 WORDS_PER_COPY = 500_000
 
 _BORDER = EMBEDDED_WORDS + N_FORMS
+_N_LEAVES = 2**N_FORKS
 _WORDS_PER_STEP = 1024
 _CHUNKS_PER_COUNT = 8
 # Sums are taken in whole multiples of this, so that they do not depend on the order of the rows.
@@ -66,6 +70,7 @@ class Vocabulary:
     counts: np.ndarray
     form_classes: np.ndarray
     class_counts: np.ndarray
+    turns: np.ndarray
     reach: int
 
     def tokens(self, texts: pa.Array) -> _Tokens:
@@ -82,6 +87,13 @@ class Vocabulary:
         sides = [line[places + step] for step in range(-self.reach, self.reach + 1) if step]
         return _Tokens(words.counts, keys, counts, classes, np.stack(sides))
 
+    def paths(self, keys: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The turns from each word's class down to its leaf, as the network takes them."""
+        nodes = (_N_LEAVES + _leaves(keys)).astype(np.int32)
+        nodes = nodes >> np.arange(N_FORKS, dtype=np.int32)[::-1, None]
+        nodes += classes.astype(np.int32) * self.turns.shape[1]
+        return self.turns.take(nodes)
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -120,7 +132,7 @@ def fit_masked_model(
     vocabulary = _vocabulary(word_counts, max(words_in_memory, EMBEDDED_WORDS), reach)
     random, class_counts = np.random.default_rng(seed), vocabulary.class_counts
     weights = window_network.initial_weights(
-        random, _BORDER + 1, 2 * reach, class_counts, embedding_size, hidden_size
+        random, _BORDER + 1, 2 * reach, class_counts, embedding_size, hidden_size, N_FORKS
     )
     shares = [*pairwise([0, *AVERAGE_AFTER]), *[(0, 1)] * (epochs - 1)]
     for turn, (low, high) in enumerate(shares, 1):
@@ -145,7 +157,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
             tokens = vocabulary.tokens(rows["text"])
             in_class = (tokens.corpus_counts + SMOOTHING) / vocabulary.class_counts[tokens.classes]
             logs = np.log(in_class)
-            logs += window_network.log_probabilities(weights, tokens.contexts, tokens.classes)
+            targets = tokens.classes, vocabulary.paths(tokens.keys, tokens.classes)
+            logs += window_network.log_probabilities(weights, tokens.contexts, *targets)
             is_rare = tokens.corpus_counts == 0
             rare_offsets = offsets_of(is_rare)[offsets_of(tokens.per_text)]
             sums = np.bincount(owners(tokens.per_text), logs, len(rows))
@@ -186,6 +199,10 @@ def _word_keys(words: Words) -> np.ndarray:
     return words.hashes()[0].view(np.int64) & -N_FORMS | forms
 
 
+def _leaves(keys: np.ndarray) -> np.ndarray:
+    return keys // N_FORMS & _N_LEAVES - 1
+
+
 def _count_words(batches: Batches) -> Batches:
     keys = (_word_keys(Words(rows["text"])) for rows in text_chunks(batches))
     for several in batched(keys, _CHUNKS_PER_COUNT):
@@ -208,7 +225,29 @@ def _vocabulary(word_counts: DataFrame, size: int, reach: int) -> Vocabulary:
     class_counts = np.bincount(form_classes, by_form) + SMOOTHING
     class_counts[: len(alone)] = alone
     ranks = HashTable(keys, np.arange(len(keys)), missing=size)
-    return Vocabulary(ranks, counts, form_classes, class_counts, reach)
+
+    kind = F.lit(form_classes.tolist())[F.pmod("word", N_FORMS).cast("int")].alias("kind")
+    leaf = F.floor(F.pmod("word", N_FORMS * _N_LEAVES) / N_FORMS).alias("leaf")
+    others = word_counts.where(~F.col("word").isin(keys[:WORD_CLASSES].tolist()))
+    per_leaf = others.groupBy(kind, leaf).agg(F.sum(F.col("count") + SMOOTHING)).toArrow()
+    kinds, leaves, totals = (column.to_numpy() for column in per_leaf.columns)
+    # A class's unseen word is equally likely in any leaf.
+    by_leaf = np.full((len(class_counts), _N_LEAVES), SMOOTHING / _N_LEAVES)
+    by_leaf[kinds, leaves] += totals
+    turns = _turns(by_leaf)
+    turns[: len(alone)] = 1
+    return Vocabulary(ranks, counts, form_classes, class_counts, turns, reach)
+
+
+def _turns(counts: np.ndarray) -> np.ndarray:
+    """Each node's share of its parent's count, negated on the left. Node n forks to 2n, 2n + 1."""
+    turns = np.ones((len(counts), 2 * _N_LEAVES), np.float32)
+    while (width := counts.shape[1]) > 1:
+        parents = counts[:, ::2] + counts[:, 1::2]
+        turns[:, width : 2 * width] = counts / parents.repeat(2, axis=1)
+        counts = parents
+    turns[:, ::2] *= -1
+    return turns
 
 
 def _train_copies(
@@ -226,7 +265,8 @@ def _train_copies(
             for first in range(0, len(order), _WORDS_PER_STEP):
                 part = order[first : first + _WORDS_PER_STEP]
                 contexts, classes = tokens.contexts.take(part, axis=1), tokens.classes[part]
-                optimizer.step(window_network.loss_gradients(weights, contexts, classes), rate)
+                targets = classes, vocabulary.paths(tokens.keys[part], classes)
+                optimizer.step(window_network.loss_gradients(weights, contexts, *targets), rate)
         if n_words:
             values = np.concatenate([value.ravel() for value in weights.values()])
             yield pa.record_batch(

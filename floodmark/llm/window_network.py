@@ -1,7 +1,11 @@
-"""A feed-forward network that predicts a masked word's class from the words on both sides.
+"""A feed-forward network that predicts a masked word from the words on both sides.
 
 `contexts` is a matrix of symbols with one row per neighbour and one column per masked word. Each
 layer's last input is the constant 1, which makes its bias a part of the matrix product.
+
+`paths` has one row for each fork on the way from a word's class down to the word. It holds the share
+of the counts that take the same turn, negated for a turn to the left. The network shifts the log
+odds of each turn. Without `paths`, only the class is predicted.
 """
 
 from collections.abc import Iterator
@@ -22,6 +26,7 @@ def initial_weights(
     class_counts: np.ndarray,
     embedding_size: int,
     hidden_size: int,
+    n_forks: int = 0,
 ) -> Weights:
     """Untrained weights, which predict each class by its frequency alone."""
     inputs = n_neighbours * embedding_size
@@ -31,29 +36,42 @@ def initial_weights(
         "embedding": random_matrix(random, (embedding_size, n_symbols), embedding_size),
         "hidden": np.pad(random_matrix(random, (hidden_size, inputs), inputs), ((0, 0), (0, 1))),
         "output": output,
+        "forks": np.zeros((n_forks, hidden_size + 1), np.float32),
     }
 
 
-def log_probabilities(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The logarithm of the probability of each true class, given its context."""
-    chosen = np.empty(len(classes), weights["output"].dtype)
-    for part, _, _, odds, totals in _forward(weights, contexts):
+def log_probabilities(
+    weights: Weights, contexts: np.ndarray, classes: np.ndarray, paths: np.ndarray | None = None
+) -> np.ndarray:
+    """The log probability of each true class in its context, plus what that adds to the path's."""
+    chosen, gains = np.zeros((2, len(classes)), weights["output"].dtype)
+    for part, _, hidden, odds, totals in _forward(weights, contexts):
         chosen[part] = odds[classes[part], np.arange(len(totals))] / totals
-    return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny))
+        if paths is not None:
+            gains[part] = -np.log(np.add(*_turn_odds(weights, hidden, paths[:, part]))).sum(0)
+    return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny)) + gains
 
 
-def loss_gradients(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> Weights:
+def loss_gradients(
+    weights: Weights, contexts: np.ndarray, classes: np.ndarray, paths: np.ndarray | None = None
+) -> Weights:
     """The gradient of the mean cross-entropy."""
     embedding_size, n_symbols = weights["embedding"].shape
     d_embedded = np.empty((embedding_size * len(contexts), len(classes)))
     sums = {"hidden": 0, "output": 0}
     to_inputs, to_hidden = (weights[name][:, :-1].T.copy() for name in sums)
+    sums["forks"], from_forks = np.zeros_like(weights["forks"]), weights["forks"][:, :-1].T.copy()
     for part, inputs, hidden, d_logits, totals in _forward(weights, contexts):
         d_logits *= 1 / totals
         d_logits[classes[part], np.arange(len(totals))] -= 1
-        d_hidden = to_hidden @ d_logits
+        d_hidden, by_column = to_hidden @ d_logits, hidden.T.copy()
+        if paths is not None:
+            taken, other = _turn_odds(weights, hidden, paths[:, part])
+            d_shifts = paths[:, part] / -taken * other / (taken + other)
+            d_hidden += from_forks @ d_shifts
+            sums["forks"] += d_shifts @ by_column
         d_hidden *= 1 - np.square(hidden[:-1])
-        sums["output"] += d_logits @ hidden.T.copy()
+        sums["output"] += d_logits @ by_column
         sums["hidden"] += d_hidden @ inputs.T.copy()
         d_embedded[:, part] = to_inputs @ d_hidden
     by_dimension = d_embedded.reshape(embedding_size, -1)
@@ -61,6 +79,13 @@ def loss_gradients(weights: Weights, contexts: np.ndarray, classes: np.ndarray)
     return {name: total / len(classes) for name, total in sums.items()}
 
 
+def _turn_odds(weights: Weights, hidden: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """At each fork, the odds of the turn taken and of the other one."""
+    shares = abs(paths)
+    against = weights["forks"] @ hidden * (paths / -shares)
+    return shares, (1 - shares) * np.exp(np.minimum(against, _SAFE_EXPONENT))
+
+
 def _forward(weights: Weights, contexts: np.ndarray) -> Iterator[tuple]:
     """For each slice of the columns: both layers' inputs, each class's odds, and their totals."""
     embedding, output = weights["embedding"], weights["output"]

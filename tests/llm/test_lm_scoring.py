@@ -47,6 +47,19 @@ def test_neighbours_predict_better_than_frequencies_alone(spark, split, model):
     assert (likelihoods(spark, split[1], model) > unigram).mean() > 0.95
 
 
+def test_neighbours_choose_between_words_with_the_same_ending(spark):
+    # Made-up texts, whose filler takes up all the classes of single words.
+    filler = " ".join(f"w{n}" for n in range(lm_scoring.WORD_CLASSES))
+
+    def rows(phrases):
+        return list(enumerate(f"{filler} {phrase}" for phrase in phrases))
+
+    usual, swapped = ["purring cat", "gnawing rat"], ["purring rat", "gnawing cat"]
+    model = fit_masked_model(documents(spark, rows(usual * 4000)))
+    scores = likelihoods(spark, rows(usual + swapped), model)
+    assert scores[:2].min() > scores[2:].max() + 1
+
+
 def test_the_score_is_the_sum_over_all_words_with_exact_counts(spark, split, model):
     counts = Counter(word for _, text in split[0] for word in words_of(text))
     assert sorted(model.word_counts.toArrow()["count"].to_pylist()) == sorted(counts.values())
@@ -57,7 +70,8 @@ def test_the_score_is_the_sum_over_all_words_with_exact_counts(spark, split, mod
             nearby = " ".join(words[max(at - 2, 0) : at + 3])
             tokens, own = model.vocabulary.tokens(pa.array([nearby])), [min(at, 2)]
             context, kind = tokens.contexts[:, own], tokens.classes[own]
-            total += window_network.log_probabilities(model.weights, context, kind).item()
+            path = model.vocabulary.paths(tokens.keys[own], kind)
+            total += window_network.log_probabilities(model.weights, context, kind, path).item()
             total += math.log((counts[word] + SMOOTHING) / model.vocabulary.class_counts[kind[0]])
         return total
 

@@ -48,3 +48,14 @@ def test_backpropagation_in_the_window_network(output_bias):
         lambda weights: -window_network.log_probabilities(weights, contexts, classes).mean(),
         lambda weights: window_network.loss_gradients(weights, contexts, classes),
     )
+
+
+def test_backpropagation_through_the_forks_within_a_class():
+    random = np.random.default_rng(0)
+    paths = random.uniform(0.05, 1, (3, 600)) * random.choice([-1, 1], (3, 600))
+    words = random.integers(0, 7, (4, 600)), random.integers(0, 5, 600), paths
+    assert_gradients(
+        window_network.initial_weights(random, 7, 4, np.ones(5), 3, 6, n_forks=3),
+        lambda weights: -window_network.log_probabilities(weights, *words).mean(),
+        lambda weights: window_network.loss_gradients(weights, *words),
+    )
