@@ -7,25 +7,32 @@ from pyspark.sql import DataFrame
 from floodmark.jobs import features, names, training
 from floodmark.ml import classifiers
 from floodmark.parallel import run_each
-from floodmark.sources.text import read_labelled_csv, write_labelled_csv
-from floodmark.storage.scratch import materialize
+from floodmark.sources.text import ExtraFields, read_labelled_csv, write_labelled_csv
 from floodmark.storage.warehouse import Warehouse
 
 TRAINING_MIX = "training_mix"
 TEST_MIX = "test_mix"
 
+_ORIGIN = {"base_id": "bigint", "kind": "string"}
+
 
 def store_training_mix(
-    warehouse: Warehouse, mix: DataFrame, csv_path: str | None = None, name: str = TRAINING_MIX
+    warehouse: Warehouse,
+    mix: DataFrame,
+    csv_path: str | None = None,
+    name: str = TRAINING_MIX,
+    extra: ExtraFields = None,
+    gzip: bool = False,
 ) -> DataFrame:
     """Replace the table `name` and write its labelled columns to the new folder `csv_path`.
 
     By default the files go beside the table. Either way its note `csv_path` says where they are.
+    `extra` and `gzip` are those of `write_labelled_csv`.
     """
     table = warehouse.table(name)
     stored = table.replace(mix)
     csv_path = csv_path or table.folder / table.folder.new_name("csv")
-    write_labelled_csv(stored, csv_path)
+    write_labelled_csv(stored, csv_path, extra, gzip)
     _, folder, notes = table.version()
     table.publish(folder, **notes, csv_path=csv_path)
     return stored
@@ -45,9 +52,7 @@ def train_on_mix(
     the warehouse.
     """
     mixes = {TRAINING_MIX: training_mix, TEST_MIX: test_mix}
-    first, second = run_each(warehouse.spark, lambda n: _features(warehouse, mixes[n], n), mixes)
-    origins = warehouse.table(TEST_MIX).read().select("id", "base_id", "kind", "src_ip")
-    scored = second.join(origins, "id")
+    first, scored = run_each(warehouse.spark, lambda n: _features(warehouse, mixes[n], n), mixes)
     for name, columns in feature_lists.items():
         model = f"mix_forest_{name}"
         training.train(warehouse, first, classifiers.forest(columns), model, max_training_rows)
@@ -61,9 +66,13 @@ def train_on_mix(
 
 
 def _features(warehouse: Warehouse, mix: DataFrame, name: str) -> DataFrame:
-    """Hand a mix on as files, as if it came from elsewhere, and store its feature table."""
-    store_training_mix(warehouse, mix, name=name)
+    """Hand a mix on as files, as if it came from elsewhere, and store its feature table.
+
+    The test mix's rows carry their origin and address along, which saves joining them back.
+    """
+    origin, kept = (_ORIGIN, [*_ORIGIN, "src_ip"]) if name == TEST_MIX else (None, [])
+    store_training_mix(warehouse, mix, name=name, extra=origin, gzip=True)
     files = warehouse.table(name).version().notes["csv_path"]
-    labelled = materialize(read_labelled_csv(warehouse.spark, files))
-    names.score_names(warehouse, labelled, f"{name}_name_scores")
-    return features.build_features(warehouse, labelled, f"{name}_name_scores", f"{name}_features")
+    labelled, scores = read_labelled_csv(warehouse.spark, files, origin), f"{name}_name_scores"
+    names.score_names(warehouse, labelled, scores)
+    return features.build_features(warehouse, labelled, scores, f"{name}_features", kept)

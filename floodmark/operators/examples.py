@@ -125,7 +125,8 @@ def training_mix(
     """
     if not (0 <= amplification_rate <= 1 and 0 <= subdomain_rate <= 1):
         raise ValueError("attack rates must lie between 0 and 1")
-    base = _with_serial(materialize(base))
+    # In order of time, the examples compress far better wherever they are stored or sent.
+    base = _with_serial(materialize(base.sortWithinPartitions("sec", "id")))
     rates = {
         "amplification": amplification_rate,
         "benign": 1 - amplification_rate + subdomain_rate,
@@ -143,7 +144,8 @@ def training_mix(
     benign, forged = _as_benign(draw), _as_amplification(draw, VICTIM_ADDRESSES)
     is_benign = F.col("kind") == "benign"
     fields = {name: F.when(is_benign, benign[name]).otherwise(forged[name]) for name in benign}
-    ordinary = named.withColumns(fields)
+    # Runs of one name stay together in files and shuffles, where they cost almost nothing.
+    ordinary = named.sortWithinPartitions(F.xxhash64("name")).withColumns(fields)
 
     offset = F.array_position(F.lit(list(rates)), F.col("kind")) - 1
     ids = {"base_id": F.col("id"), "id": F.col("serial") * len(rates) + offset}

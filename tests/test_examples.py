@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from floodmark.jobs.examples import TRAINING_MIX
+from floodmark.jobs.examples import TRAINING_MIX, store_training_mix
 from floodmark.operators import examples
 from floodmark.operators.examples import NamePool
 from floodmark.plans import examples as plans
@@ -114,3 +114,13 @@ def test_the_default_mix_has_a_benign_example_for_every_id(spark, small_data, wa
     assert [(base_id,) for kind, base_id, _ in rows if kind == "benign"] == ids
     assert len({id_ for *_, id_ in rows}) == len(rows)
     assert_drawn((kind for kind, *_ in rows), {"amplification": 1, "subdomain": 1, "benign": 2})
+
+
+def test_compressed_files_carry_the_origin_of_each_example(spark, data, warehouse):
+    mix, origin = plans.training_mix(spark, data), {"base_id": "bigint", "kind": "string"}
+    store_training_mix(warehouse, mix, extra=origin, gzip=True)
+    files = warehouse.table(TRAINING_MIX).version().notes["csv_path"]
+    loaded = read_labelled_csv(spark, files, origin)
+    assert {name.rpartition(".")[2] for name in loaded.inputFiles()} == {"gz"}
+    assert_same_rows(loaded.select(mix.columns), mix)
+    assert_same_rows(read_labelled_csv(spark, files), mix.drop(*origin))

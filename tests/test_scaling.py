@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodmark.operators import joins, ordering
-from floodmark.operators.features import with_features
+from floodmark.operators.features import with_features, with_name_score, with_name_shape, with_rates
 from floodmark.plans import floods, recorded_tree, traffic
 from floodmark.plans.stages import Stages
 from floodmark.streaming.verdicts import ScoreIndex
@@ -91,6 +91,46 @@ def test_the_feature_table_scans_its_input_three_times(spark, small_data, as_if_
     assert sum("labelled_queries" in locations[scan] for scan in executed) == 3
 
 
+@pytest.fixture
+def queries_and_scores(spark):
+    """Made-up queries with gaps in every column, of which minute 0 and no minute hold 300 each."""
+    queries = spark.range(2000).selectExpr(
+        "double(CASE WHEN id < 300 THEN 0 WHEN id >= 600 THEN 1 + id % 70 END) AS min",
+        "CASE WHEN id % 3 = 0 THEN 'WWW.a.test' WHEN id % 11 > 0 THEN id || '.a.test' END AS name",
+        "nullif('ns' || id % 30, 'ns7') AS thirdld",
+        "nullif('zone' || id % 4, 'zone0') AS sld",
+        "nullif('ip' || id % 9, 'ip0') AS src_ip",
+    )
+    counts = queries.groupBy(F.lower("name").alias("name")).agg(F.count("*").alias("n_rows"))
+    return queries, counts.dropna().selectExpr("*", "double(length(name) % 3) AS score")
+
+
+def test_calm_minutes_and_popular_names_are_shuffled_once(queries_and_scores, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    queries, scores = queries_and_scores
+    queries.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(with_features(queries, scores), capsys)
+    finally:
+        queries.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle takes the rare names to their scores, the other all rows to their minutes.
+    assert len(re.findall(r"\) Exchange\nInput .*src_ip", plan)) == 2
+    assert "BroadcastHashJoin LeftAnti" in plan
+
+
+@pytest.mark.parametrize("rows_per_slice, crowded", [(100, set()), (10, {0, None}), (1, None)])
+def test_features_are_the_same_however_crowded_the_minutes(
+    queries_and_scores, monkeypatch, rows_per_slice, crowded
+):
+    queries, scores = queries_and_scores
+    expected = with_name_shape(with_rates(with_name_score(queries, scores), queries, "min"))
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", rows_per_slice)
+    found = joins.crowded_values(queries, "min")
+    assert (found if found is None else set(found)) == crowded
+    assert_same_rows(with_features(queries, scores).select(expected.columns), expected)
+
+
 def test_a_minute_never_shuffles_the_score_table(spark, warehouse, as_if_large, capsys):
     def publish(score):
         scores.replace(spark.range(99).selectExpr("string(id) AS name", f"{score}D AS score"))
