@@ -4,9 +4,11 @@ import re
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmark.ml.bins import upper_bound
 from floodmark.ml.classifiers import feature_order, predict
 
 _BRANCH = re.compile(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
@@ -23,6 +25,8 @@ def leaf_rules(model: PipelineModel) -> list[str]:
         del path[len(line) - len(node) - _ROOT_INDENT :]
         if branch := _BRANCH.fullmatch(node):
             index, comparison, threshold = branch.groups()
+            if isinstance(model.stages[0], Bucketizer):
+                threshold = upper_bound(model.stages[0], int(index), int(float(threshold)))
             digits = np.format_float_positional(float(threshold), trim="0")
             path.append(f"{features[int(index)]} {comparison} {digits}")
         else:

@@ -9,16 +9,18 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.ml.classifiers import fit, forest, predict
+from floodmark.ml.bins import BinCounts, is_large
+from floodmark.ml.classifiers import FOREST_SETTINGS, fit, forest, predict
 from floodmark.ml.training_set import concurrent_fits, training_set
 from floodmark.operators.evaluation import confusion_counts
 from floodmark.operators.features import FEATURES, ZONE_FEATURES
 from floodmark.operators.ordering import numbered
 from floodmark.operators.split import TRAIN_PERCENT, split_train_test
-from floodmark.parallel import run_each
+from floodmark.parallel import CONCURRENT_JOBS, run_each
 from floodmark.sources.literals import small_table
 from floodmark.storage.scratch import materialize
 
@@ -28,6 +30,7 @@ FEATURE_SETS = {
     **{f"without_{left}": tuple(f for f in FEATURES if f != left) for left in FEATURES},
 }
 
+_BINS = FOREST_SETTINGS["maxBins"]
 _ERRORS_BY_CLASS = ("tp + fn AS n_attack", "tn + fp AS n_benign", "fn", "fp")
 _TRIALS = "max_depth int, fold int, n_train bigint, n_test bigint, n_wrong bigint, chosen boolean"
 
@@ -67,7 +70,8 @@ def cross_validate_depth(
     sizes = Counter(dict(counted.groupBy("fold").sum("count").collect()))
     trials = list(itertools.product(depths, range(folds)))
     if len(sizes) > 1:
-        errors = dict(zip(trials, _fold_errors(in_folds, counted, trials, max_training_rows)))
+        wrong = _fold_errors(in_folds, counted, sizes, trials, max_training_rows)
+        errors = dict(zip(trials, wrong))
     else:
         errors = {(depth, fold): sizes[fold] for depth, fold in trials}
 
@@ -82,21 +86,40 @@ def cross_validate_depth(
 def _fold_errors(
     in_folds: DataFrame,
     counted: DataFrame,
+    sizes: Counter[int],
     trials: Sequence[tuple[int, int]],
     max_training_rows: int | None,
 ) -> list[int]:
     """For each depth and fold, how many of its `counted` rows a forest of the others gets wrong."""
-    spark = in_folds.sparkSession
-    with training_set(in_folds, [*FEATURES, "fold"], max_training_rows) as prepared:
+    spark, n_rows = in_folds.sparkSession, sizes.total()
 
-        def errors(trial: tuple[int, int]) -> int:
+    def errors(model: PipelineModel, fold: int) -> int:
+        tested = predict(model, counted.where(f"fold = {fold}"))
+        cells = confusion_counts(tested, weight="count").first()
+        return cells.fp + cells.fn
+
+    if is_large(n_rows, max_training_rows):
+
+        def count_others(fold: int) -> BinCounts:
+            n_others = n_rows - sizes[fold] - sizes[None]
+            return BinCounts.of(in_folds.where(f"fold != {fold}"), FEATURES, n_others, _BINS)
+
+        folds = sorted({fold for _, fold in trials})
+        others = dict(zip(folds, run_each(spark, count_others, folds)))
+
+        def from_counts(trial: tuple[int, int]) -> int:
+            depth, fold = trial
+            return errors(others[fold].fit(forest(maxDepth=depth)), fold)
+
+        return run_each(spark, from_counts, trials, min(len(folds), CONCURRENT_JOBS))
+
+    with training_set(in_folds, [*FEATURES, "fold"], max_training_rows, n_rows) as prepared:
+
+        def from_rows(trial: tuple[int, int]) -> int:
             depth, fold = trial
-            model = forest(maxDepth=depth).fit(prepared.where(f"fold != {fold}"))
-            tested = predict(model, counted.where(f"fold = {fold}"))
-            cells = confusion_counts(tested, weight="count").first()
-            return cells.fp + cells.fn
+            return errors(forest(maxDepth=depth).fit(prepared.where(f"fold != {fold}")), fold)
 
-        return run_each(spark, errors, trials, concurrent_fits(spark, prepared.count()))
+        return run_each(spark, from_rows, trials, concurrent_fits(spark, prepared.count()))
 
 
 def feature_ablation(
