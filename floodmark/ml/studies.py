@@ -6,10 +6,10 @@ size; the errors are always counted on all test rows.
 
 import itertools
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,13 +131,19 @@ def feature_ablation(
     train, test = split_train_test(rows)
     columns = sorted(set().union(*feature_sets.values()))
     test = materialize(test.groupBy(*columns, "label").count())
-    with training_set(train, columns, max_training_rows) as prepared:
 
+    def report(fitted: Callable[[Pipeline], PipelineModel], at_once: int) -> DataFrame:
         def trial(name: str) -> DataFrame:
-            model = forest(feature_sets[name]).fit(prepared)
+            model = fitted(forest(feature_sets[name]))
             counts = confusion_counts(predict(model, test), weight="count")
             return counts.select(F.lit(name).alias("feature_set"), *map(F.expr, _ERRORS_BY_CLASS))
 
-        at_once = concurrent_fits(rows.sparkSession, prepared.count())
         trials = run_each(rows.sparkSession, trial, feature_sets, at_once)
-    return reduce(DataFrame.unionByName, trials)
+        return reduce(DataFrame.unionByName, trials)
+
+    n_rows = train.count()
+    if is_large(n_rows, max_training_rows):
+        return report(BinCounts.of(train, columns, n_rows, _BINS).fit, CONCURRENT_JOBS)
+    with training_set(train, columns, max_training_rows, n_rows) as prepared:
+        at_once = concurrent_fits(rows.sparkSession, prepared.count())
+        return report(lambda pipeline: pipeline.fit(prepared), at_once)

@@ -68,3 +68,13 @@ def test_many_values_fill_the_bins_evenly(rows):
     cells = bins.BinCounts.of(rows, ["id"], N_ROWS, 32).cells
     sizes = [size for _, size in rows_of(cells.groupBy(bins.bin_columns(["id"])).sum("count"))]
     assert sum(sizes) == N_ROWS and sizes == pytest.approx([N_ROWS / 32] * 32, abs=4)
+
+
+def test_all_feature_sets_share_one_count_of_the_rows(rows, fitted_sizes, monkeypatch):
+    counted, count = [], bins.BinCounts.of
+    monkeypatch.setattr(bins.BinCounts, "of", lambda *given: counted.append(1) or count(*given))
+    report = studies.feature_ablation(rows, {"both": ["gpm", "ipc"], "one": ["score"]})
+    assert rows_of(report, "feature_set", "fn", "fp") == [("both", 0, 0), ("one", 0, 0)]
+    n_test = sum(rows_of(report, "n_attack", "n_benign")[0])
+    assert [weight for _, weight in fitted_sizes] == [N_ROWS - n_test] * 2
+    assert len(counted) == 1 and all(size < 600 for size, _ in fitted_sizes)
