@@ -221,6 +221,15 @@ def test_a_bounded_training_set_is_a_repeatable_sample_of_unaltered_rows(spark):
     assert set(drawn) <= {n / 7 for n in range(9000)} and drawn == sample(rows.repartition(5))
 
 
+def test_the_steps_of_a_bounded_fit_do_not_depend_on_the_whole_table(spark, warehouse):
+    rows = spark.range(900).selectExpr("id / 7 AS gpm", "1.0D AS label")
+    table = warehouse.table("whole").replace(rows)
+    with training_set(table, ["gpm"], max_training_rows=30) as prepared:
+        assert prepared.count() == 30
+    files = set(prepared.select("gpm").inputFiles())
+    assert files and spark.read.parquet(*files).count() == 30
+
+
 def test_the_time_holdout_tests_the_last_minutes(where, stages):
     per_minute = rows_of(usable_rows(stages.features().read()).groupBy("min").count())
     later = sorted(per_minute)[len(per_minute) * 7 // 10 :]
