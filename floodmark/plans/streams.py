@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.operators.features import FEATURES
-from floodmark.operators.logs import accepted_queries, check_records, parse_log
+from floodmark.operators.logs import middle_batch, parse_log
 from floodmark.plans.stages import Stages
 from floodmark.sources.dataset import Dataset
 from floodmark.sources.topic import Topic, live_topic
@@ -143,8 +143,7 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Start with the forest of the logs, and let a retrained one take over half-way through."""
     stages = Stages(spark, data_dir, warehouse_dir)
-    queries = accepted_queries(check_records(stages.data.topic_records()))
-    half_way = queries.selectExpr("nvl(floor((min(batch) + max(batch)) / 2), 0)").first()[0]
+    half_way = middle_batch(stages.data.topic_records())
     # The stream saves over a copy of its own, whose versions count from 1 in any warehouse.
     model = stages.warehouse.model(REFRESHED_FOREST)
     if not model.exists():
