stream_suppress_floods: store each minute in few files

Symptom: Writing and scanning the stored evidence and actions was the largest cost, and grew with tasks times minutes.
Evidence: Both tables were written straight from a shuffle by name, so every task left a file in every minute. On 1.1 million log lines and 400,000 records, one scan of the evidence took 356 tasks and one of the actions 538. With 211 shuffle partitions the run hit its time limit.
Fix: Rebalance both by minute before the write. Spark still splits a minute that is too large for one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 753 s, shuffle 1.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.83 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2551 -> 1827 s, shuffle 6.84 -> 4.48 GB, spill 2.03 -> 1.05 GB, read 18.61 -> 16.94 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 912 -> 702 s, shuffle 1.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.83 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -56,7 +56,7 @@ class Actions(WholeMinutes):
         # A late record can add evidence to a summarised minute, or void it by making a flood.
         if min(minutes) < self._first_unsummarised():
             self.summary.replace(self.summary.read().limit(0))
-        self.evidence.write(_evidence(_with_flooded(queries, "batch")))
+        self.evidence.write(_by_minute(_evidence(_with_flooded(queries, "batch"))))
         floods = self.evidence.read({minute - 1 for minute in minutes}).where("name IS NULL")
         suppressed = floods.selectExpr("batch + 1 AS batch", "sld", "true AS is_suppressed")
         if suppressed.isEmpty():
@@ -70,7 +70,7 @@ class Actions(WholeMinutes):
                  WHEN trusted_after < batch THEN 'allow' ELSE 'drop' END
         """)
         judged = salted_join(marked, trusted, ["name"]).withColumn("action", action)
-        return judged.select(column_names(self.schema))
+        return _by_minute(judged.select(column_names(self.schema)))
 
     def _stream_evidence(self, minutes: set[int]) -> DataFrame:
         """The evidence of these minutes and all before them, the older part as one row per name."""
@@ -96,6 +96,11 @@ def suppression_stream(
     return record_stream(topic, warehouse, name, actions)
 
 
+def _by_minute(rows: DataFrame) -> DataFrame:
+    """Gather each minute, or every task would write a file for each. Spark splits a large one."""
+    return rows.hint("rebalance", "batch")
+
+
 def _with_flooded(queries: DataFrame, period: str) -> DataFrame:
     """Add `flooded`: true where the query's zone is flooded in its minute, else null."""
     counts = queries.groupBy(period, "sld").count()
