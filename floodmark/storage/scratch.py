stream_suppress_floods: parse the logs and find the floods once

Symptom: The job read five times as many rows as its inputs hold and ran the same stages repeatedly.
Evidence: Each use of the zone counts computed them anew, so the logs were scanned and parsed three times and the stored queries scanned five times. The evidence just written was scanned four more times only to get its floods back.
Fix: Store the few counts above the flood rate once, and take floods and hot keys from there. Keep four parsed log columns on the executors' disks while they are counted and joined. Read floods from stored evidence only for minutes written earlier.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 753 s, shuffle 1.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.83 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2551 -> 1827 s, shuffle 6.84 -> 4.48 GB, spill 2.03 -> 1.05 GB, read 18.61 -> 16.94 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 912 -> 702 s, shuffle 1.23 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.83 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from floodmark.storage.folder import Folder
@@ -82,3 +83,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, for rows of any size: they take the executors' disks, never their memory."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.functions.flood_rule import is_flooded
+from floodmark.functions import is_among
+from floodmark.functions.flood_rule import FLOOD_RATE, is_flooded
 from floodmark.operators.joins import lookup_join, narrowed, salted_join
 from floodmark.operators.ordering import first_per_group
 from floodmark.sources.schemas import column_names
 from floodmark.sources.topic import Topic
+from floodmark.storage.scratch import Iterations, on_disk
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.minutes import WholeMinutes
 from floodmark.streaming.records import BY_ARRIVAL_MINUTE, record_stream
@@ -39,11 +41,15 @@ class Actions(WholeMinutes):
         self.logged = warehouse.table(f"{name}_log_evidence")
         self.evidence = warehouse.growing_table(f"{name}_evidence", _EVIDENCE, BY_ARRIVAL_MINUTE)
         self.summary = warehouse.table(f"{name}_evidence_summary", _EVIDENCE)
+        self._counts = Iterations(warehouse.spark, keep=1)
 
     def start_from(self, logged_queries: DataFrame) -> None:
         """Store the evidence of the logs. A restart keeps what is there."""
-        if not self.logged.exists():
-            calm = _with_flooded(logged_queries, "minute").where("flooded IS NULL")
+        if self.logged.exists():
+            return
+        with on_disk(logged_queries.select("minute", "sld", "name", "src_ip")) as queries:
+            busy = self._busy_zones(queries, "minute")
+            calm = _with_flooded(queries, busy, "minute").where("flooded IS NULL")
             self.logged.replace(_evidence(calm.withColumn("batch", F.lit(_BEFORE_THE_STREAM))))
 
     def release(self, minutes: set[int]) -> None:
@@ -56,8 +62,9 @@ class Actions(WholeMinutes):
         # A late record can add evidence to a summarised minute, or void it by making a flood.
         if min(minutes) < self._first_unsummarised():
             self.summary.replace(self.summary.read().limit(0))
-        self.evidence.write(_by_minute(_evidence(_with_flooded(queries, "batch"))))
-        floods = self.evidence.read({minute - 1 for minute in minutes}).where("name IS NULL")
+        busy = self._busy_zones(queries, "batch")
+        self.evidence.write(_by_minute(_evidence(_with_flooded(queries, busy, "batch"))))
+        floods = self._floods_just_before(minutes, busy)
         suppressed = floods.selectExpr("batch + 1 AS batch", "sld", "true AS is_suppressed")
         if suppressed.isEmpty():
             return queries.withColumn("action", F.lit("pass")).select(column_names(self.schema))
@@ -72,6 +79,18 @@ class Actions(WholeMinutes):
         judged = salted_join(marked, trusted, ["name"]).withColumn("action", action)
         return _by_minute(judged.select(column_names(self.schema)))
 
+    def _busy_zones(self, queries: DataFrame, period: str) -> DataFrame:
+        """The `count` of the zone-minutes that can be flooded or hot, kept until the next call."""
+        counts = queries.groupBy(period, "sld").count()
+        return self._counts.materialize(counts.where(F.col("count") > FLOOD_RATE))
+
+    def _floods_just_before(self, minutes: set[int], busy: DataFrame) -> DataFrame:
+        """The floods one minute before any of `minutes`, whose own counts are in `busy`."""
+        previous = {minute - 1 for minute in minutes}
+        counted = busy.where(is_flooded("count") & is_among("batch", previous))
+        stored = self.evidence.read(previous - minutes).where("name IS NULL")
+        return counted.select("batch", "sld").union(stored.select("batch", "sld"))
+
     def _stream_evidence(self, minutes: set[int]) -> DataFrame:
         """The evidence of these minutes and all before them, the older part as one row per name."""
         since, first = self._first_unsummarised(), min(minutes)
@@ -101,11 +120,10 @@ def _by_minute(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "batch")
 
 
-def _with_flooded(queries: DataFrame, period: str) -> DataFrame:
+def _with_flooded(queries: DataFrame, busy: DataFrame, period: str) -> DataFrame:
     """Add `flooded`: true where the query's zone is flooded in its minute, else null."""
-    counts = queries.groupBy(period, "sld").count()
-    floods = counts.where(is_flooded("count")).selectExpr(period, "sld", "true AS flooded")
-    return salted_join(queries, floods, [period, "sld"], key_counts=counts)
+    floods = busy.where(is_flooded("count")).selectExpr(period, "sld", "true AS flooded")
+    return salted_join(queries, floods, [period, "sld"], key_counts=busy)
 
 
 def _evidence(marked: DataFrame) -> DataFrame:

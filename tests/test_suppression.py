@@ -3,12 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from floodmark.operators.logs import parse_log
 from floodmark.sources import schemas
 from floodmark.sources.topic import recorded_topic
+from floodmark.storage.table import GrowingTable
 from floodmark.streaming.suppression import suppression_stream
-from tests.helpers import envelope, frame, log_line, write_parquet
+from tests.helpers import envelope, frame, log_line, rows_of, write_parquet
 from tests.odd_tables import START
 
 
@@ -47,3 +49,60 @@ def test_a_minute_is_one_file_unless_it_is_too_large_for_a_task(
     n_files = [len(list(minute.glob("*.parquet"))) for minute in minutes]
     assert len(n_files) == 6
     assert (max(n_files) > 1) == is_split
+
+
+def test_the_logs_are_read_once_and_nothing_stays_cached(spark, topic, warehouse, as_if_large):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def zone(number):
+        n_read.add(1)
+        return "calm" if number < 3 else "flooded"
+
+    logged = spark.range(0, 100, 1, 2).withColumn("sld", zone("id"))
+    logged = logged.selectExpr("0L AS minute", "sld", "string(id) AS name", "'10.0.0.1' AS src_ip")
+    cached_before = set(spark._jsc.getPersistentRDDs())
+    suppression_stream(topic, warehouse, logged)
+    assert n_read.value == 100
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_before
+    evidence = warehouse.table("suppression_log_evidence").read()
+    assert rows_of(evidence, "name") == [("0",), ("1",), ("2",)]
+
+
+def test_floods_that_were_just_counted_are_not_read_back(spark, topic, warehouse, monkeypatch):
+    read, minutes_read = GrowingTable.read, []
+
+    def noting_read(table, partitions=None):
+        if table.folder.path.endswith("suppression_evidence"):
+            minutes_read.extend(partitions or ())
+        return read(table, partitions)
+
+    monkeypatch.setattr(GrowingTable, "read", noting_read)
+    lines = frame(spark, [log_line("host0.foo.test", ip="10.0.0.2")], schemas.TEXT_LINES)
+    actions = suppression_stream(topic, warehouse, parse_log(lines)).run()
+    assert rows_of(actions.groupBy("action").count()) == [("allow", 1), ("drop", 19), ("pass", 117)]
+    assert len(minutes_read) == len(set(minutes_read)) == 4
+
+
+def test_logged_gaps_and_copies_count_as_evidence_where_calm(spark, topic, warehouse, as_if_large):
+    # Made-up queries. Those without a zone or a minute, and reverse lookups, are never a flood.
+    copies = {
+        (0, "calm", "a", "10.0.0.1"): 96,
+        (0, "flooded", "b", "10.0.0.1"): 96,
+        (0, "flooded", None, None): 1,
+        (0, "in-addr", "c", "10.0.0.1"): 97,
+        (0, None, "d", "10.0.0.1"): 97,
+        (None, "flooded", "e", "10.0.0.1"): 97,
+        (1, "calm", "f", None): 1,
+        (1, "", "", "10.0.0.1"): 2,
+    }
+    rows = [row for row, count in copies.items() for _ in range(count)]
+    logged = frame(spark, rows, "minute bigint, sld string, name string, src_ip string")
+    suppression_stream(topic, warehouse, logged)
+    evidence = dict(rows_of(warehouse.table("suppression_log_evidence").read(), "name", "src_ips"))
+    assert evidence == {name: ["10.0.0.1"] for name in ("", "a", "c", "d", "e")} | {"f": [None]}
+
+
+def test_empty_logs_give_no_evidence(spark, topic, warehouse):
+    suppression_stream(topic, warehouse, parse_log(frame(spark, [], schemas.TEXT_LINES)))
+    assert warehouse.table("suppression_log_evidence").read().isEmpty()
